@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 MAX_TABLE_MB = 1000
 COPY_LOG = "_copy_log"
-COPY_LOG_SCHEMA = "schema_name string, table_name string, size_mb decimal(12,1), status string, row_count bigint, error string"
+COPY_LOG_SCHEMA = "schema_name string, table_name string, size_mb decimal(12,1), status string, dataset string, error string"
 
 
 def copy_small_tables(
@@ -36,8 +36,9 @@ def copy_small_tables(
     outcomes = dict.fromkeys(size_of, ("skipped", None, None))
 
     def copy(table: SourceTable) -> None:
-        written = draft.write(f"{table.schema}.{table.name}", source.read(table), options={"compression": "zstd"})
-        outcomes[table.schema, table.name] = ("copied", written.rows, None)
+        dataset = f"{table.schema}.{table.name}"
+        draft.write(dataset, source.read(table), options={"compression": "zstd"})
+        outcomes[table.schema, table.name] = ("copied", dataset, None)
 
     for table, error in copy_each(source.spark, small, copy).items():
         outcomes[table.schema, table.name] = ("failed", None, error)

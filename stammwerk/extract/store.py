@@ -1,6 +1,7 @@
 """Reading a finished extract. It describes itself, so no access to the source is needed."""
 
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,13 @@ class Extract:
         return catalog_tables.join(listed, ["schema_name", "table_name"], "left_semi")
 
     def sql(self, query: str) -> DataFrame:
-        """Answer a query in a session of its own, whose views are exactly this extract's tables and manifests."""
-        session = self.release.spark.newSession()
-        for key, value in self.release.spark.conf.getAll.items():
-            if session.conf.isModifiable(key):
-                session.conf.set(key, value)
-        release = replace(self.release, spark=session)
-        for name in release.datasets:
-            release.read(name).createTempView(backticked(name))
-        return session.sql(query)
+        """Answer a query on the exported tables and the manifests. Their views exist only while it is analysed."""
+        spark = self.release.spark
+        with ExitStack() as views:
+            for name in self.release.datasets:
+                self.read(name).createTempView(backticked(name))
+                views.callback(spark.catalog.dropTempView, name)
+            return spark.sql(query)
 
     def summary(self) -> DataFrame:
         """What the extract holds, counted from its manifests, as rows of `item` and `amount`."""

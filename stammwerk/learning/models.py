@@ -6,17 +6,18 @@ set that is empty or has only one answer.
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 from stammwerk.operators.ordering import first_per_key
+from stammwerk.session import scratch_folder
 
 # Terms are hashed into this many weights, so a linear model has the same size whatever the data.
 HASHED_FEATURES = 1 << 16
@@ -50,7 +51,7 @@ def score_likelihood(examples: DataFrame, key: list[str]) -> Prediction:
     count, true_count = train.agg(F.count("*"), F.count_if("label")).first()
     if 0 < true_count < count:
         learner = LogisticRegression(labelCol="target", regParam=10 / count, standardization=False, maxIter=TRAINING_PASSES)
-        scored = learner.fit(train).transform(examples).withColumn("score", vector_to_array("probability")[1])
+        scored = _reloaded(learner.fit(train), examples.sparkSession).transform(examples).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = examples.withColumn("score", F.lit((true_count + 1) / (count + 2)))
     rows = materialize(scored.select(*key, "split", "label", "score"))
@@ -123,3 +124,13 @@ def choose_label(examples: DataFrame, key: list[str], name: str) -> Prediction:
 def _hashed(examples: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     return hashing.transform(examples).drop("terms")
+
+
+def _reloaded(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model without its training summary, which holds the session.
+
+    A session that has observed metrics is not serialisable in Spark 4.1, so such a model could not be sent to tasks.
+    """
+    path = scratch_folder(spark, "model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)

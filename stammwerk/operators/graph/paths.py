@@ -2,33 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stammwerk.operators.graph.edges import within
-from stammwerk.operators.joins import lookup
+from stammwerk.operators.joins import lookup, with_child_count
 from stammwerk.operators.lineage import materialize, materialize_measured
 
+SMALL_GRAPH_EDGES = 2000
 
-def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
+
+def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Every `node` reachable from the distinct `seeds`, with the fewest `hops` from any of them (0 for a seed).
 
-    A breadth-first search from all seeds at once. Edges into a seed cannot shorten anything and are dropped
-    first, so the loop handles only the part of the graph that lies beyond the seeds.
+    A breadth-first search from all seeds at once. Edges into a seed cannot shorten anything and are dropped first.
+    The rest is counted per scope: a graph of at most `small_graph` edges, such as the foreign keys of one among
+    thousands of databases, is searched in a single step, and only larger ones take a pass per level.
     """
     seeds = seeds.select(*scope, "node", F.lit(0).alias("hops"))
-    outward = materialize(lookup(edges.select(*scope, "src", "dst"), seeds, within(scope, dst="node"), "left_anti"))
+    outward = lookup(edges, seeds, within(scope, dst="node"), "left_anti").select(*scope, "src", "dst").distinct()
+    is_large = F.col("graph_edges") > small_graph
+    outward, large_edges = materialize_measured(with_child_count(outward, outward, scope, "graph_edges"), F.count_if(is_large))
+
+    reached = seeds.unionByName(_search_small_graphs(outward.where(~is_large), seeds, scope))
+    return reached.unionByName(_search_level_by_level(outward.where(is_large), seeds, scope)) if large_edges else reached
+
+
+def _search_small_graphs(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
+    graphs = (
+        lookup(edges, seeds, within(scope, src="node"))
+        .groupBy(*scope)
+        .agg(
+            F.collect_list(F.struct("src", "dst")).alias("edges"),
+            F.collect_set(F.when(F.col("hops") == 0, F.col("src"))).alias("seeds"),
+        )
+    )
+
+    def add_level(levels: Column, _: Column) -> Column:
+        frontier = F.element_at(levels, -1)
+        arrivals = F.filter("edges", lambda edge: F.array_contains(frontier, edge["src"]))["dst"]
+        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, F.array_except(arrivals, F.flatten(levels))))
+
+    # A search has at most as many levels as there are edges, so folding over the edges runs it to the end.
+    first_level = F.array("seeds").cast(ArrayType(ArrayType(edges.schema["src"].dataType)))
+    levels = graphs.select(*scope, F.posexplode(F.aggregate("edges", first_level, add_level)).alias("hops", "nodes"))
+    return levels.where(F.col("hops") > 0).select(*scope, F.explode("nodes").alias("node"), "hops")
+
 
+def _search_level_by_level(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
     reached, frontier, hops, found = seeds.where(F.lit(False)), seeds, 0, True
     while found:
         hops += 1
-        arrivals = lookup(outward, frontier, within(scope, src="node"), "left_semi").select(
+        arrivals = lookup(edges, frontier, within(scope, src="node"), "left_semi").select(
             *scope, F.col("dst").alias("node"), F.lit(hops).alias("hops")
         )
         nearest = reached.unionByName(arrivals).groupBy(*scope, "node").agg(F.min("hops").alias("hops"))
         reached, found = materialize_measured(nearest, F.count_if(F.col("hops") == hops))
         frontier = reached.where(F.col("hops") == hops)
-    return seeds.unionByName(reached)
+    return reached
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

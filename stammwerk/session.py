@@ -57,3 +57,8 @@ def run_concurrently[T, R](
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side[R](spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """The results of independent steps that each run Spark jobs of their own."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -45,7 +45,20 @@ class Catalog:
     database: str | None = None
 
     def of_database(self, database: str) -> "Catalog":
-        return replace(self, database=database)
+        """The catalog of one database, which reads little more than that database's share of the files.
+
+        It keeps to the range of object ids that spans the database's tables and those they refer to. A range,
+        unlike a join, is pushed into every scan, and a database's ids normally lie close together.
+        """
+        low, high = self.all_tables.where(F.col("db_name") == database).agg(F.min("object_id"), F.max("object_id")).first()
+        if low is not None:
+            held = self.fk_columns.where(F.col("parent_object_id").between(low, high))
+            low, high = held.agg(F.least(F.min("ref_object_id"), F.lit(low)), F.greatest(F.max("ref_object_id"), F.lit(high))).first()
+
+        def load(name: str) -> DataFrame:
+            return self.load(name).where(F.col("parent_object_id" if name == "cat_fk_columns" else "object_id").between(low, high))
+
+        return replace(self, load=load, database=database)
 
     @cached_property
     def all_tables(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ class DeliveredFolder(TableFolder):
     """A source delivered as files: the server's five catalog tables, and data tables under their delivered names."""
 
     def catalog(self, database: str | None = None) -> Catalog:
-        return Catalog(lambda name: self.table(name, CATALOG_SCHEMAS[name]), database=database)
+        whole = Catalog(cache(lambda name: self.table(name, CATALOG_SCHEMAS[name])))
+        return whole if database is None else whole.of_database(database)
 
     def read(self, table: SourceTable) -> DataFrame:
         return self.table(delivered_name(table.name))
