@@ -52,7 +52,8 @@ def report_bundle(
     spark: SparkSession, data_dir: str, target: str | None = None, created_at: datetime | None = None
 ) -> DataFrame:
     """Publish the five review reports, and list their sizes."""
-    release = publish(bundle.build_reports(MasterData.open(spark, data_dir), data_dir, created_at), target)
+    data = MasterData.open(spark, data_dir)
+    release = publish(bundle.build_reports(data, data.origin, created_at), target)
     shapes = table_shapes(spark, {name: release.read(name) for name in bundle.REPORT_NAMES})
     return shapes.select(
         F.array_position(F.lit(list(bundle.REPORT_NAMES)), F.col("table_name")).cast("int").alias("pos"),

@@ -1,7 +1,7 @@
 """The ERP's business tables under readable names, from a delivered folder or from an extract."""
 
-from collections.abc import Callable, Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,28 +48,32 @@ def article_as(column: str) -> dict[str, str]:
 class MasterData:
     """Opens each table on first use, with its column names in lower case."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self._load = load
+    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]], origin: str):
+        self._openers = openers
+        self.origin = origin
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "MasterData":
-        """The tables at `path`, which is either a finished extract or a folder of delivered tables."""
-        release = latest_release(spark, path)
-        return cls.from_release(release) if release else cls(TableFolder(spark, path).table)
+    def open(cls, spark: SparkSession, path: str | Sequence[str]) -> "MasterData":
+        """The tables at `path`, which is a finished extract or a folder of delivered tables.
+
+        Given several paths, such as an extract and a folder with the hand-typed verdicts, the first that has a
+        table supplies it.
+        """
+        places = [path] if isinstance(path, str) else list(path)
+        openers = {}
+        for place in reversed(places):
+            release, folder = latest_release(spark, place), TableFolder(spark, place)
+            openers |= _openers(release) if release else {name: partial(folder.table, name) for name in folder.table_names()}
+        return cls(openers, ", ".join(places))
 
     @classmethod
     def from_release(cls, release: Release) -> "MasterData":
-        catalog_names = {delivered_name(name): name for name in sorted(release.datasets, key=len)}
-
-        def load(name: str) -> DataFrame:
-            if name not in catalog_names:
-                raise MissingInputError(f"The extract at {release.target} holds no table {name}.")
-            return release.read(catalog_names[name])
-
-        return cls(load)
+        return cls(_openers(release), release.target)
 
     def table(self, name: str) -> DataFrame:
-        frame = self._load(name)
+        if name not in self._openers:
+            raise MissingInputError(f"There is no extract or delivery with the table {name} at {self.origin}.")
+        frame = self._openers[name]()
         return frame.toDF(*[column.lower() for column in frame.columns])
 
     def tables(self, names: Iterable[str] = BUSINESS_TABLES) -> dict[str, DataFrame]:
@@ -102,3 +106,8 @@ class MasterData:
     @cached_property
     def decisions(self) -> DataFrame:
         return self.table("review_decisions")
+
+
+def _openers(release: Release) -> dict[str, Callable[[], DataFrame]]:
+    """A release's datasets by delivered name. If both 'Artikel' and 'KHKArtikel' exist, the latter is the ERP's own."""
+    return {delivered_name(name): partial(release.read, name) for name in sorted(release.datasets, key=len)}
