@@ -43,4 +43,6 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
         .groupBy(*keys)
         .agg(F.array_join(F.array_sort(F.collect_set(F.lit(columns)[F.col("column")])), ",").alias("changed_columns"))
     )
-    return differing.join(changed_columns, list(keys), "left")
+    # Rows can differ although no column's values do, when values were swapped between them.
+    listed = F.when(F.col("change_type") == "changed", F.coalesce("changed_columns", F.lit("")))
+    return differing.join(changed_columns, list(keys), "left").withColumn("changed_columns", listed)

@@ -1,6 +1,7 @@
 """Which prices exist, which are plausible, and which hold at go-live."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from stammwerk.articles import article_groups, article_keys
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A sketch of this size misplaces a quantile by less than 0.2% of the prices, and smaller groups not at all.
+SKETCH_SIZE = 2000
+# Counted in ticks from the middle of their range, all positive prices of 19 digits fit into 64 bits.
+TICK = Decimal("0.0001")
+TICK_ORIGIN = Decimal(5 * 10**14)
 
 
 def is_priced() -> Column:
@@ -76,9 +80,15 @@ def price_outliers(supplier_links: DataFrame, factor: int = 10, min_prices: int
 
 
 def price_bands(articles: DataFrame, supplier_links: DataFrame) -> DataFrame:
-    """The usual range of purchase prices per product group, from mergeable quantile sketches."""
+    """The usual range of purchase prices per product group, from mergeable quantile (KLL) sketches.
+
+    Prices are sketched as whole ten-thousandths, not as doubles, so every quantile is a price to the last digit.
+    """
     prices = lookup(supplier_links.where(is_priced()), article_groups(articles), ARTICLE_KEY, "inner")
-    quantiles = F.percentile_approx("einzelpreis", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return prices.groupBy(*GROUP_KEY).agg(
-        F.count("*").alias("price_count"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)]
+    ticks = ((F.col("einzelpreis") - TICK_ORIGIN) * int(1 / TICK)).cast("long")
+    sketched = prices.groupBy(*GROUP_KEY).agg(
+        F.count("*").alias("price_count"),
+        F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(ticks, SKETCH_SIZE), F.lit([*QUANTILES.values()])).alias("ticks"),
     )
+    bands = {name: (F.col("ticks")[place] * TICK + TICK_ORIGIN).cast("decimal(19,4)") for place, name in enumerate(QUANTILES)}
+    return sketched.withColumns(bands).drop("ticks")

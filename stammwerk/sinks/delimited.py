@@ -3,7 +3,17 @@
 Every value survives a round trip except empty text, which comes back as null.
 """
 
-DIALECT = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
+DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "sep": ";",
+    # With a fixed record separator, the parser leaves the line breaks inside values as they are.
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    # Left at its default, U+0000, this would swallow that character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A file with quoted line breaks cannot be split on reading. This size keeps reads parallel, and each file within
 # what a spreadsheet can open.
