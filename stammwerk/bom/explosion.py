@@ -16,25 +16,19 @@ def explode(graph: BomGraph) -> DataFrame:
 
     Assemblies on or above a cycle have no finite explosion and are left out.
     """
-    blocked = dependency_waves(graph.assemblies(), graph.nested, TENANT).where(F.col("wave").isNull())
-    edges, nested = (lookup(part, blocked, within(TENANT, src="node"), "left_anti") for part in (graph.edges, graph.nested))
+    finite = materialize(dependency_waves(graph.assemblies, graph.nested, TENANT).where(F.col("wave").isNotNull()))
+    nested = materialize(lookup(graph.nested, finite, within(TENANT, src="node"), "left_semi"))
+    itself = finite.select("mandant", F.col("node").alias("src"), F.col("node").alias("dst"))
+    paths = weighted_paths(nested, TENANT).unionByName(itself.withColumns({"weight": F.lit(1.0), "depth": F.lit(0)}))
 
-    last_steps = edges.select(
-        "mandant", "src", F.col("dst").alias("component"), F.col("weight").alias("menge"), (~F.col("is_nested")).alias("is_leaf")
-    )
-    below_subassemblies = lookup(weighted_paths(materialize(nested), TENANT), last_steps, within(TENANT, dst="src"), "inner").select(
-        *["mandant", "src", "component", "is_leaf"],
-        (F.col("weight") * F.col("menge")).alias("menge"),
-        (F.col("depth") + 1).alias("depth"),
-    )
+    above = paths.withColumnsRenamed({"src": "assembly", "weight": "times"})
     return (
-        last_steps.withColumn("depth", F.lit(1))
-        .unionByName(below_subassemblies)
-        .groupBy("mandant", F.col("src").alias("assembly"), "component")
+        lookup(graph.steps_with_leaf_flag(), above, within(TENANT, src="dst"), "inner")
+        .groupBy("mandant", "assembly", F.col("dst").alias("component"))
         .agg(
-            F.sum("menge").alias("total_menge"),
-            F.min("depth").alias("min_depth"),
-            F.max("depth").alias("max_depth"),
+            F.sum(F.col("times") * F.col("weight")).alias("total_menge"),
+            (F.min("depth") + 1).alias("min_depth"),
+            (F.max("depth") + 1).alias("max_depth"),
             F.max("is_leaf").alias("is_leaf"),
         )
     )
@@ -45,9 +39,9 @@ def material_costs(graph: BomGraph, supplier_links: DataFrame) -> DataFrame:
 
     A subassembly costs what its own parts cost. Both results are null on or above a cycle.
     """
-    is_part = ~F.col("is_nested")
+    is_part = F.col("is_leaf")
     own_parts = (
-        lookup(graph.edges, lowest_purchase_prices(supplier_links), article_in("dst"))
+        lookup(graph.steps_with_leaf_flag(), lowest_purchase_prices(supplier_links), article_in("dst"))
         .groupBy("mandant", F.col("src").alias("node"))
         .agg(
             F.coalesce(F.sum(F.when(is_part, F.col("weight") * F.col("purchase_price"))), F.lit(0.0)).alias("material_cost"),

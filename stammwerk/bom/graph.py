@@ -6,35 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import all_present
-from stammwerk.operators.joins import with_existence_flag
+from stammwerk.operators.graph import within
+from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
+from stammwerk.sources.masterdata import TENANT
 
 LINE_KEY = ["mandant", "stueckliste", "element"]
 
 
 @dataclass(frozen=True)
 class BomGraph:
-    """One stored edge per assembly `src` and component `dst`, with the quantity as `weight`.
+    """The BOM lines as `steps` from an assembly `src` to a component `dst`, with the quantity as `weight`.
 
-    Most edges lead to plain parts. The few `nested` ones, between assemblies, are all that the loops of the graph
-    operators have to walk; parts are attached by a single join afterwards.
+    Most steps lead to plain parts. The few `nested` ones, between `assemblies`, are all that the loops of the graph
+    operators have to walk, so those two are stored, without repeats. Parts are attached by one join afterwards.
     """
 
-    edges: DataFrame
+    steps: DataFrame
+    assemblies: DataFrame
     nested: DataFrame
 
     @classmethod
     def of(cls, bom: DataFrame) -> "BomGraph":
-        """Lines with an incomplete key are left out. A null or negative quantity counts as 0."""
         steps = bom_steps(bom)
-        summed = steps.groupBy("mandant", "src", "dst").agg(F.sum(F.greatest("menge", F.lit(0)).cast("double")).alias("weight"))
-        edges = materialize(with_existence_flag(summed, steps, {"mandant": "mandant", "dst": "src"}, "is_nested"))
-        return cls(edges, materialize(edges.where("is_nested").drop("is_nested")))
+        assemblies = materialize(steps.select("mandant", F.col("src").alias("node")).distinct())
+        nested = lookup(steps, assemblies, within(TENANT, dst="node"), "left_semi")
+        return cls(steps, assemblies, materialize(nested.groupBy("mandant", "src", "dst").agg(F.sum("weight").alias("weight"))))
 
-    def assemblies(self) -> DataFrame:
-        return self.edges.select("mandant", F.col("src").alias("node")).distinct()
+    def steps_with_leaf_flag(self) -> DataFrame:
+        """The steps with `is_leaf`: whether the component is a plain part and no assembly."""
+        subassemblies = self.assemblies.withColumn("is_leaf", F.lit(False))
+        return lookup(self.steps, subassemblies, within(TENANT, dst="node")).fillna({"is_leaf": True})
 
 
 def bom_steps(bom: DataFrame) -> DataFrame:
-    """The lines with a complete key as `src`, `dst` and `menge`, repeats included."""
-    return bom.where(all_present(LINE_KEY)).select(*LINE_KEY, "menge").toDF("mandant", "src", "dst", "menge")
+    """The lines with a complete key, repeats included. A null or negative quantity counts as 0."""
+    weight = F.greatest("menge", F.lit(0)).cast("double")
+    return bom.where(all_present(LINE_KEY)).select(*LINE_KEY, weight).toDF("mandant", "src", "dst", "weight")

@@ -6,6 +6,7 @@ from stammwerk.bom import explosion, structure
 from stammwerk.bom.graph import BomGraph
 from stammwerk.bom.spare_parts import spare_parts
 from stammwerk.migration.successors import successor_chains
+from stammwerk.session import side_by_side
 from stammwerk.sources.masterdata import MasterData
 
 
@@ -44,7 +45,8 @@ def bom_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def spare_parts_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spare and wear parts of each sellable end product."""
     data = MasterData.open(spark, data_dir)
-    return spare_parts(BomGraph.of(data.bom), data.articles, successor_chains(data.articles))
+    graph, successors = side_by_side(spark, lambda: BomGraph.of(data.bom), lambda: successor_chains(data.articles))
+    return spare_parts(graph, data.articles, successors)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> BomGraph:

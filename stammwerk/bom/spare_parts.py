@@ -22,7 +22,7 @@ def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) ->
         .groupBy(*ARTICLE_KEY)
         .agg(F.max(is_set("istverschleissteil")).alias("is_wear_part"))
     )
-    lines = graph.edges.select("mandant", "src", F.col("dst").alias("spare_part"))
+    lines = graph.steps.select("mandant", "src", F.col("dst").alias("spare_part"))
     spare_lines = lookup(lines, with_current_number(spares, successors, "order_number"), article_in("spare_part"), "inner")
     return (
         lookup(spare_lines, below_products, within(TENANT, src="dst"), "inner")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stammwerk.articles import article_names
 from stammwerk.bom.graph import LINE_KEY, BomGraph
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.graph import dependency_waves, shortest_paths, strong_components, within
 from stammwerk.operators.joins import lookup, with_child_count, with_existence_flag
-from stammwerk.articles import article_names
 from stammwerk.sources.masterdata import TENANT, article_in
 
 
@@ -22,7 +22,7 @@ def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
 
 def containing_assemblies(graph: BomGraph) -> DataFrame:
     """Each assembly `dst` with every assembly `src` above it at its least `depth`, and with itself at depth 0."""
-    itself = graph.assemblies().select("mandant", F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth"))
+    itself = graph.assemblies.select("mandant", F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth"))
     return shortest_paths(graph.nested, TENANT).where(F.col("src") != F.col("dst")).unionByName(itself)
 
 
@@ -32,7 +32,7 @@ def uses_at_all_levels(graph: BomGraph) -> DataFrame:
     above = with_existence_flag(
         containing_assemblies(graph), graph.nested.where(is_proper), within(TENANT, src="dst"), "is_used"
     ).withColumnRenamed("src", "user")
-    listings = graph.edges.where(is_proper).select("mandant", "src", F.col("dst").alias("element"))
+    listings = graph.steps.where(is_proper).select("mandant", "src", F.col("dst").alias("element"))
     users = (
         lookup(listings, above, within(TENANT, src="dst"), "inner")
         .where(F.col("user") != F.col("element"))
@@ -61,8 +61,7 @@ def cycles(graph: BomGraph) -> DataFrame:
 
 def import_order(graph: BomGraph) -> DataFrame:
     """Each assembly's import `wave`, after all its subassemblies. The wave is null on or above a cycle."""
-    assemblies = graph.edges.groupBy("mandant", F.col("src").alias("node")).agg(
-        F.count("*").alias("components"), F.count_if("is_nested").alias("subassemblies")
-    )
-    waves = dependency_waves(assemblies, graph.nested, TENANT)
-    return assemblies.join(waves, ["mandant", "node"]).withColumnRenamed("node", "stueckliste")
+    sizes = graph.steps.groupBy("mandant", F.col("src").alias("node")).agg(F.count_distinct("dst").alias("components"))
+    counted = with_child_count(sizes, graph.nested, within(TENANT, node="src"), "subassemblies")
+    waves = dependency_waves(graph.assemblies, graph.nested, TENANT)
+    return counted.join(waves, ["mandant", "node"]).withColumnRenamed("node", "stueckliste")

@@ -12,15 +12,19 @@ from stammwerk.operators.frames import literal_frame, sum_or_zero
 from stammwerk.operators.ordering import sorted_report
 from stammwerk.session import run_concurrently
 from stammwerk.settings import DEFAULTS, DiscoveryRules
-from stammwerk.sinks.publication import Draft, Release
+from stammwerk.sinks.publication import Release, publish
 from stammwerk.sources.base import TABLE_NAME, Catalog, layout_of
 from stammwerk.sources.folders import PlainFolder
 
 log = logging.getLogger(__name__)
 
 
+def is_user_database(rules: DiscoveryRules) -> Column:
+    return ~F.col("db_name").isin(*rules.system_databases)
+
+
 def user_tables(catalog: Catalog, rules: DiscoveryRules = DEFAULTS.discovery) -> DataFrame:
-    return catalog.tables.where(~F.col("db_name").isin(*rules.system_databases))
+    return catalog.tables.where(is_user_database(rules))
 
 
 def is_relevant(rules: DiscoveryRules = DEFAULTS.discovery) -> Column:
@@ -52,22 +56,22 @@ def column_layouts(catalog: Catalog, tables: DataFrame) -> DataFrame:
 
 
 def publish_schema_report(
-    catalog: Catalog, target: str, rules: DiscoveryRules = DEFAULTS.discovery, format: str = "parquet"
+    catalog: Catalog, target: str | None, rules: DiscoveryRules = DEFAULTS.discovery, format: str = "parquet"
 ) -> Release:
     """Replace the schema report: Databases, Tables, RelevantTables, Columns and SkippedDatabases."""
     spark = catalog.tables.sparkSession
     largest_first = ["db_name", F.desc("row_count"), "schema_name", "table_name"]
     inventory = table_inventory(catalog, rules)
+    skipped = literal_frame(spark, sorted(catalog.unreadable.items()), "db_name string, error string")
+    databases = catalog.tables.select("db_name").union(skipped.select("db_name")).where(is_user_database(rules))
     report = {
         "Columns": column_layouts(catalog, layout_targets(inventory, rules)),
         "Tables": sorted_report(inventory, *largest_first),
         "RelevantTables": sorted_report(inventory.where(is_relevant(rules)), *largest_first),
-        "Databases": user_tables(catalog, rules).select("db_name").distinct().orderBy("db_name"),
-        "SkippedDatabases": literal_frame(spark, sorted(catalog.unreadable.items()), "db_name string, error string"),
+        "Databases": databases.distinct().orderBy("db_name"),
+        "SkippedDatabases": skipped,
     }
-    draft = Draft(spark, target)
-    draft.write_all(report, format)
-    return draft.publish()
+    return publish(report, target, format)
 
 
 def schema_report_overview(report: Release) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stammwerk.catalog import discovery, drift, keys, relationships, selection, sizes
 from stammwerk.operators.lineage import materialize
-from stammwerk.session import scratch_folder
 from stammwerk.settings import DEFAULTS, Settings
 from stammwerk.sinks.publication import publish_table
 from stammwerk.sources.base import TABLE_NAME, Catalog
@@ -15,7 +14,6 @@ def schema_discovery(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the schema report of all user databases, and list its tables."""
-    target = target or scratch_folder(spark, "schema-report")
     report = discovery.publish_schema_report(_catalog(spark, data_dir), target, settings.discovery)
     return discovery.schema_report_overview(report)
 
@@ -68,21 +66,23 @@ def composite_fks(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_closure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find every table that foreign keys connect to the business entities, and how far away it is."""
     catalog = _catalog(spark, data_dir)
-    closure = selection.entity_closure(catalog.tables, keys.foreign_key_pairs(catalog), settings.selection)
+    fk_pairs = materialize(keys.foreign_key_pairs(catalog))
+    closure = selection.entity_closure(catalog.tables, fk_pairs, settings.selection)
     return closure.withColumnRenamed("node", "table_name")
 
 
 def select_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for every table which selection modes extract it, and why."""
     catalog = _catalog(spark, data_dir)
-    explained = selection.explain_selection(catalog.tables, keys.foreign_key_pairs(catalog), settings.selection)
+    fk_pairs = materialize(keys.foreign_key_pairs(catalog))
+    explained = selection.explain_selection(catalog.tables, fk_pairs, settings.selection)
     return explained.select(*TABLE_NAME, "in_khk", "in_entities", "reason")
 
 
 def infer_relationships(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Guess undeclared relationships between the selected tables from their column names."""
     catalog = _catalog(spark, data_dir)
-    selected, _ = _selection(catalog, settings)
+    selected, _ = selection.stored_selection(catalog, settings.selection)
     return relationships.inferred_relationships(catalog, selected, settings.inference)
 
 
@@ -91,13 +91,14 @@ def relationship_catalog(
 ) -> DataFrame:
     """Publish one list of all declared and inferred relationships."""
     catalog = _catalog(spark, data_dir)
-    combined = relationships.relationship_catalog(catalog, *_selection(catalog, settings), settings.inference)
+    selected, fk_pairs = selection.stored_selection(catalog, settings.selection)
+    combined = relationships.relationship_catalog(catalog, selected, fk_pairs, settings.inference)
     return publish_table("_relationships", combined, target)
 
 
 def applicable_constraints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the foreign keys that an extraction would carry over, because both of their tables are selected."""
-    selected, fk_pairs = _selection(_catalog(spark, data_dir), settings)
+    selected, fk_pairs = selection.stored_selection(_catalog(spark, data_dir), settings.selection)
     constraints = relationships.applicable_constraints(keys.foreign_keys(fk_pairs), selected)
     return keys.with_column_lists_as_text(constraints).drop("parent_schema", "ref_schema")
 
@@ -105,7 +106,7 @@ def applicable_constraints(spark: SparkSession, data_dir: str, settings: Setting
 def constraint_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview per database how much an extraction would copy and how many foreign keys it would keep."""
     catalog = _catalog(spark, data_dir)
-    return relationships.extraction_preview(catalog, *_selection(catalog, settings))
+    return relationships.extraction_preview(catalog, *selection.stored_selection(catalog, settings.selection))
 
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +121,3 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return DeliveredFolder(spark, data_dir).catalog()
-
-
-def _selection(catalog: Catalog, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The selected tables, stored because their users read them several times, and the foreign-key pairs."""
-    fk_pairs = keys.foreign_key_pairs(catalog)
-    return materialize(selection.selected_tables(catalog.tables, fk_pairs, settings.selection)), fk_pairs

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stammwerk.catalog.keys import foreign_key_pairs
 from stammwerk.functions.text import contains_any, starts_with_any
 from stammwerk.operators.graph import both_directions, hop_distances
 from stammwerk.operators.joins import lookup
+from stammwerk.operators.lineage import materialize
 from stammwerk.settings import DEFAULTS, SelectionRules
+from stammwerk.sources.base import Catalog
 
 DATABASE = ["db_name"]
 
@@ -17,7 +20,7 @@ def entity_closure(tables: DataFrame, fk_pairs: DataFrame, rules: SelectionRules
     A `node` is a lower-cased table name within one database, whatever its schema.
     """
     names = tables.select("db_name", F.lower("table_name").alias("node"))
-    seeds = names.where(contains_any(F.col("node"), _lowered(rules.seed_keywords))).distinct()
+    seeds = names.where(contains_any(F.col("node"), _lowered(rules.seed_keywords)))
     links = fk_pairs.where(F.col("db_name") == F.col("ref_db_name")).select(
         "db_name", F.lower("parent_table").alias("src"), F.lower("ref_table").alias("dst")
     )
@@ -58,6 +61,12 @@ def selected_tables(tables: DataFrame, fk_pairs: DataFrame, rules: SelectionRule
     return tables.where(_has_khk_mark()) if rules.mode == "khk" else tables
 
 
+def stored_selection(catalog: Catalog, rules: SelectionRules = DEFAULTS.selection) -> tuple[DataFrame, DataFrame]:
+    """The selected tables and the foreign-key pairs, both stored for jobs that read them several times."""
+    fk_pairs = materialize(foreign_key_pairs(catalog))
+    return materialize(selected_tables(catalog.tables, fk_pairs, rules)), fk_pairs
+
+
 def _has_khk_mark() -> Column:
     return F.lower("table_name").contains("khk")
 

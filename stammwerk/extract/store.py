@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.errors import MissingInputError
-from stammwerk.operators.frames import backticked, stack, sum_or_zero, totals
+from stammwerk.operators.frames import backticked
 from stammwerk.sinks.publication import Release, open_release
 
 TABLES = "_tables"
@@ -64,24 +64,18 @@ class Extract:
                 views.callback(spark.catalog.dropTempView, name)
             return spark.sql(query)
 
-    def summary(self) -> DataFrame:
-        """What the extract holds, counted from its manifests, as rows of `item` and `amount`."""
-        kinds = {kind: F.count_if(F.col("kind") == kind) for kind in ("declared", "inferred")}
-        return stack(
-            [
-                totals(self.read(TABLES), tables_exported=F.count("*")),
-                totals(self.read(FAILURES), tables_failed=F.count("*")),
-                totals(self.read(RELATIONSHIPS), **kinds),
-                totals(self.read(JOIN_COLUMNS), join_columns=F.count("*")),
-            ]
-        )
-
-    def constraint_summary(self) -> DataFrame:
-        """The attached constraints in figures, as rows of `item` and `amount`."""
-        return totals(
-            self.read(CONSTRAINTS),
-            constraints=F.count("*"),
-            child_tables=F.count_distinct("parent_table"),
-            ref_tables=F.count_distinct("ref_table"),
-            column_pairs=sum_or_zero("pair_count"),
-        )
+    def summary(self) -> dict[str, int]:
+        """The extract in figures, all counted while it was written."""
+        datasets = self.release.datasets
+        return {
+            "tables_exported": datasets[TABLES].rows,
+            "tables_failed": datasets[FAILURES].rows,
+            **self.release.properties["relationships"],
+            "join_columns": datasets[JOIN_COLUMNS].rows,
+        }
+
+    def constraint_summary(self) -> dict[str, int]:
+        """The numbers of attached constraints, of their holding and referenced tables, and of their column pairs."""
+        if CONSTRAINTS not in self.release.datasets:
+            raise MissingInputError(f"No constraints have been attached to the extract at {self.release.target}.")
+        return self.release.properties["constraints"]

@@ -4,19 +4,23 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.catalog.keys import foreign_key_pairs, foreign_keys
-from stammwerk.catalog.relationships import RELATIONSHIP_SCHEMA, applicable_constraints, relationship_catalog, relationship_ends
-from stammwerk.catalog.selection import selected_tables
+from stammwerk.catalog.relationships import (
+    RELATIONSHIP_SCHEMA,
+    applicable_constraints,
+    relationship_catalog,
+    relationship_ends,
+)
+from stammwerk.catalog.selection import stored_selection
 from stammwerk.errors import NameCollisionError
 from stammwerk.extract import store
 from stammwerk.extract.sanitize import sanitize
 from stammwerk.extract.store import Extract
 from stammwerk.extract.tables import copy_each, database_catalog, describe_tables
-from stammwerk.operators.frames import literal_frame, quoted
-from stammwerk.operators.lineage import materialize
+from stammwerk.operators.frames import literal_frame, quoted, sum_or_zero
 from stammwerk.settings import DEFAULTS, Connection, Settings
 from stammwerk.sinks.publication import Draft
 from stammwerk.sources.base import Source, SourceTable, layout_of
@@ -34,8 +38,7 @@ def extract_database(
     See `write_extract` for failing tables and for `run_id`.
     """
     catalog = database_catalog(source, database)
-    fk_pairs = materialize(foreign_key_pairs(catalog))
-    selected = materialize(selected_tables(catalog.tables, fk_pairs, settings.selection))
+    selected, fk_pairs = stored_selection(catalog, settings.selection)
     relationships = relationship_catalog(catalog, selected, fk_pairs, settings.inference)
     tables = describe_tables(catalog, selected)
     return write_extract(source.spark, source.read, database, tables, target, relationships, run_id=run_id)
@@ -68,7 +71,10 @@ def write_extract(
     """
     _refuse_name_collisions(tables)
     draft = Draft(spark, target, run_id=run_id)
-    draft.write(store.RELATIONSHIPS, literal_frame(spark, [], RELATIONSHIP_SCHEMA) if relationships is None else relationships)
+    if relationships is None:
+        relationships = literal_frame(spark, [], RELATIONSHIP_SCHEMA)
+    kinds = {kind: F.count_if(F.col("kind") == kind) for kind in ("declared", "inferred")}
+    by_kind = _write_measured(draft, store.RELATIONSHIPS, relationships, **kinds)
     join_columns = _join_columns(draft.read(store.RELATIONSHIPS), tables)
 
     def copy(table: SourceTable) -> None:
@@ -78,11 +84,10 @@ def write_extract(
 
     errors = copy_each(spark, tables, copy)
     draft.write_all(_manifests(draft, [table for table in tables if table not in errors], join_columns, errors))
-    extract = Extract(draft.publish(database=database, failed_tables=[table.name for table in errors]))
-    log.info(
-        "Wrote %s: %.1f MB. Exported: %s. Failed: %s.",
-        *(target, extract.release.size_in_bytes() / 1e6, extract.table_names, extract.failed_tables),
-    )
+    failed = [table.name for table in errors]
+    extract = Extract(draft.publish(database=database, failed_tables=failed, relationships=by_kind))
+    log.info("Wrote %.1f MB to %s: %s", extract.release.size_in_bytes() / 1e6, target, extract.summary())
+    log.info("Exported: %s. Failed: %s.", extract.table_names, failed)
     return extract
 
 
@@ -111,8 +116,24 @@ def attach_constraints(source: Source, extract_path: str) -> Extract:
     catalog = database_catalog(source, extract.database)
     declared = foreign_keys(foreign_key_pairs(catalog))
     draft = Draft(source.spark, extract_path, base=extract.release)
-    draft.write(store.CONSTRAINTS, applicable_constraints(declared, extract.exported_among(catalog.tables)))
-    return Extract(draft.publish())
+    figures = _write_measured(
+        draft,
+        store.CONSTRAINTS,
+        applicable_constraints(declared, extract.exported_among(catalog.tables)),
+        constraints=F.count("*"),
+        child_tables=F.size(F.collect_set("parent_object_id")),
+        ref_tables=F.size(F.collect_set("ref_object_id")),
+        column_pairs=sum_or_zero("pair_count"),
+    )
+    log.info("Attached to %s: %s", extract_path, figures)
+    return Extract(draft.publish(constraints=figures))
+
+
+def _write_measured(draft: Draft, name: str, manifest: DataFrame, **aggregates: Column) -> dict[str, int]:
+    """Write a manifest and return aggregates of it, taken on the way."""
+    observation = Observation()
+    draft.write(name, manifest.observe(observation, *[aggregate.alias(key) for key, aggregate in aggregates.items()]))
+    return observation.get
 
 
 def _refuse_name_collisions(tables: Sequence[SourceTable]) -> None:

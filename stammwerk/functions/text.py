@@ -1,8 +1,7 @@
 """Text rules shared by all jobs: what counts as white space, as blank, and as the same value."""
 
+import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ WHITE_SPACE_CODE_POINTS = [
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 ]
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODE_POINTS))
+WHITE_SPACE_RUN = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]+"
 
 
 def strip(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def empty_to_null(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Every run of white space as one space, and none at the ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, WHITE_SPACE_RUN, " "))
 
 
 def spell_out_umlauts(lower_text: Column) -> Column:
@@ -66,12 +66,17 @@ def grams(text: Column | str, length: int) -> Column:
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     """Whether the text contains one of the fragments, taken literally."""
-    return reduce(or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
+    return text.rlike(_any_of(fragments))
 
 
 def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
     """Whether the text starts with one of the prefixes, taken literally."""
-    return reduce(or_, (text.startswith(prefix) for prefix in prefixes), F.lit(False))
+    return text.rlike(f"^(?:{_any_of(prefixes)})")
+
+
+def _any_of(literals: Iterable[str]) -> str:
+    """A pattern for any of the literals. Without any, it matches nothing."""
+    return "|".join(map(re.escape, literals)) or "(?!)"
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:

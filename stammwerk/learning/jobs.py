@@ -4,15 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stammwerk.catalog.keys import foreign_key_pairs
 from stammwerk.catalog.relationships import inferred_relationships
-from stammwerk.catalog.selection import selected_tables
+from stammwerk.catalog.selection import stored_selection
 from stammwerk.learning import articles
 from stammwerk.learning.models import Prediction
 from stammwerk.learning.relationships import rank_guesses
 from stammwerk.learning.themes import catch_all_themes
 from stammwerk.operators.frames import literal_frame
-from stammwerk.operators.lineage import materialize
 from stammwerk.settings import DEFAULTS, Settings
 from stammwerk.sinks.publication import publish
 from stammwerk.sources.folders import DeliveredFolder
@@ -49,8 +47,7 @@ def rank_inferred_relationships(
 ) -> DataFrame:
     """Score the relationships guessed from names, for databases that declare no foreign keys."""
     catalog = DeliveredFolder(spark, data_dir).catalog()
-    fk_pairs = materialize(foreign_key_pairs(catalog))
-    selected = materialize(selected_tables(catalog.tables, fk_pairs, settings.selection))
+    selected, fk_pairs = stored_selection(catalog, settings.selection)
     return _publish(rank_guesses(catalog, inferred_relationships(catalog, selected, settings.inference), fk_pairs), target)
 
 

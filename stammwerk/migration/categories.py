@@ -10,8 +10,6 @@ from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import GROUP_KEY, TENANT
 
-PATH_SEPARATOR = "/"
-
 
 def group_tree(groups: DataFrame) -> DataFrame:
     """Each group with its `parent_group` and its `lineage`: the codes from the root down to itself.
@@ -31,21 +29,27 @@ def group_tree(groups: DataFrame) -> DataFrame:
     return nodes.join(ancestors, GROUP_KEY, "left").select(*nodes.columns, lineage.alias("lineage"))
 
 
+def group_path() -> Column:
+    return F.array_join("lineage", "/")
+
+
+def subtree_totals(tree: DataFrame, column: str, name: str) -> DataFrame:
+    """Per group, the sum of a column of the tree over the group and everything below it."""
+    ancestors = tree.select("mandant", F.explode("lineage").alias("artikelgruppe"), column)
+    return ancestors.groupBy(*GROUP_KEY).agg(F.sum(column).alias(name))
+
+
 def tree_with_counts(tree: DataFrame, articles: DataFrame) -> DataFrame:
     """The tree for validation: depth, path and top three levels of each group, and the article rows in and below it."""
     direct = articles.groupBy(*GROUP_KEY).agg(F.count("*").alias("direct_articles"))
     counted = materialize(tree.join(direct, GROUP_KEY, "left").fillna({"direct_articles": 0}))
-    subtrees = (
-        counted.select("mandant", F.explode("lineage").alias("artikelgruppe"), "direct_articles")
-        .groupBy(*GROUP_KEY)
-        .agg(F.sum("direct_articles").alias("subtree_articles"))
-    )
+    subtrees = subtree_totals(counted, "direct_articles", "subtree_articles")
     return counted.join(subtrees, GROUP_KEY, "left").select(
         *GROUP_KEY,
         "parent_group",
         F.when(F.col("lineage").isNull(), "cycle").otherwise("ok").alias("status"),
         F.array_size("lineage").alias("depth"),
-        F.array_join("lineage", PATH_SEPARATOR).alias("group_path"),
+        group_path().alias("group_path"),
         *[F.get("lineage", level - 1).alias(f"ebene{level}") for level in (1, 2, 3)],
         "direct_articles",
         "subtree_articles",

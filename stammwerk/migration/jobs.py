@@ -63,6 +63,20 @@ def group_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.tree_with_counts(categories.group_tree(data.groups), data.articles)
 
 
+def category_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the category load files per tenant: the groups that migrating products need, with their ancestors."""
+    data = MasterData.open(spark, data_dir)
+    rows = load_tables.category_rows(categories.group_tree(data.groups), data.groups, data.articles, data.decisions)
+    return load_tables.publish_load_files(rows, target or scratch_folder(spark, "categories"), "left_out")
+
+
+def supplier_terms_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the purchase terms of the migrating articles as load files per tenant, with unusable ones rejected."""
+    data = MasterData.open(spark, data_dir)
+    rows = load_tables.supplier_term_rows(data.supplier_links, scope.verdicts(data.articles, data.decisions))
+    return load_tables.publish_load_files(rows, target or scratch_folder(spark, "supplier-terms"), "rejected")
+
+
 def product_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the product load files per tenant, with incomplete products held apart."""
     data = MasterData.open(spark, data_dir)

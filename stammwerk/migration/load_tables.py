@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from stammwerk.functions.flags import is_set
 from stammwerk.functions.text import empty_to_null, is_blank, strip
-from stammwerk.migration.categories import PATH_SEPARATOR
+from stammwerk.migration.categories import group_path, subtree_totals
 from stammwerk.migration.scope import migrates, verdicts, with_bom_flag
 from stammwerk.operators.graph import within
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
+from stammwerk.purchasing.prices import has_possible_discount, is_priced
 from stammwerk.sinks.publication import Draft
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY, TENANT
 
@@ -26,7 +27,7 @@ def product_rows(articles: DataFrame, decisions: DataFrame, tree: DataFrame, bom
         "purchasable": F.max(is_set("istbestellartikel")),
     }
     products = with_bom_flag(verdicts(articles, decisions, **facts).where(migrates()), bom)
-    categories = tree.select(*GROUP_KEY, F.array_join("lineage", PATH_SEPARATOR).alias("category"))
+    categories = tree.select(*GROUP_KEY, group_path().alias("category"))
     kind = F.col("artikelart")
     return lookup(products, categories, GROUP_KEY).select(
         *ARTICLE_KEY,
@@ -37,6 +38,46 @@ def product_rows(articles: DataFrame, decisions: DataFrame, tree: DataFrame, bom
     )
 
 
+def category_rows(tree: DataFrame, groups: DataFrame, articles: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One category per product group, with the migrating `products` in or below it. Load them by rising `depth`.
+
+    A group on a parent 'cycle' cannot be loaded, and an 'unused' one need not be. A nameless one goes by its code.
+    """
+    product_counts = (
+        verdicts(articles, decisions, artikelgruppe=F.min("artikelgruppe")).where(migrates()).groupBy(*GROUP_KEY).count()
+    )
+    names = groups.groupBy(*GROUP_KEY).agg(F.min(empty_to_null(strip("bezeichnung"))).alias("name"))
+    status = F.when(F.col("lineage").isNull(), "cycle").when(F.col("products").isNull(), "unused").otherwise(READY)
+    return (
+        tree.join(subtree_totals(tree.join(product_counts, GROUP_KEY), "count", "products"), GROUP_KEY, "left")
+        .join(names, GROUP_KEY)
+        .select(
+            *GROUP_KEY,
+            group_path().alias("category"),
+            F.coalesce("name", "artikelgruppe").alias("category_name"),
+            "parent_group",
+            F.array_size("lineage").alias("depth"),
+            F.coalesce("products", F.lit(0)).alias("products"),
+            status.alias("status"),
+        )
+    )
+
+
+def supplier_term_rows(supplier_links: DataFrame, article_verdicts: DataFrame) -> DataFrame:
+    """The distinct purchase terms of the migrating articles, each with what keeps it from being loaded, if anything.
+
+    Terms of a retired article are not moved to its successor, because they were quoted for another product.
+    """
+    status = (
+        F.when(is_blank("lieferant"), "no_supplier")
+        .when(~F.coalesce(is_priced(), F.lit(False)), "no_price")
+        .when(~has_possible_discount(), "bad_discount")
+        .otherwise(READY)
+    )
+    terms = lookup(supplier_links, article_verdicts.where(migrates()).select(*ARTICLE_KEY), ARTICLE_KEY, "left_semi")
+    return terms.distinct().withColumn("status", status)
+
+
 def bom_rows(bom: DataFrame, routes: DataFrame) -> DataFrame:
     """The lines of migrating assemblies, with retired components replaced and equal components merged."""
     migrating = routes.where(F.col("route") == "self")

@@ -63,14 +63,12 @@ def still_needed(article_verdicts: DataFrame, bom: DataFrame) -> DataFrame:
     """The excluded articles that a migrating one contains at some level, with the least depth and its direct users."""
     judged = materialize(article_verdicts.select(*ARTICLE_KEY, "reasons", "migrieren"))
     migrating = judged.where(migrates()).select(*ARTICLE_KEY)
-    steps = bom_steps(bom).drop("menge")
+    steps = materialize(lookup(bom_steps(bom), migrating, article_in("dst"), "left_anti").drop("weight").distinct())
+    first_steps = materialize(lookup(steps, migrating, article_in("src"), "left_semi"))
 
-    depths = hop_distances(steps, migrating.toDF("mandant", "node"), TENANT).toDF(*ARTICLE_KEY, "min_depth")
-    direct_users = (
-        lookup(lookup(steps, migrating, article_in("dst"), "left_anti"), migrating, article_in("src"), "left_semi")
-        .groupBy("mandant", F.col("dst").alias("artikelnummer"))
-        .agg(F.count_distinct("src").alias("direct_users"))
-    )
+    starts = first_steps.select("mandant", F.col("src").alias("node"))
+    depths = hop_distances(steps, starts, TENANT).toDF(*ARTICLE_KEY, "min_depth")
+    direct_users = first_steps.groupBy("mandant", F.col("dst").alias("artikelnummer")).agg(F.count("*").alias("direct_users"))
     return (
         judged.join(depths.where(F.col("min_depth") > 0), ARTICLE_KEY)
         .join(direct_users, ARTICLE_KEY, "left")

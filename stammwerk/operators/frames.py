@@ -50,15 +50,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of metadata as a DataFrame. Arrow puts them into the plan itself, so no Python task runs."""
+    """A few rows of metadata as a DataFrame of one partition. Arrow puts them into the plan, so no Python task runs."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """An array with the names of the conditions that are true, in the given order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def sum_or_zero(value: Column | str) -> Column:

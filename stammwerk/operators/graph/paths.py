@@ -7,36 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stammwerk.operators.graph.edges import within
-from stammwerk.operators.joins import lookup, with_child_count
+from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize, materialize_measured
 
-SMALL_GRAPH_EDGES = 2000
+# The most edges and seeds that are ever gathered in one row.
+SMALL_GRAPH = 5000
 
 
-def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Every `node` reachable from the distinct `seeds`, with the fewest `hops` from any of them (0 for a seed).
+def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH) -> DataFrame:
+    """Every `node` reachable from the `seeds`, with the fewest `hops` from any of them (0 for a seed).
 
-    A breadth-first search from all seeds at once. Edges into a seed cannot shorten anything and are dropped first.
-    The rest is counted per scope: a graph of at most `small_graph` edges, such as the foreign keys of one among
-    thousands of databases, is searched in a single step, and only larger ones take a pass per level.
+    A breadth-first search from all seeds at once. Edges and seeds are counted per scope first. A graph of at most
+    `small_graph` of them, such as the foreign keys of one among thousands of databases, is searched in a single
+    step, and only larger ones take a pass per level.
     """
-    seeds = seeds.select(*scope, "node", F.lit(0).alias("hops"))
-    outward = lookup(edges, seeds, within(scope, dst="node"), "left_anti").select(*scope, "src", "dst").distinct()
-    is_large = F.col("graph_edges") > small_graph
-    outward, large_edges = materialize_measured(with_child_count(outward, outward, scope, "graph_edges"), F.count_if(is_large))
-
-    reached = seeds.unionByName(_search_small_graphs(outward.where(~is_large), seeds, scope))
-    return reached.unionByName(_search_level_by_level(outward.where(is_large), seeds, scope)) if large_edges else reached
-
-
-def _search_small_graphs(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
-    graphs = (
-        lookup(edges, seeds, within(scope, src="node"))
-        .groupBy(*scope)
-        .agg(
-            F.collect_list(F.struct("src", "dst")).alias("edges"),
-            F.collect_set(F.when(F.col("hops") == 0, F.col("src"))).alias("seeds"),
-        )
+    graph = edges.select(*scope, "src", "dst").unionByName(seeds.select(*scope, F.col("node").alias("dst")), allowMissingColumns=True)
+    large = graph.groupBy(*scope).count().where(F.col("count") > small_graph)
+    if large.isEmpty():
+        return _search_in_one_step(graph, scope)
+    large = materialize(large)
+    in_small_graphs = _search_in_one_step(lookup(graph, large, scope, "left_anti"), scope)
+    return in_small_graphs.unionByName(_search_level_by_level(lookup(graph, large, scope, "left_semi"), scope))
+
+
+def _is_seed() -> Column:
+    """Within a search, a seed is an edge that comes from nowhere."""
+    return F.col("src").isNull()
+
+
+def _search_in_one_step(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
+    graphs = graph.groupBy(*scope).agg(
+        F.collect_set(F.when(~_is_seed(), F.struct("src", "dst"))).alias("edges"),
+        F.collect_set(F.when(_is_seed(), F.col("dst"))).alias("seeds"),
     )
 
     def add_level(levels: Column, _: Column) -> Column:
@@ -45,12 +47,16 @@ def _search_small_graphs(edges: DataFrame, seeds: DataFrame, scope: Sequence[str
         return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, F.array_except(arrivals, F.flatten(levels))))
 
     # A search has at most as many levels as there are edges, so folding over the edges runs it to the end.
-    first_level = F.array("seeds").cast(ArrayType(ArrayType(edges.schema["src"].dataType)))
+    first_level = F.array("seeds").cast(ArrayType(ArrayType(graph.schema["dst"].dataType)))
     levels = graphs.select(*scope, F.posexplode(F.aggregate("edges", first_level, add_level)).alias("hops", "nodes"))
     return levels.where(F.col("hops") > 0).select(*scope, F.explode("nodes").alias("node"), "hops")
 
 
-def _search_level_by_level(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _search_level_by_level(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Edges into a seed cannot shorten anything, so the loop handles only what lies beyond the seeds."""
+    seeds = materialize(graph.where(_is_seed()).select(*scope, F.col("dst").alias("node"), F.lit(0).alias("hops")).distinct())
+    edges = materialize(lookup(graph, seeds, within(scope, dst="node"), "left_anti"))
+
     reached, frontier, hops, found = seeds.where(F.lit(False)), seeds, 0, True
     while found:
         hops += 1
@@ -60,7 +66,7 @@ def _search_level_by_level(edges: DataFrame, seeds: DataFrame, scope: Sequence[s
         nearest = reached.unionByName(arrivals).groupBy(*scope, "node").agg(F.min("hops").alias("hops"))
         reached, found = materialize_measured(nearest, F.count_if(F.col("hops") == hops))
         frontier = reached.where(F.col("hops") == hops)
-    return reached
+    return seeds.unionByName(reached)
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

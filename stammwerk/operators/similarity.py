@@ -34,9 +34,11 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
             "id", "size", F.xxhash64(*scope, "band").alias("bucket")
         )
     )
-    shared_buckets = banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     is_crowded = F.col("members") > crowd
-    members, crowded_count = materialize_measured(lookup(banded, shared_buckets, ["bucket"], "inner"), F.count_if(is_crowded))
+    shared_buckets, crowded_count = materialize_measured(
+        banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1), F.count_if(is_crowded)
+    )
+    members = materialize(lookup(banded, shared_buckets, ["bucket"], "inner"))
 
     probes = members.where(~is_crowded).select("bucket", "id", "size", F.col("size").alias("rest"))
     if crowded_count:
@@ -124,6 +126,7 @@ def overlapping_sets(
     leaves out its most crowded items, so an item that everybody has pairs nobody. The items left out are then
     counted only for the partners that were found.
     """
+    members = materialize(members)
     sizes = members.groupBy(*scope, "name").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     holders = members.groupBy(*scope, "item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     sized = lookup(lookup(members, holders, [*scope, "item"], "inner"), sizes, [*scope, "name"], "inner")

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stammwerk.catalog.discovery import publish_schema_report
 from stammwerk.errors import SettingsError
 from stammwerk.extract import writer
 from stammwerk.extract.store import Extract
-from stammwerk.operators.frames import literal_frame, stack
+from stammwerk.operators.frames import literal_frame
 from stammwerk.reports.bundle import REPORT_NAMES, publish_reports
 from stammwerk.settings import DEFAULTS, Settings
 from stammwerk.sinks.publication import Release, open_release
@@ -75,17 +74,15 @@ class Handover:
 
     def summary(self, stages: Sequence[str] = STAGES) -> DataFrame:
         """What the stages have delivered, taken from their outputs, as rows of `stage`, `item` and `amount`."""
-        return stack(self._figures(stage).select(F.lit(stage).alias("stage"), "*") for stage in STAGES if stage in stages)
+        figures = [(stage, *figure) for stage in STAGES if stage in stages for figure in self._figures(stage).items()]
+        return literal_frame(self.source.spark, figures, "stage string, item string, amount bigint")
 
-    def _figures(self, stage: str) -> DataFrame:
+    def _figures(self, stage: str) -> dict[str, int]:
         if stage == "discover":
-            return self._row_counts(self.schema_report_path, "schema report", DISCOVERY_ITEMS)
+            written = open_release(self.source.spark, self.schema_report_path, "schema report").datasets
+            return {item: written[name].rows for item, name in DISCOVERY_ITEMS.items()}
         if stage == "reports":
-            return self._row_counts(self.reports_path, "report bundle", {name: name for name in REPORT_NAMES})
+            written = open_release(self.source.spark, self.reports_path, "report bundle").datasets
+            return {name: written[name].rows for name in REPORT_NAMES}
         extract = Extract.open(self.source.spark, self.extract_path)
         return extract.summary() if stage == "extract" else extract.constraint_summary()
-
-    def _row_counts(self, path: str, content: str, datasets: dict[str, str]) -> DataFrame:
-        release = open_release(self.source.spark, path, content)
-        counts = [(item, release.datasets[name].rows) for item, name in datasets.items()]
-        return literal_frame(self.source.spark, counts, "item string, amount bigint")

@@ -6,11 +6,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stammwerk.articles import article_groups, article_keys
 from stammwerk.functions.articles import is_catch_all
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 from stammwerk.operators.ordering import lower_median
-from stammwerk.articles import article_groups, article_keys
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -26,6 +26,15 @@ def is_priced() -> Column:
     return F.col("einzelpreis") > 0
 
 
+def discount() -> Column:
+    """In percent. None given means none granted."""
+    return F.coalesce("rabattsatz", F.lit(0))
+
+
+def has_possible_discount() -> Column:
+    return (discount() >= 0) & (discount() < 100)
+
+
 def lowest_purchase_prices(supplier_links: DataFrame) -> DataFrame:
     return supplier_links.where(is_priced()).groupBy(*ARTICLE_KEY).agg(F.min("einzelpreis").alias("purchase_price"))
 

@@ -10,7 +10,7 @@ from stammwerk.functions.articles import is_catch_all
 from stammwerk.functions.text import is_blank
 from stammwerk.operators.ordering import first_per_key, smallest_first
 from stammwerk.operators.similarity import overlapping_sets
-from stammwerk.purchasing.prices import is_priced
+from stammwerk.purchasing.prices import discount, has_possible_discount, is_priced
 from stammwerk.sources.masterdata import ARTICLE_KEY
 
 
@@ -31,9 +31,8 @@ def cheapest_offers(supplier_links: DataFrame, articles: DataFrame) -> DataFrame
 
     Rows without a supplier or a price, or with an impossible discount, are no offers. Prices compare unrounded.
     """
-    discount = F.coalesce("rabattsatz", F.lit(0))
-    payable_share = (100 - discount).try_cast("decimal(7,4)") * Decimal("0.01")
-    offers = supplier_links.where(is_priced() & ~is_blank("lieferant") & (discount >= 0) & (discount < 100)).select(
+    payable_share = (100 - discount()).try_cast("decimal(7,4)") * Decimal("0.01")
+    offers = supplier_links.where(is_priced() & ~is_blank("lieferant") & has_possible_discount()).select(
         *ARTICLE_KEY, "lieferant", (F.col("einzelpreis") * payable_share).alias("net_price"), "wiederbeschaffungszeit"
     )
     order = ["net_price", smallest_first("wiederbeschaffungszeit"), "lieferant"]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,17 +20,16 @@ TRACKED_PER_REPORTED_KEY = 30
 def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of filled rows and a HyperLogLog estimate of its distinct values."""
 
+    def figures(column: str) -> Column:
+        filled = F.count(quoted(column))
+        distinct = F.least(filled, F.hll_sketch_estimate(F.hll_sketch_agg(quoted(column), SKETCH_PRECISION)))
+        return F.struct(F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct"))
+
     def estimate(name: str, table: DataFrame) -> DataFrame:
-        figures = []
-        for column in table.columns:
-            # The sketch takes few types and skips empty text, so it is fed hashes.
-            hashed = F.when(quoted(column).isNotNull(), F.xxhash64(quoted(column)))
-            filled = F.count(quoted(column))
-            distinct = F.least(filled, F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)))
-            figures.append(
-                F.struct(F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct"))
-            )
-        return table.agg(F.array(*figures).alias("figures")).select(F.lit(name).alias("table_name"), F.inline("figures"))
+        # The sketch takes few types and skips empty text, so it is fed hashes.
+        hashes = table.select(*[F.when(quoted(c).isNotNull(), F.xxhash64(quoted(c))).alias(c) for c in table.columns])
+        sketched = hashes.agg(F.array(*map(figures, table.columns)).alias("figures"))
+        return sketched.select(F.lit(name).alias("table_name"), F.inline("figures"))
 
     return stack(estimate(name, table) for name, table in tables.items())
 

@@ -49,7 +49,8 @@ def constraint_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Count the rows of the business tables that violate each declared foreign key."""
     source = DeliveredFolder(spark, data_dir)
     catalog = source.catalog(settings.database)
-    return keys.audit_constraints(foreign_keys(foreign_key_pairs(catalog)), _business_tables(source, catalog))
+    internal = foreign_key_pairs(catalog).where(F.col("ref_db_name") == F.col("db_name"))
+    return keys.audit_constraints(foreign_keys(internal), _business_tables(source, catalog))
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

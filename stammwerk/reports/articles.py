@@ -35,9 +35,9 @@ def enrich_articles(articles: DataFrame, groups: DataFrame, supplier_links: Data
     return enriched.fillna({"anzahllieferanten": 0, "hatstueckliste": False})
 
 
-def article_list(enriched: DataFrame) -> DataFrame:
-    """Enriched articles as people read them: without the tenant, and with flags as 'Ja' and 'Nein'."""
-    columns = existing_columns(enriched, ARTICLE_COLUMNS)
+def article_list(enriched: DataFrame, *, keep_tenant: bool = False) -> DataFrame:
+    """Enriched articles as people read them, with flags as 'Ja' and 'Nein'."""
+    columns = existing_columns(enriched, MASTER_COLUMNS if keep_tenant else ARTICLE_COLUMNS)
     return enriched.select(
         *[flag_label(name).alias(name) if name in FLAG_COLUMNS else name for name in columns],
         "warengruppe",

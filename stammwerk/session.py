@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join hash its lookup side instead of sorting both, once every partition is known to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,12 +38,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     executors could not see each other's files there.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise SettingsError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="stammwerk-"))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp())
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/stammwerk-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def run_concurrently[T, R](

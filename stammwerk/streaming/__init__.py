@@ -3,6 +3,7 @@
 Every `start_...` function returns a running query. Without an `interval` it works off the files that have arrived
 and stops; called again with the same target, it resumes from its checkpoint.
 
-Changes may arrive any number of days late and must still count, so no job sets a watermark. State is therefore
-kept narrow and on disk in RocksDB. It lives from the backup to go-live, when the streams end.
+Changes may arrive any number of days late and must still count, so no job sets a watermark. What has to be
+remembered is kept narrow and on disk: single values in RocksDB, and the history of events in Parquet. It lives from
+the backup to go-live, when the streams end.
 """

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stammwerk.articles import article_keys
 from stammwerk.bom.graph import LINE_KEY
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
-from stammwerk.articles import article_keys
 from stammwerk.sources.masterdata import article_in
-from stammwerk.streaming.inbox import BOM_SCHEMA, start_appending
+from stammwerk.streaming.inbox import BOM_SCHEMA, start
 
 
 def with_line_status(lines: DataFrame, known_articles: DataFrame) -> DataFrame:
@@ -28,8 +28,12 @@ def with_line_status(lines: DataFrame, known_articles: DataFrame) -> DataFrame:
 
 
 def start_bom_ingest(lines: DataFrame, articles: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Append every line with its status to the table at `target`. The article keys are prepared once, not per batch."""
-    return start_appending(with_line_status(lines, materialize(article_keys(articles))), target, interval)
+    """Append every line with its status to the table at `target`.
+
+    The file sink's own log makes each line visible exactly once. The article keys are prepared once, not per batch.
+    """
+    checked = with_line_status(lines, materialize(article_keys(articles)))
+    return start(lines.sparkSession, checked.writeStream.format("parquet").option("path", target), target, interval)
 
 
 def ingested_totals(spark: SparkSession, target: str) -> DataFrame:

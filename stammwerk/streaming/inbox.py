@@ -42,11 +42,6 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, interval:
             spark.conf.unset(key)
 
 
-def start_appending(rows: DataFrame, target: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. The file sink's own log makes each row visible exactly once."""
-    return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", target), target, interval)
-
-
 def start_upserting(aggregates: DataFrame, keys: list[str], target: str, interval: str | None) -> StreamingQuery:
     """Keep a keyed table in step with a streaming aggregation, writing only the rows that a batch changed."""
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert(changed, keys, target))

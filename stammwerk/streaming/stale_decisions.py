@@ -1,4 +1,9 @@
-"""Alerts for articles that changed shortly after somebody ruled on them."""
+"""Alerts for articles that changed shortly after somebody ruled on them.
+
+Either event may arrive any time after the other, so none can be forgotten. A stream-stream join would hold them all
+in its state and keep a busy article in one task. Here they are kept in a table, of which a batch reads only the
+days around its own events, and paired by a batch join that Spark can split.
+"""
 
 from datetime import timedelta
 
@@ -7,55 +12,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stammwerk.operators.frames import all_present
+from stammwerk.operators.lineage import materialize
+from stammwerk.session import side_by_side
+from stammwerk.sinks.publication import Draft, latest_release, open_release
 from stammwerk.sources.masterdata import ARTICLE_KEY
-from stammwerk.streaming.inbox import start_appending
+from stammwerk.streaming.inbox import start
+
+STALE_WITHIN = timedelta(days=7)
+EVENTS = "events"
+ALERTS = "alerts"
+
+# What an event's id, detail and time are called in each of its two kinds.
+EVENT_FIELDS = ["id", "detail", "at"]
+KINDS = {"decision": ["decision_id", "reviewer", "decided_at"], "change": ["change_id", "op", "changed_at"]}
+
+
+def start_stale_alerts(decisions: DataFrame, changes: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+    """Append to the alerts at `target` every pair of a decision and a change to its article soon after, once."""
+    events = as_events(decisions, "decision").unionByName(as_events(changes, "change"))
+    writer = events.writeStream.foreachBatch(lambda batch, _: record_batch(batch, target))
+    return start(events.sparkSession, writer, target, interval)
+
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    return open_release(spark, target, "alert table").read(ALERTS)
+
 
-ALERT_SCHEMA = (
-    "decision_id bigint, change_id bigint, mandant bigint, artikelnummer string, reviewer string, op string, "
-    "decided_at timestamp_ntz, changed_at timestamp_ntz"
-)
-STALE_WITHIN_DAYS = 7
-LANES = 4
+def as_events(rows: DataFrame, kind: str) -> DataFrame:
+    events = rows.select(*ARTICLE_KEY, *KINDS[kind]).toDF(*ARTICLE_KEY, *EVENT_FIELDS)
+    return events.where(all_present([*ARTICLE_KEY, "at"])).withColumns({"kind": F.lit(kind), "day": F.unix_date(F.to_date("at"))})
 
 
-def stale_decisions(decisions: DataFrame, changes: DataFrame, days: int = STALE_WITHIN_DAYS, lanes: int = LANES) -> DataFrame:
-    """Every pair of a decision and a change to its article in the following `days`. Either may arrive first.
+def record_batch(batch: DataFrame, target: str) -> None:
+    """Store the batch's new events and the alerts they complete, in one step. A replayed batch has none that are new."""
+    spark = batch.sparkSession
+    stored = latest_release(spark, target)
+    known = _events_near(batch, stored.read(EVENTS)) if stored else batch.where(F.lit(False))
+    new = materialize(batch.distinct().join(known, ["kind", "id"], "left_anti").select(*batch.columns))
+    alerts = stale_pairs(new, new.unionByName(known)).unionByName(stale_pairs(known, new))
 
-    Spark cannot split a hot key of a stream-stream join by itself, so the key is widened. A change belongs to one
-    period of `days` and to one of `lanes` lanes. A decision, the rarer event, waits in every lane of its own
-    period and the next. A busy article thus spreads over many tasks, and no row is compared with distant ones.
+    draft = Draft(spark, target, base=stored)
+    side_by_side(spark, lambda: draft.append(ALERTS, alerts), lambda: draft.append(EVENTS, new.sortWithinPartitions("day")))
+    draft.publish()
+
+
+def stale_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The decisions among the `earlier` events, each with the changes among the `later` ones that make it stale.
+
+    Time is cut into periods as long as the deadline. A decision meets only the changes of its own period and the
+    next, so a busy article's events are never compared with distant ones.
     """
+    period = F.floor(F.col("day") / STALE_WITHIN.days)
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / days)
+    def of_kind(events: DataFrame, kind: str, *periods: Column) -> DataFrame:
+        named = [F.col(field).alias(name) for field, name in zip(EVENT_FIELDS, KINDS[kind], strict=True)]
+        return events.where(F.col("kind") == kind).select(*ARTICLE_KEY, *named, F.explode(F.array(*periods)).alias("period"))
 
-    waiting = (
-        decisions.where(all_present([*ARTICLE_KEY, "decided_at"]))
-        .select("decision_id", *ARTICLE_KEY, "reviewer", "decided_at")
-        .dropDuplicates(["decision_id"])
-        .withColumn("period", F.explode(F.array(period("decided_at"), period("decided_at") + 1)))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    arriving = (
-        changes.where(all_present(ARTICLE_KEY))
-        .select("change_id", *ARTICLE_KEY, "op", "changed_at")
-        .dropDuplicates(["change_id"])
-        .withColumns({"period": period("changed_at"), "lane": F.pmod(F.hash("change_id"), F.lit(lanes))})
-    )
     delay = F.col("changed_at") - F.col("decided_at")
     return (
-        waiting.join(arriving, [*ARTICLE_KEY, "period", "lane"])
-        .where((delay > F.lit(timedelta(0))) & (delay <= F.lit(timedelta(days=days))))
+        of_kind(earlier, "decision", period, period + 1)
+        .join(of_kind(later, "change", period), [*ARTICLE_KEY, "period"])
+        .where((delay > F.lit(timedelta(0))) & (delay <= F.lit(STALE_WITHIN)))
         .select("decision_id", "change_id", *ARTICLE_KEY, "reviewer", "op", "decided_at", "changed_at")
     )
 
 
-def start_stale_alerts(
-    decisions: DataFrame, changes: DataFrame, target: str, interval: str | None = None, lanes: int = LANES
-) -> StreamingQuery:
-    """Append each alert once to the table at `target`. `lanes` must stay the same when the query is resumed."""
-    return start_appending(stale_decisions(decisions, changes, lanes=lanes), target, interval)
-
-
-def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(target)
+def _events_near(batch: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored events that can repeat or pair with one of the batch. The range lets the scan skip all others."""
+    first, last = batch.agg(F.min("day") - STALE_WITHIN.days, F.max("day") + STALE_WITHIN.days).first()
+    return events.where(F.col("day").between(first, last))

@@ -49,7 +49,7 @@ def test_manifests_list_exported_tables_only(extract):
     assert {table for (table,) in rows(extract.read(store.COLUMNS), "table")} == exported.keys()
     assert extract.read("KHKArtikelgruppen").columns == ["mandant", "artikelgruppe"]
     assert rows(extract.read(store.FAILURES)) == [("KHKKontokorrent", "dbo", "No permission to read KHKKontokorrent.")]
-    assert dict(rows(extract.summary())) == {
+    assert extract.summary() == {
         "tables_exported": 4,
         "tables_failed": 1,
         "declared": 5,
@@ -72,7 +72,7 @@ def test_attaching_constraints_changes_nothing_else_and_can_be_repeated(spark, e
         attached = attach_constraints(SmallSource(spark), extract.release.target)
         assert rows(attached.read(store.CONSTRAINTS), "fk_name", "parent_columns") == [("fk1", ["Mandant", "Artikelnummer"])]
         assert all(attached.release.datasets[name] == dataset for name, dataset in extract.release.datasets.items())
-    assert dict(rows(attached.constraint_summary())) == {"constraints": 1, "child_tables": 1, "ref_tables": 1, "column_pairs": 2}
+    assert attached.constraint_summary() == {"constraints": 1, "child_tables": 1, "ref_tables": 1, "column_pairs": 2}
 
 
 def test_sql_sees_the_extract_and_leaves_no_views_behind(spark, extract):

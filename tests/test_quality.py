@@ -1,7 +1,6 @@
 """Quality jobs whose outputs or error bounds go beyond one exact result."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from decimal import Decimal
 
 import pytest
