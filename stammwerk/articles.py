@@ -30,4 +30,8 @@ def article_keys(articles: DataFrame) -> DataFrame:
 
 def article_groups(articles: DataFrame) -> DataFrame:
     """Each article with one `artikelgruppe`, the smallest if its rows disagree."""
-    return articles.where(all_present(ARTICLE_KEY)).groupBy(*ARTICLE_KEY).agg(F.min("artikelgruppe").alias("artikelgruppe"))
+    return (
+        articles.where(all_present(ARTICLE_KEY))
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.min("artikelgruppe").alias("artikelgruppe"))
+    )

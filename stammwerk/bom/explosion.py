@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.bom.graph import BomGraph
+from stammwerk.operators.frames import sum_or_zero
 from stammwerk.operators.graph import RolledUp, dependency_waves, weighted_paths, within
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
@@ -39,17 +40,16 @@ def material_costs(graph: BomGraph, supplier_links: DataFrame) -> DataFrame:
 
     A subassembly costs what its own parts cost. Both results are null on or above a cycle.
     """
-    is_part = F.col("is_leaf")
+    part_cost = F.when(F.col("is_leaf"), F.col("weight") * F.col("purchase_price"))
+    is_covered = ~F.col("is_leaf") | F.col("purchase_price").isNotNull()
     own_parts = (
         lookup(graph.steps_with_leaf_flag(), lowest_purchase_prices(supplier_links), article_in("dst"))
         .groupBy("mandant", F.col("src").alias("node"))
-        .agg(
-            F.coalesce(F.sum(F.when(is_part, F.col("weight") * F.col("purchase_price"))), F.lit(0.0)).alias("material_cost"),
-            F.bool_and(~is_part | F.col("purchase_price").isNotNull()).alias("fully_priced"),
-        )
+        .agg(sum_or_zero(part_cost).alias("material_cost"), F.bool_and(is_covered).alias("fully_priced"))
     )
     values = [
         RolledUp("material_cost", F.col("weight") * F.col("material_cost"), F.sum),
         RolledUp("fully_priced", F.col("fully_priced"), F.bool_and),
     ]
-    return dependency_waves(own_parts, graph.nested, TENANT, values).withColumnRenamed("node", "stueckliste").drop("wave")
+    rolled_up = dependency_waves(own_parts, graph.nested, TENANT, values)
+    return rolled_up.withColumnRenamed("node", "stueckliste").drop("wave")

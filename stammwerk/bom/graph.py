@@ -30,8 +30,12 @@ class BomGraph:
     def of(cls, bom: DataFrame) -> "BomGraph":
         steps = bom_steps(bom)
         assemblies = materialize(steps.select("mandant", F.col("src").alias("node")).distinct())
-        nested = lookup(steps, assemblies, within(TENANT, dst="node"), "left_semi")
-        return cls(steps, assemblies, materialize(nested.groupBy("mandant", "src", "dst").agg(F.sum("weight").alias("weight"))))
+        nested = (
+            lookup(steps, assemblies, within(TENANT, dst="node"), "left_semi")
+            .groupBy("mandant", "src", "dst")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        return cls(steps, assemblies, materialize(nested))
 
     def steps_with_leaf_flag(self) -> DataFrame:
         """The steps with `is_leaf`: whether the component is a plain part and no assembly."""

@@ -23,7 +23,8 @@ def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) ->
         .agg(F.max(is_set("istverschleissteil")).alias("is_wear_part"))
     )
     lines = graph.steps.select("mandant", "src", F.col("dst").alias("spare_part"))
-    spare_lines = lookup(lines, with_current_number(spares, successors, "order_number"), article_in("spare_part"), "inner")
+    orderable = with_current_number(spares, successors, "order_number")
+    spare_lines = lookup(lines, orderable, article_in("spare_part"), "inner")
     return (
         lookup(spare_lines, below_products, within(TENANT, src="dst"), "inner")
         .groupBy("mandant", "product", "spare_part", "is_wear_part", "order_number")

@@ -22,7 +22,9 @@ def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
 
 def containing_assemblies(graph: BomGraph) -> DataFrame:
     """Each assembly `dst` with every assembly `src` above it at its least `depth`, and with itself at depth 0."""
-    itself = graph.assemblies.select("mandant", F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth"))
+    itself = graph.assemblies.select(
+        "mandant", F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth")
+    )
     return shortest_paths(graph.nested, TENANT).where(F.col("src") != F.col("dst")).unionByName(itself)
 
 

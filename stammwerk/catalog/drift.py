@@ -24,8 +24,9 @@ def schema_drift(catalog: Catalog, schema: str = "dbo") -> DataFrame:
     databases = F.count_distinct("db_name")
     per_table = tables.groupBy("table_name").agg(databases.alias("table_dbs"))
     per_column = columns.groupBy(*COLUMN).agg(databases.alias("column_dbs"))
-    per_definition = columns.groupBy(*COLUMN, F.col("definition").alias("usual_definition")).agg(databases.alias("usual_dbs"))
-    usual = first_per_key(per_definition, COLUMN, [-F.col("usual_dbs"), "usual_definition"], definitions=F.count("*"))
+    per_definition = columns.groupBy(*COLUMN, "definition").agg(databases.alias("dbs"))
+    usual = first_per_key(per_definition, COLUMN, [-F.col("dbs"), "definition"], definitions=F.count("*"))
+    usual = usual.withColumnsRenamed({"definition": "usual_definition", "dbs": "usual_dbs"})
     return (
         lookup(per_column.join(usual, COLUMN), per_table, ["table_name"], "inner")
         .where((F.col("column_dbs") < F.col("table_dbs")) | (F.col("definitions") > 1))

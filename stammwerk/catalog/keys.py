@@ -21,7 +21,8 @@ def key_members(catalog: Catalog) -> DataFrame:
 
 def key_columns(catalog: Catalog) -> DataFrame:
     """Each column that is in a primary or unique index, even if only included; `is_pk` is 1 for a primary one."""
-    return key_members(catalog).groupBy(*TABLE_NAME, "column_name").agg(F.max("is_primary_key").cast("int").alias("is_pk"))
+    is_pk = F.max("is_primary_key").cast("int")
+    return key_members(catalog).groupBy(*TABLE_NAME, "column_name").agg(is_pk.alias("is_pk"))
 
 
 def unique_keys(catalog: Catalog) -> DataFrame:
@@ -40,7 +41,8 @@ def foreign_key_pairs(catalog: Catalog) -> DataFrame:
 
     def resolve(pairs: DataFrame, end: str, tables: DataFrame) -> DataFrame:
         ids = [f"{end}_object_id", f"{end}_column_id"]
-        table_names = tables.select("object_id", *TABLE_NAME).toDF(ids[0], f"{end}_db_name", f"{end}_schema", f"{end}_table")
+        names = [f"{end}_db_name", f"{end}_schema", f"{end}_table"]
+        table_names = tables.select("object_id", *TABLE_NAME).toDF(ids[0], *names)
         column_names = catalog.columns.select("object_id", "column_id", "column_name").toDF(*ids, f"{end}_column")
         return pairs.join(table_names, ids[0]).join(column_names, ids)
 

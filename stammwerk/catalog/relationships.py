@@ -16,7 +16,9 @@ RELATIONSHIP = ["db_name", "parent_table", "parent_column", "ref_table", "ref_co
 RELATIONSHIP_SCHEMA = ", ".join(f"{name} string" for name in [*RELATIONSHIP, "kind"])
 
 
-def inferred_relationships(catalog: Catalog, selected: DataFrame, rules: InferenceRules = DEFAULTS.inference) -> DataFrame:
+def inferred_relationships(
+    catalog: Catalog, selected: DataFrame, rules: InferenceRules = DEFAULTS.inference
+) -> DataFrame:
     """Link each column of a selected table to every key column of the same name in another selected table.
 
     Only names are compared, ignoring case. Each member of a composite key is a target, so links can run both ways.

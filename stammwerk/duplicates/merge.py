@@ -18,6 +18,9 @@ from stammwerk.sources.masterdata import ARTICLE_KEY, article_as, article_in
 
 MERGES = "merges"
 
+TRAIT_COLUMNS = ["bezeichnung1", "artikelart", "basismengeneinheit"]
+STATUS_COLUMNS = ["aktiv", "isteinmalartikel", "ersatzartikelnummer"]
+
 # What people type when they have no code, after stripping and lower-casing. Codes under three characters are no better.
 PLACEHOLDER_CODES = ("div", "div.", "diverse", "diverses", "sonder", "k.a.", "n/a", "ohne", "unbekannt", "null", "test")
 MIN_CODE_LENGTH = 3
@@ -36,22 +39,25 @@ def duplicate_sets(articles: DataFrame) -> DataFrame:
     matchcode or manufacturer's number and also agree in name, kind and base unit; the last because quantities and
     prices move without conversion. The survivor is preferably a regular, active article without a successor.
     """
-    shown = [*CODE_COLUMNS, "bezeichnung1", "artikelart", "basismengeneinheit", "aktiv", "isteinmalartikel", "ersatzartikelnummer"]
-    rank = F.struct(is_catch_all(), is_inactive(), is_set("isteinmalartikel"), ~is_blank("ersatzartikelnummer"), "artikelnummer")
     traits = {
         "name": name_key("bezeichnung1"),
         "kind": F.coalesce("artikelart", F.lit(0)),
         "unit": F.coalesce(unit_key("basismengeneinheit"), F.lit("")),
     }
-    current = current_rows(articles.where(all_present(ARTICLE_KEY)), shown).withColumns({**traits, "rank": rank})
-    current = materialize(current.select(*ARTICLE_KEY, *CODE_COLUMNS, *traits, "rank"))
+    demerits = [is_catch_all(), is_inactive(), is_set("isteinmalartikel"), ~is_blank("ersatzartikelnummer")]
+    current = materialize(
+        current_rows(articles.where(all_present(ARTICLE_KEY)), [*CODE_COLUMNS, *TRAIT_COLUMNS, *STATUS_COLUMNS])
+        .withColumns(traits)
+        .select(*ARTICLE_KEY, *CODE_COLUMNS, *traits, F.struct(*demerits, "artikelnummer").alias("rank"))
+    )
 
     code = F.col("match_value")
     is_telling = (F.length(code) >= MIN_CODE_LENGTH) & ~code.isin(*PLACEHOLDER_CODES) & (F.col("name") != "")
     clusters = linked_articles(with_groups(article_codes(current, *traits).where(is_telling), [*CODE, *traits]))
     members = clusters.join(current.select(*ARTICLE_KEY, "rank"), ARTICLE_KEY)
     survivors = members.groupBy("mandant", "cluster_id").agg(F.min_by("artikelnummer", "rank").alias("survivor"))
-    return materialize(lookup(members, survivors, ["mandant", "cluster_id"], "inner").select(*ARTICLE_KEY, "survivor", "rank"))
+    decided = lookup(members, survivors, ["mandant", "cluster_id"], "inner")
+    return materialize(decided.select(*ARTICLE_KEY, "survivor", "rank"))
 
 
 def repoint(table: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -76,8 +82,24 @@ def repoint_bom(bom: DataFrame, sets: DataFrame) -> DataFrame:
         {"old_stueckliste": F.col("stueckliste"), "old_element": F.col("element")}
     )
     newly_circular = (F.col("stueckliste") == F.col("element")) & (F.col("old_stueckliste") != F.col("old_element"))
-    conflict = F.when(F.col("bom_owner") != F.col("old_stueckliste"), "second_bom").when(newly_circular, "self_reference")
-    return repoint(repoint(lines, "stueckliste", sets), "element", sets).withColumn("conflict", conflict).drop("bom_owner")
+    is_second_bom = F.col("bom_owner") != F.col("old_stueckliste")
+    return (
+        repoint(repoint(lines, "stueckliste", sets), "element", sets)
+        .withColumn("conflict", F.when(is_second_bom, "second_bom").when(newly_circular, "self_reference"))
+        .drop("bom_owner")
+    )
+
+
+def remaining_articles(articles: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows of all articles that stay. A successor that was merged moves too, unless into the article itself."""
+    successor = F.col("ersatzartikelnummer")
+    staying = lookup(articles, moves, ARTICLE_KEY, "left_anti").withColumn("old_successor", successor)
+    was_its_duplicate = (successor == F.col("artikelnummer")) & (successor != F.col("old_successor"))
+    return (
+        repoint(staying, "ersatzartikelnummer", moves)
+        .withColumn("ersatzartikelnummer", F.when(was_its_duplicate, None).otherwise(successor))
+        .drop("old_successor")
+    )
 
 
 def merge_duplicates(articles: DataFrame, tables: Mapping[str, DataFrame], target: str | None) -> Release:
@@ -86,29 +108,22 @@ def merge_duplicates(articles: DataFrame, tables: Mapping[str, DataFrame], targe
     `merges` lists each removed number with its survivor and the rows that referred to it, and `bom_conflicts`
     holds the BOM lines that could not be moved.
     """
+    supplier_links, prices, bom = tables["artikellieferant"], tables["vkpreise"], tables["artikelstueckliste"]
     sets = duplicate_sets(articles)
     moves = sets.where(F.col("artikelnummer") != F.col("survivor")).drop("rank")
 
-    merges = with_child_count(moves, tables["artikellieferant"], ARTICLE_KEY, "supplier_rows")
-    merges = with_child_count(merges, tables["vkpreise"], ARTICLE_KEY, "price_rows")
-    for column, name in (("stueckliste", "bom_lines"), ("element", "bom_uses")):
-        merges = with_child_count(merges, tables["artikelstueckliste"], article_as(column), name)
-
-    remaining = lookup(articles, moves, ARTICLE_KEY, "left_anti").withColumn("old_successor", F.col("ersatzartikelnummer"))
-    successor = F.col("ersatzartikelnummer")
-    was_its_duplicate = (successor == F.col("artikelnummer")) & (successor != F.col("old_successor"))
-    remaining = repoint(remaining, "ersatzartikelnummer", moves)
-    remaining = remaining.withColumn("ersatzartikelnummer", F.when(was_its_duplicate, None).otherwise(successor))
-
-    lines = materialize(repoint_bom(tables["artikelstueckliste"], sets))
-    return publish(
-        {
-            MERGES: merges,
-            "artikel": remaining.drop("old_successor"),
-            "artikellieferant": repoint(tables["artikellieferant"], "artikelnummer", moves),
-            "vkpreise": repoint(tables["vkpreise"], "artikelnummer", moves),
-            "artikelstueckliste": lines.where(F.col("conflict").isNull()).select(*tables["artikelstueckliste"].columns),
-            "bom_conflicts": lines.where(F.col("conflict").isNotNull()),
-        },
-        target,
-    )
+    merges = with_child_count(moves, supplier_links, ARTICLE_KEY, "supplier_rows")
+    merges = with_child_count(merges, prices, ARTICLE_KEY, "price_rows")
+    merges = with_child_count(merges, bom, article_as("stueckliste"), "bom_lines")
+    merges = with_child_count(merges, bom, article_as("element"), "bom_uses")
+
+    lines = materialize(repoint_bom(bom, sets))
+    outputs = {
+        MERGES: merges,
+        "artikel": remaining_articles(articles, moves),
+        "artikellieferant": repoint(supplier_links, "artikelnummer", moves),
+        "vkpreise": repoint(prices, "artikelnummer", moves),
+        "artikelstueckliste": lines.where(F.col("conflict").isNull()).select(*bom.columns),
+        "bom_conflicts": lines.where(F.col("conflict").isNotNull()),
+    }
+    return publish(outputs, target)

@@ -15,7 +15,9 @@ log = logging.getLogger(__name__)
 
 MAX_TABLE_MB = 1000
 COPY_LOG = "_copy_log"
-COPY_LOG_SCHEMA = "schema_name string, table_name string, size_mb decimal(12,1), status string, dataset string, error string"
+COPY_LOG_SCHEMA = (
+    "schema_name string, table_name string, size_mb decimal(12,1), status string, dataset string, error string"
+)
 
 
 def copy_small_tables(

@@ -40,8 +40,8 @@ def describe_tables(catalog: Catalog, tables: DataFrame) -> list[SourceTable]:
         .agg(F.array_sort(F.collect_list(F.when(F.col("column_id").isNotNull(), column))).alias("layout"))
     )
     described = [
-        SourceTable(row.db_name, row.schema_name, row.table_name, tuple(SourceColumn(*entry[1:]) for entry in row.layout))
-        for row in layouts.collect()
+        SourceTable(database, schema, name, tuple(SourceColumn(*definition) for _, *definition in layout))
+        for _, database, schema, name, layout in layouts.collect()
     ]
     return sorted(described, key=lambda table: (table.schema, table.name))
 

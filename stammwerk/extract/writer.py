@@ -20,7 +20,7 @@ from stammwerk.extract import store
 from stammwerk.extract.sanitize import sanitize
 from stammwerk.extract.store import Extract
 from stammwerk.extract.tables import copy_each, database_catalog, describe_tables
-from stammwerk.operators.frames import literal_frame, quoted, sum_or_zero
+from stammwerk.operators.frames import literal_frame, named, quoted, sum_or_zero
 from stammwerk.settings import DEFAULTS, Connection, Settings
 from stammwerk.sinks.publication import Draft
 from stammwerk.sources.base import Source, SourceTable, layout_of
@@ -132,7 +132,7 @@ def attach_constraints(source: Source, extract_path: str) -> Extract:
 def _write_measured(draft: Draft, name: str, manifest: DataFrame, **aggregates: Column) -> dict[str, int]:
     """Write a manifest and return aggregates of it, taken on the way."""
     observation = Observation()
-    draft.write(name, manifest.observe(observation, *[aggregate.alias(key) for key, aggregate in aggregates.items()]))
+    draft.write(name, manifest.observe(observation, *named(aggregates)))
     return observation.get
 
 

@@ -1,5 +1,6 @@
 """Proposing an article's group, spare-part flag, purchase price and migration verdict from its other columns."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from stammwerk.functions.text import fold, is_blank, spell_out_umlauts, strip, w
 from stammwerk.learning.models import Prediction, choose_label, estimate_amount, score_likelihood, with_split
 from stammwerk.migration.decisions import overrides
 from stammwerk.migration.scope import migrates
-from stammwerk.operators.frames import all_present
+from stammwerk.operators.frames import all_present, named
 from stammwerk.operators.joins import with_existence_flag
 from stammwerk.operators.ordering import lower_median
 from stammwerk.purchasing.prices import is_priced
@@ -40,26 +41,25 @@ def article_examples(articles: DataFrame, withheld: Sequence[str] = (), **aggreg
     The terms are its traits, the shape of its number, the words of its name, and the five-letter pieces of its
     matchcode, which still tell the product when the name is mistyped or missing. `withheld` columns are not used.
     """
-    traits = {name: trait for name, trait in article_traits().items() if name in articles.columns and name not in withheld}
+    usable = set(articles.columns) - set(withheld)
+    traits = {name: trait for name, trait in article_traits().items() if name in usable}
     merged = (
         articles.where(all_present(ARTICLE_KEY))
         .groupBy(*ARTICLE_KEY)
-        .agg(*[F.min(name).alias(name) for name in (*traits, "matchcode")], *[a.alias(name) for name, a in aggregates.items()])
+        .agg(*[F.min(name).alias(name) for name in (*traits, "matchcode")], *named(aggregates))
     )
-    traits |= {"shape": F.regexp_replace(strip("artikelnummer"), "[0-9]", "#"), "catch_all": is_catch_all()}
+    traits |= {"shape": F.translate(strip("artikelnummer"), string.digits, "#" * 10), "catch_all": is_catch_all()}
+    trait_terms = F.array(*[F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()])
     pieces = F.regexp_extract_all(spell_out_umlauts(F.lower("matchcode")), F.lit(r"(?=(\p{L}{5}))."), 1)
-    term_lists = F.array(
-        F.array(*[F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()]),
-        words("bezeichnung1"),
-        pieces,
-    )
-    return merged.select(*ARTICLE_KEY, *aggregates, F.array_distinct(F.flatten(F.array_compact(term_lists))).alias("terms"))
+    text_terms = F.array_distinct(F.flatten(F.array_compact(F.array(words("bezeichnung1"), pieces))))
+    return merged.select(*ARTICLE_KEY, *aggregates, F.concat(trait_terms, text_terms).alias("terms"))
 
 
 def propose_groups(articles: DataFrame, groups: DataFrame) -> Prediction:
     """A `predicted_group` for every article, learned from those whose group exists in their tenant."""
     checked = with_existence_flag(articles, groups, GROUP_KEY, "is_group")
-    examples = article_examples(checked, ["artikelgruppe"], label=F.min(F.when(F.col("is_group"), F.col("artikelgruppe"))))
+    label = F.min(F.when(F.col("is_group"), F.col("artikelgruppe")))
+    examples = article_examples(checked, ["artikelgruppe"], label=label)
     return choose_label(with_split(examples, "artikelnummer"), ARTICLE_KEY, "predicted_group")
 
 

@@ -1,4 +1,4 @@
-"""Learning jobs. Each prediction is published together with its `quality` on the held-out rows, which is also logged."""
+"""Learning jobs. Each prediction is published with its `quality` on the held-out rows, which is also logged."""
 
 import logging
 
@@ -48,7 +48,8 @@ def rank_inferred_relationships(
     """Score the relationships guessed from names, for databases that declare no foreign keys."""
     catalog = DeliveredFolder(spark, data_dir).catalog()
     selected, fk_pairs = stored_selection(catalog, settings.selection)
-    return _publish(rank_guesses(catalog, inferred_relationships(catalog, selected, settings.inference), fk_pairs), target)
+    guesses = inferred_relationships(catalog, selected, settings.inference)
+    return _publish(rank_guesses(catalog, guesses, fk_pairs), target)
 
 
 def cluster_catch_all_articles(spark: SparkSession, data_dir: str) -> DataFrame:

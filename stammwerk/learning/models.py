@@ -41,7 +41,8 @@ class Prediction:
 def with_split(examples: DataFrame, identifier: str) -> DataFrame:
     """Add `split`. Labelled rows are held out if the last digit of `identifier` is 0 or 5, which never changes."""
     held_out = F.regexp_extract(F.reverse(identifier), "[0-9]", 0).isin("0", "5")
-    return examples.withColumn("split", F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train"))
+    split = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    return examples.withColumn("split", split)
 
 
 def score_likelihood(examples: DataFrame, key: list[str]) -> Prediction:
@@ -50,8 +51,11 @@ def score_likelihood(examples: DataFrame, key: list[str]) -> Prediction:
     train = examples.where(IS_TRAIN).withColumn("target", F.col("label").cast("double"))
     count, true_count = train.agg(F.count("*"), F.count_if("label")).first()
     if 0 < true_count < count:
-        learner = LogisticRegression(labelCol="target", regParam=10 / count, standardization=False, maxIter=TRAINING_PASSES)
-        scored = _reloaded(learner.fit(train), examples.sparkSession).transform(examples).withColumn("score", vector_to_array("probability")[1])
+        learner = LogisticRegression(
+            labelCol="target", regParam=10 / count, standardization=False, maxIter=TRAINING_PASSES
+        )
+        model = _reloaded(learner.fit(train), examples.sparkSession)
+        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = examples.withColumn("score", F.lit((true_count + 1) / (count + 2)))
     rows = materialize(scored.select(*key, "split", "label", "score"))
@@ -67,7 +71,9 @@ def estimate_amount(examples: DataFrame, key: list[str], name: str) -> Predictio
     """An estimate of a positive label, by ridge regression on its logarithm, kept within the range seen in training."""
     examples = materialize(_hashed(examples).withColumn("target", F.log("label")))
     train = examples.where(IS_TRAIN)
-    count, low, middle, high = train.agg(F.count("*"), F.min("target"), F.percentile_approx("target", 0.5), F.max("target")).first()
+    count, low, middle, high = train.agg(
+        F.count("*"), F.min("target"), F.percentile_approx("target", 0.5), F.max("target")
+    ).first()
     if count and low < high:
         learner = LinearRegression(
             labelCol="target", regParam=2 / count, standardization=False, solver="l-bfgs", maxIter=TRAINING_PASSES
@@ -111,7 +117,8 @@ def choose_label(examples: DataFrame, key: list[str], name: str) -> Prediction:
         .agg(F.sum("vote").alias("votes"))
     )
     winners = first_per_key(votes, key, [-F.col("votes"), name])
-    rows = materialize(examples.join(winners, key, "left").select(*key, "split", "label", F.coalesce(name, fallback).alias(name)))
+    chosen = F.coalesce(name, fallback).alias(name)
+    rows = materialize(examples.join(winners, key, "left").select(*key, "split", "label", chosen))
 
     quality = rows.where(IS_TEST).agg(
         F.count("*").alias("test_rows"),

@@ -27,9 +27,8 @@ def column_facts(catalog: Catalog) -> DataFrame:
             F.max(F.col("key_ordinal") == F.col("key_width")).alias("ends_key"),
         )
     )
-    facts = F.struct(
-        "key_width", "in_primary_key", "ends_key", F.lower("data_type").alias("data_type"), "max_len", "ordinal_position", "is_nullable"
-    )
+    definition = [F.lower("data_type").alias("data_type"), "max_len", "ordinal_position", "is_nullable"]
+    facts = F.struct("key_width", "in_primary_key", "ends_key", *definition)
     return (
         catalog.tables.join(catalog.columns, "object_id")
         .join(roles, ["object_id", "column_id"], "left")
@@ -41,7 +40,9 @@ def column_facts(catalog: Catalog) -> DataFrame:
 def guess_examples(catalog: Catalog, guesses: DataFrame) -> DataFrame:
     """Each guess with `terms` about its two columns and its rival guesses. No declared foreign key is looked at."""
     facts = materialize(column_facts(catalog))
-    rivals = guesses.groupBy(*PARENT).agg(F.count("*").alias("rivals"), F.min(F.length("ref_table")).alias("shortest_rival"))
+    rivals = guesses.groupBy(*PARENT).agg(
+        F.count("*").alias("rivals"), F.min(F.length("ref_table")).alias("shortest_rival")
+    )
     described = lookup(guesses, facts.toDF(*REF, "ref"), REF)
     described = lookup(described, facts.toDF(*PARENT, "parent").join(rivals, PARENT), PARENT)
 
@@ -56,7 +57,10 @@ def guess_examples(catalog: Catalog, guesses: DataFrame) -> DataFrame:
         "ref_position": [F.least(ref["ordinal_position"], F.lit(6))],
         "nullable": [parent["is_nullable"], ref["is_nullable"]],
         "extends_name": [parent_name.contains(ref_name), ref_name.contains(parent_name)],
-        "shortest_name": [F.length("ref_table") == F.col("shortest_rival"), F.length("ref_table") < F.length("parent_table")],
+        "shortest_name": [
+            F.length("ref_table") == F.col("shortest_rival"),
+            F.length("ref_table") < F.length("parent_table"),
+        ],
         "rivals": [F.floor(F.log2("rivals"))],
         "target": [ref_name, F.lower("ref_column")],
     }
@@ -71,7 +75,8 @@ def rank_guesses(catalog: Catalog, guesses: DataFrame, fk_pairs: DataFrame) -> P
     """
     examples = with_existence_flag(guess_examples(catalog, materialize(guesses)), fk_pairs, RELATIONSHIP, "is_declared")
     examples = with_existence_flag(examples, fk_pairs, ["db_name"], "declares_keys")
-    labelled = examples.select(*RELATIONSHIP, "terms", F.when(F.col("declares_keys"), F.col("is_declared")).alias("label"))
+    label = F.when(F.col("declares_keys"), F.col("is_declared"))
+    labelled = examples.select(*RELATIONSHIP, "terms", label.alias("label"))
     return score_likelihood(with_split(labelled, "db_name"), RELATIONSHIP)
 
 

@@ -33,7 +33,11 @@ def spelling_corrections(word_counts: DataFrame) -> DataFrame:
     forms = F.when(length.between(*CORRECTABLE_LENGTHS), F.array_append(shortened, word)).otherwise(F.array(word))
     variants = word_counts.withColumn("form", F.explode(forms))
     commonest = variants.groupBy("form").agg(F.max(F.struct("count", "word")).alias("neighbour"))
-    best = lookup(variants, commonest, ["form"], "inner").groupBy("word", "count").agg(F.max("neighbour").alias("neighbour"))
+    best = (
+        lookup(variants, commonest, ["form"], "inner")
+        .groupBy("word", "count")
+        .agg(F.max("neighbour").alias("neighbour"))
+    )
     is_typo = F.col("neighbour.count") >= F.col("count") * TYPO_RATIO
     return best.select("word", F.when(is_typo, F.col("neighbour.word")).otherwise(word).alias("spelling"))
 
@@ -72,17 +76,23 @@ def catch_all_themes(articles: DataFrame) -> DataFrame:
     """
     named = materialize(
         current_rows(articles.where(all_present(ARTICLE_KEY)), ["bezeichnung1"]).select(
-            *ARTICLE_KEY, "bezeichnung1", is_catch_all().alias("catch_all"), F.array_distinct(words("bezeichnung1")).alias("words")
+            *ARTICLE_KEY,
+            "bezeichnung1",
+            is_catch_all().alias("catch_all"),
+            F.array_distinct(words("bezeichnung1")).alias("words"),
         )
     )
     mentions = named.select(*ARTICLE_KEY, "catch_all", F.posexplode("words").alias("place", "word"))
-    telling = lookup(mentions.where("catch_all"), vocabulary(mentions).where(F.col("role") != "property"), ["word"], "inner")
+    theme_words = vocabulary(mentions).where(F.col("role") != "property")
+    telling = lookup(mentions.where("catch_all"), theme_words, ["word"], "inner")
     chosen = first_per_key(telling, ARTICLE_KEY, [F.col("role") != "product", "place"]).select(
         *ARTICLE_KEY, F.col("spelling").alias("theme"), "role", "regular_articles"
     )
     themed = materialize(named.where("catch_all").join(chosen, ARTICLE_KEY, "left"))
 
-    sizes = themed.groupBy("theme").agg(F.count("*").alias("theme_size"), F.count_distinct(fold("bezeichnung1")).alias("names"))
+    sizes = themed.groupBy("theme").agg(
+        F.count("*").alias("theme_size"), F.count_distinct(fold("bezeichnung1")).alias("names")
+    )
     is_varied = (F.col("names") >= RECURRING) & (F.col("names") * 4 >= F.col("theme_size") * 3)
     kind = (
         F.when(F.col("theme").isNull(), "unnamed")

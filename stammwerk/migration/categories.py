@@ -1,6 +1,6 @@
 """The product-group tree, which becomes the category tree of the new system."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.functions.text import is_blank
@@ -23,7 +23,7 @@ def group_tree(groups: DataFrame) -> DataFrame:
     nodes = materialize(lookup(nodes, codes, within(TENANT, named_parent="artikelgruppe")).drop("named_parent"))
 
     links = nodes.where(F.col("parent_group").isNotNull()).toDF("mandant", "src", "dst")
-    ancestors = follow_chains(links, TENANT, keep_trail=True).select("mandant", F.col("src").alias("artikelgruppe"), "trail")
+    ancestors = follow_chains(links, TENANT, keep_trail=True).withColumnRenamed("src", "artikelgruppe")
     itself = F.array("artikelgruppe")
     lineage = F.when(F.col("parent_group").isNull(), itself).otherwise(F.concat(F.reverse("trail"), itself))
     return nodes.join(ancestors, GROUP_KEY, "left").select(*nodes.columns, lineage.alias("lineage"))

@@ -72,11 +72,11 @@ def merge_decisions(decisions: DataFrame, articles: DataFrame, target: str) -> R
 
 def _combine(partial_overrides: DataFrame) -> DataFrame:
     """Fold overrides that rest on different decisions. The latest wins; ties go to the highest id."""
-    winner = F.max_by(F.struct("migrieren", "decision_id", "reviewer", "decided_at"), F.struct("decided_at", "decision_id"))
+    decision = F.struct("migrieren", "decision_id", "reviewer", "decided_at")
     return (
         partial_overrides.groupBy(*ARTICLE_KEY)
         .agg(
-            winner.alias("winner"),
+            F.max_by(decision, F.struct("decided_at", "decision_id")).alias("winner"),
             F.sum("decision_count").alias("decision_count"),
             (F.max("contested") | (F.min("migrieren") != F.max("migrieren"))).alias("contested"),
         )

@@ -7,12 +7,15 @@ from stammwerk.functions.articles import unit_key
 from stammwerk.functions.text import empty_to_null, fold, is_blank
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
-from stammwerk.operators.ordering import first_per_key
 
 # The attributes on which tenants should agree, by the name of their count.
 SHARED_ATTRIBUTES = {"name_count": "bezeichnung1", "group_count": "artikelgruppe", "unit_count": "basismengeneinheit"}
 # The unit columns of an article, by the name of their count.
-ARTICLE_UNITS = {"base_uses": "basismengeneinheit", "sales_uses": "verkaufsmengeneinheit", "stock_uses": "lagermengeneinheit"}
+ARTICLE_UNITS = {
+    "base_uses": "basismengeneinheit",
+    "sales_uses": "verkaufsmengeneinheit",
+    "stock_uses": "lagermengeneinheit",
+}
 
 
 def tenant_conflicts(articles: DataFrame) -> DataFrame:
@@ -29,15 +32,17 @@ def tenant_conflicts(articles: DataFrame) -> DataFrame:
 
 def unit_spellings(articles: DataFrame, supplier_links: DataFrame) -> DataFrame:
     """Every spelling of a unit with its uses, and as proposed standard the most used spelling of the same unit."""
+    article_units = [F.col(column).alias(role) for role, column in ARTICLE_UNITS.items()]
+    uses = articles.unpivot([], article_units, "role", "spelling").union(
+        supplier_links.select(F.lit("purchase_uses"), "einkaufsmengeneinheit")
+    )
     roles = [*ARTICLE_UNITS, "purchase_uses"]
-    in_articles = articles.unpivot([], [F.col(column).alias(role) for role, column in ARTICLE_UNITS.items()], "role", "spelling")
-    in_purchasing = supplier_links.select(F.lit("purchase_uses").alias("role"), F.col("einkaufsmengeneinheit").alias("spelling"))
-    spellings = materialize(
-        in_articles.unionByName(in_purchasing)
-        .groupBy("spelling")
-        .agg(F.count("*").alias("uses"), *[F.count_if(F.col("role") == role).alias(role) for role in roles])
+    counts = [F.count("*").alias("uses"), *[F.count_if(F.col("role") == role).alias(role) for role in roles]]
+    spellings = (
+        materialize(uses.groupBy("spelling").agg(*counts))
+        .where(~is_blank("spelling"))
+        .withColumn("unit_key", unit_key("spelling"))
     )
-    spellings = spellings.where(~is_blank("spelling")).withColumn("unit_key", unit_key("spelling"))
-    standards = first_per_key(spellings.select("unit_key", "uses", "spelling"), ["unit_key"], [-F.col("uses"), "spelling"])
-    proposed = lookup(spellings, standards.select("unit_key", F.col("spelling").alias("standard_spelling")), ["unit_key"])
-    return proposed.select("spelling", "unit_key", "standard_spelling", *roles)
+    most_used = F.min_by("spelling", F.struct(-F.col("uses"), "spelling"))
+    standards = spellings.groupBy("unit_key").agg(most_used.alias("standard_spelling"))
+    return lookup(spellings, standards, ["unit_key"]).select("spelling", "unit_key", "standard_spelling", *roles)

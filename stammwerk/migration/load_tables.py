@@ -44,7 +44,10 @@ def category_rows(tree: DataFrame, groups: DataFrame, articles: DataFrame, decis
     A group on a parent 'cycle' cannot be loaded, and an 'unused' one need not be. A nameless one goes by its code.
     """
     product_counts = (
-        verdicts(articles, decisions, artikelgruppe=F.min("artikelgruppe")).where(migrates()).groupBy(*GROUP_KEY).count()
+        verdicts(articles, decisions, artikelgruppe=F.min("artikelgruppe"))
+        .where(migrates())
+        .groupBy(*GROUP_KEY)
+        .count()
     )
     names = groups.groupBy(*GROUP_KEY).agg(F.min(empty_to_null(strip("bezeichnung"))).alias("name"))
     status = F.when(F.col("lineage").isNull(), "cycle").when(F.col("products").isNull(), "unused").otherwise(READY)

@@ -8,7 +8,7 @@ from stammwerk.functions.articles import exclusion_rules
 from stammwerk.functions.flags import YES, yes_no
 from stammwerk.functions.text import is_blank
 from stammwerk.migration.decisions import overrides
-from stammwerk.operators.frames import all_present
+from stammwerk.operators.frames import all_present, named
 from stammwerk.operators.graph import hop_distances
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
@@ -30,7 +30,7 @@ def verdicts(articles: DataFrame, decisions: DataFrame, **facts: Column) -> Data
     judged = (
         articles.where(all_present(ARTICLE_KEY))
         .groupBy(*ARTICLE_KEY)
-        .agg(*[fact.alias(name) for name, fact in facts.items()], reasons.alias("reasons"))
+        .agg(*named(facts), reasons.alias("reasons"))
     )
     decided = overrides(decisions).select(*ARTICLE_KEY, F.col("migrieren").alias("reviewer_decision"))
     outcome = F.coalesce("reviewer_decision", yes_no(F.col("reasons") == ""))
@@ -40,7 +40,8 @@ def verdicts(articles: DataFrame, decisions: DataFrame, **facts: Column) -> Data
 def with_bom_flag(per_article: DataFrame, bom: DataFrame) -> DataFrame:
     """Add `has_bom` to a table with one row per article. Unique keys cannot be hot, so its partitioning is reused."""
     assemblies = bom.select("mandant", F.col("stueckliste").alias("artikelnummer")).distinct()
-    return per_article.join(assemblies.withColumn("has_bom", F.lit(True)), ARTICLE_KEY, "left").fillna({"has_bom": False})
+    flagged = per_article.join(assemblies.withColumn("has_bom", F.lit(True)), ARTICLE_KEY, "left")
+    return flagged.fillna({"has_bom": False})
 
 
 def migration_list(
@@ -50,12 +51,13 @@ def migration_list(
     shown = {name: F.min(name) for name in ("bezeichnung1", "artikelgruppe", "aktiv")}
     suppliers = supplier_links.groupBy(*ARTICLE_KEY).agg(F.count("*").alias("anzahllieferanten"))
     priced = sales_prices.where(is_priced()).select(*ARTICLE_KEY).distinct().withColumn("has_price", F.lit(True))
+    outcome = ["reasons", "reviewer_decision", "migrieren"]
     return (
         with_bom_flag(verdicts(articles, decisions, **shown), bom)
         .join(suppliers, ARTICLE_KEY, "left")
         .join(priced, ARTICLE_KEY, "left")
         .fillna({"anzahllieferanten": 0, "has_price": False})
-        .select(*ARTICLE_KEY, *shown, "anzahllieferanten", "has_price", "has_bom", "reasons", "reviewer_decision", "migrieren")
+        .select(*ARTICLE_KEY, *shown, "anzahllieferanten", "has_price", "has_bom", *outcome)
     )
 
 
@@ -68,7 +70,7 @@ def still_needed(article_verdicts: DataFrame, bom: DataFrame) -> DataFrame:
 
     starts = first_steps.select("mandant", F.col("src").alias("node"))
     depths = hop_distances(steps, starts, TENANT).toDF(*ARTICLE_KEY, "min_depth")
-    direct_users = first_steps.groupBy("mandant", F.col("dst").alias("artikelnummer")).agg(F.count("*").alias("direct_users"))
+    direct_users = first_steps.groupBy("mandant", "dst").count().toDF(*ARTICLE_KEY, "direct_users")
     return (
         judged.join(depths.where(F.col("min_depth") > 0), ARTICLE_KEY)
         .join(direct_users, ARTICLE_KEY, "left")
@@ -80,7 +82,9 @@ def still_needed(article_verdicts: DataFrame, bom: DataFrame) -> DataFrame:
 def supplier_verdicts(article_verdicts: DataFrame, supplier_links: DataFrame) -> DataFrame:
     """Each supplier as 'required' (the only source of a migrating article), 'replaceable' or 'drop'."""
     ranges = (
-        supplier_links.where(F.col("mandant").isNotNull() & ~is_blank("lieferant")).select(*ARTICLE_KEY, "lieferant").distinct()
+        supplier_links.where(F.col("mandant").isNotNull() & ~is_blank("lieferant"))
+        .select(*ARTICLE_KEY, "lieferant")
+        .distinct()
     )
     sources = (
         ranges.groupBy(*ARTICLE_KEY)
@@ -88,7 +92,9 @@ def supplier_verdicts(article_verdicts: DataFrame, supplier_links: DataFrame) ->
         .join(article_verdicts.where(migrates()), ARTICLE_KEY, "left_semi")
     )
     verdict = (
-        F.when(F.col("sole_source_articles") > 0, "required").when(F.col("migrating_articles") > 0, "replaceable").otherwise("drop")
+        F.when(F.col("sole_source_articles") > 0, "required")
+        .when(F.col("migrating_articles") > 0, "replaceable")
+        .otherwise("drop")
     )
     return (
         lookup(ranges, sources, ARTICLE_KEY)

@@ -33,5 +33,6 @@ def successor_chains(articles: DataFrame) -> DataFrame:
 
 def with_current_number(rows: DataFrame, successors: DataFrame, name: str) -> DataFrame:
     """Add to rows keyed by article the number in use today: the resolved successor, or else the article's own."""
-    resolved = successors.where(F.col("status") == "resolved").select("mandant", "old_number", F.col("new_number").alias(name))
-    return lookup(rows, resolved, article_as("old_number")).withColumn(name, F.coalesce(name, "artikelnummer"))
+    resolved = successors.where(F.col("status") == "resolved").select("mandant", "old_number", "new_number")
+    followed = lookup(rows, resolved, article_as("old_number"))
+    return followed.withColumn(name, F.coalesce("new_number", "artikelnummer")).drop("new_number")

@@ -22,6 +22,10 @@ def quoted(name: str) -> Column:
     return F.col(backticked(name))
 
 
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
@@ -69,10 +73,6 @@ def totals(frame: DataFrame, **aggregates: Column) -> DataFrame:
 
 def table_shapes(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its `table_name`, its exact `row_count` and its `column_count`."""
-    shapes = [
-        frame.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.lit(len(frame.columns)).alias("column_count")
-        )
-        for name, frame in tables.items()
-    ]
-    return stack(shapes) if shapes else literal_frame(spark, [], "table_name string, row_count bigint, column_count int")
+    none = literal_frame(spark, [], "table_name string, row_count bigint, column_count int")
+    shapes = [frame.agg(F.lit(name), F.count("*"), F.lit(len(frame.columns))) for name, frame in tables.items()]
+    return stack([shape.toDF(*none.columns) for shape in shapes] or [none])

@@ -14,14 +14,17 @@ from stammwerk.operators.lineage import materialize, materialize_measured
 SMALL_GRAPH = 5000
 
 
-def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH) -> DataFrame:
+def hop_distances(
+    edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH
+) -> DataFrame:
     """Every `node` reachable from the `seeds`, with the fewest `hops` from any of them (0 for a seed).
 
     A breadth-first search from all seeds at once. Edges and seeds are counted per scope first. A graph of at most
     `small_graph` of them, such as the foreign keys of one among thousands of databases, is searched in a single
     step, and only larger ones take a pass per level.
     """
-    graph = edges.select(*scope, "src", "dst").unionByName(seeds.select(*scope, F.col("node").alias("dst")), allowMissingColumns=True)
+    seed_edges = seeds.select(*scope, F.col("node").alias("dst"))
+    graph = edges.select(*scope, "src", "dst").unionByName(seed_edges, allowMissingColumns=True)
     large = graph.groupBy(*scope).count().where(F.col("count") > small_graph)
     if large.isEmpty():
         return _search_in_one_step(graph, scope)
@@ -44,17 +47,19 @@ def _search_in_one_step(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
     def add_level(levels: Column, _: Column) -> Column:
         frontier = F.element_at(levels, -1)
         arrivals = F.filter("edges", lambda edge: F.array_contains(frontier, edge["src"]))["dst"]
-        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, F.array_except(arrivals, F.flatten(levels))))
+        unseen = F.array_except(arrivals, F.flatten(levels))
+        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, unseen))
 
     # A search has at most as many levels as there are edges, so folding over the edges runs it to the end.
     first_level = F.array("seeds").cast(ArrayType(ArrayType(graph.schema["dst"].dataType)))
     levels = graphs.select(*scope, F.posexplode(F.aggregate("edges", first_level, add_level)).alias("hops", "nodes"))
-    return levels.where(F.col("hops") > 0).select(*scope, F.explode("nodes").alias("node"), "hops")
+    return levels.select(*scope, F.explode("nodes").alias("node"), "hops")
 
 
 def _search_level_by_level(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Edges into a seed cannot shorten anything, so the loop handles only what lies beyond the seeds."""
-    seeds = materialize(graph.where(_is_seed()).select(*scope, F.col("dst").alias("node"), F.lit(0).alias("hops")).distinct())
+    seeds = graph.where(_is_seed()).select(*scope, F.col("dst").alias("node"), F.lit(0).alias("hops"))
+    seeds = materialize(seeds.distinct())
     edges = materialize(lookup(graph, seeds, within(scope, dst="node"), "left_anti"))
 
     reached, frontier, hops, found = seeds.where(F.lit(False)), seeds, 0, True

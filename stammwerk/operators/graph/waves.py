@@ -56,7 +56,10 @@ def dependency_waves(
             pending.where(~is_ready)
             .unionByName(messages)
             .groupBy(*scope, "node")
-            .agg(F.sum("waiting").alias("waiting"), *[value.combine(value.column).alias(value.column) for value in values])
+            .agg(
+                F.sum("waiting").alias("waiting"),
+                *[value.combine(value.column).alias(value.column) for value in values],
+            )
         )
         pending, ready_count = materialize_measured(updated, F.count_if(is_ready))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stammwerk.operators.frames import named
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 
@@ -33,9 +34,7 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     This is an aggregation, not a window, so each task forwards one candidate per key.
     """
     values = F.struct(*[name for name in frame.columns if name not in keys])
-    chosen = frame.groupBy(*keys).agg(
-        F.min_by(values, F.struct(*order)).alias("_row"), *[total.alias(name) for name, total in totals.items()]
-    )
+    chosen = frame.groupBy(*keys).agg(F.min_by(values, F.struct(*order)).alias("_row"), *named(totals))
     return chosen.select(*keys, "_row.*", *totals)
 
 

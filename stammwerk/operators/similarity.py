@@ -44,7 +44,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
     if crowded_count:
         probes = probes.unionByName(materialize(_split_by_rare_tokens(members.where(is_crowded), sets, threshold)))
     other = probes.toDF("bucket", "other_id", "other_size", "other_rest")
-    can_overlap_enough = F.least("rest", "other_rest") * (1 + threshold) >= (F.col("size") + F.col("other_size")) * threshold
+    needed = (F.col("size") + F.col("other_size")) * threshold
+    can_overlap_enough = F.least("rest", "other_rest") * (1 + threshold) >= needed
     candidates = probes.join(other, "bucket").where((F.col("id") < F.col("other_id")) & can_overlap_enough)
     return _verify(candidates.select("id", "other_id").distinct(), sets, scope, threshold)
 
@@ -66,7 +67,7 @@ def _band_hashes(token_hashes: Column, bands: int, hashes_per_band: int) -> Colu
         tokens = sets.flatten().to_numpy().view(np.uint64)
         offsets = sets.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
-        multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band), dtype=np.uint64) | np.uint64(1)
+        multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band), dtype=np.uint64) | 1
         signatures = np.zeros((bands, len(sets)), np.uint64)
         for signature, band_multipliers in zip(signatures, multipliers, strict=True):
             for multiplier in band_multipliers:
@@ -149,7 +150,7 @@ def overlapping_sets(
 
     pair = [*scope, "name", "size", "other_name", "other_size"]
     others = shareable.select(*scope, "item", F.col("name").alias("other_name"), F.col("size").alias("other_size"))
-    is_smaller = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("name") < F.col("other_name")))
+    is_smaller = F.struct("size", "name") < F.struct("other_size", "other_name")
     candidates = materialize(
         marked.where(~is_deferred)
         .join(others, [*scope, "item"])

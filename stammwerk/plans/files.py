@@ -27,7 +27,8 @@ def extract_folder(
     explained = materialize(explain_selection(catalog.tables, fk_pairs, rules))
     selected = explained.where("in_entities")
     relationships = relationship_catalog(catalog, selected, fk_pairs, inference)
-    write_extract(folder.spark, folder.read, catalog.database, describe_tables(catalog, selected), target, relationships)
+    tables = describe_tables(catalog, selected)
+    write_extract(folder.spark, folder.read, catalog.database, tables, target, relationships)
     extract = attach_constraints(folder, target)
     contents = orphans_per_table(extract.read(store.CONSTRAINTS), extract.tables())
     return explained.select("table_name", "reason").join(contents, "table_name", "left")

@@ -50,16 +50,22 @@ class Handover:
         return f"{self.output}/reports"
 
     def discover(self) -> Release:
-        return publish_schema_report(self.source.catalog(), self.schema_report_path, self.settings.discovery, self.report_format)
+        return publish_schema_report(
+            self.source.catalog(), self.schema_report_path, self.settings.discovery, self.report_format
+        )
 
     def extract(self) -> Extract:
-        return writer.extract_database(self.source, self.settings.database, self.extract_path, self.settings, run_id=self.run_id)
+        return writer.extract_database(
+            self.source, self.settings.database, self.extract_path, self.settings, run_id=self.run_id
+        )
 
     def constraints(self) -> Extract:
         return writer.attach_constraints(self.source, self.extract_path)
 
     def reports(self) -> Release:
-        return publish_reports(self.source.spark, self.extract_path, self.reports_path, self.created_at, self.report_format)
+        return publish_reports(
+            self.source.spark, self.extract_path, self.reports_path, self.created_at, self.report_format
+        )
 
     def run(self, stages: Sequence[str] = STAGES) -> DataFrame:
         """Run the given stages in their natural order, and return their `summary`."""

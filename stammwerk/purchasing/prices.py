@@ -46,7 +46,9 @@ def price_coverage(articles: DataFrame, sales_prices: DataFrame, supplier_links:
         counts = prices.where(is_priced()).groupBy(*ARTICLE_KEY).agg(F.count("*").alias(name))
         coverage = coverage.join(counts, ARTICLE_KEY, "left").fillna({name: 0})
     sold, bought = F.col("sales_prices") > 0, F.col("purchase_prices") > 0
-    price_class = F.when(sold & bought, "both").when(sold, "sales_only").when(bought, "purchase_only").otherwise("neither")
+    price_class = (
+        F.when(sold & bought, "both").when(sold, "sales_only").when(bought, "purchase_only").otherwise("neither")
+    )
     return coverage.withColumn("price_class", price_class)
 
 
@@ -95,9 +97,15 @@ def price_bands(articles: DataFrame, supplier_links: DataFrame) -> DataFrame:
     """
     prices = lookup(supplier_links.where(is_priced()), article_groups(articles), ARTICLE_KEY, "inner")
     ticks = ((F.col("einzelpreis") - TICK_ORIGIN) * int(1 / TICK)).cast("long")
-    sketched = prices.groupBy(*GROUP_KEY).agg(
-        F.count("*").alias("price_count"),
-        F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(ticks, SKETCH_SIZE), F.lit([*QUANTILES.values()])).alias("ticks"),
+    sketch = F.kll_sketch_agg_bigint(ticks, SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([*QUANTILES.values()]))
+
+    def price_at(place: int) -> Column:
+        return (F.col("ticks")[place] * TICK + TICK_ORIGIN).cast("decimal(19,4)")
+
+    return (
+        prices.groupBy(*GROUP_KEY)
+        .agg(F.count("*").alias("price_count"), quantiles.alias("ticks"))
+        .withColumns({name: price_at(place) for place, name in enumerate(QUANTILES)})
+        .drop("ticks")
     )
-    bands = {name: (F.col("ticks")[place] * TICK + TICK_ORIGIN).cast("decimal(19,4)") for place, name in enumerate(QUANTILES)}
-    return sketched.withColumns(bands).drop("ticks")

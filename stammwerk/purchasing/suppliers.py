@@ -41,7 +41,9 @@ def cheapest_offers(supplier_links: DataFrame, articles: DataFrame) -> DataFrame
     return known.withColumn("net_price", F.col("net_price").cast("decimal(19,4)"))
 
 
-def overlapping_suppliers(supplier_links: DataFrame, min_shared: int = 3, min_share: Decimal = Decimal("0.5")) -> DataFrame:
+def overlapping_suppliers(
+    supplier_links: DataFrame, min_shared: int = 3, min_share: Decimal = Decimal("0.5")
+) -> DataFrame:
     """Pairs of suppliers that share at least `min_shared` articles and `min_share` of the smaller range."""
     is_specific = ~is_blank("lieferant") & ~is_blank("artikelnummer") & ~is_catch_all()
     ranges = (

@@ -1,4 +1,4 @@
-"""Estimates that cost far less than the exact profile: each reads its tables once and shuffles no values."""
+"""Estimates that cost less than the exact profile: each reads its tables once and shuffles only sketches or hashes."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -23,7 +23,9 @@ def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     def figures(column: str) -> Column:
         filled = F.count(quoted(column))
         distinct = F.least(filled, F.hll_sketch_estimate(F.hll_sketch_agg(quoted(column), SKETCH_PRECISION)))
-        return F.struct(F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct"))
+        return F.struct(
+            F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct")
+        )
 
     def estimate(name: str, table: DataFrame) -> DataFrame:
         # The sketch takes few types and skips empty text, so it is fed hashes.
@@ -77,13 +79,16 @@ def frequent_keys(tables: Mapping[str, DataFrame], columns: Sequence[ColumnRef],
     """
     cut_off = 0.75 * min_share
     most_keys = math.ceil(1 / cut_off)
-    sketch = F.call_function("approx_top_k", F.col("key"), F.lit(most_keys), F.lit(TRACKED_PER_REPORTED_KEY * most_keys))
+    tracked = TRACKED_PER_REPORTED_KEY * most_keys
+    sketch = F.call_function("approx_top_k", F.col("key"), F.lit(most_keys), F.lit(tracked))
 
     def frequent(table: str, column: str) -> DataFrame:
-        keys = tables[table].where(all_present(["mandant", column])).select(F.concat_ws(":", "mandant", column).alias("key"))
         parts = F.split("item", ":", 2)
         return (
-            keys.agg(F.count("*").alias("rows"), sketch.alias("top"))
+            tables[table]
+            .where(all_present(["mandant", column]))
+            .select(F.concat_ws(":", "mandant", column).alias("key"))
+            .agg(F.count("*").alias("rows"), sketch.alias("top"))
             .select("rows", F.inline("top"))
             .where(F.col("count") >= F.col("rows") * cut_off)
             .select(

@@ -1,4 +1,4 @@
-"""Data-quality jobs. Those that test the catalog's declarations need a delivered folder; the others also take an extract."""
+"""Data-quality jobs on a delivered folder. Those that need no catalog also take a finished extract."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def orphan_quarantine(spark: SparkSession, data_dir: str, target: str | None = N
     """Set aside the rows that point to no article, and list their numbers with suggested repairs."""
     data = MasterData.open(spark, data_dir)
     target = target or scratch_folder(spark, "quarantine")
-    return quarantine.quarantine_orphans(data.articles, data.tables(ARTICLE_REFERENCES), target).read(quarantine.ORPHANS)
+    written = quarantine.quarantine_orphans(data.articles, data.tables(ARTICLE_REFERENCES), target)
+    return written.read(quarantine.ORPHANS)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -19,7 +19,8 @@ def audit_unique_keys(keys: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     keys = keys.where(F.col("table_name").isin(list(tables))).select("table_name", "index_id", "key_columns")
 
     def audit(key: Row) -> DataFrame:
-        counts = _key_counts(tables[key.table_name], [_column(tables[key.table_name], name) for name in key.key_columns])
+        table = tables[key.table_name]
+        counts = _key_counts(table, [_column(table, name) for name in key.key_columns])
         complete = F.col("complete")
         return counts.agg(
             sum_or_zero("rows").alias("row_count"),
@@ -33,7 +34,7 @@ def audit_unique_keys(keys: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def audit_constraints(constraints: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each foreign key between the given tables: the rows that point nowhere. A partly null key violates nothing."""
+    """For each foreign key between the given tables: the rows with a complete key that points nowhere."""
     identity = ["constraint_id", "fk_name", "parent_table", "ref_table"]
     constraints = _between(constraints, tables).select(*identity, "parent_columns", "ref_columns")
 
@@ -60,9 +61,10 @@ def orphans_per_table(constraints: DataFrame, tables: Mapping[str, DataFrame]) -
         for constraint in (constraint for constraint in declared if constraint.parent_table == name):
             held, targets = _paired_keys(constraint, tables)
             keyed = rows.withColumns(dict(zip(targets.columns, held, strict=True)))
-            rows = with_existence_flag(keyed, targets, targets.columns, "_found")
-            rows = rows.withColumn("_orphan", F.col("_orphan") | (all_present(targets.columns) & ~F.col("_found"))).drop("_found")
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_if("_orphan").alias("orphan_rows"))
+            violates = all_present(targets.columns) & ~F.col("_found")
+            checked = with_existence_flag(keyed, targets, targets.columns, "_found")
+            rows = checked.withColumn("_orphan", F.col("_orphan") | violates).drop("_found")
+        return rows.agg(F.lit(name), F.count("*"), F.count_if("_orphan")).toDF("table_name", "row_count", "orphan_rows")
 
     return stack(map(count, tables))
 
@@ -78,7 +80,8 @@ def _audit_each(declarations: DataFrame, audit: Callable[[Row], DataFrame], figu
         audit(row).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema], *figures)
         for row in declarations.collect()
     ]
-    return stack(audits or [declarations.where(F.lit(False)).withColumns({name: F.lit(0).cast("long") for name in figures})])
+    none = declarations.where(F.lit(False)).withColumns({name: F.lit(0).cast("long") for name in figures})
+    return stack(audits or [none])
 
 
 def _key_counts(table: DataFrame, parts: Sequence[Column]) -> DataFrame:

@@ -12,7 +12,9 @@ from stammwerk.operators.joins import lookup
 from stammwerk.quality.cells import COLUMN_NAME, ColumnRef, all_columns, column_numbers, value_counts
 
 
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], max_lengths: Mapping[ColumnRef, int]) -> DataFrame:
+def column_profile(
+    spark: SparkSession, tables: Mapping[str, DataFrame], max_lengths: Mapping[ColumnRef, int]
+) -> DataFrame:
     """Fill and variety of every column and, for text, blank values and values longer than its `max_lengths` entry."""
     columns, text_columns = all_columns(tables), set(all_columns(tables, T.StringType))
     layout = literal_frame(

@@ -23,7 +23,10 @@ def orphan_references(articles: DataFrame, tables: Mapping[str, DataFrame]) -> D
     """
     uses = stack(
         tables[table].select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "mandant", F.col(column).alias("ref_number")
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            "mandant",
+            F.col(column).alias("ref_number"),
         )
         for table, columns in ARTICLE_REFERENCES.items()
         for column in columns

@@ -56,4 +56,5 @@ def publish_reports(
 ) -> Release:
     """Replace the reports at `target` by those of a finished extract, as 'parquet' or as 'csv' for spreadsheets."""
     extract = Extract.open(spark, extract_path)
-    return publish(build_reports(MasterData.from_release(extract.release), extract.database, created_at), target, format)
+    reports = build_reports(MasterData.from_release(extract.release), extract.database, created_at)
+    return publish(reports, target, format)

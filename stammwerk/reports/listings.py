@@ -32,7 +32,7 @@ def bom_listing(bom: DataFrame, articles: DataFrame) -> DataFrame:
 
     lines = bom.select("mandant", "stueckliste", "element", "menge", "sortierung")
     for number, name in (("stueckliste", "vater_bezeichnung"), ("element", "komponenten_bezeichnung")):
-        lines = lookup(lines, names.withColumnRenamed("bezeichnung1", name), article_in(number), "inner", nulls_match=True)
+        lines = lookup(lines, names.toDF(*ARTICLE_KEY, name), article_in(number), "inner", nulls_match=True)
     listing = lines.select(
         F.col("stueckliste").alias("vater_artikel"),
         "vater_bezeichnung",

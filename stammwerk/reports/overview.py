@@ -35,7 +35,8 @@ def article_figures() -> dict[str, Column]:
 
 def key_figures(enriched: DataFrame, groups: DataFrame, supplier_links: DataFrame, bom: DataFrame) -> DataFrame:
     """Eighteen rows of `pos`, `kennzahl` and `wert`. A flag column that the source lacks counts as never set."""
-    complete = enriched.withColumns({name: F.lit(None).cast("int") for name in FLAG_COLUMNS if name not in enriched.columns})
+    absent = [name for name in FLAG_COLUMNS if name not in enriched.columns]
+    complete = enriched.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
     sections = [
         (complete, {caption: F.count_if(counted) for caption, counted in article_figures().items()}),
         (groups.select(*GROUP_KEY).distinct(), {"Anzahl Warengruppen": F.count("*")}),

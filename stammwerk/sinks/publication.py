@@ -136,7 +136,8 @@ class Draft:
         earlier = self.datasets.get(name)
         added = self.write(name, frame)
         if earlier:
-            self.datasets[name] = replace(added, folders=earlier.folders + added.folders, rows=earlier.rows + added.rows)
+            folders, rows = earlier.folders + added.folders, earlier.rows + added.rows
+            self.datasets[name] = replace(added, folders=folders, rows=rows)
 
     def read(self, name: str) -> DataFrame:
         """Read a dataset of this draft back, so that later ones can be derived from it."""

@@ -50,13 +50,15 @@ class Catalog:
         It keeps to the range of object ids that spans the database's tables and those they refer to. A range,
         unlike a join, is pushed into every scan, and a database's ids normally lie close together.
         """
-        low, high = self.all_tables.where(F.col("db_name") == database).agg(F.min("object_id"), F.max("object_id")).first()
+        own = self.all_tables.where(F.col("db_name") == database)
+        low, high = own.agg(F.min("object_id"), F.max("object_id")).first()
         if low is not None:
-            held = self.fk_columns.where(F.col("parent_object_id").between(low, high))
-            low, high = held.agg(F.least(F.min("ref_object_id"), F.lit(low)), F.greatest(F.max("ref_object_id"), F.lit(high))).first()
+            widened = F.least(F.min("ref_object_id"), F.lit(low)), F.greatest(F.max("ref_object_id"), F.lit(high))
+            low, high = self.fk_columns.where(F.col("parent_object_id").between(low, high)).agg(*widened).first()
 
         def load(name: str) -> DataFrame:
-            return self.load(name).where(F.col("parent_object_id" if name == "cat_fk_columns" else "object_id").between(low, high))
+            owner = "parent_object_id" if name == "cat_fk_columns" else "object_id"
+            return self.load(name).where(F.col(owner).between(low, high))
 
         return replace(self, load=load, database=database)
 
@@ -101,10 +103,12 @@ def layout_of(frame: DataFrame) -> tuple[SourceColumn, ...]:
     Points in time are listed as 'datetime', because in a catalog 'timestamp' means a row version.
     """
 
-    def type_name(data_type: T.DataType) -> str:
-        return "datetime" if isinstance(data_type, T.TimestampType | T.TimestampNTZType) else data_type.simpleString().lower()
+    def describe(column: T.StructField) -> SourceColumn:
+        is_time = isinstance(column.dataType, T.TimestampType | T.TimestampNTZType)
+        type_name = "datetime" if is_time else column.dataType.simpleString().lower()
+        return SourceColumn(column.name, type_name, is_nullable="YES" if column.nullable else "NO")
 
-    return tuple(SourceColumn(f.name, type_name(f.dataType), is_nullable="YES" if f.nullable else "NO") for f in frame.schema)
+    return tuple(map(describe, frame.schema))
 
 
 @dataclass(frozen=True)

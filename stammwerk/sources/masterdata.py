@@ -32,7 +32,11 @@ ARTICLE_COLUMNS = """
 
 MASTER_COLUMNS = [*TENANT, *ARTICLE_COLUMNS]
 
-FLAG_COLUMNS = [*(name for name in ARTICLE_COLUMNS if name.startswith("ist")), "lagerfuehrung", "chargenpflicht", "aktiv"]
+# Those of them that are flags.
+FLAG_COLUMNS = """
+    istverkaufsartikel istbestellartikel istersatzteil istverschleissteil istfertigungsartikel istunterbaugruppe
+    isteinmalartikel lagerfuehrung chargenpflicht aktiv
+""".split()
 
 
 def article_in(column: str) -> dict[str, str]:
@@ -59,11 +63,14 @@ class MasterData:
         Given several paths, such as an extract and a folder with the hand-typed verdicts, the first that has a
         table supplies it.
         """
-        places = [path] if isinstance(path, str) else list(path)
+        places = list(path) if isinstance(path, list | tuple) else [str(path)]
         openers = {}
         for place in reversed(places):
-            release, folder = latest_release(spark, place), TableFolder(spark, place)
-            openers |= _openers(release) if release else {name: partial(folder.table, name) for name in folder.table_names()}
+            if release := latest_release(spark, place):
+                openers |= _openers(release)
+            else:
+                folder = TableFolder(spark, place)
+                openers |= {name: partial(folder.table, name) for name in folder.table_names()}
         return cls(openers, ", ".join(places))
 
     @classmethod

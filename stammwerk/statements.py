@@ -16,8 +16,10 @@ def load_statement(name: str) -> str:
 
 
 def expand(text: str) -> str:
+    def replacement(name: str) -> str:
+        if name == "white_space":
+            return " || ".join(f"chr({code_point})" for code_point in WHITE_SPACE_CODE_POINTS)
+        return load_statement(name)
+
     template = Template(text)
-    white_space = " || ".join(f"chr({code_point})" for code_point in WHITE_SPACE_CODE_POINTS)
-    return template.substitute(
-        {name: f"({white_space if name == 'white_space' else load_statement(name)})" for name in template.get_identifiers()}
-    )
+    return template.substitute({name: f"({replacement(name)})" for name in template.get_identifiers()})

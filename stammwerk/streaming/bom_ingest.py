@@ -39,4 +39,5 @@ def start_bom_ingest(lines: DataFrame, articles: DataFrame, target: str, interva
 def ingested_totals(spark: SparkSession, target: str) -> DataFrame:
     """The lines and quantity loaded so far, per assembly and status."""
     lines = spark.read.schema(f"{BOM_SCHEMA}, status string").parquet(target)
-    return lines.groupBy("mandant", "stueckliste", "status").agg(F.count("*").alias("line_count"), F.sum("menge").alias("menge"))
+    totals = F.count("*").alias("line_count"), F.sum("menge").alias("menge")
+    return lines.groupBy("mandant", "stueckliste", "status").agg(*totals)

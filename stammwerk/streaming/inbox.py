@@ -14,7 +14,9 @@ JOURNAL_SCHEMA = (
 DECISION_SCHEMA = "decision_id bigint, mandant bigint, artikelnummer string, reviewer string, decided_at timestamp_ntz"
 
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

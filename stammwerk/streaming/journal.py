@@ -31,7 +31,9 @@ def current_verdicts(changes: DataFrame) -> DataFrame:
         changes.where(all_present(ARTICLE_KEY))
         .groupBy(*ARTICLE_KEY)
         .agg(latest.alias("latest"), F.min("changed_at").alias("first_changed_at"))
-        .select(*ARTICLE_KEY, "latest.verdict", "latest.change.change_id", "latest.change.changed_at", "first_changed_at")
+        .select(
+            *ARTICLE_KEY, "latest.verdict", "latest.change.change_id", "latest.change.changed_at", "first_changed_at"
+        )
     )
 
 

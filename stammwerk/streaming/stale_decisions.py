@@ -27,7 +27,9 @@ EVENT_FIELDS = ["id", "detail", "at"]
 KINDS = {"decision": ["decision_id", "reviewer", "decided_at"], "change": ["change_id", "op", "changed_at"]}
 
 
-def start_stale_alerts(decisions: DataFrame, changes: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_stale_alerts(
+    decisions: DataFrame, changes: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Append to the alerts at `target` every pair of a decision and a change to its article soon after, once."""
     events = as_events(decisions, "decision").unionByName(as_events(changes, "change"))
     writer = events.writeStream.foreachBatch(lambda batch, _: record_batch(batch, target))
@@ -40,19 +42,21 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 def as_events(rows: DataFrame, kind: str) -> DataFrame:
     events = rows.select(*ARTICLE_KEY, *KINDS[kind]).toDF(*ARTICLE_KEY, *EVENT_FIELDS)
-    return events.where(all_present([*ARTICLE_KEY, "at"])).withColumns({"kind": F.lit(kind), "day": F.unix_date(F.to_date("at"))})
+    complete = events.where(all_present([*ARTICLE_KEY, "at"]))
+    return complete.withColumns({"kind": F.lit(kind), "day": F.unix_date(F.to_date("at"))})
 
 
 def record_batch(batch: DataFrame, target: str) -> None:
-    """Store the batch's new events and the alerts they complete, in one step. A replayed batch has none that are new."""
+    """Store the batch's new events and the alerts they complete, in one step. A replayed batch adds nothing."""
     spark = batch.sparkSession
     stored = latest_release(spark, target)
     known = _events_near(batch, stored.read(EVENTS)) if stored else batch.where(F.lit(False))
-    new = materialize(batch.distinct().join(known, ["kind", "id"], "left_anti").select(*batch.columns))
+    unseen = batch.distinct().join(known, ["kind", "id"], "left_anti")
+    new = materialize(unseen.select(*batch.columns).sortWithinPartitions("day"))
     alerts = stale_pairs(new, new.unionByName(known)).unionByName(stale_pairs(known, new))
 
     draft = Draft(spark, target, base=stored)
-    side_by_side(spark, lambda: draft.append(ALERTS, alerts), lambda: draft.append(EVENTS, new.sortWithinPartitions("day")))
+    side_by_side(spark, lambda: draft.append(ALERTS, alerts), lambda: draft.append(EVENTS, new))
     draft.publish()
 
 
@@ -65,8 +69,8 @@ def stale_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     period = F.floor(F.col("day") / STALE_WITHIN.days)
 
     def of_kind(events: DataFrame, kind: str, *periods: Column) -> DataFrame:
-        named = [F.col(field).alias(name) for field, name in zip(EVENT_FIELDS, KINDS[kind], strict=True)]
-        return events.where(F.col("kind") == kind).select(*ARTICLE_KEY, *named, F.explode(F.array(*periods)).alias("period"))
+        chosen = events.where(F.col("kind") == kind).select(*ARTICLE_KEY, *EVENT_FIELDS, F.explode(F.array(*periods)))
+        return chosen.toDF(*ARTICLE_KEY, *KINDS[kind], "period")
 
     delay = F.col("changed_at") - F.col("decided_at")
     return (

@@ -13,12 +13,26 @@ import pyarrow.parquet as pq
 
 NO_BREAK_SPACE, WIDE_SPACE = chr(0xA0), chr(0x3000)
 BLANKS = [None, "", " ", f"\t{WIDE_SPACE}"]
-NUMBERS = [*BLANKS, "a1", " A1", f"A2{NO_BREAK_SPACE}", "999", "\x1c9991", "x", "007-1", "Ａ", "🔧", *(f"A{n}" for n in range(14))]
+NUMBERS = [
+    *BLANKS,
+    "a1",
+    " A1",
+    f"A2{NO_BREAK_SPACE}",
+    "999",
+    "\x1c9991",
+    "x",
+    "007-1",
+    "Ａ",
+    "🔧",
+    *(f"A{n}" for n in range(14)),
+]
 GROUPS = [*BLANKS, "g1", *(f"G{n}" for n in range(7))]
 TEXTS = [*BLANKS, "Ventil", " ventil", "VENTIL\r\n", "Stk", "stk..", ".", 'a;"b"\\', "NULL", "Ｚ", "🔧", "Größe " * 15]
 AMOUNTS = [None, *map(Decimal, ["0", "-1", "0.0001", "1", "1", "2.5", "10", "25", "99.9999", "100", "250.0001"])]
 NOON = datetime(2026, 7, 1, 12)
-TIMES = [NOON + delay for delay in (timedelta(0), timedelta(hours=1), timedelta(days=7), timedelta(days=7, microseconds=1))]
+TIMES = [
+    NOON + delay for delay in (timedelta(0), timedelta(hours=1), timedelta(days=7), timedelta(days=7, microseconds=1))
+]
 
 POOLS_BY_NAME = {
     "mandant": [None, 7, 7, 7, 7, 8],
@@ -57,9 +71,13 @@ def with_odd_rows(sample: Path, folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     for path in sorted(sample.glob("*.parquet")):
         table = pq.read_table(path)
-        added = [{f.name: _draw(f, number, chance) for f in table.schema} for number in range(ROWS_ADDED.get(path.stem, 0))]
+        added = [
+            {f.name: _draw(f, number, chance) for f in table.schema} for number in range(ROWS_ADDED.get(path.stem, 0))
+        ]
         repeats = chance.sample(added, len(added) // 8)
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(added + repeats, table.schema)]), folder / path.name)
+        pq.write_table(
+            pa.concat_tables([table, pa.Table.from_pylist(added + repeats, table.schema)]), folder / path.name
+        )
     return str(folder)
 
 

@@ -14,7 +14,10 @@ EDITED = datetime(2026, 5, 4, 3, 2, 1)
 
 # The columns of each table. A star marks the primary key, and the type is nvarchar unless one is given.
 LAYOUTS = {
-    "KHKArtikel": "*Mandant *Artikelnummer Artikelgruppe Bild:IMAGE Version:timestamp Memo:ntext Gesperrt:bit Preis:money Am:datetime",
+    "KHKArtikel": (
+        "*Mandant *Artikelnummer Artikelgruppe Bild:IMAGE Version:timestamp Memo:ntext Gesperrt:bit Preis:money "
+        "Am:datetime"
+    ),
     "KHKArtikelgruppen": "*Mandant *Artikelgruppe",
     "KHKArtikelLieferant": "*Mandant *Artikelnummer *Lieferant Kto",
     "KHKVKBelege": "*BelID Mandant Artikelnummer Kto",
@@ -34,10 +37,16 @@ CONTENTS = {
     "KHKArtikel": (
         "mandant int, artikelnummer string, artikelgruppe string, bild binary, version binary, memo string, "
         "gesperrt boolean, preis decimal(19,4), am timestamp_ntz",
-        [(1, number, "G", b"img", b"v", "memo", locked, Decimal("1.2345"), EDITED) for number, locked in (("C", True), ("A", False), ("B", None))],
+        [
+            (1, number, "G", b"img", b"v", "memo", locked, Decimal("1.2345"), EDITED)
+            for number, locked in (("C", True), ("A", False), ("B", None))
+        ],
     ),
     "KHKArtikelgruppen": ("mandant int, artikelgruppe string", []),
-    "KHKArtikelLieferant": ("mandant int, artikelnummer string, lieferant string, kto string", [(1, "gone", "L", None)] * 2),
+    "KHKArtikelLieferant": (
+        "mandant int, artikelnummer string, lieferant string, kto string",
+        [(1, "gone", "L", None)] * 2,
+    ),
     "KHKNummernkreise": ("nummer string", [("1",)]),
 }
 
@@ -68,7 +77,9 @@ class SmallSource:
                 if entry.startswith("*"):
                     rows["cat_index_columns"].append((object_id, 1, pos, pos, False, True, True))
             if table in PAGES:
-                rows["cat_partitions"] += [(object_id, index_id, 1, PAGES[table] * 10, PAGES[table]) for index_id in (1, 2)]
+                rows["cat_partitions"] += [
+                    (object_id, index_id, 1, PAGES[table] * 10, PAGES[table]) for index_id in (1, 2)
+                ]
         rows["cat_fk_columns"] = [
             (number, f"fk{number}", place, *ids[holder, column], *ids[referenced, column])
             for number, (holder, referenced, columns) in enumerate(FOREIGN_KEYS, 1)

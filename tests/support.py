@@ -58,7 +58,10 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert result.columns == [column[0] for column in answer.description]
 
     def sort_key(row: tuple) -> list:
-        return [(0,) if value is None else (1, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
+        return [
+            (0,) if value is None else (1, float(f"{value:.6g}") if isinstance(value, float) else value)
+            for value in row
+        ]
 
     def tolerant(row: tuple) -> tuple:
         return tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)

@@ -45,7 +45,9 @@ def test_inference_covers_the_selection_and_can_be_switched_off(catalog):
         ("KHKArtikel", "KHKArtikelgruppen", "Artikelgruppe"),
         ("KHKArtikelLieferant", "KHKArtikel", "Artikelnummer"),
     ]
-    assert bag(relationship_catalog(catalog, selected, pairs, InferenceRules(enabled=False)), "kind") == Counter({("declared",): 5})
+    assert bag(relationship_catalog(catalog, selected, pairs, InferenceRules(enabled=False)), "kind") == Counter(
+        {("declared",): 5}
+    )
 
 
 def test_the_schema_report_is_ordered_and_names_skipped_databases(catalog, target):

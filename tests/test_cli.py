@@ -14,7 +14,9 @@ from stammwerk.sinks.publication import open_release
 
 def test_stages_run_alone_and_their_extract_serves_other_commands(spark, erp_dir, target, capsys):
     def run(*stages: str) -> int:
-        return cli.main(["run", "--data", erp_dir, "--out", target, "--format", "csv", *(f"--stage={s}" for s in stages)])
+        return cli.main(
+            ["run", "--data", erp_dir, "--out", target, "--format", "csv", *(f"--stage={s}" for s in stages)]
+        )
 
     assert run("reports") == 1
     assert "no finished extract" in capsys.readouterr().err
@@ -42,7 +44,11 @@ def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('go_live = 2027-01-01\n[selection]\nextra_tables = ["Texte"]\n[inference]\nenabled = false\n')
     settings = Settings.from_file(str(path))
-    assert (settings.go_live, settings.selection.extra_tables, settings.inference.enabled) == (date(2027, 1, 1), ("Texte",), False)
+    assert (settings.go_live, settings.selection.extra_tables, settings.inference.enabled) == (
+        date(2027, 1, 1),
+        ("Texte",),
+        False,
+    )
     assert settings.selection.seed_keywords == DEFAULTS.selection.seed_keywords
 
 

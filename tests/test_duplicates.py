@@ -34,7 +34,7 @@ def test_only_true_duplicates_merge_and_no_bom_is_doubled(frame, target):
         "artikelnummer string, bezeichnung1 string, matchcode string, hartikelnummer string, "
         "basismengeneinheit string, aktiv int, ersatzartikelnummer string",
         ARTICLES,
-    ).withColumns({"artikelart": F.lit(0), "isteinmalartikel": F.lit(0), "geaendertam": F.lit(None).cast("timestamp_ntz")})
+    ).selectExpr("*", "0 AS artikelart", "0 AS isteinmalartikel", "CAST(NULL AS timestamp_ntz) AS geaendertam")
     lines = [("1", "screw"), ("1", "9991"), ("9991", "screw"), ("pump", "1"), ("loop", "loop"), (None, "1")]
     tables = {
         "artikellieferant": table("artikelnummer string", [("1",), ("1",), ("2",), (None,)]),
@@ -65,4 +65,6 @@ def test_merging_loses_no_row_and_leaves_no_merged_number(spark, erp_dir, target
     for name, table in MasterData.open(spark, erp_dir).tables(ARTICLE_REFERENCES).items():
         set_aside = merged.datasets["bom_conflicts"].rows if name == "artikelstueckliste" else 0
         assert merged.read(name).count() + set_aside == table.count()
-        assert all(matched(merged.read(name), merges, article_in(column)).isEmpty() for column in ARTICLE_REFERENCES[name])
+        assert all(
+            matched(merged.read(name), merges, article_in(column)).isEmpty() for column in ARTICLE_REFERENCES[name]
+        )

@@ -34,7 +34,11 @@ def test_columns_are_treated_by_their_source_type(extract):
     assert sorted(rows(extract.read("KHKArtikel"))) == [
         (1, number, *kept, locked, Decimal("1.2345"), EDITED) for number, locked in (("A", 0), ("B", 0), ("C", 1))
     ]
-    assert dict(extract.read("KHKArtikel").dtypes).items() >= {"bild": "int", "version": "int", "gesperrt": "int"}.items()
+    assert dict(extract.read("KHKArtikel").dtypes).items() >= {
+        "bild": "int",
+        "version": "int",
+        "gesperrt": "int",
+    }.items()
 
 
 def test_emptied_columns_are_never_fetched(spark, erp_dir):
@@ -63,20 +67,26 @@ def test_tables_are_arranged_by_their_relationship_columns(extract):
     assert rows(arranged_by, "column_name") == [("Artikelnummer",), ("Artikelgruppe",), ("Mandant",)]
     (folder,) = extract.release.paths("KHKArtikel")
     assert [row["artikelnummer"] for row in rows_in_file_order(folder)] == ["A", "B", "C"]
-    filtered = duckdb.sql(f"SELECT path_in_schema FROM parquet_metadata('{folder}/*.parquet') WHERE bloom_filter_offset > 0")
+    filtered = duckdb.sql(
+        f"SELECT path_in_schema FROM parquet_metadata('{folder}/*.parquet') WHERE bloom_filter_offset > 0"
+    )
     assert ("artikelnummer",) in filtered.fetchall()
 
 
 def test_attaching_constraints_changes_nothing_else_and_can_be_repeated(spark, extract):
     for _ in range(2):
         attached = attach_constraints(SmallSource(spark), extract.release.target)
-        assert rows(attached.read(store.CONSTRAINTS), "fk_name", "parent_columns") == [("fk1", ["Mandant", "Artikelnummer"])]
+        assert rows(attached.read(store.CONSTRAINTS), "fk_name", "parent_columns") == [
+            ("fk1", ["Mandant", "Artikelnummer"])
+        ]
         assert all(attached.release.datasets[name] == dataset for name, dataset in extract.release.datasets.items())
     assert attached.constraint_summary() == {"constraints": 1, "child_tables": 1, "ref_tables": 1, "column_pairs": 2}
 
 
 def test_sql_sees_the_extract_and_leaves_no_views_behind(spark, extract):
-    answer = extract.sql("WITH n AS (SELECT count(*) AS rows FROM khkartikel) SELECT `table` FROM _tables JOIN n USING (rows)")
+    answer = extract.sql(
+        "WITH n AS (SELECT count(*) AS rows FROM khkartikel) SELECT `table` FROM _tables JOIN n USING (rows)"
+    )
     assert rows(answer) == [("KHKArtikel",)]
     with pytest.raises(AnalysisException):
         extract.sql("SELECT * FROM KHKKontokorrent")
@@ -118,7 +128,9 @@ def test_two_tables_of_one_name_are_refused(spark, target):
 
 def test_awkward_table_and_column_names_survive(spark, frame, target):
     table = SourceTable(DATABASE, "dbo", "Stück liste.alt", (SourceColumn("Ist.Gültig", "bit"),))
-    written = write_extract(spark, lambda _: frame("`Ist.Gültig` boolean, `a b` int", [(None, 1)]), DATABASE, [table], target)
+    written = write_extract(
+        spark, lambda _: frame("`Ist.Gültig` boolean, `a b` int", [(None, 1)]), DATABASE, [table], target
+    )
     for _ in range(2):
         assert rows(written.sql("SELECT `Ist.Gültig`, `a b` FROM `Stück liste.alt`")) == [(0, 1)]
 

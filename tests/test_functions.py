@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stammwerk.functions import flags, text
 from tests.support import rows
 
-TEXTS = st.lists(st.text(alphabet=[*text.WHITE_SPACE, *"aB9.🔧", chr(0x200B), chr(0xFEFF)], max_size=12), min_size=1, max_size=40)
+TEXTS = st.lists(
+    st.text(alphabet=[*text.WHITE_SPACE, *"aB9.🔧", chr(0x200B), chr(0xFEFF)], max_size=12), min_size=1, max_size=40
+)
 
 
 def test_white_space_is_what_python_strips():
@@ -22,7 +24,12 @@ def test_text_rules_agree_with_python(frame, values):
         text.strip("t"), text.is_blank("t"), text.squeeze("t"), F.sort_array(text.grams("t", 3))
     )
     assert rows(result) == [
-        (v.strip(), not v.strip(), " ".join(v.split()), sorted({v[i : i + 3] for i in range(len(v) - 2)})) for v in values
+        (
+            v.strip(),
+            not v.strip(),
+            " ".join(v.split()),
+            sorted({v[i : i + 3] for i in range(len(v) - 2)}),
+        ) for v in values
     ]
 
 

@@ -71,7 +71,9 @@ def test_hop_distances_are_the_same_for_small_and_large_graphs(frame, small_grap
 
 def test_shortest_paths_follow_cycles(frame):
     edges = random_edges(2) + [(3, n, (n + 1) % 17) for n in range(17)]
-    assert bag(graph.shortest_paths(frame(EDGES, edges), SCOPE)) == Counter((*p, d) for p, d in distances(edges).items())
+    assert bag(graph.shortest_paths(frame(EDGES, edges), SCOPE)) == Counter(
+        (*p, d) for p, d in distances(edges).items()
+    )
 
 
 def test_weighted_paths_are_summed_not_listed(frame):
@@ -94,7 +96,9 @@ def test_waves_and_rolled_up_values(frame):
         return 1 + sum(2 * total for total, _ in below), 1 + max((wave for _, wave in below), default=0)
 
     own = frame("scope int, node int", nodes).withColumn("total", F.lit(1).cast("long"))
-    waves = graph.dependency_waves(own, frame(EDGES, edges), SCOPE, [graph.RolledUp("total", F.col("total") * 2, F.sum)])
+    waves = graph.dependency_waves(
+        own, frame(EDGES, edges), SCOPE, [graph.RolledUp("total", F.col("total") * 2, F.sum)]
+    )
     assert 0 < len(blocked) < len(nodes)
     assert bag(waves) == Counter((*node, *expected(*node)) for node in nodes)
 

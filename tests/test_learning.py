@@ -14,7 +14,7 @@ from stammwerk.sinks.publication import open_release
 from stammwerk.statements import expand
 from tests.support import assert_matches_sql, open_in_duckdb, rows
 
-PER_ARTICLE = "SELECT mandant, artikelnummer, label FROM ${{article_keys}} LEFT JOIN ({}) USING (mandant, artikelnummer)"
+PER_ARTICLE = "SELECT * FROM ${{article_keys}} LEFT JOIN ({}) USING (mandant, artikelnummer)"
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,9 @@ def checked(spark, sample_dir, target):
 
 def share_of_pairs_in_order(scored: list) -> float:
     assert all(0 <= row.score <= 1 for row in scored)
-    true, false = ([row.score for row in scored if row.split == "test" and row.label is label] for label in (True, False))
+    true, false = (
+        [row.score for row in scored if row.split == "test" and row.label is label] for label in (True, False)
+    )
     return statistics.fmean((a > b) + (a == b) / 2 for a in true for b in false)
 
 
@@ -88,8 +90,12 @@ def test_relationship_scores(checked):
 
 
 def test_the_split_follows_the_last_digit(frame):
-    examples = frame("id string, label int", [("A15-x\n", 1), ("10", 1), ("51", 1), ("none", 1), ("5٣", 1), ("20", None)])
-    assert rows(models.with_split(examples, "id"), "split") == [(s,) for s in "test test train train test unlabelled".split()]
+    examples = frame(
+        "id string, label int", [("A15-x\n", 1), ("10", 1), ("51", 1), ("none", 1), ("5٣", 1), ("20", None)]
+    )
+    assert rows(models.with_split(examples, "id"), "split") == [
+        (s,) for s in "test test train train test unlabelled".split()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -104,7 +110,9 @@ def test_the_split_follows_the_last_digit(frame):
 def test_models_ignore_test_labels_and_cope_with_little_training(frame, model, label_type, taught, contrary):
     def predictions(train: list, test_label) -> dict:
         examples = [*train, ("t5", ["x"], test_label), ("u", [], None)]
-        result = model(models.with_split(frame(f"id string, terms array<string>, label {label_type}", examples), "id")).rows
+        result = model(
+            models.with_split(frame(f"id string, terms array<string>, label {label_type}", examples), "id")
+        ).rows
         return dict(rows(result, "id", result.columns[-1]))
 
     train = [("t1", ["x"], taught), ("t2", ["y"], contrary)]
@@ -116,10 +124,21 @@ def test_models_ignore_test_labels_and_cope_with_little_training(frame, model, l
 def test_catch_all_themes_tell_products_from_junk(frame):
     # Made-up names, some of them mistyped on purpose.
     regular = [f"Drehgeber AB-{n} Stahl" for n in range(6)]
-    catch_all = ["Drrehgeber X-1", "alter DREHGEBER", *(f"Wägezelle {n}kg Stahl" for n in range(3)), *["siehe Text"] * 4, "X-9 Stahl", None]
-    numbered = [(f"1{n}", name) for n, name in enumerate(regular)] + [(f" 999{n}", name) for n, name in enumerate(catch_all)]
+    catch_all = [
+        "Drrehgeber X-1",
+        "alter DREHGEBER",
+        *(f"Wägezelle {n}kg Stahl" for n in range(3)),
+        *["siehe Text"] * 4,
+        "X-9 Stahl",
+        None,
+    ]
+    numbered = [(f"1{n}", name) for n, name in enumerate(regular)] + [
+        (f" 999{n}", name) for n, name in enumerate(catch_all)
+    ]
     articles = frame("artikelnummer string, bezeichnung1 string", numbered * 2)
-    themes = catch_all_themes(articles.withColumns({"mandant": F.lit(1), "geaendertam": F.lit(None).cast("timestamp_ntz")}))
+    themes = catch_all_themes(
+        articles.withColumns({"mandant": F.lit(1), "geaendertam": F.lit(None).cast("timestamp_ntz")})
+    )
     assert Counter(rows(themes, "theme", "kind", "theme_size", "regular_articles")) == {
         ("drehgeber", "known_product", 2, 6): 2,
         ("waegezelle", "new_product", 3, 0): 3,
@@ -130,4 +149,6 @@ def test_catch_all_themes_tell_products_from_junk(frame):
 
 def test_every_catch_all_article_gets_one_row(spark, erp_dir, duck):
     themes = jobs.cluster_catch_all_articles(spark, erp_dir).select("mandant", "artikelnummer")
-    assert_matches_sql(themes, duck, expand("FROM ${article_keys} WHERE trim(artikelnummer, ${white_space}) LIKE '999%'"))
+    assert_matches_sql(
+        themes, duck, expand("FROM ${article_keys} WHERE trim(artikelnummer, ${white_space}) LIKE '999%'")
+    )

@@ -19,7 +19,12 @@ def test_decisions_merge_in_overlapping_batches(spark, erp_dir, duck, target):
 
     assert_matches_sql(overrides, duck, load_statement("review_merge"))
     assert overrides.agg(F.sum("decision_count")).first()[0] + invalid.count() == data.decisions.distinct().count()
-    assert {reason for (reason,) in rows(invalid, "reason")} == {"missing_key", "missing_time", "unclear_answer", "unknown_article"}
+    assert {reason for (reason,) in rows(invalid, "reason")} == {
+        "missing_key",
+        "missing_time",
+        "unclear_answer",
+        "unknown_article",
+    }
 
 
 def test_a_decision_counts_once_its_article_exists(spark, erp_dir, duck, target):

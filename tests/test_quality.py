@@ -26,7 +26,10 @@ def test_accepted_and_quarantined_rows_make_up_each_table(spark, erp_dir, duck,
     written = open_release(spark, target)
     for name, table in MasterData.open(spark, erp_dir).tables(ARTICLE_REFERENCES).items():
         accepted, quarantined = written.read(f"{name}_accepted"), written.read(f"{name}_quarantined")
-        known = [f"EXISTS (FROM artikel a WHERE a.mandant = t.mandant AND a.artikelnummer = t.{c})" for c in ARTICLE_REFERENCES[name]]
+        known = [
+            f"EXISTS (FROM artikel a WHERE a.mandant = t.mandant AND a.artikelnummer = t.{c})"
+            for c in ARTICLE_REFERENCES[name]
+        ]
         assert_matches_sql(accepted, duck, f"FROM {name} t WHERE {' AND '.join(known)}")
         assert bag(accepted) + bag(quarantined, *table.columns) == bag(table)
         assert all(reason for (reason,) in rows(quarantined, "quarantine_reason"))
@@ -37,18 +40,28 @@ def test_foreign_keys_between_unlike_types_compare_as_text(frame):
         "child": frame("a string, b int", [("1", 9), ("x", 9), ("x", 9), (None, 1), ("1", 1)]),
         "parent": frame("id decimal(9,2)", [(Decimal(1),), (Decimal(1),)]),
     }
-    constraints = frame(CONSTRAINTS, [(n, "fk", "child", "parent", [column], ["ID"]) for n, column in enumerate(["A", "B", "lost"])])
+    constraints = frame(
+        CONSTRAINTS, [(n, "fk", "child", "parent", [column], ["ID"]) for n, column in enumerate(["A", "B", "lost"])]
+    )
     audit = keys.audit_constraints(constraints, tables)
-    assert sorted(rows(audit, "constraint_id", *keys.CONSTRAINT_FIGURES)) == [(0, 5, 1, 2, 1), (1, 5, 0, 3, 1), (2, 5, 5, 0, 0)]
+    assert sorted(rows(audit, "constraint_id", *keys.CONSTRAINT_FIGURES)) == [
+        (0, 5, 1, 2, 1),
+        (1, 5, 0, 3, 1),
+        (2, 5, 5, 0, 0),
+    ]
     assert sorted(rows(keys.orphans_per_table(constraints, tables))) == [("child", 5, 3), ("parent", 2, 0)]
     assert keys.audit_constraints(constraints, {}).dtypes == audit.dtypes
 
 
 def test_cardinality_estimates_on_the_business_tables(spark, erp_dir, duck):
-    exact = duck.execute(expand("SELECT delivered_name, name, count(value), count(DISTINCT value) FROM ${business_cells} GROUP BY ALL"))
+    exact = duck.execute(
+        expand("SELECT delivered_name, name, count(value), count(DISTINCT value) FROM ${business_cells} GROUP BY ALL")
+    )
     expected = {row[:2]: row[2:] for row in exact.fetchall()}
     estimated = {row[:2]: row[2:] for row in rows(jobs.approx_column_cardinality(spark, erp_dir))}
-    assert estimated == {column: (filled, pytest.approx(distinct, rel=0.05, abs=2)) for column, (filled, distinct) in expected.items()}
+    assert estimated == {
+        column: (filled, pytest.approx(distinct, rel=0.05, abs=2)) for column, (filled, distinct) in expected.items()
+    }
 
 
 def test_cardinality_estimates_at_the_extremes(spark):
@@ -56,7 +69,9 @@ def test_cardinality_estimates_at_the_extremes(spark):
     estimated = dict(rows(estimates.column_cardinality({"t": table}), "column_name", "approx_distinct"))
     assert 285_000 <= estimated.pop("id") <= 300_000
     assert estimated == {"empty_text": 1, "unfilled": 0}
-    assert bag(estimates.column_cardinality({"t": table.where("id < 0")}), "filled_rows", "approx_distinct") == {(0, 0): 3}
+    assert bag(estimates.column_cardinality({"t": table.where("id < 0")}), "filled_rows", "approx_distinct") == {
+        (0, 0): 3
+    }
 
 
 def test_value_containment(spark, erp_dir, duck):
@@ -77,7 +92,9 @@ def test_value_containment(spark, erp_dir, duck):
 def test_frequent_keys_among_more_keys_than_the_sketch_holds(spark):
     lot = F.col("id") % 1000
     value = F.when(lot < 10, "a:b").when(lot < 14, "rare").when(lot < 300, "").otherwise(F.col("id").cast("string"))
-    table = spark.range(0, 200_000, 1, 4).select(F.lit(-1).alias("mandant"), value.alias("key"), F.lit(None).cast("string").alias("none"))
+    table = spark.range(0, 200_000, 1, 4).select(
+        F.lit(-1).alias("mandant"), value.alias("key"), F.lit(None).cast("string").alias("none")
+    )
     found = estimates.frequent_keys({"t": table}, [("t", "key"), ("t", "none")])
     assert {row[:-1]: row[-1] for row in rows(found)} == {
         ("t", "key", -1, "a:b"): pytest.approx(2_000, abs=1000),
@@ -125,7 +142,9 @@ def test_price_quantiles_keep_all_digits(frame, price):
 
 def test_the_sample_covers_every_stratum_in_any_row_order(spark, erp_dir, duck):
     sample = jobs.review_sample(spark, erp_dir, seed=4)
-    strata = sample.groupBy("mandant", "artikelgruppe", "stratum_size").agg(F.count("*").alias("drawn"), F.sum("weight").alias("weight"))
+    strata = sample.groupBy("mandant", "artikelgruppe", "stratum_size").agg(
+        F.count("*").alias("drawn"), F.sum("weight").alias("weight")
+    )
     expected = """
         SELECT mandant, artikelgruppe, count(*) AS stratum_size, least(count(*), 5) AS drawn, count(*)::DOUBLE AS weight
         FROM (SELECT mandant, min(artikelgruppe) AS artikelgruppe FROM artikel
@@ -140,5 +159,7 @@ def test_the_sample_covers_every_stratum_in_any_row_order(spark, erp_dir, duck):
 
 def test_every_article_is_equally_likely_to_be_drawn(spark):
     number = (F.col("id") % 10).cast("string").alias("artikelnummer")
-    articles = spark.range(20_000).select(F.floor(F.col("id") / 10).alias("mandant"), number, F.lit("G").alias("artikelgruppe"))
+    articles = spark.range(20_000).select(
+        F.floor(F.col("id") / 10).alias("mandant"), number, F.lit("G").alias("artikelgruppe")
+    )
     assert list(bag(spot_check_sample(articles), "artikelnummer").values()) == [pytest.approx(1000, abs=90)] * 10

@@ -35,7 +35,15 @@ def test_a_failed_merge_leaves_the_table_readable(spark, erp_dir, target):
 
 def test_diff_compares_sets_of_rows(frame):
     schema = "k string, b string, a int"
-    old = [("same", "x", 1), ("same", "x", 1), ("gone", "x", 1), ("edit", None, 1), ("swap", "x", 1), ("swap", "y", 2), (None, "x", 1)]
+    old = [
+        ("same", "x", 1),
+        ("same", "x", 1),
+        ("gone", "x", 1),
+        ("edit", None, 1),
+        ("swap", "x", 1),
+        ("swap", "y", 2),
+        (None, "x", 1),
+    ]
     new = [("same", "x", 1), ("new", "x", 1), ("edit", "", 2), ("swap", "x", 2), ("swap", "y", 1)]
     assert bag(diff_by_key(frame(schema, old), frame(schema, new), ["k"])) == Counter(
         [("gone", "removed", None), ("new", "added", None), ("edit", "changed", "a,b"), ("swap", "changed", "")]

@@ -21,7 +21,14 @@ ARTICLES = [
     (1, "A5", "Ventil", "G2", 0, 0, -1, -1),
     (2, "A1", "Trockner", "G1", -1, 0, 0, -1),
 ]
-GROUPS = [(1, "G1", "Anlagen"), (1, "G1", "Anlagen alt"), (1, "G2", None), (1, "G3", "Leer"), (1, None, "Ohne Code"), (2, "G1", "Geraete")]
+GROUPS = [
+    (1, "G1", "Anlagen"),
+    (1, "G1", "Anlagen alt"),
+    (1, "G2", None),
+    (1, "G3", "Leer"),
+    (1, None, "Ohne Code"),
+    (2, "G1", "Geraete"),
+]
 LINKS = [(1, "ZZ", "L3"), (1, "A1", None), (1, "A1", "L1"), (1, "A1", "L1"), (1, "A2", "L1")]
 BOM = [(1, "QQ", "A5", 4, 10), (1, "A1", "A2", 2, 10), (1, "A1", "XX", 1, None)]
 
@@ -29,7 +36,9 @@ BOM = [(1, "QQ", "A5", 4, 10), (1, "A1", "A2", 2, 10), (1, "A1", "XX", 1, None)]
 @pytest.fixture(scope="module")
 def data(frame) -> MasterData:
     def table(schema: str, rows: list, empty_columns: str = ""):
-        return lambda: frame(schema, rows).select("*", *[F.lit(None).cast("string").alias(n) for n in empty_columns.split()])
+        return lambda: frame(schema, rows).select(
+            "*", *[F.lit(None).cast("string").alias(n) for n in empty_columns.split()]
+        )
 
     tables = {
         "artikel": table(
@@ -39,7 +48,9 @@ def data(frame) -> MasterData:
             "Unwanted",
         ),
         "artikelgruppen": table(
-            "mandant int, artikelgruppe string, bezeichnung string", GROUPS, "vaterartikelgruppe gruppenebene hatuntergruppen"
+            "mandant int, artikelgruppe string, bezeichnung string",
+            GROUPS,
+            "vaterartikelgruppe gruppenebene hatuntergruppen",
         ),
         "artikellieferant": table(
             "mandant int, artikelnummer string, lieferant string",
@@ -55,7 +66,9 @@ def data(frame) -> MasterData:
 @pytest.fixture(scope="module")
 def written(data, tmp_path_factory):
     """Reads columns of a published report, in the order of its files."""
-    release = publish(bundle.build_reports(data, "Firma", datetime(2026, 9, 1, 14, 5)), str(tmp_path_factory.mktemp("reports")))
+    release = publish(
+        bundle.build_reports(data, "Firma", datetime(2026, 9, 1, 14, 5)), str(tmp_path_factory.mktemp("reports"))
+    )
 
     def read(report: str, *columns: str) -> list:
         lines = rows_in_file_order(release.paths(report)[0])
@@ -66,7 +79,12 @@ def written(data, tmp_path_factory):
 
 def test_overview(written):
     lines = written("Uebersicht", "Kennzahl", "Wert")
-    assert lines[:4] == [("Quelle: Firma", ""), ("Erstellt: 01.09.2026 14:05", ""), ("", ""), ("Gesamtzahl Artikel", "6")]
+    assert lines[:4] == [
+        ("Quelle: Firma", ""),
+        ("Erstellt: 01.09.2026 14:05", ""),
+        ("", ""),
+        ("Gesamtzahl Artikel", "6"),
+    ]
     assert [int(value) for _, value in lines[3:]] == [6, 3, 2, 1, 2, 2, 0, 0, 0, 1, 2, 1, 2, 2, 1, 5, 5, 3]
 
 
@@ -75,7 +93,8 @@ def test_the_article_list_has_the_wanted_columns_that_exist(written):
         "Artikelnummer Bezeichnung1 Artikelgruppe IstVerkaufsartikel IstBestellartikel IstErsatzteil Aktiv "
         "Warengruppe AnzahlLieferanten HatStueckliste"
     )
-    assert Counter(written("Artikelstamm", "Artikelnummer", "Aktiv", "Warengruppe", "AnzahlLieferanten", "HatStueckliste")) == Counter(
+    shown = ["Artikelnummer", "Aktiv", "Warengruppe", "AnzahlLieferanten", "HatStueckliste"]
+    assert Counter(written("Artikelstamm", *shown)) == Counter(
         [
             ("A1", "Ja", "Anlagen", 3, "Ja"),
             ("A2", "Nein", "Anlagen", 1, "Nein"),

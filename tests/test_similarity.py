@@ -35,7 +35,9 @@ def test_splitting_crowded_buckets_loses_no_pair(frame):
         for member in range(40):
             own = [f"x{chance.randrange(25)}" for _ in range(chance.randrange(5))]
             sets[family % 2, f"{family}/{member}"] = {*chance.sample(core, len(core) - chance.randrange(3)), *own}
-    table = frame("scope int, name string, tokens array<string>", [(*key, sorted(tokens)) for key, tokens in sets.items()])
+    table = frame(
+        "scope int, name string, tokens array<string>", [(*key, sorted(tokens)) for key, tokens in sets.items()]
+    )
 
     unsplit, split = (rows(similar_sets(table, ["scope"], Decimal("0.8"), crowd)) for crowd in (1000, 3))
     assert Counter(split) == Counter(unsplit)
@@ -43,7 +45,9 @@ def test_splitting_crowded_buckets_loses_no_pair(frame):
 
 
 def test_similar_article_names(spark, erp_dir, duck):
-    named = duck.execute("SELECT mandant, bezeichnung1 FROM artikel WHERE mandant IS NOT NULL AND bezeichnung1 IS NOT NULL")
+    named = duck.execute(
+        "SELECT mandant, bezeichnung1 FROM artikel WHERE mandant IS NOT NULL AND bezeichnung1 IS NOT NULL"
+    )
     names = {(tenant, " ".join(name.lower().split())) for tenant, name in named.fetchall()}
     sets = {(tenant, name): {name[i : i + 3] for i in range(len(name) - 2)} for tenant, name in names if len(name) >= 3}
     assert_true_and_nearly_complete(rows(similar_article_names(spark, erp_dir)), true_pairs(sets))

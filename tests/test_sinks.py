@@ -26,7 +26,9 @@ def test_a_new_release_hides_the_old_one_without_deleting_anything(spark, target
 def test_a_failed_run_publishes_nothing(spark, target):
     publish({"a": spark.range(1)}, target)
     with pytest.raises(TABLE_FAILURES):
-        publish({"a": spark.range(5), "b": spark.range(1).select(F.raise_error("boom").cast("int").alias("id"))}, target)
+        publish(
+            {"a": spark.range(5), "b": spark.range(1).select(F.raise_error("boom").cast("int").alias("id"))}, target
+        )
     assert rows(open_release(spark, target).read("a")) == [(0,)]
 
 

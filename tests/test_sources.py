@@ -23,7 +23,9 @@ from stammwerk.sources.masterdata import MasterData
 from stammwerk.sources.sqlserver import SqlServer, readable_relation
 from tests.support import bag, rows
 
-PRICES = [(key, None, text, Decimal("0.0001")) for key in (None, -(2**63), 0, 0, 5, 2**63 - 1) for text in (None, "", " Ü🔧 ")]
+PRICES = [
+    (key, None, text, Decimal("0.0001")) for key in (None, -(2**63), 0, 0, 5, 2**63 - 1) for text in (None, "", " Ü🔧 ")
+]
 
 # The system views of a made-up database with two tables.
 SYSTEM_VIEWS = {
@@ -63,7 +65,9 @@ def database(spark, frame, tmp_path_factory) -> Connection:
     return Connection(url)
 
 
-@pytest.mark.parametrize(("slices", "slice_by", "tasks"), [(1, ["k"], 1), (5, ["unfilled", "k"], 5), (5, ["unfilled"], 1)])
+@pytest.mark.parametrize(
+    ("slices", "slice_by", "tasks"), [(1, ["k"], 1), (5, ["unfilled", "k"], 5), (5, ["unfilled"], 1)]
+)
 def test_slices_lose_and_double_no_row(spark, database, slices, slice_by, tasks):
     table = jdbc.read_in_slices(spark, replace(database, slices=slices), "prices", slice_by)
     assert bag(table) == Counter(PRICES)
@@ -71,7 +75,9 @@ def test_slices_lose_and_double_no_row(spark, database, slices, slice_by, tasks)
 
 
 def test_buckets_lose_and_double_no_row(spark, database):
-    assert bag(jdbc.read_in_buckets(spark, replace(database, slices=3), "prices", 'ABS(MOD("k", 3))')) == Counter(PRICES)
+    assert bag(jdbc.read_in_buckets(spark, replace(database, slices=3), "prices", 'ABS(MOD("k", 3))')) == Counter(
+        PRICES
+    )
 
 
 def test_a_copied_table_keeps_its_types(spark, database, target):

@@ -15,7 +15,9 @@ from tests.support import bag, rows
 START = datetime(2026, 6, 1, 23, 30)
 
 
-def change(change_id: int, op: str, number: str | None, after: timedelta, name: str = "Ventil", delay_minutes: int = 0) -> tuple:
+def change(
+    change_id: int, op: str, number: str | None, after: timedelta, name: str = "Ventil", delay_minutes: int = 0
+) -> tuple:
     return change_id, op, START + after, START + after + timedelta(minutes=delay_minutes), 1, number, name, 0, -1
 
 
@@ -50,11 +52,19 @@ def forget_commit(target: str, batch: int) -> None:
 def test_bom_lines_are_appended_exactly_once(spark, frame, deliver, target):
     articles = frame("mandant bigint, artikelnummer string", [(1, "A"), (1, "A"), (1, "B"), (1, None)])
     sound = (1, "A", "B", Decimal(2), 1)
-    for lines in ([sound, sound, (1, "A", None, None, 1)], [sound, (2, "A", "B", Decimal(1), 1), (1, "A", "b", Decimal(1), 1)]):
+    for lines in (
+        [sound, sound, (1, "A", None, None, 1)],
+        [sound, (2, "A", "B", Decimal(1), 1), (1, "A", "b", Decimal(1), 1)],
+    ):
         bom_ingest.start_bom_ingest(deliver(BOM_SCHEMA, lines), articles, target).awaitTermination()
         forget_commit(target, 0)
     assert bag(bom_ingest.ingested_totals(spark, target)) == Counter(
-        [(1, "A", "ok", 3, 6), (1, "A", "null_key", 1, None), (2, "A", "unknown_assembly", 1, 1), (1, "A", "unknown_component", 1, 1)]
+        [
+            (1, "A", "ok", 3, 6),
+            (1, "A", "null_key", 1, None),
+            (2, "A", "unknown_assembly", 1, 1),
+            (1, "A", "unknown_component", 1, 1),
+        ]
     )
 
 
@@ -86,10 +96,19 @@ def test_alerts_cover_seven_days_whichever_side_comes_first(spark, deliver, targ
         ([decision], [change(1, "U", "A", tick), change(2, "U", "A", timedelta(0)), change(3, "D", "B", week)]),
         (
             [decision, (2, 1, "B", None, START), (3, 1, "B", None, None), (4, 1, None, None, START)],
-            [change(1, "U", "A", tick), change(4, "U", "A", week), change(5, "U", "A", week + tick), change(6, "U", None, tick)],
+            [
+                change(1, "U", "A", tick),
+                change(4, "U", "A", week),
+                change(5, "U", "A", week + tick),
+                change(6, "U", None, tick),
+            ],
         ),
     ]
     for decisions, changes in deliveries:
         streams = deliver(DECISION_SCHEMA, decisions), deliver(JOURNAL_SCHEMA, changes)
         stale_decisions.start_stale_alerts(*streams, target).awaitTermination()
-    assert sorted(rows(stale_decisions.read_alerts(spark, target), "decision_id", "change_id")) == [(1, 1), (1, 4), (2, 3)]
+    assert sorted(rows(stale_decisions.read_alerts(spark, target), "decision_id", "change_id")) == [
+        (1, 1),
+        (1, 4),
+        (2, 3),
+    ]
