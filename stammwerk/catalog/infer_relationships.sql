@@ -3,7 +3,8 @@ targets AS (
     SELECT * FROM selected SEMI JOIN ${key_columns} USING (db_name, schema_name, table_name, column_name)
     WHERE length(column_name) >= 4
       AND lower(column_name) NOT IN (
-          'mandant', 'id', 'guid', 'nummer', 'pos', 'position', 'zeile', 'sdobjmemo', 'dispositionsart', 'aktiv', 'gesperrt'
+          'mandant', 'id', 'guid', 'nummer', 'pos', 'position', 'zeile', 'sdobjmemo', 'dispositionsart', 'aktiv',
+          'gesperrt'
       )
 )
 SELECT DISTINCT s.db_name, s.table_name AS parent_table, s.column_name AS parent_column,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.functions.text import fold, grams, squeeze
-from stammwerk.operators.frames import all_present
+from stammwerk.operators.frames import all_present, spread
 from stammwerk.operators.graph import connected_components
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.similarity import similar_sets
@@ -65,4 +65,5 @@ def similar_names(articles: DataFrame, threshold: Decimal = Decimal("0.8")) -> D
         .where(F.col("mandant").isNotNull() & (F.length("name") >= GRAM_LENGTH))
         .distinct()
     )
-    return similar_sets(names.withColumn("tokens", grams("name", GRAM_LENGTH)), TENANT, threshold)
+    sets = spread(names, names.columns).withColumn("tokens", grams("name", GRAM_LENGTH))
+    return similar_sets(sets, TENANT, threshold)

@@ -48,15 +48,15 @@ def squeeze(text: Column | str) -> Column:
 
 
 def spell_out_umlauts(lower_text: Column) -> Column:
-    """Write ä, ö, ü and ß the way people type them without a German keyboard."""
-    for letter, spelling in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+    """Write ä, ö, ü and ß the way people type them without a German keyboard, also where the dots stand apart."""
+    for letter, spelling in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss"), ("\N{COMBINING DIAERESIS}", "e")):
         lower_text = F.replace(lower_text, F.lit(letter), F.lit(spelling))
     return lower_text
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of at least three characters, in order. A hyphen may join letters."""
-    return F.regexp_extract_all(spell_out_umlauts(F.lower(text)), F.lit(r"\p{L}[\p{L}-]+\p{L}"), 0)
+    return F.regexp_extract_all(spell_out_umlauts(F.lower(text)), F.lit(r"\p{L}[\p{L}\p{M}-]+[\p{L}\p{M}]"), 0)
 
 
 def grams(text: Column | str, length: int) -> Column:

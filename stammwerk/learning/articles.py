@@ -12,7 +12,7 @@ from stammwerk.functions.text import fold, is_blank, spell_out_umlauts, strip, w
 from stammwerk.learning.models import Prediction, choose_label, estimate_amount, score_likelihood, with_split
 from stammwerk.migration.decisions import overrides
 from stammwerk.migration.scope import migrates
-from stammwerk.operators.frames import all_present, named
+from stammwerk.operators.frames import all_present, named, spread
 from stammwerk.operators.joins import with_existence_flag
 from stammwerk.operators.ordering import lower_median
 from stammwerk.purchasing.prices import is_priced
@@ -52,7 +52,8 @@ def article_examples(articles: DataFrame, withheld: Sequence[str] = (), **aggreg
     trait_terms = F.array(*[F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()])
     pieces = F.regexp_extract_all(spell_out_umlauts(F.lower("matchcode")), F.lit(r"(?=(\p{L}{5}))."), 1)
     text_terms = F.array_distinct(F.flatten(F.array_compact(F.array(words("bezeichnung1"), pieces))))
-    return merged.select(*ARTICLE_KEY, *aggregates, F.concat(trait_terms, text_terms).alias("terms"))
+    terms = F.concat(trait_terms, text_terms).alias("terms")
+    return spread(merged, ARTICLE_KEY).select(*ARTICLE_KEY, *aggregates, terms)
 
 
 def propose_groups(articles: DataFrame, groups: DataFrame) -> Prediction:

@@ -47,7 +47,8 @@ def number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Number the migrating articles consecutively, and publish the bridge from every old number."""
-    return publish_table("number_bridge", numbers.number_bridge(_routes(MasterData.open(spark, data_dir))), target)
+    data = MasterData.open(spark, data_dir)
+    return publish_table("number_bridge", numbers.number_bridge(numbers.routes(data.articles, data.decisions)), target)
 
 
 def part_number_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def product_import(spark: SparkSession, data_dir: str, target: str | None = None
 def bom_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the BOM load files per tenant, with unusable lines rejected."""
     data = MasterData.open(spark, data_dir)
-    lines = load_tables.bom_rows(data.bom, _routes(data))
+    lines = load_tables.bom_rows(data.bom, numbers.routes(data.articles, data.decisions))
     return load_tables.publish_load_files(lines, target or scratch_folder(spark, "bom-lines"), "rejected")
 
 
@@ -100,7 +101,3 @@ def unit_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of a unit of measure, with a proposed standard spelling."""
     data = MasterData.open(spark, data_dir)
     return harmonisation.unit_spellings(data.articles, data.supplier_links)
-
-
-def _routes(data: MasterData) -> DataFrame:
-    return numbers.routes(scope.verdicts(data.articles, data.decisions), successor_chains(data.articles))

@@ -11,6 +11,7 @@ from stammwerk.operators.graph import within
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 from stammwerk.purchasing.prices import has_possible_discount, is_priced
+from stammwerk.session import side_by_side
 from stammwerk.sinks.publication import Draft
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY, TENANT
 
@@ -112,7 +113,10 @@ def publish_load_files(rows: DataFrame, target: str, set_aside_as: str, format:
     rows = materialize(rows)
     is_ready = F.col("status") == READY
     draft = Draft(rows.sparkSession, target)
-    draft.write(READY, rows.where(is_ready).drop("status"), format, partition_by=TENANT)
-    draft.write(set_aside_as, rows.where(~is_ready), format)
+    side_by_side(
+        rows.sparkSession,
+        lambda: draft.write(READY, rows.where(is_ready).drop("status"), format, partition_by=TENANT),
+        lambda: draft.write(set_aside_as, rows.where(~is_ready), format),
+    )
     draft.publish()
     return rows

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT mandant, artikelnummer, min(a.bezeichnung1) AS bezeichnung1, min(artikelgruppe) AS artikelgruppe, min(a.aktiv) AS aktiv,
+    SELECT mandant, artikelnummer, min(a.bezeichnung1) AS bezeichnung1, min(artikelgruppe) AS artikelgruppe,
+           min(a.aktiv) AS aktiv,
            concat_ws(
                ',',
                if(bool_or(a.aktiv = 0), 'inactive', NULL),

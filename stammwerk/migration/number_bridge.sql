@@ -4,7 +4,8 @@ WITH numbered AS MATERIALIZED (
     WHERE migrieren = 'Ja'
 )
 SELECT a.mandant, a.artikelnummer AS old_number,
-       CASE WHEN own.new_id IS NOT NULL THEN 'self' WHEN heir.new_id IS NOT NULL THEN 'successor' ELSE 'none' END AS route,
+       CASE WHEN own.new_id IS NOT NULL THEN 'self' WHEN heir.new_id IS NOT NULL THEN 'successor'
+            ELSE 'none' END AS route,
        coalesce(own.artikelnummer, heir.artikelnummer) AS target_number, coalesce(own.new_id, heir.new_id) AS new_id
 FROM ${article_keys} a
 LEFT JOIN numbered own ON own.mandant = a.mandant AND own.artikelnummer = a.artikelnummer

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.functions.text import empty_to_null, strip
-from stammwerk.migration.scope import migrates
-from stammwerk.migration.successors import with_current_number
+from stammwerk.migration.scope import migrates, verdicts
+from stammwerk.migration.successors import successor_chains, with_current_number
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.joins import lookup, matched
 from stammwerk.operators.lineage import materialize
 from stammwerk.operators.ordering import with_running_total
+from stammwerk.session import side_by_side
 from stammwerk.sources.masterdata import ARTICLE_KEY, TENANT, article_in
 
 # The kinds of alias that an article row holds, and their columns.
@@ -41,9 +42,13 @@ def number_ranges(articles: DataFrame) -> DataFrame:
     )
 
 
-def routes(article_verdicts: DataFrame, successors: DataFrame) -> DataFrame:
+def routes(articles: DataFrame, decisions: DataFrame) -> DataFrame:
     """Where each `old_number` leads: to itself if it migrates, else to a migrating successor, else nowhere."""
-    judged = materialize(article_verdicts.select(*ARTICLE_KEY, migrates().alias("migrates")))
+    judged, successors = side_by_side(
+        articles.sparkSession,
+        lambda: materialize(verdicts(articles, decisions).select(*ARTICLE_KEY, migrates().alias("migrates"))),
+        lambda: successor_chains(articles),
+    )
     followed = lookup(
         with_current_number(judged, successors, "current_number"),
         judged.withColumnRenamed("migrates", "current_migrates"),

@@ -4,7 +4,9 @@ WITH aliases (mandant, artikelnummer, kind, alias) AS (
     UNION ALL SELECT mandant, artikelnummer, 'drawing', zeichnungsnummer FROM artikel
     UNION ALL SELECT mandant, artikelnummer, 'supplier', bestellnummer FROM artikellieferant
 ),
-successors AS (SELECT mandant, old_number AS artikelnummer, new_number FROM ${successor_mapping} WHERE status = 'resolved'),
+successors AS (
+    SELECT mandant, old_number AS artikelnummer, new_number FROM ${successor_mapping} WHERE status = 'resolved'
+),
 entries AS (
     SELECT DISTINCT mandant, upper(regexp_replace(alias, '[^A-Za-z0-9]', '', 'g')) AS search_key, kind, artikelnummer,
            coalesce(new_number, artikelnummer) AS current_number

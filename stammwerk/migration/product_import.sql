@@ -9,5 +9,7 @@ WITH facts AS (
 SELECT mandant, artikelnummer, nullif(trim(bezeichnung1, ${white_space}), '') AS product_name, product_type,
        sellable, purchasable, has_bom, group_path AS category,
        if(product_name IS NULL OR trim(artikelnummer, ${white_space}) = '', 'held', 'ready') AS status
-FROM ${migration_scope} JOIN facts USING (mandant, artikelnummer) LEFT JOIN ${group_hierarchy} USING (mandant, artikelgruppe)
+FROM ${migration_scope}
+JOIN facts USING (mandant, artikelnummer)
+LEFT JOIN ${group_hierarchy} USING (mandant, artikelgruppe)
 WHERE migrieren = 'Ja'

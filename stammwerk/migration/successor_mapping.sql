@@ -15,6 +15,7 @@ ending AS (
 )
 SELECT mandant, old_number, new_number, depth,
        CASE WHEN depth IS NULL THEN 'cycle'
-            WHEN EXISTS (FROM artikel a WHERE a.mandant = links.mandant AND a.artikelnummer = new_number) THEN 'resolved'
+            WHEN EXISTS (FROM artikel a WHERE a.mandant = links.mandant AND a.artikelnummer = new_number)
+                 THEN 'resolved'
             ELSE 'dangling' END AS status
 FROM links LEFT JOIN ending USING (mandant, old_number)

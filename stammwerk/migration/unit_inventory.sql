@@ -12,6 +12,7 @@ counted AS (
     WHERE trim(spelling, ${white_space}) <> ''
     GROUP BY spelling
 )
-SELECT spelling, unit_key, first_value(spelling) OVER (PARTITION BY unit_key ORDER BY total DESC, spelling) AS standard_spelling,
+SELECT spelling, unit_key,
+       first_value(spelling) OVER (PARTITION BY unit_key ORDER BY total DESC, spelling) AS standard_spelling,
        base_uses, sales_uses, stock_uses, purchase_uses
 FROM counted

@@ -53,6 +53,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]))
 
 
+def spread(frame: DataFrame, unique_key: Sequence[str]) -> DataFrame:
+    """Deal the rows out to all shuffle partitions before a step that is costly per row.
+
+    Adaptive execution sizes partitions by their bytes, which for such a step would leave most cores idle.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *unique_key)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata as a DataFrame of one partition. Arrow puts them into the plan, so no Python task runs."""
     struct = StructType.fromDDL(schema)

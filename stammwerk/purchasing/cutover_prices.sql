@@ -1,5 +1,8 @@
 WITH costs AS (
-    SELECT mandant, artikelnummer, min(einzelpreis) AS purchase_price FROM artikellieferant WHERE einzelpreis > 0 GROUP BY ALL
+    SELECT mandant, artikelnummer, min(einzelpreis) AS purchase_price
+    FROM artikellieferant
+    WHERE einzelpreis > 0
+    GROUP BY ALL
 )
 SELECT mandant, artikelnummer, preisliste, gueltigab, einzelpreis, purchase_price,
        (einzelpreis - purchase_price)::DECIMAL(19, 4) AS margin

@@ -7,4 +7,5 @@ WITH offers AS (
 SELECT mandant, artikelnummer, lieferant, round(net, 4)::DECIMAL(19, 4) AS net_price, wiederbeschaffungszeit,
        count(DISTINCT lieferant) OVER (PARTITION BY mandant, artikelnummer) AS supplier_count
 FROM offers
-QUALIFY row_number() OVER (PARTITION BY mandant, artikelnummer ORDER BY net, wiederbeschaffungszeit NULLS LAST, lieferant) = 1
+QUALIFY row_number() OVER (PARTITION BY mandant, artikelnummer ORDER BY net, wiederbeschaffungszeit NULLS LAST,
+    lieferant) = 1

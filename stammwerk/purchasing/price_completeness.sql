@@ -7,6 +7,7 @@ WITH counted AS (
     FROM ${article_keys} a
 )
 SELECT *,
-       if(sales_prices > 0, if(purchase_prices > 0, 'both', 'sales_only'), if(purchase_prices > 0, 'purchase_only', 'neither'))
+       if(sales_prices > 0, if(purchase_prices > 0, 'both', 'sales_only'),
+           if(purchase_prices > 0, 'purchase_only', 'neither'))
            AS price_class
 FROM counted

@@ -8,5 +8,7 @@ SELECT delivered_name AS table_name, name AS column_name,
        if(is_text, count(*) FILTER (trim(value, ${white_space}) = ''), NULL) AS blank_rows,
        if(is_text, max(length(value)), NULL)::INT AS max_length,
        if(is_text, count(*) FILTER (length(value) > max_len), NULL) AS overlong_rows
-FROM ${business_columns} LEFT JOIN ${business_cells} USING (delivered_name, name) LEFT JOIN limits USING (delivered_name, name)
+FROM ${business_columns}
+LEFT JOIN ${business_cells} USING (delivered_name, name)
+LEFT JOIN limits USING (delivered_name, name)
 GROUP BY delivered_name, name, is_text

@@ -6,7 +6,8 @@ counts AS MATERIALIZED (
     GROUP BY ALL
 ),
 guesses AS (
-    SELECT *, NOT EXISTS (FROM counts WHERE table_name = ref_table AND name = lower(ref_column) AND copies > 1) AS ref_is_unique
+    SELECT *,
+           NOT EXISTS (FROM counts WHERE table_name = ref_table AND name = lower(ref_column) AND copies > 1) AS ref_is_unique
     FROM ${infer_relationships}
     WHERE db_name = 'ERP_STAMM'
       AND parent_table IN (SELECT table_name FROM business) AND ref_table IN (SELECT table_name FROM business)

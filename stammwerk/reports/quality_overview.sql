@@ -14,7 +14,9 @@ UNION ALL SELECT 11, 'mit mindestens 1 Lieferant', count(*) FROM a WHERE anzahll
 UNION ALL SELECT 12, 'inaktiv (Aktiv = Nein)', count(*) FROM a WHERE aktiv = 0
 UNION ALL SELECT 13, 'ohne Bezeichnung1', count(*) FROM a WHERE coalesce(trim(bezeichnung1, ${white_space}), '') = ''
 UNION ALL SELECT 14, 'ohne zugeordnete Warengruppe', count(*) FROM a WHERE warengruppe IS NULL
-UNION ALL SELECT 15, 'Artikelnummer beginnt mit ''999''', count(*) FROM a WHERE trim(artikelnummer, ${white_space}) LIKE '999%'
+UNION ALL SELECT 15, 'Artikelnummer beginnt mit ''999''', count(*)
+          FROM a
+          WHERE trim(artikelnummer, ${white_space}) LIKE '999%'
 UNION ALL SELECT 16, 'Anzahl Warengruppen', count(*) FROM (SELECT DISTINCT mandant, artikelgruppe FROM artikelgruppen)
 UNION ALL SELECT 17, 'Anzahl Lieferanten-Zuordnungen', count(*) FROM artikellieferant
 UNION ALL SELECT 18, 'Anzahl Stuecklisten-Positionen', count(*) FROM artikelstueckliste

@@ -127,7 +127,9 @@ def test_catch_all_themes_tell_products_from_junk(frame):
     catch_all = [
         "Drrehgeber X-1",
         "alter DREHGEBER",
-        *(f"Wägezelle {n}kg Stahl" for n in range(3)),
+        "Wägezelle 1kg Stahl",
+        "Waegezelle 2kg",
+        "Wa\N{COMBINING DIAERESIS}gezelle 3kg",
         *["siehe Text"] * 4,
         "X-9 Stahl",
         None,
