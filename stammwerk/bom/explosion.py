@@ -9,7 +9,7 @@ from stammwerk.operators.graph import RolledUp, dependency_waves, weighted_paths
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
 from stammwerk.purchasing.prices import lowest_purchase_prices
-from stammwerk.sources.masterdata import TENANT, article_in
+from stammwerk.sources.masterdata import ARTICLE_KEY, TENANT, article_in
 
 
 def explode(graph: BomGraph) -> DataFrame:
@@ -40,12 +40,17 @@ def material_costs(graph: BomGraph, supplier_links: DataFrame) -> DataFrame:
 
     A subassembly costs what its own parts cost. Both results are null on or above a cycle.
     """
-    part_cost = F.when(F.col("is_leaf"), F.col("weight") * F.col("purchase_price"))
-    is_covered = ~F.col("is_leaf") | F.col("purchase_price").isNotNull()
+    # A subassembly adds nothing here, whatever it could be bought for. Its cost arrives with the waves.
+    free = graph.assemblies.toDF(*ARTICLE_KEY).withColumn("price", F.lit(0))
+    prices = lowest_purchase_prices(supplier_links).join(free, ARTICLE_KEY, "full")
+    price = F.coalesce("price", "purchase_price")
     own_parts = (
-        lookup(graph.steps_with_leaf_flag(), lowest_purchase_prices(supplier_links), article_in("dst"))
+        lookup(graph.steps, prices, article_in("dst"))
         .groupBy("mandant", F.col("src").alias("node"))
-        .agg(sum_or_zero(part_cost).alias("material_cost"), F.bool_and(is_covered).alias("fully_priced"))
+        .agg(
+            sum_or_zero(F.col("weight") * price).alias("material_cost"),
+            F.bool_and(price.isNotNull()).alias("fully_priced"),
+        )
     )
     values = [
         RolledUp("material_cost", F.col("weight") * F.col("material_cost"), F.sum),

@@ -9,13 +9,16 @@ from stammwerk.functions.flags import is_set
 from stammwerk.migration.successors import with_current_number
 from stammwerk.operators.graph import within
 from stammwerk.operators.joins import lookup, matched, unmatched
+from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import ARTICLE_KEY, TENANT, article_in
 
 
 def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) -> DataFrame:
     """The spare and wear parts at any depth of each sellable end product, with the number to order today."""
-    sellable = matched(containing_assemblies(graph), articles.where(is_set("istverkaufsartikel")), article_in("src"))
-    below_products = unmatched(sellable, graph.nested, within(TENANT, src="dst")).withColumnRenamed("src", "product")
+    sellable = matched(graph.assemblies, articles.where(is_set("istverkaufsartikel")), article_in("node"))
+    products = materialize(unmatched(sellable, graph.nested, within(TENANT, node="dst")))
+    below_products = lookup(containing_assemblies(graph), products, within(TENANT, src="node"), "left_semi")
+    below_products = below_products.withColumnRenamed("src", "product")
 
     spares = (
         articles.where(is_set("istersatzteil") | is_set("istverschleissteil"))
@@ -23,7 +26,7 @@ def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) ->
         .agg(F.max(is_set("istverschleissteil")).alias("is_wear_part"))
     )
     lines = graph.steps.select("mandant", "src", F.col("dst").alias("spare_part"))
-    orderable = with_current_number(spares, successors, "order_number")
+    orderable = materialize(with_current_number(spares, successors, "order_number"))
     spare_lines = lookup(lines, orderable, article_in("spare_part"), "inner")
     return (
         lookup(spare_lines, below_products, within(TENANT, src="dst"), "inner")

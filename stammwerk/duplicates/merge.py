@@ -77,14 +77,18 @@ def repoint_bom(bom: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("mandant", "survivor")
         .agg(F.min_by("artikelnummer", "rank").alias("bom_owner"))
     )
-    assemblies = lookup(sets, owners, ["mandant", "survivor"], "inner").select(*ARTICLE_KEY, "bom_owner")
+    assemblies = lookup(sets, owners, ["mandant", "survivor"], "inner").drop("rank")
     lines = lookup(bom, assemblies, article_in("stueckliste")).withColumns(
-        {"old_stueckliste": F.col("stueckliste"), "old_element": F.col("element")}
+        {
+            "old_stueckliste": F.col("stueckliste"),
+            "old_element": F.col("element"),
+            "stueckliste": F.coalesce("survivor", "stueckliste"),
+        }
     )
     newly_circular = (F.col("stueckliste") == F.col("element")) & (F.col("old_stueckliste") != F.col("old_element"))
     is_second_bom = F.col("bom_owner") != F.col("old_stueckliste")
     return (
-        repoint(repoint(lines, "stueckliste", sets), "element", sets)
+        repoint(lines.drop("survivor"), "element", sets)
         .withColumn("conflict", F.when(is_second_bom, "second_bom").when(newly_circular, "self_reference"))
         .drop("bom_owner")
     )

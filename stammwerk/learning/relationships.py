@@ -19,7 +19,7 @@ def column_facts(catalog: Catalog) -> DataFrame:
     key_parts = catalog.index_columns.where(is_key_index() & ~F.col("is_included"))
     widths = key_parts.groupBy("object_id", "index_id").agg(F.max("key_ordinal").alias("key_width"))
     roles = (
-        key_parts.join(widths, ["object_id", "index_id"])
+        lookup(key_parts, widths, ["object_id", "index_id"], "inner")
         .groupBy("object_id", "column_id")
         .agg(
             F.min("key_width").alias("key_width"),

@@ -60,7 +60,7 @@ def vocabulary(mentions: DataFrame) -> DataFrame:
     regular, leading = F.sum("regular"), F.sum("leading")
     role = F.when(regular < RECURRING, "unknown").when(leading * 2 >= regular, "product").otherwise("property")
     roles = spelled.groupBy("spelling").agg(role.alias("role"), regular.alias("regular_articles"))
-    return spelled.select("word", "spelling").join(roles, "spelling")
+    return lookup(spelled.select("word", "spelling"), roles, ["spelling"], "inner")
 
 
 def catch_all_themes(articles: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ TRIM_KEEP_SHARE = 0.9
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each `node` of an undirected graph with its `component` (the smallest member) and the component's `size`."""
     links = materialize(both_directions(edges, scope).drop("forward"))
-    return _name_components(_label_nodes(links, scope), scope)
+    return _name_components(_label_nodes(links, scope, undirected=True), scope)
 
 
 def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -56,31 +56,33 @@ def _trim(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
     return edges, count
 
 
-def _label_nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _label_nodes(edges: DataFrame, scope: Sequence[str], *, undirected: bool = False) -> DataFrame:
     """Give each `node` as `label` the best-ranked node that it can reach, itself included.
 
-    A node learns from its neighbours and from the node it is labelled with. Ranking by hash keeps those shortcuts
-    effective whatever the nodes are called, so the number of passes grows with the logarithm of a path's length.
+    A node learns from its neighbours and, as a shortcut, from the node it is labelled with. In an undirected graph
+    it also tells the label it gave up about the better one, and so wins over all who still carry it. Ranking by
+    hash keeps the shortcuts long whatever the nodes are called, so a long path or ring takes few passes.
     """
     own = F.struct(F.col("src").alias("node"), F.col("src").alias("label"))
     neighbour = F.struct(F.col("src").alias("node"), F.col("dst").alias("label"))
     far_end = F.struct(F.col("dst").alias("node"), F.col("dst").alias("label"))
-    offers = edges.select(*scope, F.inline(F.array(own, neighbour, far_end)))
-    labels, changes = materialize_measured(offers.groupBy(*scope, "node").agg(_best_label()), F.count("*"))
+    first = edges.select(*scope, F.inline(F.array(own, neighbour, far_end))).groupBy(*scope, "node").agg(_best_label())
+    state, changes = materialize_measured(first.withColumn("previous", F.col("label")), F.count("*"))
 
+    has_changed = F.col("label") != F.col("previous")
     while changes:
-        shortcuts = labels.select(
-            *scope, F.col("node").alias("src"), F.col("label").alias("dst"), F.col("label").alias("previous")
-        )
+        shortcuts = state.select(*scope, "node", "label", "label").toDF(*scope, "src", "dst", "previous")
         asked = edges.unionByName(shortcuts, allowMissingColumns=True)
+        if undirected:
+            handovers = state.where(has_changed).select(*scope, "previous", "label").toDF(*scope, "src", "dst")
+            asked = asked.unionByName(handovers, allowMissingColumns=True)
         improved = (
-            lookup(asked, labels, within(scope, dst="node"), "inner")
+            lookup(asked, state.drop("previous"), within(scope, dst="node"), "inner")
             .groupBy(*scope, F.col("src").alias("node"))
             .agg(_best_label(), F.max("previous").alias("previous"))
         )
-        labels, changes = materialize_measured(improved, F.count_if(F.col("label") != F.col("previous")))
-        labels = labels.drop("previous")
-    return labels
+        state, changes = materialize_measured(improved, F.count_if(has_changed))
+    return state.drop("previous")
 
 
 def _best_label() -> Column:

@@ -4,6 +4,8 @@ Adaptive execution splits an oversized join partition only if both inputs come s
 table that was just aggregated by the join key does not: Spark reuses the aggregate's partitioning, and all rows
 of the hot key stay in one task. The joins here always compare with `<=>`, which hashes differently from the
 aggregate, so the (already reduced) lookup side gets a shuffle of its own and the hot partition can be split.
+For the same reason, two lookups on one hot key should not follow each other: combine their tables first.
+
 Nothing is hinted: Spark broadcasts a side only when its size is under the session's threshold.
 """
 

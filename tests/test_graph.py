@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stammwerk.operators import graph
+from stammwerk.operators.graph import components
 from tests.support import bag, rows
 
 SCOPE = ["scope"]
@@ -103,10 +105,13 @@ def test_waves_and_rolled_up_values(frame):
     assert bag(waves) == Counter((*node, *expected(*node)) for node in nodes)
 
 
-def test_connected_components_span_a_long_path(frame):
-    edges = random_edges(5, count=18) + [(3, n, n + 1) for n in range(120)]
+def test_connected_components_span_a_long_path_in_few_passes(frame, monkeypatch):
+    passes = Mock(wraps=components.materialize_measured)
+    monkeypatch.setattr(components, "materialize_measured", passes)
+    edges = random_edges(5, count=18) + [(3, n, n + 1) for n in range(500)]
     expected = mutual_components(edges + [(scope, dst, src) for scope, src, dst in edges])
     assert bag(graph.connected_components(frame(EDGES, edges), SCOPE)) == expected
+    assert passes.call_count < 25
 
 
 def test_strong_components_leave_out_the_nodes_between_cycles(frame):
