@@ -87,11 +87,11 @@ def open_release(spark: SparkSession, target: str, content: str = "output") -> R
 
 
 class Draft:
-    """The next release of a target, invisible until `publish`.
+    """The next release of a target, invisible until `publish`, which fails if somebody else has published since.
 
-    With `base`, the draft starts with that release's datasets, and publishing fails if somebody else has published
-    since. With `run_id`, each resumable dataset leaves a receipt, and a later draft with the same id takes it over
-    instead of writing it again: that is how a stopped run resumes. Receipts lapse once a release is published.
+    With `base`, the draft starts with that release's datasets. With `run_id`, each resumable dataset leaves a
+    receipt, and a later draft with the same id takes it over instead of writing it again: that is how a stopped run
+    resumes. Receipts lapse once a release is published.
     """
 
     def __init__(self, spark: SparkSession, target: str, *, base: Release | None = None, run_id: str | None = None):
@@ -131,13 +131,15 @@ class Draft:
     def write_all(self, frames: Mapping[str, DataFrame], format: str = "parquet") -> None:
         run_concurrently(self.spark, lambda name: self.write(name, frames[name], format), frames)
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a Parquet dataset of the same columns without rewriting what it holds."""
+    def append(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add rows to a Parquet dataset of the same columns without rewriting it, and return them as read back."""
         earlier = self.datasets.get(name)
         added = self.write(name, frame)
+        added_rows = self.read(name)
         if earlier:
             folders, rows = earlier.folders + added.folders, earlier.rows + added.rows
             self.datasets[name] = replace(added, folders=folders, rows=rows)
+        return added_rows
 
     def read(self, name: str) -> DataFrame:
         """Read a dataset of this draft back, so that later ones can be derived from it."""

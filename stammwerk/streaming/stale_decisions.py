@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stammwerk.operators.frames import all_present
-from stammwerk.operators.lineage import materialize
-from stammwerk.session import side_by_side
 from stammwerk.sinks.publication import Draft, latest_release, open_release
 from stammwerk.sources.masterdata import ARTICLE_KEY
 from stammwerk.streaming.inbox import start
@@ -52,11 +50,10 @@ def record_batch(batch: DataFrame, target: str) -> None:
     stored = latest_release(spark, target)
     known = _events_near(batch, stored.read(EVENTS)) if stored else batch.where(F.lit(False))
     unseen = batch.distinct().join(known, ["kind", "id"], "left_anti")
-    new = materialize(unseen.select(*batch.columns).sortWithinPartitions("day"))
-    alerts = stale_pairs(new, new.unionByName(known)).unionByName(stale_pairs(known, new))
 
     draft = Draft(spark, target, base=stored)
-    side_by_side(spark, lambda: draft.append(ALERTS, alerts), lambda: draft.append(EVENTS, new))
+    new = draft.append(EVENTS, unseen.select(*batch.columns).sortWithinPartitions("day"))
+    draft.append(ALERTS, stale_pairs(new, new.unionByName(known)).unionByName(stale_pairs(known, new)))
     draft.publish()
 
 
