@@ -17,8 +17,8 @@ def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) ->
     """The spare and wear parts at any depth of each sellable end product, with the number to order today."""
     sellable = matched(graph.assemblies, articles.where(is_set("istverkaufsartikel")), article_in("node"))
     products = materialize(unmatched(sellable, graph.nested, within(TENANT, node="dst")))
-    below_products = lookup(containing_assemblies(graph), products, within(TENANT, src="node"), "left_semi")
-    below_products = below_products.withColumnRenamed("src", "product")
+    above = containing_assemblies(graph.assemblies, graph.nested).withColumnRenamed("src", "product")
+    below_products = lookup(above, products, within(TENANT, product="node"), "left_semi")
 
     spares = (
         articles.where(is_set("istersatzteil") | is_set("istverschleissteil"))

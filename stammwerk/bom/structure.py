@@ -8,8 +8,11 @@ from stammwerk.bom.graph import LINE_KEY, BomGraph
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.graph import dependency_waves, shortest_paths, strong_components, within
 from stammwerk.operators.joins import lookup, with_child_count, with_existence_flag
+from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import TENANT, article_in
 
+LARGE_TANGLE = 200
+
 
 def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
     """Each component with every assembly that lists it, the quantity there, and its number of such assemblies."""
@@ -20,30 +23,47 @@ def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
     return counted.select("mandant", "element", "stueckliste", "assembly_name", "menge", "line_count", "assembly_count")
 
 
-def containing_assemblies(graph: BomGraph) -> DataFrame:
+def containing_assemblies(assemblies: DataFrame, nested: DataFrame) -> DataFrame:
     """Each assembly `dst` with every assembly `src` above it at its least `depth`, and with itself at depth 0."""
-    itself = graph.assemblies.select(
-        "mandant", F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth")
-    )
-    return shortest_paths(graph.nested, TENANT).where(F.col("src") != F.col("dst")).unionByName(itself)
+    itself = assemblies.select("mandant", "node", "node", F.lit(0)).toDF("mandant", "src", "dst", "depth")
+    return shortest_paths(nested, TENANT).where(F.col("src") != F.col("dst")).unionByName(itself)
 
 
-def uses_at_all_levels(graph: BomGraph) -> DataFrame:
-    """For each component: how many assemblies list it, contain it at any depth, and of those are end products."""
+def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> DataFrame:
+    """For each component: how many assemblies list it, contain it at any depth, and of those are end products.
+
+    The members of a tangle of cycles all contain the same. So that they are not paired with each other, a large
+    tangle is folded into its first member, which then counts with the tangle's `size`.
+    """
+    tangles = strong_components(graph.nested, TENANT, large_tangle)
     is_proper = F.col("src") != F.col("dst")
-    above = with_existence_flag(
-        containing_assemblies(graph), graph.nested.where(is_proper), within(TENANT, src="dst"), "is_used"
-    ).withColumnRenamed("src", "user")
-    listings = graph.steps.where(is_proper).select("mandant", "src", F.col("dst").alias("element"))
+
+    def folded(rows: DataFrame, *columns: str) -> DataFrame:
+        for column in columns:
+            rows = lookup(rows, tangles.drop("size"), within(TENANT, **{column: "node"}))
+            rows = rows.withColumn(column, F.coalesce("component", column)).drop("component")
+        return rows
+
+    nested = folded(graph.nested.drop("weight"), "src", "dst").where(is_proper).distinct()
+    units = lookup(graph.assemblies, tangles, ["mandant", "node"]).fillna({"size": 1})
+    units = units.where(F.coalesce("component", "node") == F.col("node")).drop("component")
+    units = materialize(
+        with_existence_flag(units, graph.nested.where(is_proper), within(TENANT, node="dst"), "is_used")
+    )
+    above = lookup(containing_assemblies(units, nested), units, within(TENANT, src="node"), "inner")
+
+    listings = graph.steps.where(is_proper).drop("weight").distinct().withColumn("element", F.col("dst"))
+    others = F.col("size") - (F.col("user") == F.col("dst")).cast("int")
     users = (
-        lookup(listings, above, within(TENANT, src="dst"), "inner")
-        .where(F.col("user") != F.col("element"))
-        .groupBy("mandant", "element", "user", "is_used")
-        .agg(F.min("depth").alias("depth"))
+        lookup(
+            folded(listings, "src", "dst"), above.withColumnRenamed("src", "user"), within(TENANT, src="dst"), "inner"
+        )
+        .groupBy("mandant", "element", "user", "is_used", others.alias("others"))
+        .agg(F.count_if(F.col("depth") == 0).alias("direct"))
     )
     return users.groupBy("mandant", "element").agg(
-        F.count_if(F.col("depth") == 0).alias("direct_assemblies"),
-        F.count("*").alias("all_assemblies"),
+        F.sum("direct").alias("direct_assemblies"),
+        F.sum("others").alias("all_assemblies"),
         F.count_if(~F.col("is_used")).alias("end_products"),
     )
 

@@ -20,16 +20,17 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return _name_components(_label_nodes(links, scope, undirected=True), scope)
 
 
-def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each `node` that shares a cycle with another, with its `component` (the smallest member) and its `size`.
+def strong_components(edges: DataFrame, scope: Sequence[str], min_size: int = 2) -> DataFrame:
+    """The groups of at least `min_size` nodes that all reach each other, in the form of `connected_components`.
 
     Every node is labelled with the best-ranked node ahead of it and the best-ranked node behind it. Where both
     are the same node, it lies in that node's component. Members of one component always carry the same two
-    labels, so edges between different labels are cut, and the search repeats on what is left.
+    labels, so edges between different labels are cut, and the search repeats until too few edges are left.
     """
     found = [edges.select(*scope, F.col("src").alias("node"), F.col("dst").alias("label")).where(F.lit(False))]
-    edges, edge_count = _trim(edges.select(*scope, "src", "dst").where(F.col("src") != F.col("dst")), scope)
-    while edge_count:
+    proper = edges.select(*scope, "src", "dst").where(F.col("src") != F.col("dst"))
+    edges, edge_count = _trim(proper, scope, min_size)
+    while edge_count >= min_size:
         labels = _label_nodes(both_directions(edges, scope), [*scope, "forward"])
         colours = labels.groupBy(*scope, "node").agg(
             F.max_by("label", "forward").alias("ahead"), F.min_by("label", "forward").alias("behind")
@@ -40,15 +41,15 @@ def strong_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         unsettled = colours.where(~settled)
         coloured = lookup(edges, unsettled, within(scope, src="node"), "inner")
         alike = lookup(coloured, unsettled, within([*scope, "ahead", "behind"], dst="node"), "left_semi")
-        edges, edge_count = _trim(alike.select(*scope, "src", "dst"), scope)
-    return _name_components(stack(found), scope).where(F.col("size") > 1)
+        edges, edge_count = _trim(alike.select(*scope, "src", "dst"), scope, min_size)
+    return _name_components(stack(found), scope).where(F.col("size") >= min_size)
 
 
-def _trim(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
+def _trim(edges: DataFrame, scope: Sequence[str], min_edges: int) -> tuple[DataFrame, int]:
     """Drop edges that no edge leads to or away from, since they lie on no cycle. Returns the rest and its count."""
     edges, count = materialize_measured(edges, F.count("*"))
     shrinking = True
-    while count and shrinking:
+    while count >= min_edges and shrinking:
         inner = matched(matched(edges, edges, within(scope, dst="src")), edges, within(scope, src="dst"))
         before = count
         edges, count = materialize_measured(inner, F.count("*"))

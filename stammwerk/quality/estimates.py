@@ -3,26 +3,33 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stammwerk.functions.text import is_blank
-from stammwerk.operators.frames import all_present, quoted, stack
-from stammwerk.quality.cells import ColumnRef, all_columns, cells, column_numbers
+from stammwerk.operators.frames import all_present, quoted, stack, sum_or_zero
+from stammwerk.operators.lineage import materialize
+from stammwerk.quality.cells import COLUMN_NAME, ColumnRef, all_columns, cells, column_numbers
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# With this many tracked keys per reportable one, a count is off by at most an eighth of the reporting cut-off.
+# With this many tracked keys per reportable one, a count is off by less than a quarter of the reporting cut-off.
 TRACKED_PER_REPORTED_KEY = 30
+# Every task yields a sketch. They are merged in this many lanes first, so that no one task has to merge them all.
+MERGE_LANES = 512
 
 
 def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of filled rows and a HyperLogLog estimate of its distinct values."""
 
+    def partial(column: str) -> Column:
+        sketch = F.hll_sketch_agg(quoted(column), SKETCH_PRECISION)
+        return F.struct(F.count(quoted(column)).alias("filled"), sketch.alias("sketch")).alias(column)
+
     def figures(column: str) -> Column:
-        filled = F.count(quoted(column))
-        distinct = F.least(filled, F.hll_sketch_estimate(F.hll_sketch_agg(quoted(column), SKETCH_PRECISION)))
+        filled = sum_or_zero(quoted(column)["filled"])
+        distinct = F.least(filled, F.hll_sketch_estimate(F.hll_union_agg(quoted(column)["sketch"])))
         return F.struct(
             F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct")
         )
@@ -30,8 +37,12 @@ def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     def estimate(name: str, table: DataFrame) -> DataFrame:
         # The sketch takes few types and skips empty text, so it is fed hashes.
         hashes = table.select(*[F.when(quoted(c).isNotNull(), F.xxhash64(quoted(c))).alias(c) for c in table.columns])
-        sketched = hashes.agg(F.array(*map(figures, table.columns)).alias("figures"))
-        return sketched.select(F.lit(name).alias("table_name"), F.inline("figures"))
+        return (
+            _in_lanes(hashes)
+            .agg(*map(partial, table.columns))
+            .agg(F.array(*map(figures, table.columns)).alias("figures"))
+            .select(F.lit(name).alias("table_name"), F.inline("figures"))
+        )
 
     return stack(estimate(name, table) for name, table in tables.items())
 
@@ -78,26 +89,27 @@ def frequent_keys(tables: Mapping[str, DataFrame], columns: Sequence[ColumnRef],
     The cut-off lies a quarter below `min_share`, so the sketch's error cannot hide a key that reaches it.
     """
     cut_off = 0.75 * min_share
-    most_keys = math.ceil(1 / cut_off)
-    tracked = TRACKED_PER_REPORTED_KEY * most_keys
-    sketch = F.call_function("approx_top_k", F.col("key"), F.lit(most_keys), F.lit(tracked))
+    tracked = F.lit(math.ceil(TRACKED_PER_REPORTED_KEY / cut_off))
+    sketch = F.call_function("approx_top_k", F.col("key"), tracked, tracked)
+
+    def per_lane(table: str, column: str) -> DataFrame:
+        keyed = tables[table].where(all_present(["mandant", column]))
+        lanes = _in_lanes(keyed.select(F.concat_ws(":", "mandant", column).alias("key")))
+        names = {"table_name": F.lit(table), "column_name": F.lit(column)}
+        return lanes.agg(F.count("*").alias("rows"), sketch.alias("top")).withColumns(names)
+
+    sketched = materialize(stack(per_lane(*column) for column in columns))
+    sizes = sketched.groupBy(*COLUMN_NAME).agg(F.sum("rows").alias("rows"))
+    parts = F.split("item", ":", 2)
+    return (
+        sketched.select(*COLUMN_NAME, F.inline("top"))
+        .groupBy(*COLUMN_NAME, parts[0].cast("long").alias("mandant"), parts[1].alias("key_value"))
+        .agg(F.sum("count").alias("approx_rows"))
+        .join(sizes, COLUMN_NAME)
+        .where(F.col("approx_rows") >= F.col("rows") * cut_off)
+        .drop("rows")
+    )
 
-    def frequent(table: str, column: str) -> DataFrame:
-        parts = F.split("item", ":", 2)
-        return (
-            tables[table]
-            .where(all_present(["mandant", column]))
-            .select(F.concat_ws(":", "mandant", column).alias("key"))
-            .agg(F.count("*").alias("rows"), sketch.alias("top"))
-            .select("rows", F.inline("top"))
-            .where(F.col("count") >= F.col("rows") * cut_off)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                parts[0].cast("long").alias("mandant"),
-                parts[1].alias("key_value"),
-                F.col("count").alias("approx_rows"),
-            )
-        )
 
-    return stack(frequent(*column) for column in columns)
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("_lane"))

@@ -57,7 +57,7 @@ def test_the_schema_report_is_ordered_and_names_skipped_databases(catalog, targe
     def written(name: str, column: str) -> list:
         return [row[column] for row in rows_in_file_order(report.paths(name)[0])]
 
-    assert written("Databases", "db_name") == ["Firma"]
+    assert written("Databases", "db_name") == ["Archiv", "Firma"]
     assert written("SkippedDatabases", "db_name") == ["Archiv"]
     assert written("Tables", "table_name") == ["KHKVKBelege", "KHKArtikel", "KHKKontokorrent", "KHKArtikelLieferant"]
     assert written("RelevantTables", "row_count") == [1_280_060, 320]
