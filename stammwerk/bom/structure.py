@@ -44,7 +44,7 @@ def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> Dat
             rows = rows.withColumn(column, F.coalesce("component", column)).drop("component")
         return rows
 
-    nested = folded(graph.nested.drop("weight"), "src", "dst").where(is_proper).distinct()
+    nested = materialize(folded(graph.nested.drop("weight"), "src", "dst").where(is_proper).distinct())
     units = lookup(graph.assemblies, tangles, ["mandant", "node"]).fillna({"size": 1})
     units = units.where(F.coalesce("component", "node") == F.col("node")).drop("component")
     units = materialize(

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
+    return F.expr(" AND ".join(f"{backticked(name)} IS NOT NULL" for name in columns))
 
 
 def existing_columns(frame: DataFrame, wanted: Iterable[str]) -> list[str]:

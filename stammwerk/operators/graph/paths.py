@@ -82,7 +82,7 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     paths, horizon, at_horizon = edges.select(*scope, "src", "dst", F.lit(1).alias("depth")), 1, True
     while at_horizon:
-        longer = _extend(paths, horizon, scope).drop("onward")
+        longer = _extend(paths, horizon, scope)
         horizon *= 2
         nearest = paths.unionByName(longer).groupBy(*scope, "src", "dst").agg(F.min("depth").alias("depth"))
         paths, at_horizon = materialize_measured(nearest, F.count_if(F.col("depth") == horizon))
@@ -100,7 +100,7 @@ def weighted_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         longer = (
             _extend(paths, horizon, scope)
             .groupBy(*scope, "src", "dst", "depth")
-            .agg(F.sum(F.col("weight") * F.col("onward.weight")).alias("weight"))
+            .agg(F.sum("weight").alias("weight"))
         )
         horizon *= 2
         paths, at_horizon = materialize_measured(paths.unionByName(longer), F.count_if(F.col("depth") == horizon))
@@ -108,8 +108,12 @@ def weighted_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _extend(paths: DataFrame, horizon: int, scope: Sequence[str]) -> DataFrame:
-    """Each path of exactly `horizon` steps, continued by each known path (`onward`) from its end."""
-    carried = [name for name in paths.columns if name not in (*scope, "src")]
-    onward = paths.select(*scope, "src", F.struct(*carried).alias("onward"))
+    """Each path of exactly `horizon` steps, continued by each known path from its end."""
+    onward = paths.withColumnsRenamed({name: f"onward_{name}" for name in ("dst", "depth", "weight")})
+    combined = {
+        "dst": F.col("onward_dst"),
+        "depth": F.col("depth") + F.col("onward_depth"),
+        "weight": F.col("weight") * F.col("onward_weight"),
+    }
     joined = lookup(paths.where(F.col("depth") == horizon), onward, within(scope, dst="src"), "inner")
-    return joined.withColumns({"dst": F.col("onward.dst"), "depth": F.col("depth") + F.col("onward.depth")})
+    return joined.select(*[combined.get(name, name) for name in paths.columns]).toDF(*paths.columns)

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.operators.frames import all_present
+from stammwerk.operators.frames import all_present, backticked
 
 # Shared column names, or a mapping from the rows' columns to the other table's.
 type JoinKeys = Sequence[str] | Mapping[str, str]
@@ -28,8 +28,8 @@ def lookup(
     if not nulls_match:
         table = table.where(all_present(pairs.values()))
     aliases = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
-    condition = [F.col(ours).eqNullSafe(F.col(aliases[theirs])) for ours, theirs in pairs.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    condition = " AND ".join(f"{backticked(ours)} <=> {backticked(aliases[theirs])}" for ours, theirs in pairs.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
 def matched(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stammwerk.functions.text import is_blank
-from stammwerk.operators.frames import all_present, quoted, stack, sum_or_zero
+from stammwerk.operators.frames import all_present, quoted, stack
 from stammwerk.operators.lineage import materialize
 from stammwerk.quality.cells import COLUMN_NAME, ColumnRef, all_columns, cells, column_numbers
 
@@ -20,31 +20,27 @@ TRACKED_PER_REPORTED_KEY = 30
 MERGE_LANES = 512
 
 
-def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_cardinality(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of filled rows and a HyperLogLog estimate of its distinct values."""
 
-    def partial(column: str) -> Column:
-        sketch = F.hll_sketch_agg(quoted(column), SKETCH_PRECISION)
-        return F.struct(F.count(quoted(column)).alias("filled"), sketch.alias("sketch")).alias(column)
-
-    def figures(column: str) -> Column:
-        filled = sum_or_zero(quoted(column)["filled"])
-        distinct = F.least(filled, F.hll_sketch_estimate(F.hll_union_agg(quoted(column)["sketch"])))
-        return F.struct(
-            F.lit(column).alias("column_name"), filled.alias("filled_rows"), distinct.alias("approx_distinct")
-        )
-
-    def estimate(name: str, table: DataFrame) -> DataFrame:
+    def per_lane(name: str, table: DataFrame) -> DataFrame:
+        columns = [quoted(column) for column in table.columns]
         # The sketch takes few types and skips empty text, so it is fed hashes.
-        hashes = table.select(*[F.when(quoted(c).isNotNull(), F.xxhash64(quoted(c))).alias(c) for c in table.columns])
-        return (
-            _in_lanes(hashes)
-            .agg(*map(partial, table.columns))
-            .agg(F.array(*map(figures, table.columns)).alias("figures"))
-            .select(F.lit(name).alias("table_name"), F.inline("figures"))
+        hashes = table.select(*[F.when(column.isNotNull(), F.xxhash64(column)) for column in columns])
+        lanes = _in_lanes(hashes.toDF(*table.columns)).agg(
+            F.lit(table.columns).alias("column_name"),
+            F.array(*map(F.count, columns)).alias("filled"),
+            F.array(*[F.hll_sketch_agg(column, SKETCH_PRECISION) for column in columns]).alias("sketch"),
         )
+        return lanes.select(F.lit(name).alias("table_name"), F.inline(F.arrays_zip("column_name", "filled", "sketch")))
 
-    return stack(estimate(name, table) for name, table in tables.items())
+    estimate = F.least(F.sum("filled"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    merged = (
+        stack(per_lane(name, table) for name, table in tables.items())
+        .groupBy(*COLUMN_NAME)
+        .agg(F.sum("filled").alias("filled_rows"), estimate.alias("approx_distinct"))
+    )
+    return column_numbers(spark, all_columns(tables)).drop("column").join(merged, COLUMN_NAME, "left").fillna(0)
 
 
 def value_containment(spark: SparkSession, tables: Mapping[str, DataFrame], threshold: float = 0.8) -> DataFrame:

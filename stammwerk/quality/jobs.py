@@ -84,7 +84,7 @@ def column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every business column, to spot key candidates and constants."""
-    return estimates.column_cardinality(MasterData.open(spark, data_dir).tables())
+    return estimates.column_cardinality(spark, MasterData.open(spark, data_dir).tables())
 
 
 def approx_value_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,10 @@ def test_cardinality_estimates_on_the_business_tables(spark, erp_dir, duck):
 
 def test_cardinality_estimates_at_the_extremes(spark):
     table = spark.range(300_000).withColumns({"empty_text": F.lit(""), "unfilled": F.lit(None).cast("binary")})
-    estimated = dict(rows(estimates.column_cardinality({"t": table}), "column_name", "approx_distinct"))
+    estimated = dict(rows(estimates.column_cardinality(spark, {"t": table}), "column_name", "approx_distinct"))
     assert 285_000 <= estimated.pop("id") <= 300_000
     assert estimated == {"empty_text": 1, "unfilled": 0}
-    assert bag(estimates.column_cardinality({"t": table.where("id < 0")}), "filled_rows", "approx_distinct") == {
+    assert bag(estimates.column_cardinality(spark, {"t": table.where("id < 0")}), "filled_rows", "approx_distinct") == {
         (0, 0): 3
     }
 
