@@ -16,10 +16,10 @@ LINE_KEY = ["mandant", "stueckliste", "element"]
 
 @dataclass(frozen=True)
 class BomGraph:
-    """The BOM lines as `steps` from an assembly `src` to a component `dst`, with the quantity as `weight`.
+    """The distinct `steps` from an assembly `src` to a component `dst`, with the summed quantity as `weight`.
 
     Most steps lead to plain parts. The few `nested` ones, between `assemblies`, are all that the loops of the graph
-    operators have to walk, so those two are stored, without repeats. Parts are attached by one join afterwards.
+    operators have to walk, so only those two tables are stored. Parts are attached by one join afterwards.
     """
 
     steps: DataFrame
@@ -30,12 +30,8 @@ class BomGraph:
     def of(cls, bom: DataFrame) -> "BomGraph":
         steps = bom_steps(bom)
         assemblies = materialize(steps.select("mandant", F.col("src").alias("node")).distinct())
-        nested = (
-            lookup(steps, assemblies, within(TENANT, dst="node"), "left_semi")
-            .groupBy("mandant", "src", "dst")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        return cls(steps, assemblies, materialize(nested))
+        nested = lookup(steps, assemblies, within(TENANT, dst="node"), "left_semi")
+        return cls(_merge_repeats(steps), assemblies, materialize(_merge_repeats(nested)))
 
     def steps_with_leaf_flag(self) -> DataFrame:
         """The steps with `is_leaf`: whether the component is a plain part and no assembly."""
@@ -47,3 +43,7 @@ def bom_steps(bom: DataFrame) -> DataFrame:
     """The lines with a complete key, repeats included. A null or negative quantity counts as 0."""
     weight = F.greatest("menge", F.lit(0)).cast("double")
     return bom.where(all_present(LINE_KEY)).select(*LINE_KEY, weight).toDF("mandant", "src", "dst", "weight")
+
+
+def _merge_repeats(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("mandant", "src", "dst").agg(F.sum("weight").alias("weight"))

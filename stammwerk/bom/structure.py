@@ -11,6 +11,7 @@ from stammwerk.operators.joins import lookup, with_child_count, with_existence_f
 from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import TENANT, article_in
 
+# Below this many members, pairing those of a tangle costs less than finding it.
 LARGE_TANGLE = 200
 
 
@@ -38,27 +39,17 @@ def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> Dat
     tangles = strong_components(graph.nested, TENANT, large_tangle)
     is_proper = F.col("src") != F.col("dst")
 
-    def folded(rows: DataFrame, *columns: str) -> DataFrame:
-        for column in columns:
-            rows = lookup(rows, tangles.drop("size"), within(TENANT, **{column: "node"}))
-            rows = rows.withColumn(column, F.coalesce("component", column)).drop("component")
-        return rows
-
-    nested = materialize(folded(graph.nested.drop("weight"), "src", "dst").where(is_proper).distinct())
-    units = lookup(graph.assemblies, tangles, ["mandant", "node"]).fillna({"size": 1})
-    units = units.where(F.coalesce("component", "node") == F.col("node")).drop("component")
-    units = materialize(
-        with_existence_flag(units, graph.nested.where(is_proper), within(TENANT, node="dst"), "is_used")
-    )
-    above = lookup(containing_assemblies(units, nested), units, within(TENANT, src="node"), "inner")
+    nested = graph.nested.where(is_proper).drop("weight")
+    units = _assemblies_and_tangles(graph.assemblies, nested, tangles)
+    between_units = materialize(_fold_tangles(nested, tangles).where(is_proper).distinct())
+    above = containing_assemblies(units, between_units).withColumnRenamed("src", "user")
+    above = lookup(above, units, within(TENANT, user="node"), "inner")
 
-    listings = graph.steps.where(is_proper).drop("weight").distinct().withColumn("element", F.col("dst"))
-    others = F.col("size") - (F.col("user") == F.col("dst")).cast("int")
+    listings = _fold_tangles(graph.steps.where(is_proper).withColumn("element", F.col("dst")), tangles)
+    is_own_unit = F.col("user") == F.col("dst")
     users = (
-        lookup(
-            folded(listings, "src", "dst"), above.withColumnRenamed("src", "user"), within(TENANT, src="dst"), "inner"
-        )
-        .groupBy("mandant", "element", "user", "is_used", others.alias("others"))
+        lookup(listings, above, within(TENANT, src="dst"), "inner")
+        .groupBy("mandant", "element", "user", "is_used", (F.col("size") - is_own_unit.cast("int")).alias("others"))
         .agg(F.count_if(F.col("depth") == 0).alias("direct"))
     )
     return users.groupBy("mandant", "element").agg(
@@ -68,6 +59,20 @@ def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> Dat
     )
 
 
+def _assemblies_and_tangles(assemblies: DataFrame, nested: DataFrame, tangles: DataFrame) -> DataFrame:
+    """One `node` per tangle and per assembly outside them, with its `size` and whether it `is_used` in another."""
+    stands_for_itself = F.coalesce("component", "node") == F.col("node")
+    units = lookup(assemblies, tangles, ["mandant", "node"]).where(stands_for_itself).fillna({"size": 1})
+    return materialize(with_existence_flag(units.drop("component"), nested, within(TENANT, node="dst"), "is_used"))
+
+
+def _fold_tangles(edges: DataFrame, tangles: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        placed = lookup(edges, tangles.drop("size"), within(TENANT, **{end: "node"}))
+        edges = placed.withColumn(end, F.coalesce("component", end)).drop("component")
+    return edges
+
+
 def cycles(graph: BomGraph) -> DataFrame:
     """The assemblies that contain themselves, grouped into tangles whose members all reach each other."""
     tangled = strong_components(graph.nested, TENANT)
@@ -83,7 +88,7 @@ def cycles(graph: BomGraph) -> DataFrame:
 
 def import_order(graph: BomGraph) -> DataFrame:
     """Each assembly's import `wave`, after all its subassemblies. The wave is null on or above a cycle."""
-    sizes = graph.steps.groupBy("mandant", F.col("src").alias("node")).agg(F.count_distinct("dst").alias("components"))
+    sizes = graph.steps.groupBy("mandant", F.col("src").alias("node")).agg(F.count("*").alias("components"))
     counted = with_child_count(sizes, graph.nested, within(TENANT, node="src"), "subassemblies")
     waves = dependency_waves(graph.assemblies, graph.nested, TENANT)
     return counted.join(waves, ["mandant", "node"]).withColumnRenamed("node", "stueckliste")

@@ -14,6 +14,8 @@ from stammwerk.operators.lineage import materialize, materialize_measured
 
 # The chance of overlooking a pair that is exactly as similar as the threshold. More similar pairs are safer still.
 MISS_RATE = 0.005
+# A band is never so long that it finds fewer true pairs than this, which bounds the number of bands at 130.
+MIN_BAND_HIT_RATE = 0.04
 # Above this many sets, a bucket or an item is crowded: pairing its sets directly would cost too much.
 CROWD = 32
 
@@ -29,11 +31,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
         sets.select(*scope, "name", "tokens", F.xxhash64(*scope, "name").alias("id")), F.count("*")
     )
     bands = _band_hashes(F.transform("tokens", lambda token: F.xxhash64(token)), *_banding(count, float(threshold)))
-    banded = materialize(
-        sets.select(*scope, "id", F.size("tokens").alias("size"), F.explode(bands).alias("band")).select(
-            "id", "size", F.xxhash64(*scope, "band").alias("bucket")
-        )
-    )
+    banded = sets.select(*scope, "id", F.size("tokens").alias("size"), F.explode(bands).alias("band"))
+    banded = materialize(banded.select("id", "size", F.xxhash64(*scope, "band").alias("bucket")))
     is_crowded = F.col("members") > crowd
     shared_buckets, crowded_count = materialize_measured(
         banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1), F.count_if(is_crowded)
@@ -52,8 +51,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
 
 def _banding(set_count: int, threshold: float) -> tuple[int, int]:
     """Bands and hashes per band. Chance collisions grow with the square of the sets, so bands lengthen with them."""
-    hashes = min(max(8, len(str(set_count)) + 3), 14)
-    while hashes > 1 and threshold**hashes < 0.04:
+    hashes = max(8, math.ceil(math.log10(set_count + 1)) + 3)
+    while hashes > 1 and threshold**hashes < MIN_BAND_HIT_RATE:
         hashes -= 1
     hit_rate = min(threshold**hashes, 1 - MISS_RATE)
     return math.ceil(math.log(MISS_RATE) / math.log(1 - hit_rate)), hashes
@@ -127,25 +126,9 @@ def overlapping_sets(
     leaves out its most crowded items, so an item that everybody has pairs nobody. The items left out are then
     counted only for the partners that were found.
     """
-    members = materialize(members)
-    sizes = members.groupBy(*scope, "name").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    holders = members.groupBy(*scope, "item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    sized = lookup(lookup(members, holders, [*scope, "item"], "inner"), sizes, [*scope, "name"], "inner")
-    crowding = F.when(F.col("holders") > crowd, F.ceil(F.log2("holders")))
-    shareable = materialize(sized.select(*scope, "name", "size", "item", crowding.alias("crowding")))
-
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_share))
-    most_crowded_first = Window.partitionBy(*scope, "name").orderBy(F.desc("crowding"))
-    deferrals = (
-        shareable.where(F.col("crowding").isNotNull())
-        .groupBy(*scope, "name", "size", "crowding")
-        .count()
-        .withColumn("deferred", F.sum("count").over(most_crowded_first))
-        .where(F.col("deferred") < needed)
-        .groupBy(*scope, "name")
-        .agg(F.max("deferred").alias("deferred"), F.min("crowding").alias("deferred_from"))
-    )
-    marked = lookup(shareable, deferrals, [*scope, "name"]).fillna({"deferred": 0})
+    shareable = _shareable_members(materialize(members), scope, min_shared, crowd)
+    marked = lookup(shareable, _deferrals(shareable, scope, needed), [*scope, "name"]).fillna({"deferred": 0})
     is_deferred = F.coalesce(F.col("crowding") >= F.col("deferred_from"), F.lit(False))
 
     pair = [*scope, "name", "size", "other_name", "other_size"]
@@ -166,3 +149,29 @@ def overlapping_sets(
     )
     matches = candidates.select(*pair, "shared").unionByName(late_matches)
     return matches.groupBy(*pair).agg(F.sum("shared").alias("shared")).where(F.col("shared") >= needed)
+
+
+def _shareable_members(members: DataFrame, scope: Sequence[str], min_size: int, crowd: int) -> DataFrame:
+    """The members that can count towards a pair, with their set's `size` and, for a crowded item, its `crowding`."""
+    sizes = members.groupBy(*scope, "name").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    holders = members.groupBy(*scope, "item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    sized = lookup(lookup(members, holders, [*scope, "item"], "inner"), sizes, [*scope, "name"], "inner")
+    crowding = F.when(F.col("holders") > crowd, F.ceil(F.log2("holders")))
+    return materialize(sized.select(*scope, "name", "size", "item", crowding.alias("crowding")))
+
+
+def _deferrals(shareable: DataFrame, scope: Sequence[str], needed: Column) -> DataFrame:
+    """Per set: from which crowding upwards its items are left out of the search, and how many are `deferred` so.
+
+    Crowding is a logarithm, so the window sees a few dozen rows per set at most, however large the set is.
+    """
+    most_crowded_first = Window.partitionBy(*scope, "name").orderBy(F.desc("crowding"))
+    return (
+        shareable.where(F.col("crowding").isNotNull())
+        .groupBy(*scope, "name", "size", "crowding")
+        .count()
+        .withColumn("deferred", F.sum("count").over(most_crowded_first))
+        .where(F.col("deferred") < needed)
+        .groupBy(*scope, "name")
+        .agg(F.max("deferred").alias("deferred"), F.min("crowding").alias("deferred_from"))
+    )
