@@ -36,7 +36,7 @@ def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> Dat
     The members of a tangle of cycles all contain the same. So that they are not paired with each other, a large
     tangle is folded into its first member, which then counts with the tangle's `size`.
     """
-    tangles = strong_components(graph.nested, TENANT, large_tangle)
+    tangles = materialize(strong_components(graph.nested, TENANT, large_tangle))
     is_proper = F.col("src") != F.col("dst")
 
     nested = graph.nested.where(is_proper).drop("weight")

@@ -77,7 +77,7 @@ def repoint_bom(bom: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("mandant", "survivor")
         .agg(F.min_by("artikelnummer", "rank").alias("bom_owner"))
     )
-    assemblies = lookup(sets, owners, ["mandant", "survivor"], "inner").drop("rank")
+    assemblies = materialize(lookup(sets, owners, ["mandant", "survivor"], "inner").drop("rank"))
     lines = lookup(bom, assemblies, article_in("stueckliste")).withColumns(
         {
             "old_stueckliste": F.col("stueckliste"),

@@ -6,7 +6,8 @@ of the hot key stay in one task. The joins here always compare with `<=>`, which
 aggregate, so the (already reduced) lookup side gets a shuffle of its own and the hot partition can be split.
 For the same reason, two lookups on one hot key should not follow each other: combine their tables first.
 
-Nothing is hinted: Spark broadcasts a side only when its size is under the session's threshold.
+Nothing is hinted: Spark broadcasts a side only when its size is under the session's threshold. A lookup table that
+is usually tiny or empty should be stored first, so that Spark knows its size before it shuffles the rows.
 """
 
 from collections.abc import Mapping, Sequence

@@ -166,7 +166,7 @@ def _deferrals(shareable: DataFrame, scope: Sequence[str], needed: Column) -> Da
     Crowding is a logarithm, so the window sees a few dozen rows per set at most, however large the set is.
     """
     most_crowded_first = Window.partitionBy(*scope, "name").orderBy(F.desc("crowding"))
-    return (
+    return materialize(
         shareable.where(F.col("crowding").isNotNull())
         .groupBy(*scope, "name", "size", "crowding")
         .count()
