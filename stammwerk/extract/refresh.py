@@ -1,22 +1,25 @@
 """Keeping the extracted article table up to date with the source's change journal.
 
-Next to the articles, the store remembers the newest change applied to each key, deletes included. That is what
-lets journals be merged twice, in pieces or out of order with the same outcome.
+Next to the articles, the store keeps the newest change of each key, deletes included. That is what lets journals
+be merged twice, in pieces or out of order with the same outcome. It also lets a small journal be merged without
+rewriting a large table: until enough changes have gathered, readers lay them over the articles.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.operators.frames import all_present
+from stammwerk.operators.frames import all_present, stack
 from stammwerk.operators.joins import lookup
-from stammwerk.operators.lineage import materialize
 from stammwerk.sinks.publication import Draft, Release, open_release, publish
 from stammwerk.sources.masterdata import ARTICLE_KEY, MASTER_COLUMNS
 
 ARTICLES = "articles"
-APPLIED = "applied_changes"
+CHANGES = "latest_changes"
 REJECTED = "rejected_changes"
 
+# The articles are rewritten once the newly changed keys amount to this share of their rows.
+REWRITE_SHARE = 0.05
+
 
 def change_order() -> Column:
     """Of two changes to one key, the greater one wins."""
@@ -49,27 +52,24 @@ def store_articles(articles: DataFrame, target: str) -> Release:
     return publish({ARTICLES: articles.select(*MASTER_COLUMNS, F.lit(None).cast("long").alias("change_id"))}, target)
 
 
-def merge_journal(journal: DataFrame, target: str) -> Release:
+def merge_journal(journal: DataFrame, target: str, rewrite_share: float = REWRITE_SHARE) -> Release:
     """Merge changes into the stored article table. Those without a complete key go to `rejected_changes`.
 
     The merge becomes visible in one step, so a failed one leaves the table as it was.
     """
     stored = open_release(journal.sparkSession, target, "article table")
-    winners = latest_changes(journal).withColumn("version", change_order())
-    rejected = journal.where(~all_present(ARTICLE_KEY))
-    applied = winners.select(*ARTICLE_KEY, "version").where(F.lit(False))
-    if APPLIED in stored.datasets:
-        applied, rejected = stored.read(APPLIED), rejected.unionByName(stored.read(REJECTED))
+    known = stack([journal, *[stored.read(name) for name in (CHANGES, REJECTED) if name in stored.datasets]])
+    draft = Draft(journal.sparkSession, target, base=stored)
+    draft.write_all({CHANGES: latest_changes(known), REJECTED: known.where(~all_present(ARTICLE_KEY)).distinct()})
 
-    compared = winners.join(applied.withColumnRenamed("version", "stored_version"), ARTICLE_KEY, "left")
-    newer = materialize(compared.where(F.col("stored_version").isNull() | (F.col("version") > F.col("stored_version"))))
+    changed_keys = draft.datasets[CHANGES].rows
+    if changed_keys - stored.properties.get("rewritten_keys", 0) < rewrite_share * stored.datasets[ARTICLES].rows:
+        return draft.publish(has_pending_changes=True)
+    draft.write(ARTICLES, apply_changes(stored.read(ARTICLES), draft.read(CHANGES)))
+    return draft.publish(has_pending_changes=False, rewritten_keys=changed_keys)
 
-    draft = Draft(journal.sparkSession, target, base=stored)
-    draft.write_all(
-        {
-            ARTICLES: apply_changes(stored.read(ARTICLES), newer),
-            APPLIED: applied.join(newer, ARTICLE_KEY, "left_anti").unionByName(newer.select(*applied.columns)),
-            REJECTED: rejected.distinct(),
-        }
-    )
-    return draft.publish()
+
+def current_articles(stored: Release) -> DataFrame:
+    """The stored article table with all merged changes."""
+    articles = stored.read(ARTICLES)
+    return apply_changes(articles, stored.read(CHANGES)) if stored.properties.get("has_pending_changes") else articles

@@ -38,7 +38,7 @@ class SqlServer:
 
         def try_copy(entry: Row) -> dict[str, DataFrame] | None:
             try:
-                frames = database_catalog(lambda *name: self.view(entry.name, *name), entry.name, entry.database_id)
+                frames = catalog_from_views(lambda *name: self.view(entry.name, *name), entry.name, entry.database_id)
                 return {name: materialize(frame) for name, frame in frames.items()}
             except TABLE_FAILURES as error:
                 unreadable[entry.name] = describe_failure(error)
@@ -79,7 +79,7 @@ def readable_relation(table: SourceTable) -> str:
     return f"(SELECT {', '.join(terms)} FROM {name}) AS readable"
 
 
-def database_catalog(view: Callable[[str, str], DataFrame], database: str, database_id: int) -> dict[str, DataFrame]:
+def catalog_from_views(view: Callable[[str, str], DataFrame], database: str, database_id: int) -> dict[str, DataFrame]:
     """The five catalog tables of one database, from a function that opens its system views."""
 
     def server_wide(local_id: str) -> Column:

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -33,6 +34,19 @@ def test_stages_run_alone_and_their_extract_serves_other_commands(spark, erp_dir
     assert open_release(spark, f"{target}/diff").datasets["differences"].rows == 0
 
 
+def test_a_stream_catches_up_and_stops(spark, erp_dir, duck, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{erp_dir}/artikelstueckliste.parquet", inbox)
+    assert cli.main(["stream", "bom-lines", "--inbox", str(inbox), "--data", erp_dir, "--out", target]) == 0
+    assert spark.read.parquet(target).count() == len(duck.view("artikelstueckliste"))
+
+
+def test_the_size_cap_of_a_slim_copy_can_be_set(spark, erp_dir, target):
+    assert cli.main(["slim-copy", "--data", erp_dir, "--out", target, "--max-mb", "-1"]) == 0
+    assert list(open_release(spark, target).datasets) == ["_copy_log"]
+
+
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
     assert cli.main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(cli.all_jobs())

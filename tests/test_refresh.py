@@ -13,24 +13,26 @@ from stammwerk.statements import load_statement
 from tests.support import assert_matches_sql, bag
 
 
-def test_merging_newest_first_and_twice_gives_the_same_table(spark, erp_dir, duck, target):
+@pytest.mark.parametrize("rewrite_share", [0, 0.1, 2], ids=["always", "sometimes", "never"])
+def test_merging_newest_first_and_twice_gives_the_same_table(spark, erp_dir, duck, target, rewrite_share):
     data = MasterData.open(spark, erp_dir)
     is_recent = F.col("changed_at") >= datetime(2026, 7, 5)
-    refresh.store_articles(data.articles, target)
+    first = refresh.store_articles(data.articles, target)
     for batch in (data.journal.where(is_recent), data.journal.where(~is_recent), data.journal.where(~is_recent)):
-        stored = refresh.merge_journal(batch, target)
-    assert_matches_sql(stored.read(refresh.ARTICLES), duck, load_statement("article_upsert"))
+        stored = refresh.merge_journal(batch, target, rewrite_share)
+    assert (stored.paths(refresh.ARTICLES) == first.paths(refresh.ARTICLES)) == (rewrite_share > 1)
+    assert_matches_sql(refresh.current_articles(stored), duck, load_statement("article_upsert"))
     incomplete = "SELECT DISTINCT * FROM artikeljournal WHERE mandant IS NULL OR artikelnummer IS NULL"
     assert_matches_sql(stored.read(refresh.REJECTED), duck, incomplete)
 
 
 def test_a_failed_merge_leaves_the_table_readable(spark, erp_dir, target):
     data = MasterData.open(spark, erp_dir)
-    before = bag(refresh.store_articles(data.articles, target).read(refresh.ARTICLES))
+    before = bag(refresh.current_articles(refresh.store_articles(data.articles, target)))
     op = F.when(F.col("mandant").isNull(), F.raise_error("unreadable")).otherwise(F.col("op"))
     with pytest.raises(TABLE_FAILURES):
         refresh.merge_journal(data.journal.withColumn("op", op), target)
-    assert bag(open_release(spark, target).read(refresh.ARTICLES)) == before
+    assert bag(refresh.current_articles(open_release(spark, target))) == before
 
 
 def test_diff_compares_sets_of_rows(frame):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stammwerk.errors import MissingColumnError, MissingInputError
 from stammwerk.reports import bundle, listings
-from stammwerk.reports.articles import enrich_articles
+from stammwerk.reports.articles import article_list, enrich_articles
 from stammwerk.sinks.publication import publish
 from stammwerk.sources.masterdata import MasterData
 from tests.support import bag, rows_in_file_order
@@ -106,6 +106,11 @@ def test_the_article_list_has_the_wanted_columns_that_exist(written):
     )
 
 
+def test_the_article_list_can_keep_the_tenant(data):
+    enriched = enrich_articles(data.articles, data.groups, data.supplier_links, data.bom)
+    assert article_list(enriched, keep_tenant=True).columns == ["mandant", *article_list(enriched).columns]
+
+
 def test_groups_count_all_tenants_and_come_largest_first(written):
     assert written("Warengruppen", "AnzahlArtikel") == [(3,), (3,), (3,), (1,), (0,), (0,)]
 

@@ -162,3 +162,18 @@ def test_the_warehouse_inventory_has_every_column_and_exact_counts(spark, erp_di
         for pos, column in enumerate(duck.view(name).columns, 1)
     ]
     assert bag(folder_inventory(spark, erp_dir), "table_name", "pos", "column_name", "row_count") == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    ("columns", "reader", "division"),
+    [
+        ([("Id", "bigint", True), ("Name", "nvarchar", False)], "read_in_slices", (["Id"],)),
+        ([("Id", "int", True), ("Nr", "nvarchar", True)], "read_in_buckets", ('ABS(CHECKSUM("Id", "Nr") % 8)',)),
+        ([("Nr", "nvarchar", False), ("Memo", "ntext", False)], "read_in_buckets", ('ABS(CHECKSUM("Nr") % 8)',)),
+        ([("Memo", "ntext", False)], "read_relation", ()),
+    ],
+)
+def test_the_server_divides_a_table_by_its_key(spark, monkeypatch, columns, reader, division):
+    monkeypatch.setattr(f"stammwerk.sources.sqlserver.{reader}", lambda *arguments: arguments[3:])
+    layout = tuple(SourceColumn(name, data_type, is_key=is_key) for name, data_type, is_key in columns)
+    assert SqlServer(spark, Connection()).read(SourceTable("Nord", "dbo", "T", layout)) == division
