@@ -39,15 +39,15 @@ def unique_keys(catalog: Catalog) -> DataFrame:
 def foreign_key_pairs(catalog: Catalog) -> DataFrame:
     """One row per column pair of a foreign key. A pair with an unknown table or column is dropped."""
 
-    def resolve(pairs: DataFrame, end: str, tables: DataFrame) -> DataFrame:
+    def resolve(pairs: DataFrame, end: str, tables: DataFrame, columns: DataFrame) -> DataFrame:
         ids = [f"{end}_object_id", f"{end}_column_id"]
         names = [f"{end}_db_name", f"{end}_schema", f"{end}_table"]
         table_names = tables.select("object_id", *TABLE_NAME).toDF(ids[0], *names)
-        column_names = catalog.columns.select("object_id", "column_id", "column_name").toDF(*ids, f"{end}_column")
+        column_names = columns.select("object_id", "column_id", "column_name").toDF(*ids, f"{end}_column")
         return pairs.join(table_names, ids[0]).join(column_names, ids)
 
-    held = resolve(catalog.fk_columns, "parent", catalog.tables)
-    return resolve(held, "ref", catalog.all_tables).withColumnRenamed("parent_db_name", "db_name")
+    held = resolve(catalog.fk_columns, "parent", catalog.tables, catalog.columns)
+    return resolve(held, "ref", *catalog.referenced).withColumnRenamed("parent_db_name", "db_name")
 
 
 def foreign_keys(pairs: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 import logging
 
-from pyspark.sql import functions as F
 
 from stammwerk.catalog.sizes import table_sizes
-from stammwerk.extract.tables import copy_each, database_catalog, describe_tables
+from stammwerk.extract.tables import copy_each, database_catalog
 from stammwerk.operators.frames import literal_frame
-from stammwerk.operators.lineage import materialize
 from stammwerk.sinks.publication import Draft, Release
 from stammwerk.sources.base import Source, SourceTable
 
@@ -28,26 +26,22 @@ def copy_small_tables(
     Sizes come from the storage statistics, so a skipped table is never read. Copies are named `schema.table`,
     and `_copy_log` tells for every table whether it was 'copied', 'skipped' or 'failed'.
     """
-    catalog = database_catalog(source, database)
-    sizes = materialize(table_sizes(catalog))
-    size_of = {(row.schema_name, row.table_name): row.size_mb for row in sizes.collect()}
-    small = describe_tables(catalog, sizes.where(F.col("size_mb") <= max_table_mb))
-    small.sort(key=lambda table: size_of[table.schema, table.name], reverse=True)
-
+    sizes = table_sizes(database_catalog(source, database)).collect()
+    size_of = {SourceTable(database, row.schema_name, row.table_name): row.size_mb for row in sizes}
+    small = sorted((table for table in size_of if size_of[table] <= max_table_mb), key=size_of.get, reverse=True)
     draft = Draft(source.spark, target)
-    outcomes = dict.fromkeys(size_of, ("skipped", None, None))
 
     def copy(table: SourceTable) -> None:
-        dataset = f"{table.schema}.{table.name}"
-        draft.write(dataset, source.read(table), options={"compression": "zstd"})
-        outcomes[table.schema, table.name] = ("copied", dataset, None)
+        draft.write(table.qualified_name, source.read(table), options={"compression": "zstd"})
+
+    errors = copy_each(source.spark, small, copy)
 
-    for table, error in copy_each(source.spark, small, copy).items():
-        outcomes[table.schema, table.name] = ("failed", None, error)
-    for name, size_mb in size_of.items():
-        if size_mb > max_table_mb:
-            log.info("Skipped %s.%s: %s MB.", *name, size_mb)
+    def outcome(table: SourceTable) -> tuple[str, str | None, str | None]:
+        if size_of[table] > max_table_mb:
+            log.info("Skipped %s: %s MB.", table.qualified_name, size_of[table])
+            return "skipped", None, None
+        return ("failed", None, errors[table]) if table in errors else ("copied", table.qualified_name, None)
 
-    entries = [(*name, size_of[name], *outcome) for name, outcome in outcomes.items()]
+    entries = [(table.schema, table.name, size_mb, *outcome(table)) for table, size_mb in size_of.items()]
     draft.write(COPY_LOG, literal_frame(source.spark, entries, COPY_LOG_SCHEMA))
     return draft.publish(database=database)

@@ -25,17 +25,9 @@ def database_catalog(source: Source, database: str) -> Catalog:
 
 def describe_tables(catalog: Catalog, tables: DataFrame) -> list[SourceTable]:
     """Fetch the names and column layouts of the given catalog tables: one entry per Spark job to launch."""
-    key_marks = (
-        catalog.index_columns.where("is_primary_key AND NOT is_included")
-        .select("object_id", "column_id", F.lit(True).alias("is_key"))
-        .distinct()
-    )
-    column = F.struct(
-        "ordinal_position", "column_name", "data_type", "max_len", "is_nullable", F.col("is_key").isNotNull()
-    )
+    column = F.struct("ordinal_position", "column_name", "data_type", "max_len", "is_nullable")
     layouts = (
         tables.join(catalog.columns, "object_id", "left")
-        .join(key_marks, ["object_id", "column_id"], "left")
         .groupBy("object_id", *TABLE_NAME)
         .agg(F.array_sort(F.collect_list(F.when(F.col("column_id").isNotNull(), column))).alias("layout"))
     )
@@ -55,7 +47,7 @@ def copy_each(
         try:
             copy(table)
         except TABLE_FAILURES as error:
-            log.warning("Cannot copy %s.%s: %s", table.schema, table.name, describe_failure(error))
+            log.warning("Cannot copy %s: %s", table.qualified_name, describe_failure(error))
             return describe_failure(error)
         return None
 

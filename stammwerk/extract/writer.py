@@ -139,7 +139,7 @@ def _write_measured(draft: Draft, name: str, manifest: DataFrame, **aggregates:
 def _refuse_name_collisions(tables: Sequence[SourceTable]) -> None:
     """Tables are offered under their bare names, which SQL matches ignoring case."""
     uses = Counter([*store.MANIFESTS, *(table.name.lower() for table in tables)])
-    clashing = [f"{table.schema}.{table.name}" for table in tables if uses[table.name.lower()] > 1]
+    clashing = [table.qualified_name for table in tables if uses[table.name.lower()] > 1]
     if clashing:
         raise NameCollisionError(f"These tables would share a name in the extract: {', '.join(clashing)}.")
 

@@ -1,11 +1,11 @@
 """What every source offers: its catalog as five tables, and the rows of any table in it."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,54 +38,51 @@ class Catalog:
 
     `object_id` is unique across databases. In a foreign key, the parent is the table that holds it.
     `unreadable` maps each database that had to be skipped to the reason.
+
+    With `database`, `tables` holds only that database's, and the other frames keep to the range of their object ids.
+    A range, unlike a join, is pushed into the scan, so little more than that database's share of the files is read.
     """
 
     load: Callable[[str], DataFrame]
     unreadable: Mapping[str, str] = field(default_factory=dict)
     database: str | None = None
 
-    def of_database(self, database: str) -> "Catalog":
-        """The catalog of one database, which reads little more than that database's share of the files.
-
-        It keeps to the range of object ids that spans the database's tables and those they refer to. A range,
-        unlike a join, is pushed into every scan, and a database's ids normally lie close together.
-        """
-        own = self.all_tables.where(F.col("db_name") == database)
-        low, high = own.agg(F.min("object_id"), F.max("object_id")).first()
-        if low is not None:
-            widened = F.least(F.min("ref_object_id"), F.lit(low)), F.greatest(F.max("ref_object_id"), F.lit(high))
-            low, high = self.fk_columns.where(F.col("parent_object_id").between(low, high)).agg(*widened).first()
-
-        def load(name: str) -> DataFrame:
-            owner = "parent_object_id" if name == "cat_fk_columns" else "object_id"
-            return self.load(name).where(F.col(owner).between(low, high))
-
-        return replace(self, load=load, database=database)
-
-    @cached_property
-    def all_tables(self) -> DataFrame:
-        """The tables of every database, which is where a foreign key may point."""
-        return self.load("cat_tables")
-
     @cached_property
     def tables(self) -> DataFrame:
-        return self.all_tables if self.database is None else self.all_tables.where(F.col("db_name") == self.database)
+        tables = self.load("cat_tables")
+        return tables if self.database is None else tables.where(F.col("db_name") == self.database)
 
     @cached_property
     def columns(self) -> DataFrame:
-        return self.load("cat_columns")
+        return self._load_range("cat_columns", "object_id", self._own_ids)
 
     @cached_property
     def index_columns(self) -> DataFrame:
-        return self.load("cat_index_columns")
+        return self._load_range("cat_index_columns", "object_id", self._own_ids)
 
     @cached_property
     def fk_columns(self) -> DataFrame:
-        return self.load("cat_fk_columns")
+        return self._load_range("cat_fk_columns", "parent_object_id", self._own_ids)
 
     @cached_property
     def partitions(self) -> DataFrame:
-        return self.load("cat_partitions")
+        return self._load_range("cat_partitions", "object_id", self._own_ids)
+
+    @cached_property
+    def referenced(self) -> tuple[DataFrame, DataFrame]:
+        """The tables and the columns that the foreign keys may point to, in whichever database."""
+        ids = self._id_range(self.fk_columns, "ref_object_id")
+        return self._load_range("cat_tables", "object_id", ids), self._load_range("cat_columns", "object_id", ids)
+
+    @cached_property
+    def _own_ids(self) -> Row | None:
+        return self._id_range(self.tables, "object_id")
+
+    def _id_range(self, frame: DataFrame, column: str) -> Row | None:
+        return None if self.database is None else frame.agg(F.min(column), F.max(column)).first()
+
+    def _load_range(self, name: str, column: str, ids: Row | None) -> DataFrame:
+        return self.load(name) if ids is None else self.load(name).where(F.col(column).between(*ids))
 
 
 @dataclass(frozen=True)
@@ -94,7 +91,6 @@ class SourceColumn:
     data_type: str
     max_len: int | None = None
     is_nullable: str = "YES"
-    is_key: bool = False
 
 
 def layout_of(frame: DataFrame) -> tuple[SourceColumn, ...]:
@@ -113,13 +109,17 @@ def layout_of(frame: DataFrame) -> tuple[SourceColumn, ...]:
 
 @dataclass(frozen=True)
 class SourceTable:
-    """What it takes to launch the copy of one table."""
+    """A table to copy. Its `columns` steer the sanitising; a source finds the table by its names alone."""
 
     database: str
     schema: str
     name: str
     columns: tuple[SourceColumn, ...] = ()
 
+    @property
+    def qualified_name(self) -> str:
+        return f"{self.schema}.{self.name}"
+
 
 class Source(Protocol):
     """A source is only ever read."""

@@ -49,8 +49,7 @@ class DeliveredFolder(TableFolder):
     """A source delivered as files: the server's five catalog tables, and data tables under their delivered names."""
 
     def catalog(self, database: str | None = None) -> Catalog:
-        whole = Catalog(cache(lambda name: self.table(name, CATALOG_SCHEMAS[name])))
-        return whole if database is None else whole.of_database(database)
+        return Catalog(cache(lambda name: self.table(name, CATALOG_SCHEMAS[name])), database=database)
 
     def read(self, table: SourceTable) -> DataFrame:
         return self.table(delivered_name(table.name))

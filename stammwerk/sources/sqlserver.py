@@ -1,7 +1,8 @@
 """A SQL Server instance as a source. Its system views are read as plain tables and combined by Spark."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,40 @@ class SqlServer:
     def __init__(self, spark: SparkSession, connection: Connection):
         self.spark = spark
         self.connection = connection
+        self._catalog_copy = cache(self._copy_catalog)
 
     def view(self, *name: str) -> DataFrame:
         return read_relation(self.spark, self.connection, identifier(*name))
 
     def catalog(self, database: str | None = None) -> Catalog:
-        """Take a copy of the catalog. A database that cannot be read is recorded in `unreadable` and skipped."""
+        """A copy of the catalog, taken once. A database that cannot be read is recorded in `unreadable` and skipped."""
+        return self._catalog_copy(database)
+
+    def read(self, table: SourceTable) -> DataFrame:
+        catalog = self.catalog(table.database)
+        is_wanted = (F.col("schema_name") == table.schema) & (F.col("table_name") == table.name)
+        layout = (
+            catalog.tables.where(is_wanted)
+            .join(catalog.columns, "object_id")
+            .join(catalog.index_columns.where("is_primary_key"), ["object_id", "column_id"], "left")
+            .select("ordinal_position", "column_name", F.lower("data_type").alias("data_type"), "is_primary_key")
+            .collect()
+        )
+        types = {column.column_name: column.data_type for column in sorted(layout)}
+        return self.read_divided(table, types, [column.column_name for column in layout if column.is_primary_key])
+
+    def read_divided(self, table: SourceTable, types: Mapping[str, str], key: Sequence[str]) -> DataFrame:
+        """Read by ranges if the table's key is all integers, else by a hash, which also spreads text keys evenly."""
+        relation = readable_relation(table, types)
+        if key and all(types[name] in INTEGER_TYPES for name in key):
+            return read_in_slices(self.spark, self.connection, relation, key)
+        hashed = [identifier(name) for name in key or types if types[name] in HASHABLE_TYPES]
+        if not hashed:
+            return read_relation(self.spark, self.connection, relation)
+        bucket = f"ABS(CHECKSUM({', '.join(hashed)}) % {self.connection.slices})"
+        return read_in_buckets(self.spark, self.connection, relation, bucket)
+
+    def _copy_catalog(self, database: str | None) -> Catalog:
         listed = self.view("sys", "databases").select("name", "database_id")
         databases = (listed if database is None else listed.where(F.col("name") == database)).collect()
         unreadable = {}
@@ -56,23 +85,11 @@ class SqlServer:
 
         return Catalog(load, unreadable, database)
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """Read by ranges if the table's key is all integers, else by a hash, which also spreads text keys evenly."""
-        relation = readable_relation(table)
-        keys = [column for column in table.columns if column.is_key]
-        if keys and all(column.data_type.lower() in INTEGER_TYPES for column in keys):
-            return read_in_slices(self.spark, self.connection, relation, [column.name for column in keys])
-        hashed = [identifier(c.name) for c in keys or table.columns if c.data_type.lower() in HASHABLE_TYPES]
-        if not hashed:
-            return read_relation(self.spark, self.connection, relation)
-        bucket = f"ABS(CHECKSUM({', '.join(hashed)}) % {self.connection.slices})"
-        return read_in_buckets(self.spark, self.connection, relation, bucket)
-
 
-def readable_relation(table: SourceTable) -> str:
+def readable_relation(table: SourceTable, types: Mapping[str, str]) -> str:
     """The table's SQL name, or a query that turns `sql_variant` columns, for which JDBC has no type, into text."""
     name = identifier(table.database, table.schema, table.name)
-    is_variant = {identifier(column.name): column.data_type.lower() == "sql_variant" for column in table.columns}
+    is_variant = {identifier(column): data_type == "sql_variant" for column, data_type in types.items()}
     if not any(is_variant.values()):
         return name
     terms = [f"CONVERT(nvarchar(max), {term}) AS {term}" if variant else term for term, variant in is_variant.items()]

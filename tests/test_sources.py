@@ -17,7 +17,7 @@ from stammwerk.plans.jobs import WAREHOUSE_TABLES, folder_inventory
 from stammwerk.settings import Connection, SelectionRules
 from stammwerk.sinks.publication import publish
 from stammwerk.sources import jdbc
-from stammwerk.sources.base import SourceColumn, SourceTable
+from stammwerk.sources.base import SourceTable
 from stammwerk.sources.folders import ForeignKey, PlainFolder
 from stammwerk.sources.masterdata import MasterData
 from stammwerk.sources.sqlserver import SqlServer, readable_relation
@@ -100,6 +100,9 @@ def test_the_server_catalog_keeps_databases_apart_and_skips_unreadable_ones(spar
                 raise MissingInputError("The database is offline.")
             return frame(*SYSTEM_VIEWS[name[-1]])
 
+        def read_divided(self, table, types, key):
+            return types, key
+
     server = ServerOfViews(spark, Connection())
     catalog = server.catalog()
     assert catalog.unreadable == {"Offline": "The database is offline."}
@@ -109,14 +112,15 @@ def test_the_server_catalog_keeps_databases_apart_and_skips_unreadable_ones(spar
         (table_sizes(catalog), ["row_count", "size_mb"], (10, Decimal("0.3"))),
     ]:
         assert sorted(rows(table, "db_name", *columns)) == [("Nord", *expected), ("Sued", *expected)]
+    assert server.read(SourceTable("Sued", "dbo", "Artikel")) == ({"Nr": "nvarchar"}, ["Nr"])
     with pytest.raises(MissingInputError, match="Offline cannot be read"):
         server.catalog("Offline")
 
 
 def test_variant_columns_are_converted_by_the_server():
-    table = SourceTable("Nord", "dbo", 'A"B', (SourceColumn("Id", "int"),))
-    assert readable_relation(table) == '"Nord"."dbo"."A""B"'
-    assert readable_relation(replace(table, columns=(*table.columns, SourceColumn("Wert", "sql_variant")))) == (
+    table = SourceTable("Nord", "dbo", 'A"B')
+    assert readable_relation(table, {"Id": "int"}) == '"Nord"."dbo"."A""B"'
+    assert readable_relation(table, {"Id": "int", "Wert": "sql_variant"}) == (
         '(SELECT "Id", CONVERT(nvarchar(max), "Wert") AS "Wert" FROM "Nord"."dbo"."A""B") AS readable'
     )
 
@@ -165,15 +169,14 @@ def test_the_warehouse_inventory_has_every_column_and_exact_counts(spark, erp_di
 
 
 @pytest.mark.parametrize(
-    ("columns", "reader", "division"),
+    ("types", "key", "reader", "division"),
     [
-        ([("Id", "bigint", True), ("Name", "nvarchar", False)], "read_in_slices", (["Id"],)),
-        ([("Id", "int", True), ("Nr", "nvarchar", True)], "read_in_buckets", ('ABS(CHECKSUM("Id", "Nr") % 8)',)),
-        ([("Nr", "nvarchar", False), ("Memo", "ntext", False)], "read_in_buckets", ('ABS(CHECKSUM("Nr") % 8)',)),
-        ([("Memo", "ntext", False)], "read_relation", ()),
+        ({"Id": "bigint", "Name": "nvarchar"}, ["Id"], "read_in_slices", (["Id"],)),
+        ({"Id": "int", "Nr": "nvarchar"}, ["Id", "Nr"], "read_in_buckets", ('ABS(CHECKSUM("Id", "Nr") % 8)',)),
+        ({"Nr": "nvarchar", "Memo": "ntext"}, [], "read_in_buckets", ('ABS(CHECKSUM("Nr") % 8)',)),
+        ({"Memo": "ntext"}, [], "read_relation", ()),
     ],
 )
-def test_the_server_divides_a_table_by_its_key(spark, monkeypatch, columns, reader, division):
+def test_the_server_divides_a_table_by_its_key(spark, monkeypatch, types, key, reader, division):
     monkeypatch.setattr(f"stammwerk.sources.sqlserver.{reader}", lambda *arguments: arguments[3:])
-    layout = tuple(SourceColumn(name, data_type, is_key=is_key) for name, data_type, is_key in columns)
-    assert SqlServer(spark, Connection()).read(SourceTable("Nord", "dbo", "T", layout)) == division
+    assert SqlServer(spark, Connection()).read_divided(SourceTable("Nord", "dbo", "T"), types, key) == division
