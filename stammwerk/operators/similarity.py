@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stammwerk.operators.frames import named
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize, materialize_measured
 
@@ -18,6 +19,8 @@ MISS_RATE = 0.005
 MIN_BAND_HIT_RATE = 0.04
 # Above this many sets, a bucket or an item is crowded: pairing its sets directly would cost too much.
 CROWD = 32
+# The 64-bit words of the bitmap that stands in for a set until a pair is verified.
+BITMAP_WORDS = 4
 
 
 def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crowd: int = CROWD) -> DataFrame:
@@ -27,10 +30,12 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
     a MinHash band. In a crowded bucket they must also share one of their rarest tokens, which every true pair
     does, so nothing is lost there. Candidates are verified exactly; a true pair is missed only at `MISS_RATE`.
     """
-    sets, count = materialize_measured(
-        sets.select(*scope, "name", "tokens", F.xxhash64(*scope, "name").alias("id")), F.count("*")
+    # Tokens become 64-bit hashes, which shuffle and intersect several times faster than text.
+    hashed = sets.withColumns(
+        {"tokens": F.transform("tokens", lambda t: F.xxhash64(t)), "id": F.xxhash64(*scope, "name")}
     )
-    bands = _band_hashes(F.transform("tokens", lambda token: F.xxhash64(token)), *_banding(count, float(threshold)))
+    sets, count = materialize_measured(hashed.select(*scope, "name", "tokens", "id"), F.count("*"))
+    bands = _band_hashes(F.col("tokens"), *_banding(count, float(threshold)))
     banded = sets.select(*scope, "id", F.size("tokens").alias("size"), F.explode(bands).alias("band"))
     banded = materialize(banded.select("id", "size", F.xxhash64(*scope, "band").alias("bucket")))
     is_crowded = F.col("members") > crowd
@@ -39,14 +44,23 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
     )
     members = materialize(lookup(banded, shared_buckets, ["bucket"], "inner"))
 
-    probes = members.where(~is_crowded).select("bucket", "id", "size", F.col("size").alias("rest"))
+    few = members.where(~is_crowded)
+    candidates = (
+        few.join(_as_other(few, ["bucket"]), "bucket").where(_is_comparable(threshold)).select("id", "other_id")
+    )
     if crowded_count:
-        probes = probes.unionByName(materialize(_split_by_rare_tokens(members.where(is_crowded), sets, threshold)))
-    other = probes.toDF("bucket", "other_id", "other_size", "other_rest")
-    needed = (F.col("size") + F.col("other_size")) * threshold
-    can_overlap_enough = F.least("rest", "other_rest") * (1 + threshold) >= needed
-    candidates = probes.join(other, "bucket").where((F.col("id") < F.col("other_id")) & can_overlap_enough)
-    return _verify(candidates.select("id", "other_id").distinct(), sets, scope, threshold)
+        candidates = candidates.union(_candidates_in_crowds(members.where(is_crowded), sets, threshold))
+    return _verify(candidates.distinct(), sets, scope, threshold)
+
+
+def _as_other(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in shared})
+
+
+def _is_comparable(threshold: Decimal) -> Column:
+    """Takes each pair once, with the smaller set as the other, and only if their sizes are close enough."""
+    is_smaller = F.struct("other_size", "other_id") < F.struct("size", "id")
+    return (F.col("other_size") >= F.col("size") * threshold) & is_smaller
 
 
 def _banding(set_count: int, threshold: float) -> tuple[int, int]:
@@ -77,39 +91,53 @@ def _band_hashes(token_hashes: Column, bands: int, hashes_per_band: int) -> Colu
     return minhash_bands(token_hashes)
 
 
-def _split_by_rare_tokens(members: DataFrame, sets: DataFrame, threshold: Decimal) -> DataFrame:
-    """Divide crowded buckets by prefix filtering.
+def _candidates_in_crowds(members: DataFrame, sets: DataFrame, threshold: Decimal) -> DataFrame:
+    """Pair the members of crowded buckets through two filters that never reject a true pair.
 
-    With tokens ordered from rare to common, two similar sets share a token among the first few of each. `rest`
-    counts a set's tokens from that one on, and so bounds the overlap.
+    Prefix filter: with tokens ordered from rare to common, two similar sets share a token among the first few of
+    the larger and the even fewer first of the smaller. So what a whole family has in common pairs nobody.
+    Bitmap filter: each token flips one bit of its set's bitmap, so bitmaps differ in no more bits than sets in tokens.
     """
     involved = sets.join(members.select("id").distinct(), "id").select("id", F.explode("tokens").alias("token"))
     frequencies = involved.groupBy("token").agg(F.count("*").alias("frequency"))
-    ordered = (
+    bit = F.pmod(F.hash("token"), F.lit(64 * BITMAP_WORDS))
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    bitmap = {
+        f"bits_{word}": F.bit_xor(F.when(F.floor(bit / 64) == word, flip).otherwise(0)) for word in range(BITMAP_WORDS)
+    }
+    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
+
+    size = F.size("tokens")
+    prefix_length = (size - F.ceil(size * threshold) + 1).cast("int")
+    in_short_prefix = (size - F.col("place")) * (1 + threshold) >= size * (2 * threshold)
+    prefixes = (
         lookup(involved, frequencies, ["token"], "inner")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"))
-    )
-    prefix_length = (F.size("tokens") - F.ceil(F.size("tokens") * threshold) + 1).cast("int")
-    rarest = ordered.select("id", F.posexplode(F.slice("tokens", 1, prefix_length)).alias("place", "token"))
-    return members.join(rarest, "id").select(
-        F.xxhash64("bucket", "token").alias("bucket"), "id", "size", (F.col("size") - F.col("place")).alias("rest")
+        .agg(rare_first.alias("tokens"), *named(bitmap))
+        .select("*", F.posexplode(F.slice("tokens", 1, prefix_length)).alias("place", "token"))
+        .select("id", "token", *bitmap, in_short_prefix.alias("in_short_prefix"))
     )
+    probes = materialize(members.join(prefixes, "id"))
+
+    differing_bits = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in bitmap)
+    part, whole = threshold.as_integer_ratio()
+    may_be_close = differing_bits * (whole + part) <= (F.col("size") + F.col("other_size")) * (whole - part)
+    pairs = probes.join(_as_other(probes.where("in_short_prefix"), ["bucket", "token"]), ["bucket", "token"])
+    return pairs.where(may_be_close & _is_comparable(threshold)).select("id", "other_id")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, scope: Sequence[str], threshold: Decimal) -> DataFrame:
-    others = sets.withColumnsRenamed({name: f"other_{name}" for name in ("id", "name", "tokens")})
-    either = F.size("tokens") + F.size("other_tokens") - F.col("shared")
+    both = F.size("tokens") + F.size("other_tokens")
     return (
         candidates.join(sets, "id")
-        .join(others, [*scope, "other_id"])
+        .join(_as_other(sets, scope), [*scope, "other_id"])
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
-        .where(F.col("shared") >= either * threshold)
+        .where(F.col("shared") * (1 + threshold) >= both * threshold)
         .select(
             *scope,
             F.least("name", "other_name").alias("name_a"),
             F.greatest("name", "other_name").alias("name_b"),
-            (F.col("shared") / either).alias("similarity"),
+            (F.col("shared") / (both - F.col("shared"))).alias("similarity"),
         )
     )
 
@@ -132,7 +160,7 @@ def overlapping_sets(
     is_deferred = F.coalesce(F.col("crowding") >= F.col("deferred_from"), F.lit(False))
 
     pair = [*scope, "name", "size", "other_name", "other_size"]
-    others = shareable.select(*scope, "item", F.col("name").alias("other_name"), F.col("size").alias("other_size"))
+    others = _as_other(shareable.drop("crowding"), [*scope, "item"])
     is_smaller = F.struct("size", "name") < F.struct("other_size", "other_name")
     candidates = materialize(
         marked.where(~is_deferred)
