@@ -33,12 +33,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. Returns false, and changes nothing, if it exists."""
         destination = self._locate(name)
         pending = self._hadoop_path(destination.getParent(), f".pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._fs.exists(destination) and self._fs.rename(pending, destination)
