@@ -32,7 +32,9 @@ SLOTS = 2 << SLOT_BITS
 PSEUDO_COUNT = 0.5
 # Log-odds are lowered by so many standard errors, so that a word seen once or twice says nothing.
 STANDARD_ERRORS = 2.0
-WORD_COST = 0.05
+WORD_COST = 0.02
+# A word that comes again within so many words is no new evidence, or repetitive text would add up any trifle.
+ECHO_WORDS = 200
 # A passage is significant if chance would give a clean document fewer than so many that are as strong.
 SIGNIFICANCE = 0.01
 TAIL_SHARE = 0.05
@@ -160,6 +162,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def _segments_by_text(words: Words, word_scores: np.ndarray) -> dict[int, np.ndarray]:
+    word_scores[_echoes(words, np.flatnonzero(word_scores > 0))] = 0
     suspicious = np.unique(words.owners[word_scores > 0]).tolist()
     return {
         text: np.array(maximal_segments(word_scores[words.bounds[text] : words.bounds[text + 1]]))
@@ -167,6 +170,13 @@ def _segments_by_text(words: Words, word_scores: np.ndarray) -> dict[int, np.nda
     }
 
 
+def _echoes(words: Words, places: np.ndarray) -> np.ndarray:
+    """Those of the places whose word also stands shortly before them in the same text."""
+    places = places[np.argsort(words.hashes[places], kind="stable")]
+    is_alike = (np.diff(words.hashes[places]) == 0) & (np.diff(words.owners[places]) == 0)
+    return places[1:][is_alike & (np.diff(places) <= ECHO_WORDS)]
+
+
 def _slots(words: Words) -> np.ndarray:
     """Two rows: each word's slot in the first table and in the second."""
     size = 1 << SLOT_BITS
