@@ -108,7 +108,7 @@ class JaccardJoin:
         members = materialize(self._telling_signatures())
         signatures = members.groupBy("key").agg(
             F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("doc_id", "centrality")).alias("membership"),
+            F.struct(F.bit_xor(F.xxhash64("doc_id")), F.sum(F.hash("doc_id"))).alias("membership"),
             F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("leader"),
         )
         distinct = (
@@ -136,7 +136,7 @@ class JaccardJoin:
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        return materialize(with_ids(self._texts, self._groups))
+        return materialize(with_ids(self._texts, self._groups).distinct())
 
     def _links_across(self, placed: DataFrame) -> DataFrame:
         """All links between sets that share a `key` and have a different `component`."""
