@@ -1,14 +1,14 @@
 """Helpers for comparing results and looking at plans."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -25,9 +25,23 @@ def rows_in_file_order(folder: str) -> list[dict]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans():
+    """Collects the plan of everything that is written meanwhile, in any thread: stored steps and published datasets."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer: DataFrameWriter, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with patch.multiple(DataFrameWriter, parquet=recording(DataFrameWriter.parquet), save=recording(DataFrameWriter.save)):
+        yield plans
 
 
 @contextmanager
