@@ -1,24 +1,24 @@
 """Keeping the extracted article table up to date with the source's change journal.
 
 Next to the articles, the store keeps the newest change of each key, deletes included. That is what lets journals
-be merged twice, in pieces or out of order with the same outcome. It also lets a small journal be merged without
-rewriting a large table: until enough changes have gathered, readers lay them over the articles.
+be merged twice, in pieces or out of order with the same outcome. Both tables are stored in buckets by key, and a
+merge reads and rewrites only the buckets that its journal touches.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.operators.frames import all_present, stack
+from stammwerk.operators.frames import all_present
 from stammwerk.operators.joins import lookup
-from stammwerk.sinks.publication import Draft, Release, open_release, publish
+from stammwerk.session import side_by_side
+from stammwerk.sinks.publication import Draft, Release, open_release
 from stammwerk.sources.masterdata import ARTICLE_KEY, MASTER_COLUMNS
 
 ARTICLES = "articles"
 CHANGES = "latest_changes"
 REJECTED = "rejected_changes"
 
-# The articles are rewritten once the newly changed keys amount to this share of their rows.
-REWRITE_SHARE = 0.05
+BUCKETS = 16
 
 
 def change_order() -> Column:
@@ -47,29 +47,39 @@ def apply_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changes.where(~is_delete()).select(*articles.columns))
 
 
-def store_articles(articles: DataFrame, target: str) -> Release:
-    """Start an article table at `target` from the master columns of an extracted one."""
-    return publish({ARTICLES: articles.select(*MASTER_COLUMNS, F.lit(None).cast("long").alias("change_id"))}, target)
+def store_articles(articles: DataFrame, target: str, buckets: int = BUCKETS) -> Release:
+    """Start an article table at `target` from the master columns of an extracted one.
+
+    The more `buckets`, the less a small journal has to rewrite. Aim at a few hundred MB each.
+    """
+    draft = Draft(articles.sparkSession, target)
+    rows = articles.select(*MASTER_COLUMNS, F.lit(None).cast("long").alias("change_id"))
+    draft.write_parts(ARTICLES, rows, _bucket(buckets))
+    return draft.publish(buckets=buckets)
 
 
-def merge_journal(journal: DataFrame, target: str, rewrite_share: float = REWRITE_SHARE) -> Release:
-    """Merge changes into the stored article table. Those without a complete key go to `rejected_changes`.
+def merge_journal(journal: DataFrame, target: str) -> Release:
+    """Merge changes into the stored `articles`. Those without a complete key go to `rejected_changes`.
 
     The merge becomes visible in one step, so a failed one leaves the table as it was.
     """
     stored = open_release(journal.sparkSession, target, "article table")
-    known = stack([journal, *[stored.read(name) for name in (CHANGES, REJECTED) if name in stored.datasets]])
-    draft = Draft(journal.sparkSession, target, base=stored)
-    draft.write_all({CHANGES: latest_changes(known), REJECTED: known.where(~all_present(ARTICLE_KEY)).distinct()})
+    draft, bucket = Draft(journal.sparkSession, target, base=stored), _bucket(stored.properties["buckets"])
+
+    def merge_keyed_changes() -> None:
+        touched = {number for (number,) in journal.where(all_present(ARTICLE_KEY)).select(bucket).distinct().collect()}
+        known = journal.unionByName(draft.read_parts(CHANGES, touched)) if CHANGES in stored.datasets else journal
+        draft.write_parts(CHANGES, latest_changes(known), bucket, replacing=touched)
+        merged = apply_changes(draft.read_parts(ARTICLES, touched), draft.read_parts(CHANGES, touched))
+        draft.write_parts(ARTICLES, merged, bucket, replacing=touched)
+
+    def set_others_aside() -> None:
+        known = journal.unionByName(stored.read(REJECTED)) if REJECTED in stored.datasets else journal
+        draft.write(REJECTED, known.where(~all_present(ARTICLE_KEY)).distinct())
 
-    changed_keys = draft.datasets[CHANGES].rows
-    if changed_keys - stored.properties.get("rewritten_keys", 0) < rewrite_share * stored.datasets[ARTICLES].rows:
-        return draft.publish(has_pending_changes=True)
-    draft.write(ARTICLES, apply_changes(stored.read(ARTICLES), draft.read(CHANGES)))
-    return draft.publish(has_pending_changes=False, rewritten_keys=changed_keys)
+    side_by_side(journal.sparkSession, merge_keyed_changes, set_others_aside)
+    return draft.publish()
 
 
-def current_articles(stored: Release) -> DataFrame:
-    """The stored article table with all merged changes."""
-    articles = stored.read(ARTICLES)
-    return apply_changes(articles, stored.read(CHANGES)) if stored.properties.get("has_pending_changes") else articles
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(name).cast("string") for name in ARTICLE_KEY]), F.lit(buckets))

@@ -14,11 +14,12 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,8 @@ from stammwerk.storage import Folder
 
 RELEASES = "_releases"
 PROGRESS = "_progress"
+PART = "stored_part"
+FOLDERS_PER_MERGE = 8
 WRITE_OPTIONS = {"parquet": {}, "csv": delimited.WRITE_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": delimited.READ_OPTIONS}
 
@@ -41,6 +44,7 @@ class Dataset:
     format: str
     schema: dict
     rows: int
+    writes: int = 1
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,10 @@ class Release:
         reader = self.spark.read.schema(StructType.fromJson(dataset.schema)).options(**READ_OPTIONS[dataset.format])
         return reader.load(paths, dataset.format)
 
-    def size_in_bytes(self) -> int:
+    def size_in_bytes(self, *names: str) -> int:
+        """The size of the files of the named datasets, or of all."""
         target = Folder(self.spark, self.target)
-        return sum(target.size_in_bytes(folder) for dataset in self.datasets.values() for folder in dataset.folders)
+        return sum(target.size_in_bytes(folder) for name in names or self.datasets for folder in self.datasets[name].folders)
 
 
 def latest_release(spark: SparkSession, target: str) -> Release | None:
@@ -138,12 +143,50 @@ class Draft:
         added_rows = self.read(name)
         if earlier:
             folders, rows = earlier.folders + added.folders, earlier.rows + added.rows
-            self.datasets[name] = replace(added, folders=folders, rows=rows)
+            self.datasets[name] = replace(added, folders=folders, rows=rows, writes=earlier.writes + 1)
         return added_rows
 
-    def read(self, name: str) -> DataFrame:
-        """Read a dataset of this draft back, so that later ones can be derived from it."""
-        return self._release(self._properties).read(name)
+    def compact(self, name: str) -> None:
+        """Call this after every `append`. It merges the latest folders the way a counter carries its digits.
+
+        So after n appends a dataset has O(log n) folders, and each row has been rewritten O(log n) times.
+        """
+        dataset, carries = self.datasets[name], 0
+        while dataset.writes % FOLDERS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        if carries:
+            count, merged = 1 + carries * (FOLDERS_PER_MERGE - 1), f"{dataset.folders[-1]}-merged"
+            self.read(name, dataset.folders[-count:]).write.parquet(f"{self._target.path}/{merged}")
+            self.datasets[name] = replace(dataset, folders=[*dataset.folders[:-count], merged])
+
+    def write_parts(self, name: str, frame: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
+        """Add rows to a Parquet dataset that is kept in numbered parts, in place of what the parts `replacing` held.
+
+        `part` gives each row's number. The folders of all other parts are taken over as they are.
+        """
+        earlier = self.datasets.get(name)
+        dropped = self._part_folders(name, replacing)
+        kept = [folder for folder in earlier.folders if folder not in dropped] if earlier else []
+        kept_rows = earlier.rows - self.read(name, dropped).count() if kept else 0
+
+        added = self.write(name, frame.withColumn(PART, part).hint("rebalance", PART), partition_by=[PART])
+        (parent,) = added.folders
+        folders = [f"{parent}/{entry}" for entry in self._target.names(parent) if entry.startswith(f"{PART}=")]
+        self.datasets[name] = Dataset(kept + folders, added.format, frame.schema.jsonValue(), kept_rows + added.rows)
+
+    def parts(self, name: str) -> Counter[int]:
+        """The parts of a dataset, each with its number of folders."""
+        return Counter(map(_part_number, self.datasets[name].folders if name in self.datasets else []))
+
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        return self.read(name, self._part_folders(name, parts))
+
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """Read a dataset of this draft back, or some of its folders, so that later ones can be derived from it."""
+        release = self._release(self._properties)
+        if folders is not None:
+            release.datasets[name] = replace(release.datasets[name], folders=list(folders))
+        return release.read(name)
 
     def publish(self, **properties) -> Release:
         release = self._release({**self._properties, **properties})
@@ -156,6 +199,10 @@ class Draft:
     def _release(self, properties: dict) -> Release:
         return Release(self.spark, self._target.path, self._number, dict(sorted(self.datasets.items())), properties)
 
+    def _part_folders(self, name: str, parts: Collection[int]) -> list[str]:
+        folders = self.datasets[name].folders if name in self.datasets else []
+        return [folder for folder in folders if _part_number(folder) in parts]
+
     def _finished_earlier(self, receipt: str, frame: DataFrame) -> Dataset | None:
         if not self._target.exists(receipt):
             return None
@@ -180,6 +227,10 @@ def _index_file(number: int) -> str:
     return f"{RELEASES}/{number:08d}.json"
 
 
+def _part_number(folder: str) -> int:
+    return int(folder.rpartition(f"/{PART}=")[2])
+
+
 def _latest_number(target: Folder) -> int:
     indexes = [name for name in target.names(RELEASES) if re.fullmatch(r"\d+\.json", name)]
     return max((int(name.removesuffix(".json")) for name in indexes), default=0)

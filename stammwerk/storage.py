@@ -16,6 +16,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def uri(self, name: str) -> str:
+        """The absolute location of an entry, with the scheme of its file system."""
+        return self._fs.makeQualified(self._locate(name)).toString()
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted entries of this folder or of one below it; none if it does not exist."""
         if not self.exists(name):
@@ -23,7 +27,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
 
     def size_in_bytes(self, name: str) -> int:
-        return self._fs.getContentSummary(self._locate(name)).getLength()
+        return self._fs.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -36,7 +40,11 @@ class Folder:
         return self.create_bytes(name, text.encode())
 
     def create_bytes(self, name: str, content: bytes) -> bool:
-        """Create a file that appears whole or not at all. Returns false, and changes nothing, if it exists."""
+        """Create a file that appears whole or not at all. Returns false, and changes nothing, if it exists.
+
+        Of two writers at the same instant only one succeeds where a rename never overwrites, as on HDFS. A local
+        disk or an object store gives no such promise, so there only one writer at a time may create a given file.
+        """
         destination = self._locate(name)
         pending = self._hadoop_path(destination.getParent(), f".pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)

@@ -10,29 +10,38 @@ from stammwerk.extract.diff import diff_by_key
 from stammwerk.sinks.publication import open_release
 from stammwerk.sources.masterdata import MasterData
 from stammwerk.statements import load_statement
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, rows
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 0.1, 2], ids=["always", "sometimes", "never"])
-def test_merging_newest_first_and_twice_gives_the_same_table(spark, erp_dir, duck, target, rewrite_share):
+def test_a_single_change_shows_and_rewrites_one_bucket(spark, erp_dir, target):
     data = MasterData.open(spark, erp_dir)
-    is_recent = F.col("changed_at") >= datetime(2026, 7, 5)
     first = refresh.store_articles(data.articles, target)
-    for batch in (data.journal.where(is_recent), data.journal.where(~is_recent), data.journal.where(~is_recent)):
-        stored = refresh.merge_journal(batch, target, rewrite_share)
-    assert (stored.paths(refresh.ARTICLES) == first.paths(refresh.ARTICLES)) == (rewrite_share > 1)
-    assert_matches_sql(refresh.current_articles(stored), duck, load_statement("article_upsert"))
+    change = data.journal.where("op = 'U'").dropna(subset=["mandant", "artikelnummer"]).orderBy("change_id").limit(1)
+    refresh.merge_journal(change, target)
+    stored = open_release(spark, target)
+    assert rows(stored.read("articles").select("change_id").dropna()) == rows(change, "change_id")
+    assert len(set(stored.paths("articles")) - set(first.paths("articles"))) == 1
+    assert stored.datasets["articles"].rows == stored.read("articles").count()
+
+
+def test_merging_newest_first_and_twice_gives_the_same_table(spark, erp_dir, duck, target):
+    data = MasterData.open(spark, erp_dir)
+    is_recent = F.col("changed_at") >= datetime(2026, 7, 5)
+    refresh.store_articles(data.articles, target)
+    for wanted in (F.lit(False), is_recent, ~is_recent, ~is_recent):
+        stored = refresh.merge_journal(data.journal.where(wanted), target)
+    assert_matches_sql(stored.read(refresh.ARTICLES), duck, load_statement("article_upsert"))
     incomplete = "SELECT DISTINCT * FROM artikeljournal WHERE mandant IS NULL OR artikelnummer IS NULL"
     assert_matches_sql(stored.read(refresh.REJECTED), duck, incomplete)
 
 
 def test_a_failed_merge_leaves_the_table_readable(spark, erp_dir, target):
     data = MasterData.open(spark, erp_dir)
-    before = bag(refresh.current_articles(refresh.store_articles(data.articles, target)))
+    before = bag(refresh.store_articles(data.articles, target).read(refresh.ARTICLES))
     op = F.when(F.col("mandant").isNull(), F.raise_error("unreadable")).otherwise(F.col("op"))
     with pytest.raises(TABLE_FAILURES):
         refresh.merge_journal(data.journal.withColumn("op", op), target)
-    assert bag(refresh.current_articles(open_release(spark, target))) == before
+    assert bag(open_release(spark, target).read(refresh.ARTICLES)) == before
 
 
 def test_diff_compares_sets_of_rows(frame):

@@ -75,3 +75,16 @@ def test_upserts_replace_by_key_and_fold(spark, frame, target):
         keyed.upsert(frame("k int, v string", batch), ["k"], target, fold_after=2)
     assert bag(keyed.read_current(spark, target)) == Counter([(1, "c"), (None, "d"), (2, "e")])
     assert len(open_release(spark, target).paths(keyed.ROWS)) == 2
+
+
+def test_compaction_keeps_every_row_in_few_folders(spark, target, monkeypatch):
+    monkeypatch.setattr("stammwerk.sinks.publication.FOLDERS_PER_MERGE", 3)
+    stored, folder_counts = None, []
+    for number in range(10):
+        draft = Draft(spark, target, base=stored)
+        draft.append("numbers", spark.range(number, number + 1, 1, 1))
+        draft.compact("numbers")
+        stored = draft.publish()
+        folder_counts.append(len(stored.paths("numbers")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(rows(stored.read("numbers"))) == [(number,) for number in range(10)]
