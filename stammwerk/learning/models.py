@@ -6,25 +6,28 @@ set that is empty or has only one answer.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stammwerk.operators.frames import stack
 from stammwerk.operators.joins import lookup
-from stammwerk.operators.lineage import materialize
-from stammwerk.operators.ordering import first_per_key
+from stammwerk.operators.lineage import materialize, materialize_measured
+from stammwerk.operators.ordering import first_per_key, with_running_total
 from stammwerk.session import scratch_folder
 
 # Terms are hashed into this many weights, so a linear model has the same size whatever the data.
 HASHED_FEATURES = 1 << 16
 # Every further pass reads the training rows once more and changes little.
 TRAINING_PASSES = 25
-# A term votes for a label only if the label has this share of the term's examples, so for ten labels at most.
-MIN_VOTE_SHARE = 0.1
+# Votes are counted for this many labels at a time, which bounds the part of the model that is broadcast at 64 MB.
+LABELS_PER_BLOCK = 256
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
@@ -93,30 +96,28 @@ def estimate_amount(examples: DataFrame, key: list[str], name: str) -> Predictio
 
 
 def choose_label(examples: DataFrame, key: list[str], name: str) -> Prediction:
-    """The likeliest of any number of labels. The model is a table of votes, so it grows with the data like any other.
+    """The likeliest of any number of labels, from a table of votes by hashed term and label.
 
-    A term votes for the labels it was seen with. The vote is the label's share of the term's examples to the
+    A term votes for every label it was seen with. The vote is the label's share of the term's examples to the
     fourth power, which lets one telling word outweigh many vague ones. Without votes, the commonest label wins.
     """
-    examples = materialize(examples)
+    slots = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(HASHED_FEATURES))))
+    examples = materialize(examples.withColumn("terms", slots))
     train = examples.where(IS_TRAIN)
-    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    numbered = with_running_total(train.groupBy("label").count(), [], "label", F.lit(1), "number")
+    labels, label_count = materialize_measured(numbered, F.count("*"))
+    commonest = labels.orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest and commonest["label"]).cast(examples.schema["label"].dataType)
 
-    sightings = train.select(F.explode("terms").alias("term"), F.col("label").alias(name)).groupBy("term", name).count()
+    sightings = train.select(F.explode("terms").alias("term"), "label").groupBy("term", "label").count()
     term_totals = sightings.groupBy("term").agg(F.sum("count").alias("total"))
-    share = F.col("count") / (F.col("total") + 1)
-    model = materialize(
-        lookup(sightings, term_totals, ["term"], "inner")
-        .where(share >= MIN_VOTE_SHARE)
-        .select("term", name, F.pow(share, 4).cast("decimal(8,7)").alias("vote"))
-    )
-    votes = (
-        lookup(examples.select(*key, F.explode("terms").alias("term")), model, ["term"], "inner")
-        .groupBy(*key, name)
-        .agg(F.sum("vote").alias("votes"))
-    )
-    winners = first_per_key(votes, key, [-F.col("votes"), name])
+    shares = lookup(lookup(sightings, term_totals, ["term"], "inner"), labels.drop("count"), ["label"], "inner")
+    model = materialize(shares.select("term", "number", F.pow(F.col("count") / (F.col("total") + 1), 4).alias("vote")))
+
+    blocks = (_best_of_block(model, first).alias("best") for first in range(1, max(label_count, 1) + 1, LABELS_PER_BLOCK))
+    leaders = stack(materialize(examples.select(*key, best).select(*key, "best.*")) for best in blocks)
+    winners = first_per_key(leaders.where(F.col("votes") > 0), key, [-F.col("votes"), "number"])
+    winners = lookup(winners, labels.select("number", F.col("label").alias(name)), ["number"], "inner")
     chosen = F.coalesce(name, fallback).alias(name)
     rows = materialize(examples.join(winners, key, "left").select(*key, "split", "label", chosen))
 
@@ -128,6 +129,27 @@ def choose_label(examples: DataFrame, key: list[str], name: str) -> Prediction:
     return Prediction(rows, quality.first().asDict())
 
 
+def _best_of_block(model: DataFrame, first_number: int) -> Column:
+    """For the `terms` of an example: the `number` of the block's label with the most `votes`, the lowest on a tie."""
+    block = model.where(F.col("number").between(first_number, first_number + LABELS_PER_BLOCK - 1)).toArrow()
+    terms, rows = np.unique(block["term"].to_numpy(), return_inverse=True)
+    # Row 0 stands for the terms that vote for none of these labels.
+    row_of_term, votes = np.zeros(HASHED_FEATURES, np.int32), np.zeros((len(terms) + 1, LABELS_PER_BLOCK), np.float32)
+    row_of_term[terms] = np.arange(len(terms)) + 1
+    votes[rows + 1, block["number"].to_numpy() - first_number] = block["vote"].to_numpy()
+    shared = model.sparkSession.sparkContext.broadcast((row_of_term, votes))
+
+    @F.arrow_udf("struct<votes: float, number: long>")
+    def count_votes(term_lists: pa.Array) -> pa.Array:
+        row_of_term, votes = shared.value
+        totals = np.zeros((len(term_lists), votes.shape[1]), np.float32)
+        for total, example in zip(totals, term_lists.to_pylist(), strict=True):
+            votes[row_of_term[example or []]].sum(axis=0, out=total)
+        return pa.StructArray.from_arrays([totals.max(axis=1), totals.argmax(axis=1) + first_number], ["votes", "number"])
+
+    return count_votes("terms")
+
+
 def _hashed(examples: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     return hashing.transform(examples).drop("terms")

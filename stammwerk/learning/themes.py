@@ -14,8 +14,8 @@ from stammwerk.sources.masterdata import ARTICLE_KEY
 
 # A word is taken for a mistyping of a neighbour that is at least this many times as common.
 TYPO_RATIO = 4
-# Shorter words have too many neighbours by chance, and longer ones are not typed words. Both must match exactly.
-CORRECTABLE_LENGTHS = (4, 60)
+# Shorter words have too many neighbours by chance, so they must match exactly.
+MIN_CORRECTABLE_LENGTH = 4
 # So many articles make a word an established one, or a theme a recurring one.
 RECURRING = 3
 
@@ -23,14 +23,17 @@ RECURRING = 3
 def spelling_corrections(word_counts: DataFrame) -> DataFrame:
     """Each `word` with its `spelling`: itself, or a much commoner word that one slip of the finger turns into it.
 
-    Two words are neighbours if leaving out at most one letter of each makes them equal. Words meet in those
-    shortened forms, and each form keeps only its commonest word, so words are never compared in pairs.
+    Two words are neighbours if leaving out at most one letter of each makes them equal. Words meet in the hashes of
+    those shortened forms, and each form keeps only its commonest word, so words are never compared in pairs.
     """
     word, length = F.col("word"), F.length("word")
-    shortened = F.transform(
-        F.sequence(F.lit(1), length), lambda gap: F.concat(word.substr(F.lit(1), gap - 1), word.substr(gap + 1, length))
-    )
-    forms = F.when(length.between(*CORRECTABLE_LENGTHS), F.array_append(shortened, word)).otherwise(F.array(word))
+
+    def hash_without(gap: Column) -> Column:
+        return F.xxhash64(F.concat(word.substr(F.lit(1), gap - 1), word.substr(gap + 1, length)))
+
+    # A gap after the last letter leaves the word whole.
+    first_gap = F.when(length >= MIN_CORRECTABLE_LENGTH, 1).otherwise(length + 1)
+    forms = F.transform(F.sequence(first_gap, length + 1), hash_without)
     variants = word_counts.withColumn("form", F.explode(forms))
     commonest = variants.groupBy("form").agg(F.max(F.struct("count", "word")).alias("neighbour"))
     best = (

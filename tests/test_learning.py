@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stammwerk.learning import jobs, models
-from stammwerk.learning.themes import catch_all_themes
+from stammwerk.learning.themes import catch_all_themes, spelling_corrections
 from stammwerk.sinks.publication import open_release
 from stammwerk.statements import expand
 from tests.support import assert_matches_sql, open_in_duckdb, rows
@@ -121,6 +121,20 @@ def test_models_ignore_test_labels_and_cope_with_little_training(frame, model, l
     assert set(predictions([], contrary).values()) in ({0.5}, {1.0}, {None})
 
 
+def test_labels_that_only_a_combination_of_vague_terms_gives_away(frame):
+    examples = [(str(n), [f"maker {n // 10 % 17}", f"word {n // 170}"], n // 10) for n in range(17 * 17 * 10)]
+    split = models.with_split(frame("id string, terms array<string>, label int", examples), "id")
+    quality = models.choose_label(split, ["id"], "guess").quality
+    assert 17 * 17 > models.LABELS_PER_BLOCK
+    assert quality["accuracy"] == 1 and quality["accuracy_of_commonest"] < 0.01
+
+
+def test_words_of_any_length_are_corrected(frame):
+    word = "donaudampfschiff" * 6
+    counts = frame("word string, count int", [(word, 9), (word[1:], 1), ("rad", 9), ("rat", 1)])
+    assert dict(rows(spelling_corrections(counts))) == {word: word, word[1:]: word, "rad": "rad", "rat": "rat"}
+
+
 def test_catch_all_themes_tell_products_from_junk(frame):
     # Made-up names, some of them mistyped on purpose.
     regular = [f"Drehgeber AB-{n} Stahl" for n in range(6)]
