@@ -15,7 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.operators.frames import all_present, backticked
+from stammwerk.operators.frames import all_present, backticked, quoted, spread
+from stammwerk.operators.lineage import materialize
+
+TILE_ROWS = 1000
 
 # Shared column names, or a mapping from the rows' columns to the other table's.
 type JoinKeys = Sequence[str] | Mapping[str, str]
@@ -59,6 +62,30 @@ def with_child_count(
     return lookup(rows, counts, on, nulls_match=nulls_match).withColumn(name, F.coalesce(name, F.lit(0)))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which many rows may meet many. Both inputs are read twice, so they should be cheap to read.
+
+    Adaptive execution splits a join by the bytes that go in, and so misses a key whose few thousand rows make
+    millions of pairs. Here such a key is cut into tiles of about `tile_rows` by `tile_rows`: each row keeps to one
+    band of its own side and is repeated for every band of the other.
+    """
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    bands = sides.groupBy(*on).agg(
+        F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_band"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_band"),
+    )
+    crowded = materialize(bands.where(F.greatest("_left_band", "_right_band") > 1))
+    tile = [*on, "_left_band", "_right_band"]
+
+    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
+        counted = lookup(rows, crowded, on).fillna({own: 1, across: 1}).where(F.col(across) > 0)
+        banded = counted.withColumn(own, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.greatest(own, F.lit(1))))
+        return spread(banded.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1))), tile)
+
+    pairs = tiled(left, "_left_band", "_right_band").join(tiled(right, "_right_band", "_left_band"), tile)
+    return pairs.drop("_left_band", "_right_band")
+
+
 def _key_pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import named
-from stammwerk.operators.joins import lookup
+from stammwerk.operators.joins import lookup, tiled_join
 from stammwerk.operators.lineage import materialize, materialize_measured
 
 # The chance of overlooking a pair that is exactly as similar as the threshold. More similar pairs are safer still.
 MISS_RATE = 0.005
+# Longer bands give fewer chance candidates but take more of them: raise this for billions of sets in one scope.
+HASHES_PER_BAND = 8
 # A band is never so long that it finds fewer true pairs than this, which bounds the number of bands at 130.
 MIN_BAND_HIT_RATE = 0.04
 # Above this many sets, a bucket or an item is crowded: pairing its sets directly would cost too much.
@@ -23,7 +25,9 @@ CROWD = 32
 BITMAP_WORDS = 4
 
 
-def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crowd: int = CROWD) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, scope: Sequence[str], threshold: Decimal, crowd: int = CROWD, band_hashes: int = HASHES_PER_BAND
+) -> DataFrame:
     """Pairs of sets in one scope whose Jaccard similarity reaches `threshold`: `name_a` < `name_b`, `similarity`.
 
     `sets` has a unique `name` and a non-empty array of distinct `tokens`. Sets become candidates when they share
@@ -34,8 +38,8 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Decimal, crow
     hashed = sets.withColumns(
         {"tokens": F.transform("tokens", lambda t: F.xxhash64(t)), "id": F.xxhash64(*scope, "name")}
     )
-    sets, count = materialize_measured(hashed.select(*scope, "name", "tokens", "id"), F.count("*"))
-    bands = _band_hashes(F.col("tokens"), *_banding(count, float(threshold)))
+    sets = materialize(hashed.select(*scope, "name", "tokens", "id"))
+    bands = _band_hashes(F.col("tokens"), *_banding(band_hashes, float(threshold)))
     banded = sets.select(*scope, "id", F.size("tokens").alias("size"), F.explode(bands).alias("band"))
     banded = materialize(banded.select("id", "size", F.xxhash64(*scope, "band").alias("bucket")))
     is_crowded = F.col("members") > crowd
@@ -63,9 +67,8 @@ def _is_comparable(threshold: Decimal) -> Column:
     return (F.col("other_size") >= F.col("size") * threshold) & is_smaller
 
 
-def _banding(set_count: int, threshold: float) -> tuple[int, int]:
-    """Bands and hashes per band. Chance collisions grow with the square of the sets, so bands lengthen with them."""
-    hashes = max(8, math.ceil(math.log10(set_count + 1)) + 3)
+def _banding(hashes: int, threshold: float) -> tuple[int, int]:
+    """The number of bands that keeps to `MISS_RATE`, and their length: `hashes`, or less for a low threshold."""
     while hashes > 1 and threshold**hashes < MIN_BAND_HIT_RATE:
         hashes -= 1
     hit_rate = min(threshold**hashes, 1 - MISS_RATE)
@@ -122,7 +125,7 @@ def _candidates_in_crowds(members: DataFrame, sets: DataFrame, threshold: Decima
     differing_bits = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in bitmap)
     part, whole = threshold.as_integer_ratio()
     may_be_close = differing_bits * (whole + part) <= (F.col("size") + F.col("other_size")) * (whole - part)
-    pairs = probes.join(_as_other(probes.where("in_short_prefix"), ["bucket", "token"]), ["bucket", "token"])
+    pairs = tiled_join(probes, _as_other(probes.where("in_short_prefix"), ["bucket", "token"]), ["bucket", "token"])
     return pairs.where(may_be_close & _is_comparable(threshold)).select("id", "other_id")
 
 
@@ -163,8 +166,7 @@ def overlapping_sets(
     others = _as_other(shareable.drop("crowding"), [*scope, "item"])
     is_smaller = F.struct("size", "name") < F.struct("other_size", "other_name")
     candidates = materialize(
-        marked.where(~is_deferred)
-        .join(others, [*scope, "item"])
+        tiled_join(marked.where(~is_deferred), others, [*scope, "item"])
         .where(is_smaller)
         .groupBy(*pair, "deferred")
         .agg(F.count("*").alias("shared"))

@@ -87,3 +87,14 @@ def test_first_per_key_takes_a_whole_row_with_nulls_last(frame):
 def test_stack_matches_columns_by_name(frame):
     parts = [frame("a int, b int", [(1, 2)]), frame("b int, a int", [(4, 3)]), frame("a int, b int", [])]
     assert rows(stack(parts)) == [(1, 2), (3, 4)]
+
+
+def test_a_key_that_makes_millions_of_pairs_is_spread_over_all_tasks(spark):
+    key = F.when(F.col("id") < 2000, 0).otherwise(F.nullif(F.col("id"), F.lit(2000))).alias("key")
+    left, right = (spark.range(size).select(key, F.col("id").alias(name)) for name, size in (("a", 2500), ("b", 2100)))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = joins.tiled_join(left, right, ["key"], tile_rows=100)
+        per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    digest = F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))
+    assert rows(pairs.agg(*digest)) == rows(left.join(right, "key").agg(*digest))
+    assert len(per_task) == 8 and max(per_task) < 1.5 * statistics.fmean(per_task)
