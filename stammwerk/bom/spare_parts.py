@@ -4,33 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.bom.graph import BomGraph
-from stammwerk.bom.structure import containing_assemblies
 from stammwerk.functions.flags import is_set
 from stammwerk.migration.successors import with_current_number
-from stammwerk.operators.graph import within
-from stammwerk.operators.joins import lookup, matched, unmatched
+from stammwerk.operators.graph import hop_distances, within
+from stammwerk.operators.joins import lookup, matched, tiled_join, unmatched
 from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import ARTICLE_KEY, TENANT, article_in
 
 
 def spare_parts(graph: BomGraph, articles: DataFrame, successors: DataFrame) -> DataFrame:
-    """The spare and wear parts at any depth of each sellable end product, with the number to order today."""
+    """The spare and wear parts at any depth of each sellable end product, with the number to order today.
+
+    The search starts at the products and visits each assembly once per product that contains it.
+    """
     sellable = matched(graph.assemblies, articles.where(is_set("istverkaufsartikel")), article_in("node"))
     products = materialize(unmatched(sellable, graph.nested, within(TENANT, node="dst")))
-    above = containing_assemblies(graph.assemblies, graph.nested).withColumnRenamed("src", "product")
-    below_products = lookup(above, products, within(TENANT, product="node"), "left_semi")
+    below_products = hop_distances(graph.nested, products.withColumn("product", F.col("node")), TENANT, ["product"])
 
     spares = (
         articles.where(is_set("istersatzteil") | is_set("istverschleissteil"))
         .groupBy(*ARTICLE_KEY)
         .agg(F.max(is_set("istverschleissteil")).alias("is_wear_part"))
     )
-    lines = graph.steps.select("mandant", "src", F.col("dst").alias("spare_part"))
+    lines = graph.steps.select("mandant", F.col("src").alias("node"), F.col("dst").alias("spare_part"))
     orderable = materialize(with_current_number(spares, successors, "order_number"))
-    spare_lines = lookup(lines, orderable, article_in("spare_part"), "inner")
+    spare_lines = materialize(lookup(lines, orderable, article_in("spare_part"), "inner"))
     return (
-        lookup(spare_lines, below_products, within(TENANT, src="dst"), "inner")
+        tiled_join(spare_lines, below_products, [*TENANT, "node"])
         .groupBy("mandant", "product", "spare_part", "is_wear_part", "order_number")
-        .agg((F.min("depth") + 1).alias("min_depth"))
+        .agg((F.min("hops") + 1).alias("min_depth"))
         .select("mandant", "product", "spare_part", "min_depth", "is_wear_part", "order_number")
     )

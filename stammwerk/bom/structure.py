@@ -1,6 +1,6 @@
 """The shape of the BOMs: what is used where, what contains itself, and in which order to import."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.articles import article_names
@@ -11,9 +11,6 @@ from stammwerk.operators.joins import lookup, with_child_count, with_existence_f
 from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import TENANT, article_in
 
-# Below this many members, pairing those of a tangle costs less than finding it.
-LARGE_TANGLE = 200
-
 
 def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
     """Each component with every assembly that lists it, the quantity there, and its number of such assemblies."""
@@ -24,39 +21,49 @@ def direct_uses(bom: DataFrame, articles: DataFrame) -> DataFrame:
     return counted.select("mandant", "element", "stueckliste", "assembly_name", "menge", "line_count", "assembly_count")
 
 
-def containing_assemblies(assemblies: DataFrame, nested: DataFrame) -> DataFrame:
-    """Each assembly `dst` with every assembly `src` above it at its least `depth`, and with itself at depth 0."""
-    itself = assemblies.select("mandant", "node", "node", F.lit(0)).toDF("mandant", "src", "dst", "depth")
-    return shortest_paths(nested, TENANT).where(F.col("src") != F.col("dst")).unionByName(itself)
-
-
-def uses_at_all_levels(graph: BomGraph, large_tangle: int = LARGE_TANGLE) -> DataFrame:
+def uses_at_all_levels(graph: BomGraph) -> DataFrame:
     """For each component: how many assemblies list it, contain it at any depth, and of those are end products.
 
-    The members of a tangle of cycles all contain the same. So that they are not paired with each other, a large
-    tangle is folded into its first member, which then counts with the tangle's `size`.
+    The members of a tangle of cycles all contain the same, so a tangle is folded into one unit that counts with its
+    `size`. Components that are listed by the same units have the same users, so these are counted once per such
+    set of parents. All the parts that only one assembly lists share one count.
     """
-    tangles = materialize(strong_components(graph.nested, TENANT, large_tangle))
-    is_proper = F.col("src") != F.col("dst")
-
-    nested = graph.nested.where(is_proper).drop("weight")
-    units = _assemblies_and_tangles(graph.assemblies, nested, tangles)
-    between_units = materialize(_fold_tangles(nested, tangles).where(is_proper).distinct())
-    above = containing_assemblies(units, between_units).withColumnRenamed("src", "user")
-    above = lookup(above, units, within(TENANT, user="node"), "inner")
+    tangles = materialize(strong_components(graph.nested, TENANT))
+    listings = materialize(_fold_tangles(graph.steps.where(_is_proper()).withColumn("element", F.col("dst")), tangles))
+    parents = listings.groupBy("mandant", "element", "dst", "src").count()
+    components = materialize(
+        parents.groupBy("mandant", "element").agg(
+            F.sum("count").alias("direct_assemblies"),
+            F.count_if(~_is_proper()).alias("itself"),
+            F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "src")) for half in range(2)]).alias("parent_set"),
+        )
+    )
 
-    listings = _fold_tangles(graph.steps.where(is_proper).withColumn("element", F.col("dst")), tangles)
-    is_own_unit = F.col("user") == F.col("dst")
+    examples = components.groupBy("mandant", "parent_set").agg(F.min("element").alias("element"))
+    parent_sets = lookup(listings, examples, ["mandant", "element"], "inner")
     users = (
-        lookup(listings, above, within(TENANT, src="dst"), "inner")
-        .groupBy("mandant", "element", "user", "is_used", (F.col("size") - is_own_unit.cast("int")).alias("others"))
-        .agg(F.count_if(F.col("depth") == 0).alias("direct"))
-    )
-    return users.groupBy("mandant", "element").agg(
-        F.sum("direct").alias("direct_assemblies"),
-        F.sum("others").alias("all_assemblies"),
-        F.count_if(~F.col("is_used")).alias("end_products"),
+        lookup(parent_sets, _users_of_units(graph, tangles), within(TENANT, src="dst"), "inner")
+        .select("mandant", "parent_set", "user", "size", "is_used")
+        .distinct()
+        .groupBy("mandant", "parent_set")
+        .agg(F.sum("size").alias("users"), F.count_if(~F.col("is_used")).alias("end_products"))
     )
+    all_assemblies = (F.col("users") - F.col("itself")).alias("all_assemblies")
+    counted = lookup(components, users, ["mandant", "parent_set"], "inner")
+    return counted.select("mandant", "element", "direct_assemblies", all_assemblies, "end_products")
+
+
+def _is_proper() -> Column:
+    return F.col("src") != F.col("dst")
+
+
+def _users_of_units(graph: BomGraph, tangles: DataFrame) -> DataFrame:
+    """Each unit `dst` with itself and every unit above it as `user`, and that one's `size` and `is_used`."""
+    nested = graph.nested.where(_is_proper()).drop("weight")
+    units = _assemblies_and_tangles(graph.assemblies, nested, tangles)
+    between_units = materialize(_fold_tangles(nested, tangles).where(_is_proper()).distinct())
+    above = shortest_paths(between_units, TENANT).drop("depth").union(units.select("mandant", "node", "node"))
+    return lookup(above.withColumnRenamed("src", "user"), units, within(TENANT, user="node"), "inner")
 
 
 def _assemblies_and_tangles(assemblies: DataFrame, nested: DataFrame, tangles: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stammwerk.operators.frames import stack
 from stammwerk.operators.graph.edges import within
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize, materialize_measured
@@ -20,21 +21,21 @@ def follow_chains(links: DataFrame, scope: Sequence[str], *, keep_trail: bool =
 
     Pointer jumping makes every pass reach four times as far as the one before, so a chain of a million steps
     takes ten passes. Chain lengths have no gaps: once no chain ends at the farthest distance in reach, none ends
-    beyond it, and whatever is still open loops.
+    beyond it, and whatever is still open loops. A pass stores only the chains that were still open.
     """
     chains = links.select(*scope, "src", "dst", F.lit(1).cast("long").alias("steps"), F.lit(False).alias("ended"))
     if keep_trail:
         chains = chains.withColumn("trail", F.array("dst"))
-    chains = materialize(chains)
+    chains = latest = materialize(chains)
 
-    stride, longest = 1, 0
+    ended, stride, longest = [], 1, 0
     while longest == stride - 1:
-        unfinished = chains.where(~F.col("ended"))
+        unfinished = latest.where(~F.col("ended"))
         for _ in range(JUMPS_PER_PASS):
             unfinished = _jump(unfinished, chains, scope)
-        chains, longest = materialize_measured(
-            chains.where("ended").unionByName(unfinished), F.max(F.when(F.col("ended"), F.col("steps")))
-        )
+        latest, longest = materialize_measured(unfinished, F.max(F.when(F.col("ended"), F.col("steps"))))
+        chains = stack([*ended, latest])
+        ended.append(latest.where("ended"))
         stride *= JUMPS_PER_PASS + 1
 
     outcome = ["dst", "steps", "trail"] if keep_trail else ["dst", "steps"]

@@ -2,76 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from stammwerk.operators.frames import stack
 from stammwerk.operators.graph.edges import within
-from stammwerk.operators.joins import lookup
-from stammwerk.operators.lineage import materialize, materialize_measured
+from stammwerk.operators.joins import lookup, tiled_join
+from stammwerk.operators.lineage import materialize_measured
 
-# The most edges and seeds that are ever gathered in one row.
-SMALL_GRAPH = 5000
+LEVELS_PER_PASS = 6
 
 
-def hop_distances(
-    edges: DataFrame, seeds: DataFrame, scope: Sequence[str], small_graph: int = SMALL_GRAPH
-) -> DataFrame:
+def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Every `node` reachable from the `seeds`, with the fewest `hops` from any of them (0 for a seed).
 
-    A breadth-first search from all seeds at once. Edges and seeds are counted per scope first. A graph of at most
-    `small_graph` of them, such as the foreign keys of one among thousands of databases, is searched in a single
-    step, and only larger ones take a pass per level.
+    Seeds that differ in their columns `per` are searched apart. `edges` should be cheap to read again.
+
+    This is a breadth-first search that advances several levels in a pass. A pass stores only the nodes that are
+    new, so all passes together store the result once.
     """
-    seed_edges = seeds.select(*scope, F.col("node").alias("dst"))
-    graph = edges.select(*scope, "src", "dst").unionByName(seed_edges, allowMissingColumns=True)
-    large = graph.groupBy(*scope).count().where(F.col("count") > small_graph)
-    if large.isEmpty():
-        return _search_in_one_step(graph, scope)
-    large = materialize(large)
-    in_small_graphs = _search_in_one_step(lookup(graph, large, scope, "left_anti"), scope)
-    return in_small_graphs.unionByName(_search_level_by_level(lookup(graph, large, scope, "left_semi"), scope))
-
-
-def _is_seed() -> Column:
-    """Within a search, a seed is an edge that comes from nowhere."""
-    return F.col("src").isNull()
-
-
-def _search_in_one_step(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
-    graphs = graph.groupBy(*scope).agg(
-        F.collect_set(F.when(~_is_seed(), F.struct("src", "dst"))).alias("edges"),
-        F.collect_set(F.when(_is_seed(), F.col("dst"))).alias("seeds"),
-    )
-
-    def add_level(levels: Column, _: Column) -> Column:
-        frontier = F.element_at(levels, -1)
-        arrivals = F.filter("edges", lambda edge: F.array_contains(frontier, edge["src"]))["dst"]
-        unseen = F.array_except(arrivals, F.flatten(levels))
-        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, unseen))
-
-    # A search has at most as many levels as there are edges, so folding over the edges runs it to the end.
-    first_level = F.array("seeds").cast(ArrayType(ArrayType(graph.schema["dst"].dataType)))
-    levels = graphs.select(*scope, F.posexplode(F.aggregate("edges", first_level, add_level)).alias("hops", "nodes"))
-    return levels.select(*scope, F.explode("nodes").alias("node"), "hops")
-
-
-def _search_level_by_level(graph: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Edges into a seed cannot shorten anything, so the loop handles only what lies beyond the seeds."""
-    seeds = graph.where(_is_seed()).select(*scope, F.col("dst").alias("node"), F.lit(0).alias("hops"))
-    seeds = materialize(seeds.distinct())
-    edges = materialize(lookup(graph, seeds, within(scope, dst="node"), "left_anti"))
-
-    reached, frontier, hops, found = seeds.where(F.lit(False)), seeds, 0, True
-    while found:
-        hops += 1
-        arrivals = lookup(edges, frontier, within(scope, src="node"), "left_semi").select(
-            *scope, F.col("dst").alias("node"), F.lit(hops).alias("hops")
-        )
-        nearest = reached.unionByName(arrivals).groupBy(*scope, "node").agg(F.min("hops").alias("hops"))
-        reached, found = materialize_measured(nearest, F.count_if(F.col("hops") == hops))
-        frontier = reached.where(F.col("hops") == hops)
-    return seeds.unionByName(reached)
+    key = [*scope, *per, "node"]
+    edges = edges.select(*scope, "src", "dst")
+    frontier, found, hops, at_horizon = seeds.select(*key), [], 0, True
+    while at_horizon:
+        levels = [] if found else [frontier.withColumn("hops", F.lit(0))]
+        for _ in range(LEVELS_PER_PASS):
+            hops += 1
+            arrivals = lookup(frontier, edges, within(scope, node="src"), "inner")
+            frontier = arrivals.select(*scope, *per, F.col("dst").alias("node")).distinct()
+            levels.append(frontier.withColumn("hops", F.lit(hops)))
+        nearest = stack(levels).groupBy(*key).agg(F.min("hops").alias("hops"))
+        unseen = nearest.join(stack(found), key, "left_anti") if found else nearest
+        new, at_horizon = materialize_measured(unseen, F.count_if(F.col("hops") == hops))
+        found.append(new)
+        frontier = new.where(F.col("hops") == hops).drop("hops")
+    return stack(found)
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -115,5 +80,5 @@ def _extend(paths: DataFrame, horizon: int, scope: Sequence[str]) -> DataFrame:
         "depth": F.col("depth") + F.col("onward_depth"),
         "weight": F.col("weight") * F.col("onward_weight"),
     }
-    joined = lookup(paths.where(F.col("depth") == horizon), onward, within(scope, dst="src"), "inner")
+    joined = tiled_join(paths.where(F.col("depth") == horizon), onward.withColumnRenamed("src", "dst"), [*scope, "dst"])
     return joined.select(*[combined.get(name, name) for name in paths.columns]).toDF(*paths.columns)

@@ -4,12 +4,13 @@ import pytest
 
 from stammwerk.bom.explosion import explode, material_costs
 from stammwerk.bom.graph import BomGraph
+from stammwerk.bom.spare_parts import spare_parts
 from stammwerk.bom.structure import uses_at_all_levels
-from stammwerk.sources.masterdata import MasterData
-from stammwerk.statements import load_statement
-from tests.support import assert_matches_sql, bag, rows
+from stammwerk.operators.lineage import materialize
+from tests.support import bag, rows
 
 LINES = "mandant int, stueckliste string, element string, menge int"
+SPOKES = 20_000
 
 
 @pytest.fixture(scope="module")
@@ -45,19 +46,25 @@ def test_a_subassembly_costs_its_parts_and_not_its_price(frame, pump):
     ]
 
 
-def test_folding_every_tangle_changes_no_count(spark, erp_dir, duck):
-    uses = uses_at_all_levels(BomGraph.of(MasterData.open(spark, erp_dir).bom), large_tangle=2)
-    assert_matches_sql(uses, duck, load_statement("bom_where_used_all_levels"))
+@pytest.fixture(scope="module")
+def wheel(frame) -> BomGraph:
+    """A made-up product that contains a tangle of a hub and its spokes."""
+    lines = [line for n in range(SPOKES) for line in (("hub", f"spoke {n}"), (f"spoke {n}", "hub"))]
+    lines += [("product", "spoke 7"), ("spoke 8", "screw")]
+    return BomGraph.of(materialize(frame(LINES, [(1, *line, 1) for line in lines])))
 
 
-def test_a_tangle_of_thousands_is_counted_without_pairing_its_members(frame):
-    spokes = 20_000
-    lines = [line for n in range(spokes) for line in (("hub", f"spoke {n}"), (f"spoke {n}", "hub"))]
-    lines += [("product", "spoke 7"), ("spoke 8", "screw")]
-    uses = uses_at_all_levels(BomGraph.of(frame(LINES, [(1, *line, 1) for line in lines])))
-    assert bag(uses, "direct_assemblies", "all_assemblies", "end_products") == {
-        (1, spokes + 1, 1): spokes - 1,
-        (2, spokes + 1, 1): 1,
-        (spokes, spokes + 1, 1): 1,
-        (1, spokes + 2, 1): 1,
+def test_a_tangle_of_thousands_is_counted_without_pairing_its_members(wheel):
+    assert bag(uses_at_all_levels(wheel), "direct_assemblies", "all_assemblies", "end_products") == {
+        (1, SPOKES + 1, 1): SPOKES - 1,
+        (2, SPOKES + 1, 1): 1,
+        (SPOKES, SPOKES + 1, 1): 1,
+        (1, SPOKES + 2, 1): 1,
     }
+
+
+def test_a_spare_part_behind_a_tangle_of_thousands_is_found_from_its_product(frame, wheel):
+    flags = "mandant int, artikelnummer string, istverkaufsartikel int, istersatzteil int, istverschleissteil int"
+    articles = frame(flags, [(1, "product", -1, 0, 0), (1, "screw", 0, -1, 0)])
+    successors = frame("mandant int, old_number string, new_number string, status string", [])
+    assert rows(spare_parts(wheel, articles, successors)) == [(1, "product", "screw", 4, False, "screw")]

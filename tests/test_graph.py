@@ -59,18 +59,24 @@ def test_chains_right_at_the_reach_of_a_pass(frame, length):
     assert dict(rows(chains, "src", "steps")) == {n: length - n for n in range(length)}
 
 
-@pytest.mark.parametrize("small_graph", [0, 20, 2000])
-def test_hop_distances_are_the_same_for_small_and_large_graphs(frame, small_graph):
-    edges = random_edges(1) + [(3, n, n + 1) for n in range(5)]
+def test_hop_distances_reach_a_hundred_levels_deep(frame):
+    edges = random_edges(1) + [(3, n, n + step) for n in range(100) for step in (1, -1)]
     seeds = [(1, 0), (1, 4), (1, 15), (2, 3), (2, 16), (3, 0), (4, 0)]
     expected = dict.fromkeys(seeds, 0)
     for (scope, src, dst), depth in distances(edges).items():
         if (scope, src) in seeds:
             expected[scope, dst] = min(depth, expected.get((scope, dst), depth))
-    found = graph.hop_distances(frame(EDGES, edges + edges), frame("scope int, node int", seeds), SCOPE, small_graph)
+    found = graph.hop_distances(frame(EDGES, edges + edges), frame("scope int, node int", seeds), SCOPE)
     assert bag(found) == Counter((*node, hops) for node, hops in expected.items())
 
 
+def test_seeds_can_be_searched_apart(frame):
+    edges, seeds = random_edges(3), [(scope, node, node) for scope in (1, 2) for node in range(8)]
+    found = graph.hop_distances(frame(EDGES, edges), frame("scope int, origin int, node int", seeds), SCOPE, ["origin"])
+    expected = {path: depth for path, depth in distances(edges).items() if path[1] < 8} | dict.fromkeys(seeds, 0)
+    assert bag(found) == Counter((*path, depth) for path, depth in expected.items())
+
+
 def test_shortest_paths_follow_cycles(frame):
     edges = random_edges(2) + [(3, n, (n + 1) % 17) for n in range(17)]
     assert bag(graph.shortest_paths(frame(EDGES, edges), SCOPE)) == Counter(
