@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stammwerk.extract.store import Extract
+from stammwerk.operators.lineage import materialize
 from stammwerk.reports.articles import article_list, enrich_articles
 from stammwerk.reports.listings import bom_listing, group_listing, supplier_listing
 from stammwerk.reports.overview import key_figures, overview_sheet
+from stammwerk.session import side_by_side
 from stammwerk.sinks.publication import Release, publish
 from stammwerk.sources.masterdata import MasterData
 
@@ -39,14 +41,19 @@ def with_german_headings(report: DataFrame) -> DataFrame:
 
 def build_reports(data: MasterData, source_name: str, created_at: datetime | None = None) -> dict[str, DataFrame]:
     """The reports by name. `created_at` is printed above the overview and defaults to now."""
-    enriched = enrich_articles(data.articles, data.groups, data.supplier_links, data.bom)
-    figures = key_figures(enriched, data.groups, data.supplier_links, data.bom)
+    articles, bom = data.articles, data.bom
+    enriched, bom_lines = side_by_side(
+        articles.sparkSession,
+        lambda: materialize(enrich_articles(articles, data.groups, data.supplier_links, bom)),
+        lambda: bom_listing(bom, articles),
+    )
+    figures = key_figures(enriched, data.groups, data.supplier_links, bom)
     reports = [
         overview_sheet(figures, source_name, created_at or datetime.now()),
         article_list(enriched),
-        group_listing(data.groups, data.articles),
-        bom_listing(data.bom, data.articles),
-        supplier_listing(data.supplier_links, data.articles),
+        group_listing(data.groups, articles),
+        bom_lines,
+        supplier_listing(data.supplier_links, articles),
     ]
     return dict(zip(REPORT_NAMES, map(with_german_headings, reports), strict=True))
 

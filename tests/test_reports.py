@@ -11,7 +11,7 @@ from stammwerk.reports import bundle, listings
 from stammwerk.reports.articles import article_list, enrich_articles
 from stammwerk.sinks.publication import publish
 from stammwerk.sources.masterdata import MasterData
-from tests.support import bag, rows_in_file_order
+from tests.support import bag, plan_of, recorded_plans, rows_in_file_order
 
 ARTICLES = [
     (1, "A1", "Kompressor", "G1", -1, -1, 0, -1),
@@ -128,6 +128,21 @@ def test_bom_lines_keep_orphans_and_sort_nulls_first(written):
     ]
 
 
+def test_a_bom_line_shows_every_combination_of_repeated_articles(data, frame):
+    repeats = frame("mandant int, artikelnummer string, bezeichnung1 string", [(1, "A1", None), (1, "A2", "Filter")])
+    listing = listings.bom_listing(data.bom.where("element = 'A2'"), data.articles.select(*repeats.columns).union(repeats))
+    assert bag(listing, "vater_bezeichnung", "komponenten_bezeichnung") == {("Kompressor", "Filter"): 2, (None, "Filter"): 2}
+
+
+def test_the_bundle_enriches_once_and_lists_the_bom_from_one_scan(spark, erp_dir):
+    with recorded_plans() as plans:
+        plans += map(plan_of, bundle.build_reports(MasterData.open(spark, erp_dir), "Firma").values())
+    assert sum("is_bom_line" in plan for plan in plans) == 1
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("element#" in scan and "_repeats" not in scan for scan in scans) == 1
+    assert not [plan for plan in plans if "explode(array(stueckliste" in plan]
+
+
 def test_supplier_rows_keep_orphans_and_sort_nulls_last(written):
     assert written("Lieferanten_je_Artikel", "Artikel-Bezeichnung", "Lieferant") == [
         ("Kompressor", "L1"),
