@@ -23,6 +23,13 @@ def is_user_database(rules: DiscoveryRules) -> Column:
     return ~F.col("db_name").isin(*rules.system_databases)
 
 
+def user_databases(catalog: Catalog, rules: DiscoveryRules = DEFAULTS.discovery) -> DataFrame:
+    """The names of all user databases in order, also of those that hold no table or cannot be read."""
+    listed = [(name,) for name in (*catalog.listed_databases, *catalog.unreadable)]
+    names = catalog.tables.select("db_name").union(literal_frame(catalog.tables.sparkSession, listed, "db_name string"))
+    return names.where(is_user_database(rules)).distinct().orderBy("db_name")
+
+
 def user_tables(catalog: Catalog, rules: DiscoveryRules = DEFAULTS.discovery) -> DataFrame:
     return catalog.tables.where(is_user_database(rules))
 
@@ -63,12 +70,11 @@ def publish_schema_report(
     largest_first = ["db_name", F.desc("row_count"), "schema_name", "table_name"]
     inventory = table_inventory(catalog, rules)
     skipped = literal_frame(spark, sorted(catalog.unreadable.items()), "db_name string, error string")
-    databases = catalog.tables.select("db_name").union(skipped.select("db_name")).where(is_user_database(rules))
     report = {
         "Columns": column_layouts(catalog, layout_targets(inventory, rules)),
         "Tables": sorted_report(inventory, *largest_first),
         "RelevantTables": sorted_report(inventory.where(is_relevant(rules)), *largest_first),
-        "Databases": databases.distinct().orderBy("db_name"),
+        "Databases": user_databases(catalog, rules),
         "SkippedDatabases": skipped,
     }
     return publish(report, target, format)

@@ -1,4 +1,4 @@
-"""Catalog jobs on a delivered folder."""
+"""Catalog jobs on any source: the path of a delivered folder, or a `Source` such as a live server."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,118 +6,126 @@ from stammwerk.catalog import discovery, drift, keys, relationships, selection,
 from stammwerk.operators.lineage import materialize
 from stammwerk.settings import DEFAULTS, Settings
 from stammwerk.sinks.publication import publish_table
-from stammwerk.sources.base import TABLE_NAME, Catalog
-from stammwerk.sources.folders import DeliveredFolder
+from stammwerk.sources.base import TABLE_NAME, Catalog, Source
+from stammwerk.sources.folders import as_source
 
 
 def schema_discovery(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str | Source,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    format: str = "parquet",
 ) -> DataFrame:
     """Publish the schema report of all user databases, and list its tables."""
-    report = discovery.publish_schema_report(_catalog(spark, data_dir), target, settings.discovery)
+    report = discovery.publish_schema_report(_catalog(spark, source), target, settings.discovery, format)
     return discovery.schema_report_overview(report)
 
 
-def table_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def table_inventory(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List every user table with its approximate row count, without writing a report."""
-    return discovery.table_inventory(_catalog(spark, data_dir), settings.discovery).drop("object_id")
+    return discovery.table_inventory(_catalog(spark, source), settings.discovery).drop("object_id")
 
 
-def column_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def column_inventory(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the columns of every user table: the full data dictionary."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     return discovery.column_layouts(catalog, discovery.user_tables(catalog, settings.discovery))
 
 
-def column_layouts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def column_layouts(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the columns of the tables that probably hold article, BOM, price or stock data."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     inventory = discovery.table_inventory(catalog, settings.discovery)
     return discovery.column_layouts(catalog, discovery.layout_targets(inventory, settings.discovery))
 
 
-def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_sizes(spark: SparkSession, source: str | Source) -> DataFrame:
     """List the rows and MB of every table, to choose a size cap for an export."""
-    return sizes.table_sizes(_catalog(spark, data_dir)).drop("object_id")
+    return sizes.table_sizes(_catalog(spark, source)).drop("object_id", "size_bytes")
 
 
-def largest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_tables(spark: SparkSession, source: str | Source) -> DataFrame:
     """Show the 40 tables that make up most of each database."""
-    return sizes.largest_tables(_catalog(spark, data_dir))
+    return sizes.largest_tables(_catalog(spark, source)).drop("size_bytes")
 
 
-def key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_columns(spark: SparkSession, source: str | Source) -> DataFrame:
     """List the columns of primary keys and unique indexes."""
-    return keys.key_columns(_catalog(spark, data_dir))
+    return keys.key_columns(_catalog(spark, source))
 
 
-def declared_fks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_fks(spark: SparkSession, source: str | Source) -> DataFrame:
     """List the column pairs of all declared foreign keys by name."""
     ends = [f"{end}_{part}" for end in ("parent", "ref") for part in ("schema", "table", "column")]
-    return keys.foreign_key_pairs(_catalog(spark, data_dir)).select("constraint_id", "ord", "db_name", "fk_name", *ends)
+    return keys.foreign_key_pairs(_catalog(spark, source)).select("constraint_id", "ord", "db_name", "fk_name", *ends)
 
 
-def composite_fks(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_fks(spark: SparkSession, source: str | Source) -> DataFrame:
     """List whole foreign keys with their aligned column lists."""
-    constraints = keys.foreign_keys(keys.foreign_key_pairs(_catalog(spark, data_dir)))
+    constraints = keys.foreign_keys(keys.foreign_key_pairs(_catalog(spark, source)))
     return keys.with_column_lists_as_text(constraints).drop("parent_schema", "ref_schema")
 
 
-def fk_closure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fk_closure(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Find every table that foreign keys connect to the business entities, and how far away it is."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     fk_pairs = materialize(keys.foreign_key_pairs(catalog))
     closure = selection.entity_closure(catalog.tables, fk_pairs, settings.selection)
     return closure.withColumnRenamed("node", "table_name")
 
 
-def select_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def select_tables(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for every table which selection modes extract it, and why."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     fk_pairs = materialize(keys.foreign_key_pairs(catalog))
     explained = selection.explain_selection(catalog.tables, fk_pairs, settings.selection)
     return explained.select(*TABLE_NAME, "in_khk", "in_entities", "reason")
 
 
-def infer_relationships(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def infer_relationships(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Guess undeclared relationships between the selected tables from their column names."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     selected, _ = selection.stored_selection(catalog, settings.selection)
     return relationships.inferred_relationships(catalog, selected, settings.inference)
 
 
 def relationship_catalog(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str | Source,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    format: str = "parquet",
 ) -> DataFrame:
     """Publish one list of all declared and inferred relationships."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     selected, fk_pairs = selection.stored_selection(catalog, settings.selection)
     combined = relationships.relationship_catalog(catalog, selected, fk_pairs, settings.inference)
-    return publish_table("_relationships", combined, target)
+    return publish_table("_relationships", combined, target, format)
 
 
-def applicable_constraints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def applicable_constraints(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the foreign keys that an extraction would carry over, because both of their tables are selected."""
-    selected, fk_pairs = selection.stored_selection(_catalog(spark, data_dir), settings.selection)
+    selected, fk_pairs = selection.stored_selection(_catalog(spark, source), settings.selection)
     constraints = relationships.applicable_constraints(keys.foreign_keys(fk_pairs), selected)
     return keys.with_column_lists_as_text(constraints).drop("parent_schema", "ref_schema")
 
 
-def constraint_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def constraint_summary(spark: SparkSession, source: str | Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview per database how much an extraction would copy and how many foreign keys it would keep."""
-    catalog = _catalog(spark, data_dir)
+    catalog = _catalog(spark, source)
     return relationships.extraction_preview(catalog, *selection.stored_selection(catalog, settings.selection))
 
 
-def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_load_order(spark: SparkSession, source: str | Source) -> DataFrame:
     """Order tables into load waves, so that no table is loaded before one it refers to."""
-    return relationships.load_order(_catalog(spark, data_dir))
+    return relationships.load_order(_catalog(spark, source))
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, source: str | Source) -> DataFrame:
     """Find columns that are missing or defined differently in some company databases."""
-    return drift.schema_drift(_catalog(spark, data_dir))
+    return drift.schema_drift(_catalog(spark, source))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    return DeliveredFolder(spark, data_dir).catalog()
+def _catalog(spark: SparkSession, source: str | Source) -> Catalog:
+    return as_source(spark, source).catalog()

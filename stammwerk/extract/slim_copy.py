@@ -2,10 +2,12 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 
-from stammwerk.catalog.sizes import table_sizes
+from stammwerk.catalog.sizes import largest_tables
+from stammwerk.errors import MissingInputError
 from stammwerk.extract.tables import copy_each, database_catalog
-from stammwerk.operators.frames import literal_frame
+from stammwerk.operators.frames import literal_frame, table_shapes
 from stammwerk.sinks.publication import Draft, Release
 from stammwerk.sources.base import Source, SourceTable
 
@@ -14,34 +16,44 @@ log = logging.getLogger(__name__)
 MAX_TABLE_MB = 1000
 COPY_LOG = "_copy_log"
 COPY_LOG_SCHEMA = (
-    "schema_name string, table_name string, size_mb decimal(12,1), status string, dataset string, error string"
+    "schema_name string, table_name string, size_bytes bigint, size_mb decimal(12,1), size_rank int, "
+    "status string, dataset string, error string"
 )
 
 
-def copy_small_tables(
-    source: Source, database: str, target: str, max_table_mb: int = MAX_TABLE_MB
-) -> Release:
+def copy_small_tables(source: Source, database: str, target: str, max_table_mb: float = MAX_TABLE_MB) -> Release:
     """Replace `target` by unchanged, compressed copies of the tables of at most `max_table_mb`, largest first.
 
-    Sizes come from the storage statistics, so a skipped table is never read. Copies are named `schema.table`,
-    and `_copy_log` tells for every table whether it was 'copied', 'skipped' or 'failed'.
+    Sizes come from storage statistics or file listings, so a skipped table is never read. A source that gives no
+    sizes is refused, and an earlier copy stays. Copies are named `schema.table`, and `_copy_log` tells for every
+    table whether it was 'copied', 'skipped' or 'failed'.
     """
-    sizes = table_sizes(database_catalog(source, database)).collect()
-    size_of = {SourceTable(database, row.schema_name, row.table_name): row.size_mb for row in sizes}
-    small = sorted((table for table in size_of if size_of[table] <= max_table_mb), key=size_of.get, reverse=True)
+    ranking = largest_tables(database_catalog(source, database), count=None).collect()
+    if not any(row.size_bytes for row in ranking):
+        raise MissingInputError(f"The source gives no table sizes for {database}, so no size cap can be applied.")
+    sizes = {SourceTable(database, row.schema_name, row.table_name): row for row in sorted(ranking)}
     draft = Draft(source.spark, target)
 
     def copy(table: SourceTable) -> None:
         draft.write(table.qualified_name, source.read(table), options={"compression": "zstd"})
 
-    errors = copy_each(source.spark, small, copy)
+    errors = copy_each(source.spark, [table for table, size in sizes.items() if size.size_mb <= max_table_mb], copy)
 
     def outcome(table: SourceTable) -> tuple[str, str | None, str | None]:
-        if size_of[table] > max_table_mb:
-            log.info("Skipped %s: %s MB.", table.qualified_name, size_of[table])
+        if sizes[table].size_mb > max_table_mb:
+            log.info("Skipped %s: %s MB.", table.qualified_name, sizes[table].size_mb)
             return "skipped", None, None
         return ("failed", None, errors[table]) if table in errors else ("copied", table.qualified_name, None)
 
-    entries = [(table.schema, table.name, size_mb, *outcome(table)) for table, size_mb in size_of.items()]
+    entries = [
+        (table.schema, table.name, size.size_bytes, size.size_mb, size.size_rank, *outcome(table))
+        for table, size in sizes.items()
+    ]
     draft.write(COPY_LOG, literal_frame(source.spark, entries, COPY_LOG_SCHEMA))
     return draft.publish(database=database)
+
+
+def copy_report(copy: Release) -> DataFrame:
+    """The log of a slim copy, with the `row_count` that each copied table has when it is read back."""
+    contents = table_shapes(copy.spark, {name: copy.read(name) for name in copy.datasets if name != COPY_LOG})
+    return copy.read(COPY_LOG).join(contents.withColumnRenamed("table_name", "dataset"), "dataset", "left")

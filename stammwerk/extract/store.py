@@ -1,13 +1,12 @@
 """Reading a finished extract. It describes itself, so no access to the source is needed."""
 
-from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.errors import MissingInputError
-from stammwerk.operators.frames import backticked
+from stammwerk.operators.frames import backticked, literal_frame
 from stammwerk.sinks.publication import Release, open_release
 
 TABLES = "_tables"
@@ -17,6 +16,10 @@ JOIN_COLUMNS = "_join_columns"
 FAILURES = "_failures"
 CONSTRAINTS = "_constraints"
 MANIFESTS = (TABLES, COLUMNS, RELATIONSHIPS, JOIN_COLUMNS, FAILURES, CONSTRAINTS)
+CONSTRAINT_SCHEMA = (
+    "constraint_id bigint, fk_name string, parent_table string, ref_table string, "
+    "parent_columns array<string>, ref_columns array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,42 @@ class Extract:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.table_names}
 
+    def constraints(self) -> DataFrame:
+        """The attached foreign keys; none if that step has not run."""
+        if CONSTRAINTS in self.release.datasets:
+            return self.read(CONSTRAINTS)
+        return literal_frame(self.release.spark, [], CONSTRAINT_SCHEMA)
+
     def exported_among(self, catalog_tables: DataFrame) -> DataFrame:
         """Those rows of a table list of the source database that stand for an exported table."""
         listed = self.read(TABLES).select(F.col("schema").alias("schema_name"), F.col("table").alias("table_name"))
         return catalog_tables.join(listed, ["schema_name", "table_name"], "left_semi")
 
     def sql(self, query: str) -> DataFrame:
-        """Answer a query on the exported tables and the manifests. Their views exist only while it is analysed."""
+        """Answer a query on the exported tables and the manifests, and on nothing else.
+
+        The query is analysed in a session of its own, so it neither sees the caller's views nor clashes with them.
+        """
         spark = self.release.spark
-        with ExitStack() as views:
-            for name in self.release.datasets:
-                self.read(name).createTempView(backticked(name))
-                views.callback(spark.catalog.dropTempView, name)
-            return spark.sql(query)
+        own = replace(self.release, spark=spark.newSession())
+        for key, value in (spark.conf.getAll | {"spark.sql.runSQLOnFiles": "false"}).items():
+            if spark.conf.isModifiable(key):
+                own.spark.conf.set(key, value)
+        offered = set()
+        for name in own.datasets:
+            table = own.read(name)
+            table.createTempView(backticked(name))
+            offered.update(table.inputFiles())
+
+        answer = own.spark.sql(query)
+        if not offered.issuperset(answer.inputFiles()):
+            raise MissingInputError(f"The query reads a table that is not part of the extract at {own.target}.")
+        # A union belongs to the session of its first part.
+        return spark.createDataFrame([], answer.schema).limit(0).union(answer)
+
+    def size_mb(self) -> float:
+        """The size of all tables and manifests, in MB of 1,000,000 bytes."""
+        return self.release.size_in_bytes() / 1e6
 
     def summary(self) -> dict[str, int]:
         """The extract in figures, all counted while it was written."""

@@ -18,7 +18,7 @@ def database_catalog(source: Source, database: str) -> Catalog:
     if not database:
         raise SettingsError("No source database is named.")
     catalog = source.catalog(database)
-    if catalog.tables.isEmpty():
+    if not catalog.has_tables():
         raise MissingInputError(f"The source has no database {database}, or it holds no tables.")
     return catalog
 

@@ -22,13 +22,15 @@ from stammwerk.extract.store import Extract
 from stammwerk.extract.tables import copy_each, database_catalog, describe_tables
 from stammwerk.operators.frames import literal_frame, named, quoted, sum_or_zero
 from stammwerk.settings import DEFAULTS, Connection, Settings
-from stammwerk.sinks.publication import Draft
+from stammwerk.sinks.publication import Draft, Release
 from stammwerk.sources.base import Source, SourceTable, layout_of
 from stammwerk.sources.jdbc import read_in_slices
 from stammwerk.sources.masterdata import TENANT
 
 log = logging.getLogger(__name__)
 
+RELATIONSHIP_KINDS = ("declared", "inferred")
+
 
 def extract_database(
     source: Source, database: str, target: str, settings: Settings = DEFAULTS, *, run_id: str | None = None
@@ -50,7 +52,8 @@ def copy_database_table(
     """Land one table of any JDBC database in an extract of its own, read in slices and with its types unchanged."""
     rows = read_in_slices(spark, connection, table, slice_by)
     schema, _, name = table.rpartition(".")
-    return write_extract(spark, lambda _: rows, "", [SourceTable("", schema, name, layout_of(rows))], target)
+    described = SourceTable("", schema, name, layout_of(rows))
+    return write_extract(spark, lambda _: rows, "", [described], target, unchanged=True)
 
 
 def write_extract(
@@ -62,9 +65,11 @@ def write_extract(
     relationships: DataFrame | None = None,
     *,
     run_id: str | None = None,
+    unchanged: bool = False,
 ) -> Extract:
-    """Replace the extract at `target` by these tables, sanitised and arranged for lookups, and their manifests.
+    """Replace the extract at `target` by these tables, arranged for lookups, and their manifests.
 
+    Columns are sanitised unless they are to stay `unchanged`.
     A table that fails is recorded and left out. Until the run has finished, readers see the previous extract.
     To make a run resumable, name the state of the source in `run_id` (a backup's name, say): started again with
     the same id, it copies only the tables it had not finished.
@@ -73,12 +78,12 @@ def write_extract(
     draft = Draft(spark, target, run_id=run_id)
     if relationships is None:
         relationships = literal_frame(spark, [], RELATIONSHIP_SCHEMA)
-    kinds = {kind: F.count_if(F.col("kind") == kind) for kind in ("declared", "inferred")}
+    kinds = {kind: F.count_if(F.col("kind") == kind) for kind in RELATIONSHIP_KINDS}
     by_kind = _write_measured(draft, store.RELATIONSHIPS, relationships, **kinds)
     join_columns = _join_columns(draft.read(store.RELATIONSHIPS), tables)
 
     def copy(table: SourceTable) -> None:
-        rows = sanitize(read(table), table.columns)
+        rows = read(table) if unchanged else sanitize(read(table), table.columns)
         arranged, options = arrange_for_lookups(rows, [end.column_name for end in join_columns[table.name]])
         draft.write(table.name, arranged, options=options, resumable=True)
 
@@ -86,11 +91,28 @@ def write_extract(
     draft.write_all(_manifests(draft, [table for table in tables if table not in errors], join_columns, errors))
     failed = [table.name for table in errors]
     extract = Extract(draft.publish(database=database, failed_tables=failed, relationships=by_kind))
-    log.info("Wrote %.1f MB to %s: %s", extract.release.size_in_bytes() / 1e6, target, extract.summary())
+    log.info("Wrote %.1f MB to %s: %s", extract.size_mb(), target, extract.summary())
     log.info("Exported: %s. Failed: %s.", extract.table_names, failed)
     return extract
 
 
+def append_to_extract(stored: Release | None, target: str, name: str, rows: DataFrame, **properties) -> Extract:
+    """Add rows to a table of the `stored` extract, and update its manifests. Table and extract may be new."""
+    draft = Draft(rows.sparkSession, target, base=stored)
+    draft.append(name, rows)
+    draft.compact(name)
+
+    manifests = _manifests(draft, [SourceTable("", "", name, layout_of(rows))], {name: []}, {})
+    if stored:
+        others = {listing: stored.read(listing).where(F.col("table") != name) for listing in (store.TABLES, store.COLUMNS)}
+        manifests = {listing: entries.union(manifests[listing]).coalesce(1) for listing, entries in others.items()}
+    else:
+        manifests[store.RELATIONSHIPS] = literal_frame(rows.sparkSession, [], RELATIONSHIP_SCHEMA)
+        properties |= {"database": "", "failed_tables": [], "relationships": dict.fromkeys(RELATIONSHIP_KINDS, 0)}
+    draft.write_all(manifests)
+    return Extract(draft.publish(**properties))
+
+
 def arrange_for_lookups(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
     """The rows clustered and sorted by `columns`, and the Parquet options that add a Bloom filter for each.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stammwerk.catalog.discovery import file_inventory
+from stammwerk.extract.slim_copy import MAX_TABLE_MB, copy_report, copy_small_tables
 from stammwerk.plans.files import extract_folder
 from stammwerk.plans.handover import Handover
 from stammwerk.session import scratch_folder
@@ -52,3 +53,16 @@ def folder_extract(
     """Extract table files that have no catalog by the caller's keys and rules, and count their orphans."""
     folder = PlainFolder(spark, data_dir, tables, foreign_keys)
     return extract_folder(folder, rules, target or scratch_folder(spark, "extract"))
+
+
+def folder_slim_copy(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    tables: Sequence[str] | None = WAREHOUSE_TABLES,
+    max_table_mb: float = MAX_TABLE_MB,
+) -> DataFrame:
+    """Rank table files that have no statistics by their size on disk, and copy those within the size cap."""
+    target = target or scratch_folder(spark, "slim-copy")
+    copy = copy_small_tables(PlainFolder(spark, data_dir, tables), PlainFolder.DATABASE, target, max_table_mb)
+    return copy_report(copy).select("table_name", "size_bytes", "size_mb", "size_rank", "status", "row_count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stammwerk.functions.text import as_text
-from stammwerk.operators.frames import all_present, quoted, stack, sum_or_zero
+from stammwerk.operators.frames import all_present, literal_frame, quoted, stack, sum_or_zero
 from stammwerk.operators.joins import with_existence_flag
 
 KEY_FIGURES = ["row_count", "null_key_rows", "distinct_keys", "repeated_keys", "max_rows_per_key"]
@@ -66,7 +66,8 @@ def orphans_per_table(constraints: DataFrame, tables: Mapping[str, DataFrame]) -
             rows = checked.withColumn("_orphan", F.col("_orphan") | violates).drop("_found")
         return rows.agg(F.lit(name), F.count("*"), F.count_if("_orphan")).toDF("table_name", "row_count", "orphan_rows")
 
-    return stack(map(count, tables))
+    none = literal_frame(constraints.sparkSession, [], "table_name string, row_count bigint, orphan_rows bigint")
+    return stack([none, *map(count, tables)])
 
 
 def _between(constraints: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,9 @@
 """What every source offers: its catalog as five tables, and the rows of any table in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,9 @@ class Catalog:
     """The catalog of any number of databases, laid out as in `CATALOG_SCHEMAS` and loaded on first use.
 
     `object_id` is unique across databases. In a foreign key, the parent is the table that holds it.
-    `unreadable` maps each database that had to be skipped to the reason.
+    `unreadable` maps each database that had to be skipped to the reason, and `listed_databases` is the source's own
+    list, if it has one, which also names those without tables. A source of files has no storage statistics and gives
+    `file_sizes` instead: `object_id` and `size_bytes`.
 
     With `database`, `tables` holds only that database's, and the other frames keep to the range of their object ids.
     A range, unlike a join, is pushed into the scan, so little more than that database's share of the files is read.
@@ -46,6 +48,8 @@ class Catalog:
     load: Callable[[str], DataFrame]
     unreadable: Mapping[str, str] = field(default_factory=dict)
     database: str | None = None
+    listed_databases: Sequence[str] = ()
+    file_sizes: Callable[[], DataFrame] | None = None
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -74,6 +78,9 @@ class Catalog:
         ids = self._id_range(self.fk_columns, "ref_object_id")
         return self._load_range("cat_tables", "object_id", ids), self._load_range("cat_columns", "object_id", ids)
 
+    def has_tables(self) -> bool:
+        return not self.tables.isEmpty() if self.database is None else self._own_ids[0] is not None
+
     @cached_property
     def _own_ids(self) -> Row | None:
         return self._id_range(self.tables, "object_id")
@@ -121,6 +128,20 @@ class SourceTable:
         return f"{self.schema}.{self.name}"
 
 
+def catalog_rows(tables: Sequence[SourceTable]) -> dict[str, list[tuple]]:
+    """The catalog of tables of which only the columns are known. Their `object_id` is their place, from 1."""
+    return {
+        **{name: [] for name in CATALOG_SCHEMAS},
+        "cat_tables": [(number, table.database, table.schema, table.name) for number, table in enumerate(tables, 1)],
+        "cat_columns": [
+            (number, pos, pos, column.name, column.data_type, column.max_len, column.is_nullable)
+            for number, table in enumerate(tables, 1)
+            for pos, column in enumerate(table.columns, 1)
+        ],
+    }
+
+
+@runtime_checkable
 class Source(Protocol):
     """A source is only ever read."""
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.errors import TABLE_FAILURES, MissingInputError, SettingsError, describe_failure
-from stammwerk.operators.frames import literal_frame
+from stammwerk.operators.frames import literal_frame, stack
 from stammwerk.session import run_concurrently
-from stammwerk.sources.base import CATALOG_SCHEMAS, Catalog, SourceTable, layout_of
+from stammwerk.sources.base import CATALOG_SCHEMAS, Catalog, Source, SourceTable, catalog_rows, layout_of
 from stammwerk.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,11 @@ class DeliveredFolder(TableFolder):
         return self.table(delivered_name(table.name))
 
 
+def as_source(spark: SparkSession, source: str | Source) -> Source:
+    """A path stands for the delivered folder there."""
+    return source if isinstance(source, Source) else DeliveredFolder(spark, source)
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """A foreign key that the caller declares. Without `ref_columns` it points to the leading columns."""
@@ -106,13 +111,8 @@ class PlainFolder(TableFolder):
 
     def catalog(self, database: str | None = None) -> Catalog:
         ids = {name: number for number, name in enumerate(self._names, 1)}
-        rows = {name: [] for name in CATALOG_SCHEMAS}
-        rows["cat_tables"] = [(ids[name], self.DATABASE, self.SCHEMA, name) for name in self._names]
-        rows["cat_columns"] = [
-            (ids[name], pos, pos, column.name, column.data_type, column.max_len, column.is_nullable)
-            for name, frame in self.frames.items()
-            for pos, column in enumerate(layout_of(frame), 1)
-        ]
+        layouts = {name: layout_of(frame) for name, frame in self.frames.items()}
+        rows = catalog_rows([SourceTable(self.DATABASE, self.SCHEMA, name, layouts.get(name, ())) for name in ids])
 
         is_primary = {
             (name, self._positions(name, columns)): True
@@ -133,7 +133,22 @@ class PlainFolder(TableFolder):
             for index_id, ((name, positions), primary) in enumerate(is_primary.items(), 2)
             for place, position in enumerate(positions, 1)
         ]
-        return Catalog(lambda name: literal_frame(self.spark, rows[name], CATALOG_SCHEMAS[name]), database=database)
+        return Catalog(
+            lambda name: literal_frame(self.spark, rows[name], CATALOG_SCHEMAS[name]),
+            database=database,
+            file_sizes=lambda: self._file_sizes(ids),
+        )
+
+    def _file_sizes(self, ids: Mapping[str, int]) -> DataFrame:
+        """The summed length of each table's data files, from the listing alone. A table that is not there has none."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        nothing = literal_frame(self.spark, [(number, 0) for number in ids.values()], "object_id bigint, length bigint")
+        listings = [
+            reader.load(f"{self._folder.path}/{name}{EXTENSION}").select(F.lit(number).alias("object_id"), "length")
+            for name, number in ids.items()
+            if self._folder.exists(name + EXTENSION)
+        ]
+        return stack([nothing, *listings]).groupBy("object_id").agg(F.sum("length").alias("size_bytes"))
 
     def _is_readable(self, table: str) -> bool:
         if table not in self._names:

@@ -1,7 +1,7 @@
 """The ERP's business tables under readable names, from a delivered folder or from an extract."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +50,11 @@ def article_as(column: str) -> dict[str, str]:
 
 
 class MasterData:
-    """Opens each table on first use, with its column names in lower case."""
+    """Opens each table once, on first use, with its column names in lower case."""
 
     def __init__(self, openers: Mapping[str, Callable[[], DataFrame]], origin: str):
         self._openers = openers
+        self._opened: dict[str, DataFrame] = {}
         self.origin = origin
 
     @classmethod
@@ -80,37 +81,43 @@ class MasterData:
     def table(self, name: str) -> DataFrame:
         if name not in self._openers:
             raise MissingInputError(f"There is no extract or delivery with the table {name} at {self.origin}.")
-        frame = self._openers[name]()
-        return frame.toDF(*[column.lower() for column in frame.columns])
+        if name not in self._opened:
+            frame = self._openers[name]()
+            self._opened.setdefault(name, frame.toDF(*[column.lower() for column in frame.columns]))
+        return self._opened[name]
+
+    def require(self, names: Iterable[str]) -> None:
+        """Open these tables now, which fixes the files they consist of, or fail before any work is done."""
+        self.tables(names)
 
     def tables(self, names: Iterable[str] = BUSINESS_TABLES) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
-    @cached_property
+    @property
     def articles(self) -> DataFrame:
         return self.table("artikel")
 
-    @cached_property
+    @property
     def groups(self) -> DataFrame:
         return self.table("artikelgruppen")
 
-    @cached_property
+    @property
     def supplier_links(self) -> DataFrame:
         return self.table("artikellieferant")
 
-    @cached_property
+    @property
     def bom(self) -> DataFrame:
         return self.table("artikelstueckliste")
 
-    @cached_property
+    @property
     def sales_prices(self) -> DataFrame:
         return self.table("vkpreise")
 
-    @cached_property
+    @property
     def journal(self) -> DataFrame:
         return self.table("artikeljournal")
 
-    @cached_property
+    @property
     def decisions(self) -> DataFrame:
         return self.table("review_decisions")
 

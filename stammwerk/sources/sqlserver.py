@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,7 +23,10 @@ HASHABLE_TYPES = (*INTEGER_TYPES, "char", "nchar", "varchar", "nvarchar", "uniqu
 
 
 class SqlServer:
-    """Needs Microsoft's JDBC jar on Spark's class path, and a login that may read data and view database state."""
+    """Needs Microsoft's JDBC jar on Spark's class path, and a login that may read data.
+
+    Only table sizes need more, namely the right to view database state. Without it they are null.
+    """
 
     def __init__(self, spark: SparkSession, connection: Connection):
         self.spark = spark
@@ -33,7 +37,10 @@ class SqlServer:
         return read_relation(self.spark, self.connection, identifier(*name))
 
     def catalog(self, database: str | None = None) -> Catalog:
-        """A copy of the catalog, taken once. A database that cannot be read is recorded in `unreadable` and skipped."""
+        """The catalog, of which each table is copied once, when it is first used.
+
+        A database whose tables cannot be listed is recorded in `unreadable` and skipped.
+        """
         return self._catalog_copy(database)
 
     def read(self, table: SourceTable) -> DataFrame:
@@ -65,25 +72,27 @@ class SqlServer:
         databases = (listed if database is None else listed.where(F.col("name") == database)).collect()
         unreadable = {}
 
-        def try_copy(entry: Row) -> dict[str, DataFrame] | None:
+        def try_open(entry: Row) -> Callable[[str], DataFrame] | None:
+            views = SystemViews(lambda *name: self.view(entry.name, *name), entry.name, entry.database_id)
+            copy_of = cache(lambda name: materialize(views.catalog_table(name)))
             try:
-                frames = catalog_from_views(lambda *name: self.view(entry.name, *name), entry.name, entry.database_id)
-                return {name: materialize(frame) for name, frame in frames.items()}
+                copy_of("cat_tables")
             except TABLE_FAILURES as error:
                 unreadable[entry.name] = describe_failure(error)
                 log.warning("Skipping database %s: %s", entry.name, unreadable[entry.name])
                 return None
+            return copy_of
 
-        copies = [copy for copy in run_concurrently(self.spark, try_copy, databases) if copy]
+        readable = [copy_of for copy_of in run_concurrently(self.spark, try_open, databases) if copy_of]
         if database in unreadable:
             raise MissingInputError(f"Database {database} cannot be read: {unreadable[database]}")
 
         def load(name: str) -> DataFrame:
             layout = literal_frame(self.spark, [], CATALOG_SCHEMAS[name])
             typed = [F.col(column.name).cast(column.dataType) for column in layout.schema]
-            return stack([layout, *[copy[name].select(*typed) for copy in copies]])
+            return stack([layout, *run_concurrently(self.spark, lambda copy_of: copy_of(name).select(*typed), readable)])
 
-        return Catalog(load, unreadable, database)
+        return Catalog(load, unreadable, database, [entry.name for entry in databases])
 
 
 def readable_relation(table: SourceTable, types: Mapping[str, str]) -> str:
@@ -96,50 +105,71 @@ def readable_relation(table: SourceTable, types: Mapping[str, str]) -> str:
     return f"(SELECT {', '.join(terms)} FROM {name}) AS readable"
 
 
-def catalog_from_views(view: Callable[[str, str], DataFrame], database: str, database_id: int) -> dict[str, DataFrame]:
-    """The five catalog tables of one database, from a function that opens its system views."""
+@dataclass(frozen=True)
+class SystemViews:
+    """Builds the catalog tables of one database. Each opens only the system views that it needs."""
+
+    view: Callable[[str, str], DataFrame]
+    database: str
+    database_id: int
+
+    def catalog_table(self, name: str) -> DataFrame:
+        if name == "cat_fk_columns":
+            return self._fk_columns()
+        per_table = {
+            "cat_tables": self._tables,
+            "cat_columns": self._columns,
+            "cat_index_columns": self._index_columns,
+            "cat_partitions": self._partitions,
+        }
+        return per_table[name]().withColumn("object_id", self._server_wide("object_id"))
 
-    def server_wide(local_id: str) -> Column:
+    def _server_wide(self, local_id: str) -> Column:
         """Object numbers are 32 bits and repeat between databases, so the database's number goes in front."""
-        return F.lit(database_id << 32) + F.col(local_id).cast("long").bitwiseAND(0xFFFFFFFF)
-
-    schemas = view("sys", "schemas").select("schema_id", F.col("name").alias("schema_name"))
-    tables = view("sys", "tables").select("object_id", "schema_id", F.col("name").alias("table_name"))
-    tables = tables.join(schemas, "schema_id").withColumn("db_name", F.lit(database))
-
-    definitions = view("INFORMATION_SCHEMA", "COLUMNS").select(
-        F.col("table_schema").alias("schema_name"),
-        F.col("character_maximum_length").alias("max_len"),
-        *["table_name", "column_name", "ordinal_position", "data_type", "is_nullable"],
-    )
-    column_ids = view("sys", "columns").select("object_id", "column_id", F.col("name").alias("column_name"))
-    columns = column_ids.join(tables, "object_id").join(definitions, ["schema_name", "table_name", "column_name"])
-
-    indexes = view("sys", "indexes").select("object_id", "index_id", "is_primary_key", "is_unique")
-    members = view("sys", "index_columns").select(
-        "object_id", "index_id", "column_id", "key_ordinal", F.col("is_included_column").alias("is_included")
-    )
-    partitions = view("sys", "dm_db_partition_stats").select(
-        "object_id", "index_id", "partition_number", "row_count", "reserved_page_count"
-    )
-    per_table = {
-        "cat_tables": tables,
-        "cat_columns": columns,
-        "cat_index_columns": members.join(indexes, ["object_id", "index_id"]),
-        "cat_partitions": partitions,
-    }
-
-    fk_names = view("sys", "foreign_keys").select(F.col("object_id").alias("constraint_object_id"), "name")
-    fk_columns = view("sys", "foreign_key_columns").join(fk_names, "constraint_object_id")
-    return {
-        **{name: frame.withColumn("object_id", server_wide("object_id")) for name, frame in per_table.items()},
-        "cat_fk_columns": fk_columns.select(
-            server_wide("constraint_object_id").alias("constraint_id"),
+        return F.lit(self.database_id << 32) + F.col(local_id).cast("long").bitwiseAND(0xFFFFFFFF)
+
+    def _tables(self) -> DataFrame:
+        schemas = self.view("sys", "schemas").select("schema_id", F.col("name").alias("schema_name"))
+        tables = self.view("sys", "tables").select("object_id", "schema_id", F.col("name").alias("table_name"))
+        return tables.join(schemas, "schema_id").withColumn("db_name", F.lit(self.database))
+
+    def _columns(self) -> DataFrame:
+        definitions = self.view("INFORMATION_SCHEMA", "COLUMNS").select(
+            F.col("table_schema").alias("schema_name"),
+            F.col("character_maximum_length").alias("max_len"),
+            *["table_name", "column_name", "ordinal_position", "data_type", "is_nullable"],
+        )
+        ids = self.view("sys", "columns").select("object_id", "column_id", F.col("name").alias("column_name"))
+        return ids.join(self._tables(), "object_id").join(definitions, ["schema_name", "table_name", "column_name"])
+
+    def _index_columns(self) -> DataFrame:
+        indexes = self.view("sys", "indexes").select("object_id", "index_id", "is_primary_key", "is_unique")
+        members = self.view("sys", "index_columns").select(
+            "object_id", "index_id", "column_id", "key_ordinal", F.col("is_included_column").alias("is_included")
+        )
+        return members.join(indexes, ["object_id", "index_id"])
+
+    def _partitions(self) -> DataFrame:
+        """If the statistics are refused, row counts come from a view that every reader may see, and pages are null."""
+        partition = ["object_id", "index_id", "partition_number"]
+        try:
+            statistics = self.view("sys", "dm_db_partition_stats").select(*partition, "row_count", "reserved_page_count")
+            statistics.first()
+            return statistics
+        except TABLE_FAILURES as error:
+            log.warning("No table sizes for database %s: %s", self.database, describe_failure(error))
+            counts = self.view("sys", "partitions").select(*partition, F.col("rows").alias("row_count"))
+            return counts.withColumn("reserved_page_count", F.lit(None).cast("long"))
+
+    def _fk_columns(self) -> DataFrame:
+        names = self.view("sys", "foreign_keys").select(F.col("object_id").alias("constraint_object_id"), "name")
+        pairs = self.view("sys", "foreign_key_columns").join(names, "constraint_object_id")
+        return pairs.select(
+            self._server_wide("constraint_object_id").alias("constraint_id"),
             F.col("name").alias("fk_name"),
             F.col("constraint_column_id").alias("ord"),
-            server_wide("parent_object_id").alias("parent_object_id"),
+            self._server_wide("parent_object_id").alias("parent_object_id"),
             "parent_column_id",
-            server_wide("referenced_object_id").alias("ref_object_id"),
+            self._server_wide("referenced_object_id").alias("ref_object_id"),
             F.col("referenced_column_id").alias("ref_column_id"),
-        ),
-    }
+        )

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from stammwerk.errors import MissingInputError, NameCollisionError, SettingsError
 from stammwerk.extract import slim_copy, store
-from stammwerk.extract.jobs import sanitize_columns
+from stammwerk.extract.audit import audit_extract
+from stammwerk.extract.jobs import export_summary, sanitize_columns
 from stammwerk.extract.reconciliation import reconcile
 from stammwerk.extract.store import Extract
 from stammwerk.extract.writer import attach_constraints, extract_database, write_extract
-from stammwerk.sinks.publication import publish
+from stammwerk.quality.jobs import constraint_audit
+from stammwerk.sinks.publication import Draft, publish
 from stammwerk.sources.base import SourceColumn, SourceTable
+from stammwerk.statements import load_statement
 from tests.small_source import DATABASE, EDITED, SmallSource
-from tests.support import bag, plan_of, rows, rows_in_file_order, session_conf
+from tests.support import assert_matches_sql, bag, plan_of, rows, rows_in_file_order, session_conf
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +96,53 @@ def test_sql_sees_the_extract_and_leaves_no_views_behind(spark, extract):
     assert not spark.catalog.tableExists("KHKArtikel")
 
 
+def test_sql_sees_nothing_but_the_extract(spark, extract, target):
+    spark.range(9).write.parquet(target)
+    spark.range(9).createTempView("KHKArtikel")
+    spark.range(9).createTempView("unrelated")
+    spark.read.parquet(target).createGlobalTempView("shared")
+    try:
+        answer = extract.sql("SELECT artikelnummer FROM KHKArtikel ORDER BY 1 DESC")
+        assert rows(answer) == [("C",), ("B",), ("A",)] and answer.sparkSession is spark
+        for other in ("unrelated", "global_temp.shared", f"parquet.`{target}`"):
+            with pytest.raises((AnalysisException, MissingInputError)):
+                extract.sql(f"SELECT * FROM {other}")
+    finally:
+        spark.catalog.dropTempView("KHKArtikel")
+        spark.catalog.dropTempView("unrelated")
+        spark.catalog.dropGlobalTempView("shared")
+
+
+def test_an_audit_finds_violations_and_every_kind_of_damage(spark, target):
+    extract_database(SmallSource(spark), DATABASE, target)
+    assert bag(audit_extract(spark, target).tables, "status", "constraint_count") == {("intact", 0): 4}
+    extract = attach_constraints(SmallSource(spark), target)
+    assert rows(constraint_audit(spark, target), "fk_name", "orphan_rows") == [("fk1", 2)]
+
+    damaged = Draft(spark, target, base=extract.release)
+    damaged.write("KHKArtikelgruppen", extract.read("KHKArtikelgruppen").drop("mandant"))
+    damaged.write("KHKNummernkreise", extract.read("KHKNummernkreise").limit(0))
+    damaged.publish()
+    Path(extract.release.paths("KHKArtikel")[0], "part-9.parquet").write_text("made up for the test: not Parquet")
+    files = sorted(Path(target).rglob("*"))
+
+    audit = audit_extract(spark, target)
+    assert sorted(rows(audit.tables.drop("size_bytes"))) == [
+        ("KHKArtikel", "damaged", 3, None, 0, 0),
+        ("KHKArtikelLieferant", "intact", 2, 2, 1, 2),
+        ("KHKArtikelgruppen", "damaged", 0, 0, 0, 0),
+        ("KHKNummernkreise", "damaged", 1, 0, 0, 0),
+    ]
+    assert 0 < sum(size for (size,) in rows(audit.tables, "size_bytes")) < audit.size_mb * 1e6
+    assert sorted(Path(target).rglob("*")) == files
+
+
+def test_the_summary_gives_the_counts_and_the_size(spark, erp_dir, duck, target):
+    summary = export_summary(spark, erp_dir, target)
+    assert_matches_sql(summary.where("item <> 'size_bytes'"), duck, load_statement("export_counts"))
+    assert dict(rows(summary))["size_bytes"] == sum(file.stat().st_size for file in Path(target).rglob("part-*"))
+
+
 def test_reconciliation_notices_lost_and_altered_rows(spark, extract):
     source = SmallSource(spark)
     links, articles = source.contents["KHKArtikelLieferant"], source.contents["KHKArtikel"]

@@ -3,24 +3,30 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from stammwerk.catalog.discovery import file_inventory
+from stammwerk.catalog.discovery import file_inventory, table_inventory, user_databases
+from stammwerk.catalog.jobs import largest_tables
 from stammwerk.catalog.keys import foreign_key_pairs, key_columns
 from stammwerk.catalog.sizes import table_sizes
 from stammwerk.errors import MissingInputError, SettingsError
+from stammwerk.extract.slim_copy import copy_small_tables
 from stammwerk.extract.store import Extract
-from stammwerk.extract.writer import copy_database_table
+from stammwerk.extract.writer import copy_database_table, extract_database
+from stammwerk.operators.frames import literal_frame
 from stammwerk.plans.files import extract_folder
-from stammwerk.plans.jobs import WAREHOUSE_TABLES, folder_inventory
+from stammwerk.plans.jobs import WAREHOUSE_TABLES, folder_inventory, folder_slim_copy
+from stammwerk.plans.warehouse import extract_warehouse
 from stammwerk.settings import Connection, SelectionRules
-from stammwerk.sinks.publication import publish
+from stammwerk.sinks.publication import open_release, publish
 from stammwerk.sources import jdbc
 from stammwerk.sources.base import SourceTable
 from stammwerk.sources.folders import ForeignKey, PlainFolder
 from stammwerk.sources.masterdata import MasterData
 from stammwerk.sources.sqlserver import SqlServer, readable_relation
+from stammwerk.sources.warehouse import Warehouse
 from tests.support import bag, rows
 
 PRICES = [
@@ -46,13 +52,14 @@ SYSTEM_VIEWS = {
         "object_id int, index_id int, partition_number int, row_count long, reserved_page_count long",
         [(-5, 1, 1, 10, 32)],
     ),
+    "partitions": ("object_id int, index_id int, partition_number int, rows long", [(-5, 1, 1, 10)]),
     "foreign_keys": ("object_id int, name string", [(7, "FK_Preise")]),
     "foreign_key_columns": (
         "constraint_object_id int, constraint_column_id int, parent_object_id int, parent_column_id int, "
         "referenced_object_id int, referenced_column_id int",
         [(7, 1, 6, 3, -5, 1)],
     ),
-    "databases": ("name string, database_id int", [("Nord", 5), ("Offline", 6), ("Sued", 7)]),
+    "databases": ("name string, database_id int", [("Nord", 5), ("Offline", 6), ("Sued", 7), ("Leer", 8)]),
 }
 
 
@@ -93,17 +100,43 @@ def test_incomplete_connection_settings_are_named(spark):
         jdbc.read_relation(spark, Connection("jdbc:none", password_variable="UNSET_FOR_THIS_TEST"), "t")
 
 
-def test_the_server_catalog_keeps_databases_apart_and_skips_unreadable_ones(spark, frame):
-    class ServerOfViews(SqlServer):
-        def view(self, *name: str):
-            if name[0] == "Offline":
-                raise MissingInputError("The database is offline.")
-            return frame(*SYSTEM_VIEWS[name[-1]])
+def test_a_copied_table_keeps_its_binary_columns(spark, frame, database, target):
+    frame("k int, picture binary, locked boolean", [(1, b"abc", None)]).write.jdbc(database.url, "pictures")
+    assert rows(copy_database_table(spark, database, "pictures", ["k"], target).read("pictures")) == [(1, b"abc", None)]
 
-        def read_divided(self, table, types, key):
-            return types, key
 
-    server = ServerOfViews(spark, Connection())
+class ServerOfViews(SqlServer):
+    """Answers from `SYSTEM_VIEWS`, but for the `refused` ones, and remembers what was `asked`."""
+
+    def __init__(self, spark, refused: tuple[str, ...] = ()):
+        super().__init__(spark, Connection())
+        self.refused, self.asked = refused, set()
+
+    def view(self, *name: str):
+        self.asked.add(name[-1])
+        if name[0] == "Offline":
+            raise MissingInputError("The database is offline.")
+        if name[-1] in self.refused:
+            raise MissingInputError("Permission denied.")
+        schema, contents = SYSTEM_VIEWS[name[-1]]
+        return literal_frame(self.spark, [] if name[0] == "Leer" else contents, schema)
+
+    def read_divided(self, table, types, key):
+        return literal_frame(self.spark, [(str(types), str(key))], "types string, key string")
+
+
+def test_a_plain_reader_can_extract_and_count_but_gets_no_sizes(spark, target):
+    server = ServerOfViews(spark, refused=("dm_db_partition_stats",))
+    assert extract_database(server, "Nord", target).table_names == ["Artikel", "Preise"]
+    assert not server.asked & {"dm_db_partition_stats", "partitions"}
+    assert rows(table_inventory(server.catalog("Nord")), "table_name", "row_count") == [("Artikel", 10)]
+    with pytest.raises(MissingInputError, match="no table sizes"):
+        copy_small_tables(server, "Nord", target)
+    assert Extract.open(spark, target).table_names == ["Artikel", "Preise"]
+
+
+def test_the_server_catalog_keeps_databases_apart_and_skips_unreadable_ones(spark):
+    server = ServerOfViews(spark)
     catalog = server.catalog()
     assert catalog.unreadable == {"Offline": "The database is offline."}
     for table, columns, expected in [
@@ -112,7 +145,9 @@ def test_the_server_catalog_keeps_databases_apart_and_skips_unreadable_ones(spar
         (table_sizes(catalog), ["row_count", "size_mb"], (10, Decimal("0.3"))),
     ]:
         assert sorted(rows(table, "db_name", *columns)) == [("Nord", *expected), ("Sued", *expected)]
-    assert server.read(SourceTable("Sued", "dbo", "Artikel")) == ({"Nr": "nvarchar"}, ["Nr"])
+    assert rows(server.read(SourceTable("Sued", "dbo", "Artikel"))) == [(str({"Nr": "nvarchar"}), str(["Nr"]))]
+    assert rows(user_databases(catalog)) == [("Leer",), ("Nord",), ("Offline",), ("Sued",)]
+    assert sorted(rows(largest_tables(spark, server), "db_name", "size_rank")) == [("Nord", 1), ("Sued", 1)]
     with pytest.raises(MissingInputError, match="Offline cannot be read"):
         server.catalog("Offline")
 
@@ -159,6 +194,42 @@ def test_a_folder_without_a_catalog(spark, frame, tmp_path, target):
         PlainFolder(spark, str(tmp_path), ["stock", "parts"], [ForeignKey("stock", ("typo",), "parts")]).catalog()
 
 
+def test_a_folder_is_measured_by_its_files_and_copied_within_the_cap(spark, erp_dir, tmp_path, target):
+    source = spark.read.parquet(f"{erp_dir}/events.parquet")
+    source.repartition(3).write.parquet(str(tmp_path / "small.parquet"))
+    # Made up for the test: neither is a Parquet file, and the large one must never be read.
+    (tmp_path / "large.parquet").write_bytes(bytes(1_310_720))
+    (tmp_path / "broken.parquet").write_bytes(bytes(1_048_576))
+    small_bytes = sum(file.stat().st_size for file in Path(tmp_path, "small.parquet").glob("part-*"))
+
+    report = sorted(rows(folder_slim_copy(spark, str(tmp_path), target, None, max_table_mb=1)))
+    assert report[:2] == [("broken", 1_048_576, 1, 2, "failed", None), ("large", 1_310_720, Decimal("1.3"), 1, "skipped", None)]
+    assert (*report[2][:2], *report[2][3:]) == ("small", small_bytes, 3, "copied", source.count())
+    with pytest.raises(MissingInputError, match="no table sizes"):
+        folder_slim_copy(spark, str(tmp_path), target, ["absent"])
+    assert bag(open_release(spark, target).read("default.small")) == bag(source)
+
+
+def test_tables_of_the_spark_catalog_are_listed_and_extracted(spark, frame, tmp_path, target):
+    for database in ("werk", "ohne_tabellen"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / database}'")
+    seen = datetime(2026, 1, 2)
+    articles = frame("bild binary, gesperrt boolean, am timestamp_ntz", [(b"x", True, seen), (None, None, None)])
+    for name in ("artikel", "journal", "lager"):
+        articles.write.saveAsTable(f"werk.{name}")
+    (tmp_path / "werk" / "lager" / "part-9.parquet").write_text("made up for the test: not a Parquet file")
+
+    run = extract_warehouse(Warehouse(spark, ["werk", "ohne_tabellen"]), "werk", target)
+    assert sorted(rows(run.outcomes())) == [
+        ("ohne_tabellen", None, "no_tables", None, None),
+        ("werk", "artikel", "exported", 2, 3),
+        ("werk", "journal", "not_selected", None, None),
+        ("werk", "lager", "failed", None, None),
+    ]
+    assert bag(run.extract.read("artikel")) == Counter([(None, 1, seen), (None, 0, None)])
+    assert run.extract.size_mb() > 0
+
+
 def test_the_warehouse_inventory_has_every_column_and_exact_counts(spark, erp_dir, duck):
     expected = [
         (name, pos, column, len(duck.view(name)))
