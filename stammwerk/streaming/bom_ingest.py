@@ -6,15 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stammwerk.articles import article_keys
 from stammwerk.bom.graph import LINE_KEY
+from stammwerk.extract.store import Extract
+from stammwerk.extract.writer import append_to_extract
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.joins import lookup
 from stammwerk.operators.lineage import materialize
+from stammwerk.sinks.publication import latest_release
 from stammwerk.sources.masterdata import article_in
-from stammwerk.streaming.inbox import BOM_SCHEMA, start
+from stammwerk.streaming.inbox import start
+
+BOM_LINES = "bom_lines"
 
 
 def with_line_status(lines: DataFrame, known_articles: DataFrame) -> DataFrame:
-    """Add `status`: 'null_key', 'unknown_assembly', 'unknown_component' or 'ok'. Works on batches and streams."""
+    """Add `status`: 'null_key', 'unknown_assembly', 'unknown_component' or 'ok'."""
     checked = lines
     for column in ("stueckliste", "element"):
         checked = lookup(checked, known_articles.withColumn(f"known_{column}", F.lit(True)), article_in(column))
@@ -28,16 +33,27 @@ def with_line_status(lines: DataFrame, known_articles: DataFrame) -> DataFrame:
 
 
 def start_bom_ingest(lines: DataFrame, articles: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Append every line with its status to the table at `target`.
+    """Append every line with its status to the table `bom_lines` of the extract at `target`, which need not exist yet.
 
-    The file sink's own log makes each line visible exactly once. The article keys are prepared once, not per batch.
+    The article keys are prepared once, not per batch.
     """
-    checked = with_line_status(lines, materialize(article_keys(articles)))
-    return start(lines.sparkSession, checked.writeStream.format("parquet").option("path", target), target, interval)
+    known_articles = materialize(article_keys(articles))
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        record_batch(with_line_status(batch, known_articles), batch_id, target)
+
+    return start(lines.sparkSession, lines.writeStream.foreachBatch(ingest), target, interval)
+
+
+def record_batch(checked: DataFrame, batch_id: int, target: str) -> None:
+    """The lines, the manifests and the batch's id become visible in one step, so a replayed batch adds nothing."""
+    stored = latest_release(checked.sparkSession, target)
+    if stored is None or stored.properties.get("last_bom_batch", -1) < batch_id:
+        append_to_extract(stored, target, BOM_LINES, checked, last_bom_batch=batch_id)
 
 
 def ingested_totals(spark: SparkSession, target: str) -> DataFrame:
     """The lines and quantity loaded so far, per assembly and status."""
-    lines = spark.read.schema(f"{BOM_SCHEMA}, status string").parquet(target)
+    lines = Extract.open(spark, target).read(BOM_LINES)
     totals = F.count("*").alias("line_count"), F.sum("menge").alias("menge")
     return lines.groupBy("mandant", "stueckliste", "status").agg(*totals)

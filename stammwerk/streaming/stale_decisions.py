@@ -1,8 +1,8 @@
 """Alerts for articles that changed shortly after somebody ruled on them.
 
 Either event may arrive any time after the other, so none can be forgotten. A stream-stream join would hold them all
-in its state and keep a busy article in one task. Here they are kept in a table, of which a batch reads only the
-days around its own events, and paired by a batch join that Spark can split.
+in its state and keep a busy article in one task. Here they are kept in a table with one part per period, of which
+a batch reads only the periods around its own events, and paired by a batch join in tiles.
 """
 
 from datetime import timedelta
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stammwerk.operators.frames import all_present
-from stammwerk.sinks.publication import Draft, latest_release, open_release
+from stammwerk.operators.joins import tiled_join
+from stammwerk.operators.lineage import materialize
+from stammwerk.session import side_by_side
+from stammwerk.sinks.publication import FOLDERS_PER_MERGE, Draft, latest_release, open_release
 from stammwerk.sources.masterdata import ARTICLE_KEY
 from stammwerk.streaming.inbox import start
 
@@ -41,44 +44,51 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 def as_events(rows: DataFrame, kind: str) -> DataFrame:
     events = rows.select(*ARTICLE_KEY, *KINDS[kind]).toDF(*ARTICLE_KEY, *EVENT_FIELDS)
     complete = events.where(all_present([*ARTICLE_KEY, "at"]))
-    return complete.withColumns({"kind": F.lit(kind), "day": F.unix_date(F.to_date("at"))})
+    period = F.floor(F.unix_date(F.to_date("at")) / STALE_WITHIN.days)
+    return complete.withColumns({"kind": F.lit(kind), "period": period})
 
 
 def record_batch(batch: DataFrame, target: str) -> None:
     """Store the batch's new events and the alerts they complete, in one step. A replayed batch adds nothing."""
     spark = batch.sparkSession
-    stored = latest_release(spark, target)
-    known = _events_near(batch, stored.read(EVENTS)) if stored else batch.where(F.lit(False))
-    unseen = batch.distinct().join(known, ["kind", "id"], "left_anti")
-
-    draft = Draft(spark, target, base=stored)
-    new = draft.append(EVENTS, unseen.select(*batch.columns).sortWithinPartitions("day"))
-    draft.append(ALERTS, stale_pairs(new, new.unionByName(known)).unionByName(stale_pairs(known, new)))
+    draft = Draft(spark, target, base=latest_release(spark, target))
+    touched = {period for (period,) in batch.select("period").distinct().collect()}
+    nearby = {period + shift for period in touched for shift in (-1, 0, 1)}
+    known = draft.read_parts(EVENTS, nearby) if EVENTS in draft.datasets else batch.limit(0)
+    new = materialize(batch.distinct().join(known, ["kind", "id"], "left_anti").select(*batch.columns))
+
+    def store_events() -> None:
+        scattered = [period for period in touched if draft.parts(EVENTS)[period] >= FOLDERS_PER_MERGE - 1]
+        gathered = new.unionByName(draft.read_parts(EVENTS, scattered)) if scattered else new
+        draft.write_parts(EVENTS, gathered, F.col("period"), replacing=scattered)
+
+    def store_alerts() -> None:
+        draft.append(ALERTS, stale_pairs(new, known))
+        draft.compact(ALERTS)
+
+    side_by_side(spark, store_events, store_alerts)
     draft.publish()
 
 
-def stale_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The decisions among the `earlier` events, each with the changes among the `later` ones that make it stale.
+def stale_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Each decision with the changes that make it stale, where at least one of the two is `new`.
 
     Time is cut into periods as long as the deadline. A decision meets only the changes of its own period and the
     next, so a busy article's events are never compared with distant ones.
     """
-    period = F.floor(F.col("day") / STALE_WITHIN.days)
+    events = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    period, is_new = F.col("period"), F.col("is_new")
 
-    def of_kind(events: DataFrame, kind: str, *periods: Column) -> DataFrame:
-        chosen = events.where(F.col("kind") == kind).select(*ARTICLE_KEY, *EVENT_FIELDS, F.explode(F.array(*periods)))
-        return chosen.toDF(*ARTICLE_KEY, *KINDS[kind], "period")
+    def of_kind(kind: str, periods: Column, of_new_decisions: Column) -> DataFrame:
+        chosen = events.where(F.col("kind") == kind).withColumn("of_new_decision", F.explode(of_new_decisions))
+        placed = chosen.select(*ARTICLE_KEY, *EVENT_FIELDS, "of_new_decision", F.explode(periods))
+        return placed.toDF(*ARTICLE_KEY, *KINDS[kind], "of_new_decision", "period")
 
+    decisions = of_kind("decision", F.array(period, period + 1), F.array(is_new))
+    changes = of_kind("change", F.array(period), F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
     delay = F.col("changed_at") - F.col("decided_at")
     return (
-        of_kind(earlier, "decision", period, period + 1)
-        .join(of_kind(later, "change", period), [*ARTICLE_KEY, "period"])
+        tiled_join(decisions, changes, [*ARTICLE_KEY, "period", "of_new_decision"])
         .where((delay > F.lit(timedelta(0))) & (delay <= F.lit(STALE_WITHIN)))
         .select("decision_id", "change_id", *ARTICLE_KEY, "reviewer", "op", "decided_at", "changed_at")
     )
-
-
-def _events_near(batch: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored events that can repeat or pair with one of the batch. The range lets the scan skip all others."""
-    first, last = batch.agg(F.min("day") - STALE_WITHIN.days, F.max("day") + STALE_WITHIN.days).first()
-    return events.where(F.col("day").between(first, last))

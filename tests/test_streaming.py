@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from stammwerk.extract.store import Extract
+from stammwerk.extract.writer import write_extract
 from stammwerk.sinks.keyed import read_current
+from stammwerk.sinks.publication import FOLDERS_PER_MERGE, Draft, open_release
+from stammwerk.sources.base import SourceTable
 from stammwerk.streaming import bom_ingest, journal, stale_decisions
 from stammwerk.streaming.inbox import BOM_SCHEMA, DECISION_SCHEMA, JOURNAL_SCHEMA, STATE_ON_DISK, read_inbox
 from tests.support import bag, rows
@@ -66,6 +70,15 @@ def test_bom_lines_are_appended_exactly_once(spark, frame, deliver, target):
             (1, "A", "unknown_component", 1, 1),
         ]
     )
+    counts = "SELECT `table`, rows, (SELECT count(*) FROM bom_lines) FROM _tables"
+    assert rows(Extract.open(spark, target).sql(counts)) == [("bom_lines", 6, 6)]
+
+
+def test_bom_lines_join_the_tables_of_an_existing_extract(spark, frame, target):
+    write_extract(spark, lambda _: spark.range(3), "Firma", [SourceTable("Firma", "dbo", "KHKArtikel")], target)
+    for batch_id in (0, 1, 1):
+        bom_ingest.record_batch(frame("element string", [("A",)]), batch_id, target)
+    assert sorted(rows(Extract.open(spark, target).read("_tables"), "table", "rows")) == [("KHKArtikel", 3), ("bom_lines", 2)]
 
 
 def test_a_late_change_does_not_displace_a_newer_verdict(spark, deliver, target):
@@ -112,3 +125,15 @@ def test_alerts_cover_seven_days_whichever_side_comes_first(spark, deliver, targ
         (1, 4),
         (2, 3),
     ]
+
+
+def test_a_batch_reads_few_folders_however_many_came_before(spark, frame, target, monkeypatch):
+    folders_read, read = [], Draft.read
+    monkeypatch.setattr(Draft, "read", lambda draft, *what: folders_read.extend(map(len, what[1:])) or read(draft, *what))
+    decision = stale_decisions.as_events(frame(DECISION_SCHEMA, [(1, 1, "A", None, START)]), "decision")
+    batches = FOLDERS_PER_MERGE + 3
+    for n in range(1, batches + 1):
+        changes = [change(n, "U", "A", timedelta(seconds=n)), change(-n, "U", "A", timedelta(days=-30 * n))]
+        stale_decisions.record_batch(decision.union(stale_decisions.as_events(frame(JOURNAL_SCHEMA, changes), "change")), target)
+    assert sorted(rows(stale_decisions.read_alerts(spark, target), "change_id")) == [(n + 1,) for n in range(batches)]
+    assert max(folders_read) < FOLDERS_PER_MERGE > len(open_release(spark, target).paths(stale_decisions.ALERTS))
