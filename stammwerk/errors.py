@@ -24,6 +24,10 @@ class NameCollisionError(StammwerkError):
     """Two source tables would be stored under one name."""
 
 
+class BrokenReferenceError(StammwerkError):
+    """Load files name something that is not loaded with them."""
+
+
 class ConcurrentUpdateError(StammwerkError):
     """Another run published to the same target while this one was updating it."""
 

@@ -3,7 +3,8 @@ tree AS MATERIALIZED ${group_hierarchy},
 placed AS (
     SELECT mandant, artikelnummer, artikelgruppe, parent_group
     FROM ${migration_scope} JOIN tree USING (mandant, artikelgruppe)
-    WHERE migrieren = 'Ja' AND status = 'ok'
+    SEMI JOIN (FROM ${product_import} WHERE status = 'ready') USING (mandant, artikelnummer)
+    WHERE status = 'ok'
     UNION ALL
     SELECT p.mandant, p.artikelnummer, t.artikelgruppe, t.parent_group
     FROM placed p JOIN tree t ON t.mandant = p.mandant AND t.artikelgruppe = p.parent_group

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stammwerk.migration import categories, decisions, harmonisation, load_tables, numbers, scope
+from stammwerk.migration import categories, decisions, delivery, harmonisation, load_tables, numbers, review_lists, scope
 from stammwerk.migration.successors import successor_chains
 from stammwerk.session import scratch_folder
+from stammwerk.settings import DEFAULTS, Settings
 from stammwerk.sinks.publication import publish_table
 from stammwerk.sources.masterdata import MasterData
 
 
-def successor_mapping(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def successor_mapping(
+    spark: SparkSession, data_dir: str, target: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Publish the mapping from each retired number to the end of its replacement chain."""
-    return publish_table("successor_mapping", successor_chains(MasterData.open(spark, data_dir).articles), target)
+    mapping = successor_chains(MasterData.open(spark, data_dir).articles)
+    return publish_table("successor_mapping", mapping, target, format)
 
 
 def review_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -21,11 +25,13 @@ def review_merge(spark: SparkSession, data_dir: str, target: str | None = None)
     return decisions.merge_decisions(data.decisions, data.articles, target).read(decisions.OVERRIDES)
 
 
-def migration_scope(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def migration_scope(
+    spark: SparkSession, data_dir: str, target: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Publish the migration list: whether each article migrates, why not, and what was overridden by hand."""
     data = MasterData.open(spark, data_dir)
     listed = scope.migration_list(data.articles, data.decisions, data.supplier_links, data.sales_prices, data.bom)
-    return publish_table("migration_list", listed, target)
+    return publish_table("migration_list", listed, target, format)
 
 
 def scope_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +51,22 @@ def number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.number_ranges(MasterData.open(spark, data_dir).articles)
 
 
-def number_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def number_bridge(
+    spark: SparkSession, data_dir: str, target: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Number the migrating articles consecutively, and publish the bridge from every old number."""
     data = MasterData.open(spark, data_dir)
-    return publish_table("number_bridge", numbers.number_bridge(numbers.routes(data.articles, data.decisions)), target)
+    bridge = numbers.number_bridge(numbers.routes(data.articles, data.decisions))
+    return publish_table("number_bridge", bridge, target, format)
 
 
-def part_number_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def part_number_lookup(
+    spark: SparkSession, data_dir: str, target: str | None = None, format: str = "parquet"
+) -> DataFrame:
     """Publish a lookup from any known number of an article to the article that is current today."""
     data = MasterData.open(spark, data_dir)
     entries = numbers.alias_lookup(data.articles, data.supplier_links, successor_chains(data.articles))
-    return publish_table("part_number_lookup", entries.sortWithinPartitions("search_key"), target)
+    return publish_table("part_number_lookup", entries.sortWithinPartitions("search_key"), target, format)
 
 
 def group_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,23 +76,23 @@ def group_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the category load files per tenant: the groups that migrating products need, with their ancestors."""
+    """Publish the category load files per tenant: the groups that ready products need, with their ancestors."""
     data = MasterData.open(spark, data_dir)
-    rows = load_tables.category_rows(categories.group_tree(data.groups), data.groups, data.articles, data.decisions)
+    rows = load_tables.category_rows(categories.group_tree(data.groups), data.groups, _products(data))
     return load_tables.publish_load_files(rows, target or scratch_folder(spark, "categories"), "left_out")
 
 
 def supplier_terms_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the purchase terms of the migrating articles as load files per tenant, with unusable ones rejected."""
     data = MasterData.open(spark, data_dir)
-    rows = load_tables.supplier_term_rows(data.supplier_links, scope.verdicts(data.articles, data.decisions))
+    rows = load_tables.supplier_term_rows(data.supplier_links, _products(data))
     return load_tables.publish_load_files(rows, target or scratch_folder(spark, "supplier-terms"), "rejected")
 
 
 def product_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the product load files per tenant, with incomplete products held apart."""
     data = MasterData.open(spark, data_dir)
-    products = load_tables.product_rows(data.articles, data.decisions, categories.group_tree(data.groups), data.bom)
+    products = load_tables.product_rows(_products(data), categories.group_tree(data.groups), data.bom)
     return load_tables.publish_load_files(products, target or scratch_folder(spark, "products"), "held")
 
 
@@ -92,6 +103,28 @@ def bom_import(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return load_tables.publish_load_files(lines, target or scratch_folder(spark, "bom-lines"), "rejected")
 
 
+def migration_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    decisions_dir: str | None = None,
+) -> DataFrame:
+    """Publish all load files as one delivery in which every reference resolves, and list its control totals."""
+    data, verdicts = MasterData.open(spark, data_dir), MasterData.open(spark, decisions_dir or data_dir).decisions
+    delivered = delivery.publish_delivery(data, verdicts, target or scratch_folder(spark, "delivery"), settings.go_live)
+    return delivered.read(delivery.CONTROL_TOTALS)
+
+
+def review_package(
+    spark: SparkSession, data_dir: str, target: str | None = None, decisions_dir: str | None = None
+) -> DataFrame:
+    """Publish the eight migration lists as CSV from one state of the data, and measure the files."""
+    data, verdicts = MasterData.open(spark, data_dir), MasterData.open(spark, decisions_dir or data_dir).decisions
+    package = review_lists.publish_review_lists(data, verdicts, target or scratch_folder(spark, "review-lists"))
+    return review_lists.package_contents(package)
+
+
 def tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the article numbers that several tenants use, and whether they describe them alike."""
     return harmonisation.tenant_conflicts(MasterData.open(spark, data_dir).articles)
@@ -101,3 +134,7 @@ def unit_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of a unit of measure, with a proposed standard spelling."""
     data = MasterData.open(spark, data_dir)
     return harmonisation.unit_spellings(data.articles, data.supplier_links)
+
+
+def _products(data: MasterData) -> DataFrame:
+    return load_tables.migrating_products(data.articles, data.decisions)

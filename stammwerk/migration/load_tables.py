@@ -1,6 +1,6 @@
 """The load tables for the new system, split into what is ready and what needs attention."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.functions.flags import is_set
@@ -16,9 +16,14 @@ from stammwerk.sinks.publication import Draft
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY, TENANT
 
 READY = "ready"
+TERM_KEY = [*ARTICLE_KEY, "lieferant", "mindestbestellmenge", "einkaufsmengeneinheit"]
 
 
-def product_rows(articles: DataFrame, decisions: DataFrame, tree: DataFrame, bom: DataFrame) -> DataFrame:
+def is_ready() -> Column:
+    return F.col("status") == READY
+
+
+def migrating_products(articles: DataFrame, decisions: DataFrame) -> DataFrame:
     """One product per migrating article, under its original number. Without a name or number it is 'held'."""
     facts = {
         "product_name": empty_to_null(strip(F.min("bezeichnung1"))),
@@ -27,29 +32,28 @@ def product_rows(articles: DataFrame, decisions: DataFrame, tree: DataFrame, bom
         "sellable": F.max(is_set("istverkaufsartikel")),
         "purchasable": F.max(is_set("istbestellartikel")),
     }
-    products = with_bom_flag(verdicts(articles, decisions, **facts).where(migrates()), bom)
+    status = F.when(F.col("product_name").isNull() | is_blank("artikelnummer"), "held").otherwise(READY)
+    return verdicts(articles, decisions, **facts).where(migrates()).withColumn("status", status)
+
+
+def product_rows(products: DataFrame, tree: DataFrame, bom: DataFrame) -> DataFrame:
+    """The `migrating_products` in the terms of the new system."""
     categories = tree.select(*GROUP_KEY, group_path().alias("category"))
     kind = F.col("artikelart")
-    return lookup(products, categories, GROUP_KEY).select(
+    return lookup(with_bom_flag(products, bom), categories, GROUP_KEY).select(
         *ARTICLE_KEY,
         "product_name",
         F.when(kind == 1, "service").when(kind == 2, "combination").otherwise("goods").alias("product_type"),
-        *["sellable", "purchasable", "has_bom", "category"],
-        F.when(F.col("product_name").isNull() | is_blank("artikelnummer"), "held").otherwise(READY).alias("status"),
+        *["sellable", "purchasable", "has_bom", "category", "status"],
     )
 
 
-def category_rows(tree: DataFrame, groups: DataFrame, articles: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One category per product group, with the migrating `products` in or below it. Load them by rising `depth`.
+def category_rows(tree: DataFrame, groups: DataFrame, products: DataFrame) -> DataFrame:
+    """One category per product group, with the ready `products` in or below it. Load them by rising `depth`.
 
     A group on a parent 'cycle' cannot be loaded, and an 'unused' one need not be. A nameless one goes by its code.
     """
-    product_counts = (
-        verdicts(articles, decisions, artikelgruppe=F.min("artikelgruppe"))
-        .where(migrates())
-        .groupBy(*GROUP_KEY)
-        .count()
-    )
+    product_counts = products.where(is_ready()).groupBy(*GROUP_KEY).count()
     names = groups.groupBy(*GROUP_KEY).agg(F.min(empty_to_null(strip("bezeichnung"))).alias("name"))
     status = F.when(F.col("lineage").isNull(), "cycle").when(F.col("products").isNull(), "unused").otherwise(READY)
     return (
@@ -67,19 +71,23 @@ def category_rows(tree: DataFrame, groups: DataFrame, articles: DataFrame, decis
     )
 
 
-def supplier_term_rows(supplier_links: DataFrame, article_verdicts: DataFrame) -> DataFrame:
-    """The distinct purchase terms of the migrating articles, each with what keeps it from being loaded, if anything.
+def supplier_term_rows(supplier_links: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct purchase terms of the migrating products, each with what keeps it from being loaded, if anything.
 
-    Terms of a retired article are not moved to its successor, because they were quoted for another product.
+    Ready terms belong to a ready product and are unique in `TERM_KEY`: where several usable ones share a key, all
+    are 'conflicting_terms'. Terms of a retired article are not moved to its successor, which is another product.
     """
-    status = (
+    defect = (
         F.when(is_blank("lieferant"), "no_supplier")
         .when(~F.coalesce(is_priced(), F.lit(False)), "no_price")
         .when(~has_possible_discount(), "bad_discount")
-        .otherwise(READY)
+        .when(~is_ready(), "held_product")
     )
-    terms = lookup(supplier_links, article_verdicts.where(migrates()).select(*ARTICLE_KEY), ARTICLE_KEY, "left_semi")
-    return terms.distinct().withColumn("status", status)
+    terms = lookup(supplier_links.distinct(), products.select(*ARTICLE_KEY, "status"), ARTICLE_KEY, "inner")
+    terms = materialize(terms.withColumn("status", defect.otherwise(READY)))
+    rivals = terms.where(is_ready()).groupBy(*TERM_KEY).agg(F.count("*").alias("_rivals")).where(F.col("_rivals") > 1)
+    status = F.when(is_ready() & F.col("_rivals").isNotNull(), "conflicting_terms").otherwise(F.col("status"))
+    return lookup(terms, rivals, TERM_KEY, nulls_match=True).withColumn("status", status).drop("_rivals")
 
 
 def bom_rows(bom: DataFrame, routes: DataFrame) -> DataFrame:
@@ -111,12 +119,11 @@ def publish_load_files(rows: DataFrame, target: str, set_aside_as: str, format:
     Returns all rows. They are computed once, and no shuffle gathers a tenant, so a large one is written in parallel.
     """
     rows = materialize(rows)
-    is_ready = F.col("status") == READY
     draft = Draft(rows.sparkSession, target)
     side_by_side(
         rows.sparkSession,
-        lambda: draft.write(READY, rows.where(is_ready).drop("status"), format, partition_by=TENANT),
-        lambda: draft.write(set_aside_as, rows.where(~is_ready), format),
+        lambda: draft.write(READY, rows.where(is_ready()).drop("status"), format, partition_by=TENANT),
+        lambda: draft.write(set_aside_as, rows.where(~is_ready()), format),
     )
     draft.publish()
     return rows

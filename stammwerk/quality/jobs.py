@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from stammwerk.catalog.keys import foreign_key_pairs, foreign_keys, unique_keys
 from stammwerk.catalog.relationships import inferred_relationships
 from stammwerk.catalog.selection import selected_tables
-from stammwerk.quality import articles, estimates, keys, profile, quarantine
+from stammwerk.extract.store import Extract
+from stammwerk.quality import articles, cleansing, estimates, keys, profile, quarantine
 from stammwerk.session import scratch_folder
 from stammwerk.settings import DEFAULTS, Settings
+from stammwerk.sinks.publication import latest_release
 from stammwerk.sources.base import Catalog
 from stammwerk.sources.folders import DeliveredFolder, delivered_name, is_delivered_as
 from stammwerk.sources.masterdata import ARTICLE_REFERENCES, BUSINESS_TABLES, MasterData
@@ -46,8 +48,17 @@ def orphan_quarantine(spark: SparkSession, data_dir: str, target: str | None = N
     return written.read(quarantine.ORPHANS)
 
 
+def cleanse_master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the tables with references, units and names safely repaired, and list every change."""
+    tables = MasterData.open(spark, data_dir).tables(cleansing.CLEANSED_TABLES)
+    return cleansing.cleanse(tables, target or scratch_folder(spark, "cleansed")).read(cleansing.CHANGE_LOG)
+
+
 def constraint_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the rows of the business tables that violate each declared foreign key."""
+    """Count the rows of the business tables that violate each declared foreign key, in a delivery or an extract."""
+    if latest_release(spark, data_dir):
+        extract = Extract.open(spark, data_dir)
+        return keys.audit_constraints(extract.constraints(), extract.tables())
     source = DeliveredFolder(spark, data_dir)
     catalog = source.catalog(settings.database)
     internal = foreign_key_pairs(catalog).where(F.col("ref_db_name") == F.col("db_name"))

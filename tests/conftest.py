@@ -6,6 +6,7 @@ import pytest
 from stammwerk.operators.frames import literal_frame
 from stammwerk.session import build_session
 from tests.odd_rows import with_odd_rows
+from tests.small_company import write_company
 from tests.support import open_in_duckdb
 
 
@@ -34,6 +35,11 @@ def erp_dir(samples, tmp_path_factory) -> str:
     return with_odd_rows(samples / "sf0.001", tmp_path_factory.mktemp("erp"))
 
 
+@pytest.fixture(scope="session")
+def company_dir(samples, tmp_path_factory) -> str:
+    return write_company(samples / "sf0.001", tmp_path_factory.mktemp("company"))
+
+
 @pytest.fixture(scope="session")
 def duck(erp_dir):
     return open_in_duckdb(erp_dir)
