@@ -39,7 +39,7 @@ def test_a_stream_catches_up_and_stops(spark, erp_dir, duck, tmp_path, target):
     inbox.mkdir()
     shutil.copy(f"{erp_dir}/artikelstueckliste.parquet", inbox)
     assert cli.main(["stream", "bom-lines", "--inbox", str(inbox), "--data", erp_dir, "--out", target]) == 0
-    assert spark.read.parquet(target).count() == len(duck.view("artikelstueckliste"))
+    assert open_release(spark, target).read("bom_lines").count() == len(duck.view("artikelstueckliste"))
 
 
 def test_the_size_cap_of_a_slim_copy_can_be_set(spark, erp_dir, target):
@@ -47,6 +47,19 @@ def test_the_size_cap_of_a_slim_copy_can_be_set(spark, erp_dir, target):
     assert list(open_release(spark, target).datasets) == ["_copy_log"]
 
 
+def test_a_format_reaches_every_job(spark, company_dir, target):
+    for job, folder, dataset in [("migration_scope", "", "migration_list"), ("review_merge", "/result", "review_merge")]:
+        assert cli.main(["job", job, "--data", company_dir, "--out", f"{target}/{job}", "--format", "csv"]) == 0
+        assert open_release(spark, f"{target}/{job}{folder}").datasets[dataset].format == "csv"
+
+
+def test_sizes_are_ranked_for_files_and_asked_of_the_server_without_data(company_dir, capsys):
+    assert cli.main(["sizes", "--files", company_dir, "--top", "1"]) == 0
+    assert "|artikel " in capsys.readouterr().out
+    assert cli.main(["job", "largest_tables"]) == 1 and "connection" in capsys.readouterr().err
+    assert cli.main(["job", "article_master"]) == 1 and "--data" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
     assert cli.main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(cli.all_jobs())
