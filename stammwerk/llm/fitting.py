@@ -1,5 +1,7 @@
 """What the learned operators share: a bounded sample to fit on, a fixed test fold, and logistic regression."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,9 @@ def linear(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return features @ weights[:-1] + weights[-1]
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, ridge: float, prior: Sequence[float] | None = None
+) -> np.ndarray:
     """Weights for `linear` by damped Newton steps. The ridge pulls towards `prior`, which no rows leave unchanged."""
     design = np.column_stack([features, np.ones(len(features), features.dtype)])
     prior = np.zeros(design.shape[1]) if prior is None else np.asarray(prior, float)
@@ -62,7 +66,7 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, prior:
     return weights
 
 
-def fit_calibration(scores: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit_calibration(scores: np.ndarray, labels: np.ndarray, prior: Sequence[float]) -> np.ndarray:
     """Platt scaling of one or more score columns. Its softened targets keep separable classes from giving certainty."""
     positives = labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))

@@ -45,7 +45,7 @@ class Grammar:
             unfinished = np.flatnonzero(symbols >= terminals)
             rules, places = symbols[unfinished].astype(np.int64) - terminals, places[unfinished]
             lefts = self.lefts[rules]
-            symbols, places = np.concatenate([lefts, self.rights[rules]]), np.concatenate([places, places + sizes[lefts]])
+            symbols, places = np.append(lefts, self.rights[rules]), np.append(places, places + sizes[lefts])
         return self.alphabet.take(expanded[first - bounds[low] : stop - bounds[low]])
 
 
@@ -92,7 +92,8 @@ def _occurrences(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, n
     width, slot_bits = 8 * pairs.itemsize, len(frequent).bit_length() + 4
     multiplier = pairs.dtype.type(GOLDEN >> (64 - width))
     taken, winners = np.unique(frequent * multiplier >> (width - slot_bits), return_index=True)
-    slot_pairs, slot_ranks = np.full(1 << slot_bits, np.iinfo(pairs.dtype).max, pairs.dtype), np.zeros(1 << slot_bits, int)
+    slot_pairs = np.full(1 << slot_bits, np.iinfo(pairs.dtype).max, pairs.dtype)
+    slot_ranks = np.zeros(1 << slot_bits, int)
     slot_pairs[taken], slot_ranks[taken] = frequent[winners], winners
     slots = pairs * multiplier
     slots >>= width - slot_bits

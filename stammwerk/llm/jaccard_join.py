@@ -116,7 +116,7 @@ class JaccardJoin:
             .groupBy("size", "membership", "leader")
             .agg(F.min("key").alias("key"), F.count("*").alias("votes"))
         )
-        return materialize(lookup(members.drop("centrality"), distinct.select("key", "leader", "votes"), ["key"], "inner"))
+        return materialize(lookup(members.drop("centrality"), distinct.drop("size", "membership"), ["key"], "inner"))
 
     def _telling_signatures(self) -> DataFrame:
         """The shared signatures of each class, without the commonest ones that it can spare."""
@@ -151,7 +151,8 @@ class JaccardJoin:
         """
         texts = self._candidates.join(members, "doc_id", "left_semi")
         schema = "doc_id long, size long, bitmap array<long>"
-        sketches, shingles = materialize_measured(map_texts(texts, partial(_sketch, self.shingle_words), schema), F.sum("size"))
+        sketches = map_texts(texts, partial(_sketch, self.shingle_words), schema)
+        sketches, shingles = materialize_measured(sketches, F.sum("size"))
         shared = shared_keys(texts, partial(_shingles, self.shingle_words), shingles)
         profiles = sketches.join(shared.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
         return materialize(profiles.where(100 * F.col("common") >= self.percent * F.col("size")))
@@ -162,7 +163,8 @@ class JaccardJoin:
         texts = lookup(lookup(pairs, self._candidates, ["doc_id"], "inner"), others, ["other_id"], "inner")
         schema = "doc_id long, other_id long, intersection long, union long"
         overlaps = map_texts(texts, partial(_overlaps, self.shingle_words), schema)
-        return overlaps.where((F.col("union") > 0) & (100 * F.col("intersection") >= self.percent * F.col("union"))).distinct()
+        is_link = (F.col("union") > 0) & (100 * F.col("intersection") >= self.percent * F.col("union"))
+        return overlaps.where(is_link).distinct()
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -210,7 +212,8 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the ids in `column` by the smallest id of their component."""
-    return lookup(rows, components, {column: "node"}).withColumn(column, F.coalesce("smallest", column)).drop("smallest")
+    named = lookup(rows, components, {column: "node"})
+    return named.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
 
 
 def _describe(shingle_words: int, batch: pa.RecordBatch) -> Columns:

@@ -130,7 +130,8 @@ class MultiIndex:
     def recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the queries' true `k` nearest entries that `search` finds."""
         exact, total = materialize_measured(self.search(queries, k, scan_share=1), F.count("*"))
-        return exact.join(self.search(queries, k), ["query_id", "vec_id"], "left_semi").count() / total if total else 1.0
+        found = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left_semi")
+        return found.count() / total if total else 1.0
 
 
 def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -216,7 +217,8 @@ def _route(
 def _rerank(dimension: int, k: int, visits: pa.Table, entries: pa.Table) -> Columns:
     """Matrix products per cell give a shortlist, allowing for their rounding. Its distances are then taken exactly."""
     queries, vectors = _matrix(visits, dimension), _matrix(entries, dimension)
-    query_ids, vec_ids, cells = visits["query_id"].to_numpy(), entries["vec_id"].to_numpy(), entries["second"].to_numpy()
+    query_ids, vec_ids = visits["query_id"].to_numpy(), entries["vec_id"].to_numpy()
+    cells = entries["second"].to_numpy()
     seconds = visits["seconds"].combine_chunks()
     visitors, visited = seconds.value_parent_indices().to_numpy(), seconds.flatten().to_numpy()
 
@@ -229,7 +231,8 @@ def _rerank(dimension: int, k: int, visits: pa.Table, entries: pa.Table) -> Colu
 
     found, last = [], min(k, len(vectors)) - 1
     for query, query_id, estimates in zip(queries, query_ids, rough, strict=True):
-        shortlist = np.flatnonzero(np.isfinite(estimates) & (estimates <= np.partition(estimates, last)[last] + rounding))
+        bound = np.partition(estimates, last)[last] + rounding
+        shortlist = np.flatnonzero(np.isfinite(estimates) & (estimates <= bound))
         scores = np.sqrt(np.sum((vectors[shortlist] - query) ** 2, axis=1))
         best = np.lexsort((vec_ids[shortlist], scores))[:k]
         found.append((np.full(len(best), query_id), vec_ids[shortlist[best]], scores[best]))

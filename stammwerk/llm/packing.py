@@ -23,7 +23,7 @@ PLACEMENTS = "length long, first_rank long, first_sequence long, sequences long,
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode every row's whole text, append `end_id`, and cut what is longer than `capacity` into full pieces and a rest.
+    """Encode every row's whole text, append `end_id`, and cut what exceeds `capacity` into full pieces and a rest.
 
     Returns `doc_id`, the number of the `piece`, its `start` in the document, its `length` and its `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds only the end id.
@@ -41,7 +41,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     content = F.struct(pieces.drop("sequence_id", "offset")["*"])
     stored = materialize(pieces.select("length", F.struct("doc_id", "piece").alias("order"), content.alias("content")))
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in stored.groupBy(valid_length).count().collect():
         if length is None:
             raise SettingsError(f"{count} pieces do not have a length from 1 to {capacity}.")
         histogram[length] = count

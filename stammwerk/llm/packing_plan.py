@@ -35,7 +35,9 @@ class Run(NamedTuple):
     sequences: int
 
 
-def plan_packing(histogram: np.ndarray, classes: int = LENGTH_CLASSES, depth: int = PIECES_PER_PATTERN) -> list[Placement]:
+def plan_packing(
+    histogram: np.ndarray, classes: int = LENGTH_CLASSES, depth: int = PIECES_PER_PATTERN
+) -> list[Placement]:
     """Place `histogram[n]` pieces of each length `n` from 1 into sequences of `len(histogram) - 1` tokens.
 
     All patterns of at most `depth` pieces that fill a sequence are enumerated, and non-negative least squares finds

@@ -109,7 +109,7 @@ class Bands:
         return signatures.T.ravel()[kept], members[entries], bands[entries]
 
     def _enumerate(self, sets: ShingleSets, members: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every subset of parts (rows) and every group of every member (columns): its hash and its feature count."""
+        """The hash and the feature count of each subset of parts (rows) in each group of each member (columns)."""
         sizes, groups = sets.sizes[members], self.groups[bands]
         features = sets.features[ranges(sets.bounds[members], sizes)]
         first_parts = bounds_of(groups * PARTS)

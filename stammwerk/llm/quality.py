@@ -158,7 +158,8 @@ def _views(batch: pa.RecordBatch) -> Columns:
     slots = batch["slots"].flatten().to_numpy().reshape(batch.num_rows, -1)
     declared = np.zeros((batch.num_rows, FIELD_SLOTS))
     np.put_along_axis(declared, slots, 1, axis=1)
-    features = {"content": _content(words), "metadata": np.column_stack([declared, *_layout(words, lines(batch["text"]))])}
+    layout = _layout(words, lines(batch["text"]))
+    features = {"content": _content(words), "metadata": np.column_stack([declared, *layout])}
     stored = {view: rows_to_binary(np.rint(values.clip(0, 1) * 255).astype("u1")) for view, values in features.items()}
     return {"doc_id": batch["doc_id"], **stored}
 
@@ -177,13 +178,14 @@ def _content(words: Words) -> np.ndarray:
     repeats = []
     for size in REPEAT_GRAMS:
         starts = words.window_starts(size)
-        repeats.append(_repeated_share(gram_hashes(words.hashes, size)[starts], words.owners[starts], len(words.counts)))
+        grams = gram_hashes(words.hashes, size)[starts]
+        repeats.append(_repeated_share(grams, words.owners[starts], len(words.counts)))
     affixes = [shares(two_bytes(places), AFFIX_SLOTS) for places in (words.starts, words.ends - 2)]
     return np.column_stack([shares(words.hashes, WORD_SLOTS), *affixes, *repeats])
 
 
 def _layout(words: Words, page_lines: Words) -> list[np.ndarray]:
-    """The size and shape of a page: its bytes, lines and word length, its kinds of characters and its repeated lines."""
+    """The shape of a page: its bytes, lines and word length, its kinds of characters and its repeated lines."""
 
     def per_page(marks: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(marks), np.append(words.text_starts, len(marks))))

@@ -133,7 +133,8 @@ class RepeatSearch:
         columns = {field.name: anchors.field(field.name) for field in anchors.type}
         reach = self.min_words - self.seed_words
         padded = np.pad(words.hashes.astype(WORD_TYPE), (reach, self.min_words))
-        around = sliding_window_view(padded, reach + self.min_words)[words.bounds[owners] + columns["position"].to_numpy()]
+        places = words.bounds[owners] + columns["position"].to_numpy()
+        around = sliding_window_view(padded, reach + self.min_words)[places]
 
         offsets = np.arange(-reach, self.min_words)
         fewest, most = (columns[name].to_numpy()[:, None] for name in ("fewest_before", "most_before"))

@@ -42,7 +42,7 @@ def assign_shards(
     rows than shards, some shards stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
-        raise SettingsError("Name at least one dimension, and either a positive number of shards or their target bytes.")
+        raise SettingsError("Name a dimension, and either a positive number of shards or their target bytes.")
     points = rows.select(
         "doc_id",
         F.xxhash64(quoted(group)).alias("group"),
@@ -70,7 +70,7 @@ def write_shards(documents: DataFrame, placed: DataFrame, dimensions: Sequence[s
     """Publish the `documents` in one folder per shard, and the shards' `boxes`: their ranges in each dimension."""
     places = placed.groupBy("doc_id").agg(F.min("shard").alias("shard"))
     rows = lookup(documents.drop("shard"), places, ["doc_id"], "inner", nulls_match=True)
-    limits = [F.struct(F.min(quoted(name)).alias("min"), F.max(quoted(name)).alias("max")).alias(name) for name in dimensions]
+    limits = [F.array(F.min(quoted(name)), F.max(quoted(name))).alias(name) for name in dimensions]
     draft = Draft(documents.sparkSession, target)
     in_order = rows.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
     draft.write("documents", in_order, partition_by=["shard"])

@@ -113,7 +113,7 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
 
 
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
-    """Which bytes lie in a range of ASCII characters. Smaller ones wrap round and so fall outside."""
+    """Which bytes lie in a range of ASCII characters. Smaller ones underflow and so fall outside."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 

@@ -10,7 +10,7 @@ from stammwerk.llm.chat import ChatTemplate, audit_examples, expand_examples
 from tests.support import plan_of, rows
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<", "[", "\\", "/s>", "</s>", "s>", "INST]", "[/INST]", "|turn|>", "<|text|>", "\n", "🔧", "$1", "§u", "§t", "§e"]
+FRAGMENTS = [*r"< [ \ /s> </s> s> INST] [/INST] |turn|> <|text|> 🔧 $1 §u §t §e".split(), "\n"]
 
 
 def digest(text: str) -> str:
@@ -23,7 +23,8 @@ def test_each_reply_becomes_an_example_in_which_only_it_is_trained(documents):
     first = r"<|turn|>system<|text|>be brief</s><|turn|>user<|text|>hi<\/s></s><|turn|>assistant<|text|>hé</s>"
     second = first + r"<|turn|>assistant<|text|>[\INST]</s>"
     assert sorted(
-        (row.example, row.n_turns, row.text, row.text[row.loss_start : row.loss_end], row.complete) for row in examples.collect()
+        (row.example, row.n_turns, row.text, row.text[row.loss_start : row.loss_end], row.complete)
+        for row in examples.collect()
     ) == [
         (0, 3, first, "hé", False),
         (1, 4, second, r"[\INST]", False),
@@ -56,13 +57,14 @@ def test_hostile_texts_and_long_conversations_are_read_back_exactly(documents, t
 
 
 def test_nulls_ties_and_repeats(documents):
-    values = [(None, None, "user", "z"), (None, 0, None, "b"), (None, 0, None, "a"), *[(None, 1, "assistant", None)] * 2]
+    values = [(None, None, "user", "z"), (None, 0, None, "b"), (None, 0, None, "a")]
+    values += [(None, 1, "assistant", None)] * 2
     ((conv_id, *digests, _),) = rows(audit_examples(expand_examples(documents(values, TURNS))))
     assert (conv_id, *digests) == (None, 5, digest("\na\n\nb\nassistant\n\nassistant\n\nuser\nz\n"), 0, digest(""))
     assert audit_examples(expand_examples(documents([], TURNS))).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>b", "<c>"), ("<<", "<b", "<c"), ("#", "<b", "<c"), ("<a\\", "<b", "<c")])
+@pytest.mark.parametrize("markers", ["<a> <a>b <c>", "<< <b <c", "# <b <c", r"<a\ <b <c"])
 def test_markers_that_could_be_confused_are_refused(markers):
     with pytest.raises(SettingsError):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())

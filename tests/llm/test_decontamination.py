@@ -36,7 +36,7 @@ def test_exactly_the_items_within_their_budget_are_found(documents, frame, error
     chance = random.Random(error_percent)
     items = [some_words(chance, length) for length in (1, 4, 5, 14, 30, 80)] + [chance.choices("abc", k=12)]
     texts = [
-        some_words(chance, chance.randrange(3)) + edited(chance, item, edits) + chance.choices("abc", k=chance.randrange(15))
+        some_words(chance, edits % 3) + edited(chance, item, edits) + chance.choices("abc", k=chance.randrange(15))
         for item in items
         for edits in range(len(item) // 2 + 1)
     ]
@@ -51,10 +51,12 @@ def test_exactly_the_items_within_their_budget_are_found(documents, frame, error
 
 
 def test_leaks_are_located_and_odd_rows_left_alone(documents, frame):
-    item, leak = "Which über-large number is the sum of two and two?", "WHICH Über large\nnumber is the total of two, and two"
+    item = "Which über-large number is the sum of two and two?"
+    leak = "WHICH Über large\nnumber is the total of two, and two"
     padding = " ".join(some_words(random.Random(1), 100_000))
     halves = [(20, "which über large number is the"), (21, "sum of two and two")]
-    table = documents([*enumerate(ODD_TEXTS), *halves, (10, f"🔧 {padding} {leak}!"), (11, item), (11, item), (None, item)])
+    leaking = [(10, f"🔧 {padding} {leak}!"), (11, item), (11, item), (None, item)]
+    table = documents([*enumerate(ODD_TEXTS), *halves, *leaking])
     benchmark = frame(ITEMS, [(1, item), (1, item), (2, None), (3, " ?! ")])
 
     report = contamination_report(table, benchmark)

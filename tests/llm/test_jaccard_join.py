@@ -1,7 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -54,7 +54,8 @@ def families(chance: random.Random) -> list[str]:
 def test_links_and_components_are_exact(documents, percent, size, tile_sets):
     chance = random.Random(percent)
     exactly_alike_enough = ["a b c d e f g h", "A B\tc d\ne f g h i"]
-    listed = [*families(chance), *ODD_TEXTS, *ODD_TEXTS, *exactly_alike_enough, "Ä", "ä", "z " * 50, "z z z z z", "z z z z"]
+    corner_cases = [*ODD_TEXTS, *ODD_TEXTS, "Ä", "ä", "z " * 50, "z z z z z", "z z z z"]
+    listed = [*families(chance), *exactly_alike_enough, *corner_cases]
     texts = dict(zip(chance.sample(range(-500, 500), len(listed)), listed, strict=True))
     components, links = brute_force(texts, percent, size)
     join = JaccardJoin(documents(texts.items()), percent, size, tile_sets)
@@ -82,7 +83,12 @@ def test_a_large_family_and_a_common_passage_are_not_paired_up(documents, monkey
     texts = [original, *[edited(chance, original, 1) for _ in range(999)]]
     texts += [passage + some_words(chance, 30) for _ in range(1000)]
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def count_and_verify(join: JaccardJoin, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     found = JaccardJoin(documents(enumerate(map(" ".join, texts)))).components()
     assert bag(found, "component_id") == Counter({(0,): 1000, **{(n,): 1 for n in range(1000, 2000)}})
     assert sum(verified) < 3 * len(texts)

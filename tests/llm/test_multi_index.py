@@ -38,7 +38,8 @@ def test_clustered_vectors_with_a_pile_of_copies(documents, monkeypatch):
     vectors = 1000 + 5 * chance.normal(size=(30, 15))[chance.integers(30, size=3000)] + chance.normal(size=(3000, 15))
     vectors[::3] = vectors[0]
     table = documents(enumerate(vectors.tolist()), VECTORS)
-    index, asked, expected = MultiIndex.build(table, sample_rows=1500), table.where("vec_id % 50 = 0"), brute_force(vectors, 50)
+    index = MultiIndex.build(table, sample_rows=1500)
+    asked, expected = table.where("vec_id % 50 = 0"), brute_force(vectors, 50)
 
     assert sorted(rows(index.search(asked, scan_share=1))) == expected
     assert index.scan_share < 0.3 and index.entries.count() == 3000
@@ -49,7 +50,8 @@ def test_unusable_vectors_take_no_part(documents):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [3.0, 4.0]), (10, [3.0, 4.0]), (11, [6.0, 8.0]), (12, [3.0, 9.0])]
     table = documents([*enumerate(unusable), *usable, (None, [3.0, 4.0])], VECTORS)
-    assert sorted(rows(MultiIndex.build(table).search(table.where("vec_id <= 10")))) == [(10, 1, 11, 5.0), (10, 2, 12, 5.0)]
+    found = MultiIndex.build(table).search(table.where("vec_id <= 10"))
+    assert sorted(rows(found)) == [(10, 1, 11, 5.0), (10, 2, 12, 5.0)]
 
 
 @pytest.mark.parametrize("values", [[], [(0, [2.0])]])
@@ -60,6 +62,7 @@ def test_nothing_to_find(documents, values):
 
 def test_recall_on_the_sample(spark, samples):
     folder = str(samples / "sf0.1")
-    vectors = np.array([vector for _, vector in sorted(rows(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding"))])
+    table = queries.read_table(spark, folder, "embeddings")
+    vectors = np.array([vector for _, vector in sorted(rows(table, "vec_id", "embedding"))])
     found, expected = rows(queries.nearest_neighbours(spark, folder)), brute_force(vectors, 100)
     assert len(found) == len(expected) and share_found(found, expected) >= 0.9

@@ -46,7 +46,8 @@ def test_no_change_of_a_repeat_count_improves_the_fit(seed):
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=40), st.integers(1, 40), st.integers(1, 4))
 def test_a_plan_places_every_piece_once(counts, classes, depth):
     places, ranks = [], Counter()
-    for length, first_rank, first_sequence, sequences, repeats, offset in plan_packing(np.array([0, *counts]), classes, depth):
+    plan = plan_packing(np.array([0, *counts]), classes, depth)
+    for length, first_rank, first_sequence, sequences, repeats, offset in plan:
         for place in range(sequences * repeats):
             places.append((first_sequence + place % sequences, offset + place // sequences * length, length))
             ranks[length, first_rank + place] += 1
@@ -58,12 +59,14 @@ def test_billions_of_pieces_get_a_small_and_tight_plan():
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 200_000).astype(int) % 4096 + 1
     plan = plan_packing(np.bincount(lengths, minlength=4097) * 100_000)
     assert len(plan) < 20_000
-    assert max(placement.first_sequence + placement.sequences for placement in plan) < 1.003 * lengths.sum() * 100_000 / 4096
+    sequences = max(placement.first_sequence + placement.sequences for placement in plan)
+    assert sequences < 1.003 * lengths.sum() * 100_000 / 4096
 
 
 def test_sequences_hold_every_document(documents):
     chance = random.Random(1)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *[" ".join(some_words(chance, chance.randrange(12))) for _ in range(300)]]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64]
+    texts += [" ".join(some_words(chance, chance.randrange(12))) for _ in range(300)]
     values = [*enumerate(texts), (8, texts[8]), (None, "no id")]
     pieces = cut_pieces(documents(values), tokenizer_file(queries.TOKENIZER), 1, 64)
     packed = pack_pieces(pieces.withColumns({name: F.lit(-1) for name in ("offset", "order", "content", "number")}), 64)
@@ -74,7 +77,9 @@ def test_sequences_hold_every_document(documents):
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()
     ) == Counter(
-        (doc_id, start // 64, start, *ids[start : start + 64]) for doc_id, ids in encoded for start in range(0, len(ids), 64)
+        (doc_id, start // 64, start, *ids[start : start + 64])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 64)
     )
     assert max(map(len, sequences.values())) == 64
 
@@ -87,6 +92,7 @@ def test_no_pieces_and_pieces_that_cannot_fit(frame):
 
 def test_the_sample_needs_at_most_one_sequence_more_than_its_tokens_fill(spark, corpus_dir):
     used = sequence_lengths(rows(queries.packed_pieces(spark, corpus_dir), "sequence_id", "offset", "length"))
-    tokens = sum(len(plain_ids(text)) + 1 for (text,) in rows(queries.read_table(spark, corpus_dir, "documents"), "text"))
+    texts = rows(queries.read_table(spark, corpus_dir, "documents"), "text")
+    tokens = sum(len(plain_ids(text)) + 1 for (text,) in texts)
     assert sum(used.values()) == tokens and max(used.values()) <= 4096
     assert len(used) <= math.ceil(tokens / 4096) + 1

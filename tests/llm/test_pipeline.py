@@ -29,7 +29,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, frame, samples
         "null": None,
         "empty": "",
     }
-    added = frame(FULL_DOCUMENTS, [(10**6 + n, text, None, name, None) for n, (name, text) in enumerate(planted.items())])
+    added = frame(FULL_DOCUMENTS, [(n, planted[name], None, name, None) for n, name in enumerate(planted, 10**6)])
     docs = sample.union(added).withColumns({name: F.lit(1) for name in CLASHING_NAMES})
 
     *filters, (_, pack) = corpus_pipeline.STAGES

@@ -34,7 +34,8 @@ def test_the_content_view_learns_unlabelled_topics_from_the_metadata_view(docume
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (0, 0), (1, 0), (2, None), (None, 1), (99, 1)]])
 def test_every_odd_row_gets_a_score(documents, frame, labels):
-    values = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [(0, None, "a", "en"), (None, "x y", "a", None)]
+    values = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
+    values += [(0, None, "a", "en"), (None, "x y", "a", None)]
     views = document_views(documents(values, PAGES))
     scored = co_train(views, frame(LABELS, labels), settings=CoTraining(exchanges=1)).score(views)
     assert bag(scored, "doc_id") == Counter(row[:1] for row in values)

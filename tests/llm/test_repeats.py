@@ -55,10 +55,10 @@ def test_tangled_repeats_are_exact_also_when_seeds_are_cut_into_blocks(documents
 
 def test_everything_but_the_passage_stays_as_it_was(documents):
     first, later = "ö a b c d", "🔧  x\ta b\nc d \n y  "
-    table = documents([(1, first), (1, first), (2, later), (2, later), (2, "q"), (3, "a b c d"), (None, first), (4, None)])
+    table = documents([*[(1, first), (2, later)] * 2, (2, "q"), (3, "a b c d"), (None, first), (4, None)])
     cut = RepeatSearch(4, 2).cut(table, "passages")
     assert cut.columns == table.columns and bag(cut, "row", "cut", "spans") == {("row", "cut", "spans"): 8}
-    assert Counter((doc_id, text, *map(tuple, found)) for doc_id, text, found in rows(cut, "doc_id", "text", "passages")) == {
+    assert Counter((row.doc_id, row.text, *map(tuple, row.passages)) for row in cut.collect()) == {
         (1, first): 2,
         (2, "🔧  x\ty  ", (5, 12, 4)): 2,
         (2, "q"): 1,

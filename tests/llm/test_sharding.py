@@ -44,11 +44,12 @@ def test_hot_values_are_split_and_small_groups_of_copies_are_not(documents):
     values += [(n, chance.choice(["a", "b", None]), chance.randrange(9), None, 10, n // 4) for n in range(1000, 3000)]
     placed = assign_shards(documents(values, POINTS), ["source", "x", "y"], shards=5, group="copy_of")
     assert shard_sizes(placed) == pytest.approx([6000] * 5, abs=40)
-    assert rows(placed.groupBy("copy_of").agg(F.count_distinct("shard").alias("n")).where("n > 1"), "copy_of") == [(-1,)]
+    cut_groups = placed.groupBy("copy_of").agg(F.count_distinct("shard").alias("shards")).where("shards > 1")
+    assert rows(cut_groups, "copy_of") == [(-1,)]
 
 
 def test_odd_rows_few_rows_and_none(documents):
-    values = [(None,) * 6, (1, "a", 1, float("nan"), 5, 1), (1, "a", 1, float("nan"), 5, 1), (2, "", 0, float("inf"), 0, 1)]
+    values = [(None,) * 6, *[(1, "a", 1, float("nan"), 5, 1)] * 2, (2, "", 0, float("inf"), 0, 1)]
     placed = assign_shards(documents(values, POINTS), ["source", "y"], shards=8)
     assert sum(shard_sizes(placed)) == 10 and bag(placed.where("shard < 8"), "doc_id") == {(None,): 1, (1,): 2, (2,): 1}
     assert assign_shards(documents([], POINTS), ["x"], shards=2).isEmpty()
@@ -59,7 +60,9 @@ def test_odd_rows_few_rows_and_none(documents):
 def test_the_sample(spark, samples):
     folder = str(samples / "sf0.01")
     placed = queries.document_shards(spark, folder)
-    texts = [(doc_id, text.encode()) for doc_id, text in rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")]
-    assert bag(placed, "doc_id", "size", "text_crc32") == Counter((n, len(text) + 1, zlib.crc32(text)) for n, text in texts)
+    table = queries.read_table(spark, folder, "documents")
+    texts = [(doc_id, text.encode()) for doc_id, text in rows(table, "doc_id", "text")]
+    expected = Counter((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    assert bag(placed, "doc_id", "size", "text_crc32") == expected
     sizes = shard_sizes(placed)
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.05)

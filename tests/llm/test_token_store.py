@@ -15,8 +15,14 @@ from stammwerk.llm.tokens import WordEncoder, encode, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, as_ids, library_tokenizer, plain_ids, some_words
 from tests.support import rows, session_conf
 
-FRAGMENTS = [*"aJΣİß'.,!1 \n\t\x0b\x1c\x85  ́̌\x00🔧中", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+# Made-up fragments around which tokenizers normalise, split or recognise special tokens.
+FRAGMENTS = [
+    *"aJΣİß'.,!1 \n\t\x0b\x1c\x85\x00🔧中",
+    *"\N{NO-BREAK SPACE}\N{LINE SEPARATOR}\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}",
+    *("'s", "<|endoftext|>", "<|ENDOFTEXT|>", "the"),
+]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1)
+PHRASES = st.lists(st.sampled_from([[0], [1], [7, 7, 7], [0, 1, 90_000]]), max_size=150)
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
@@ -24,7 +30,8 @@ TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), ma
 @given(texts=TEXTS)
 def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, texts):
     ids, bounds = encode(pa.array(texts, pa.string()), tokenizer_file(name), 70_000)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*plain_ids(text, name), 70_000] for text in texts]
+    expected = [[*plain_ids(text, name), 70_000] for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_a_word_cache_that_keeps_filling_up_gives_the_same_ids():
@@ -35,7 +42,7 @@ def test_a_word_cache_that_keeps_filling_up_gives_the_same_ids():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from([[0], [1], [7, 7, 7], [0, 1, 90_000]]), max_size=150), st.integers(0, 300), st.integers(0, 500))
+@given(PHRASES, st.integers(0, 300), st.integers(0, 500))
 def test_any_range_of_a_grammar_expands_to_its_ids(phrases, first, stop):
     ids = np.array([token for phrase in phrases for token in phrase], np.uint32)
     grammar = compress(ids)

@@ -27,7 +27,8 @@ def prose(chance: random.Random, count: int, insults: int = 0) -> str:
 def segments_by_definition(scores: list[int], offset: int = 0) -> list[tuple]:
     """The shortest of the best segments, and then the same to its left and to its right."""
     totals = [0, *accumulate(scores)]
-    spans = [(totals[stop] - totals[first], first - stop, first, stop) for first, stop in combinations(range(len(totals)), 2)]
+    ends = combinations(range(len(totals)), 2)
+    spans = [(totals[stop] - totals[first], first - stop, first, stop) for first, stop in ends]
     if not spans or max(spans)[0] <= 0:
         return []
     total, _, first, stop = max(spans)
@@ -52,7 +53,8 @@ def model(documents, frame):
     """Learned from 500 texts, and from 200 copies of one toxic text that also has some harmless rare words."""
     chance = random.Random(1)
     texts = [prose(chance, 150, 3 * (n % 5 == 0)) for n in range(500)] + [f"{prose(chance, 150, 3)} {RARE_WORDS}"] * 200
-    labels = [(n, int(n % 5 == 0 or n >= 500)) for n in range(700)] + [(0, 0), (1, None), (None, 1), (9999, 1), (700, 0)]
+    labels = [(n, int(n % 5 == 0 or n >= 500)) for n in range(700)]
+    labels += [(0, 0), (1, None), (None, 1), (9999, 1), (700, 0)]
     return fit_toxicity(documents(enumerate([*texts, *ODD_TEXTS])), frame(LABELS, labels))
 
 

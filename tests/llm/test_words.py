@@ -38,7 +38,8 @@ def test_plain_words_ignore_case_and_punctuation():
 
 
 def test_a_full_bitmap_changes_no_result(documents, frame, monkeypatch):
-    table, listed = documents([(n, "") for n in [*range(200), 3, None]]), frame("doc_id int", [(n,) for n in range(0, 300, 3)])
+    table = documents([(n, "") for n in [*range(200), 3, None]])
+    listed = frame("doc_id int", [(n,) for n in range(0, 300, 3)])
     for bitmap_rows in (sieve.BITMAP_ROWS, 1):
         monkeypatch.setattr(sieve, "BITMAP_ROWS", bitmap_rows)
         assert sorted(rows(sieve.with_ids(table, listed), "doc_id")) == sorted((n,) for n in [3, *range(0, 200, 3)])
