@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the long passages that an earlier document has. A cut text gets its new `n_chars`, or goes if no word is left."""
+    """Cut the long passages that an earlier document has. A cut text gets a new `n_chars`, or goes if left blank."""
     report = "_" * max(map(len, docs.columns)) + "removed"
     cut = RepeatSearch().cut(docs, report)
     was_cut = F.size(report) > 0
