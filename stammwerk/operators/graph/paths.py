@@ -22,20 +22,20 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per:
     new, so all passes together store the result once.
     """
     key = [*scope, *per, "node"]
-    edges = edges.select(*scope, "src", "dst")
-    frontier, found, hops, at_horizon = seeds.select(*key), [], 0, True
+    steps = edges.select(*scope, "src", "dst", F.lit(True).alias("is_frontier"))
+    stay, go = F.struct("node", "hops"), F.struct(F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
+
+    reached, found, horizon, at_horizon = seeds.select(*key, F.lit(0).alias("hops")), [], 0, True
     while at_horizon:
-        levels = [] if found else [frontier.withColumn("hops", F.lit(0))]
         for _ in range(LEVELS_PER_PASS):
-            hops += 1
-            arrivals = lookup(frontier, edges, within(scope, node="src"), "inner")
-            frontier = arrivals.select(*scope, *per, F.col("dst").alias("node")).distinct()
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-        nearest = stack(levels).groupBy(*key).agg(F.min("hops").alias("hops"))
-        unseen = nearest.join(stack(found), key, "left_anti") if found else nearest
-        new, at_horizon = materialize_measured(unseen, F.count_if(F.col("hops") == hops))
+            marked = reached.withColumn("is_frontier", F.col("hops") == horizon)
+            moves = lookup(marked, steps, within([*scope, "is_frontier"], node="src"))
+            arrivals = moves.select(*scope, *per, F.inline(F.array(stay, go))).where(F.col("node").isNotNull())
+            reached, horizon = arrivals.groupBy(*key).agg(F.min("hops").alias("hops")), horizon + 1
+        unseen = reached.join(stack(found), key, "left_anti") if found else reached
+        new, at_horizon = materialize_measured(unseen, F.count_if(F.col("hops") == horizon))
         found.append(new)
-        frontier = new.where(F.col("hops") == hops).drop("hops")
+        reached = new.where(F.col("hops") == horizon)
     return stack(found)
 
 
