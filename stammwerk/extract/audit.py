@@ -48,6 +48,7 @@ def audit_extract(spark: SparkSession, path: str) -> Audit:
     listed_columns = F.array_sort(F.collect_list(F.lower("column_name"))).alias("listed_columns")
 
     row_count = F.when(F.col("found_columns").isNotNull(), F.col("row_count"))
+    has_its_rows = row_count == F.col("manifest_rows")
     has_its_columns = F.array_sort(F.transform("found_columns", F.lower)) == F.col("listed_columns")
     report = (
         literal_frame(spark, map(finding, listed), FINDINGS)
@@ -56,7 +57,7 @@ def audit_extract(spark: SparkSession, path: str) -> Audit:
         .join(constraints.groupBy(F.col("parent_table").alias("table_name")).count(), "table_name", "left")
         .select(
             "table_name",
-            F.when(has_its_columns & (row_count == F.col("manifest_rows")), "intact").otherwise("damaged").alias("status"),
+            F.when(has_its_columns & has_its_rows, "intact").otherwise("damaged").alias("status"),
             "manifest_rows",
             row_count.alias("row_count"),
             F.coalesce("count", F.lit(0)).alias("constraint_count"),

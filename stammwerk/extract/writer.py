@@ -104,7 +104,8 @@ def append_to_extract(stored: Release | None, target: str, name: str, rows: Data
 
     manifests = _manifests(draft, [SourceTable("", "", name, layout_of(rows))], {name: []}, {})
     if stored:
-        others = {listing: stored.read(listing).where(F.col("table") != name) for listing in (store.TABLES, store.COLUMNS)}
+        is_other = F.col("table") != name
+        others = {listing: stored.read(listing).where(is_other) for listing in (store.TABLES, store.COLUMNS)}
         manifests = {listing: entries.union(manifests[listing]).coalesce(1) for listing, entries in others.items()}
     else:
         manifests[store.RELATIONSHIPS] = literal_frame(rows.sparkSession, [], RELATIONSHIP_SCHEMA)

@@ -114,7 +114,8 @@ def choose_label(examples: DataFrame, key: list[str], name: str) -> Prediction:
     shares = lookup(lookup(sightings, term_totals, ["term"], "inner"), labels.drop("count"), ["label"], "inner")
     model = materialize(shares.select("term", "number", F.pow(F.col("count") / (F.col("total") + 1), 4).alias("vote")))
 
-    blocks = (_best_of_block(model, first).alias("best") for first in range(1, max(label_count, 1) + 1, LABELS_PER_BLOCK))
+    first_numbers = range(1, max(label_count, 1) + 1, LABELS_PER_BLOCK)
+    blocks = (_best_of_block(model, first).alias("best") for first in first_numbers)
     leaders = stack(materialize(examples.select(*key, best).select(*key, "best.*")) for best in blocks)
     winners = first_per_key(leaders.where(F.col("votes") > 0), key, [-F.col("votes"), "number"])
     winners = lookup(winners, labels.select("number", F.col("label").alias(name)), ["number"], "inner")
@@ -145,7 +146,8 @@ def _best_of_block(model: DataFrame, first_number: int) -> Column:
         totals = np.zeros((len(term_lists), votes.shape[1]), np.float32)
         for total, example in zip(totals, term_lists.to_pylist(), strict=True):
             votes[row_of_term[example or []]].sum(axis=0, out=total)
-        return pa.StructArray.from_arrays([totals.max(axis=1), totals.argmax(axis=1) + first_number], ["votes", "number"])
+        best = totals.max(axis=1), totals.argmax(axis=1) + first_number
+        return pa.StructArray.from_arrays(best, ["votes", "number"])
 
     return count_votes("terms")
 

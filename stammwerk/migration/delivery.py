@@ -44,7 +44,9 @@ NUMBER_BRIDGE = "number_bridge"
 CONTROL_TOTALS = "control_totals"
 
 
-def publish_delivery(data: MasterData, decisions: DataFrame, target: str, go_live: date, format: str = "csv") -> Release:
+def publish_delivery(
+    data: MasterData, decisions: DataFrame, target: str, go_live: date, format: str = "csv"
+) -> Release:
     """Replace the delivery at `target` as a whole.
 
     For each of `LOAD_TABLES` it holds the ready rows with a folder per tenant, and `<table>_held` with a `reason`

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stammwerk.migration import categories, decisions, delivery, harmonisation, load_tables, numbers, review_lists, scope
+from stammwerk.migration import categories, decisions, delivery, harmonisation, load_tables, numbers, scope
+from stammwerk.migration.review_lists import package_contents, publish_review_lists
 from stammwerk.migration.successors import successor_chains
 from stammwerk.session import scratch_folder
 from stammwerk.settings import DEFAULTS, Settings
@@ -121,8 +122,8 @@ def review_package(
 ) -> DataFrame:
     """Publish the eight migration lists as CSV from one state of the data, and measure the files."""
     data, verdicts = MasterData.open(spark, data_dir), MasterData.open(spark, decisions_dir or data_dir).decisions
-    package = review_lists.publish_review_lists(data, verdicts, target or scratch_folder(spark, "review-lists"))
-    return review_lists.package_contents(package)
+    package = publish_review_lists(data, verdicts, target or scratch_folder(spark, "review-lists"))
+    return package_contents(package)
 
 
 def tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def _reference_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _unit_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
     uses = stack(
-        tables[table].unpivot("mandant", list(columns), "column_name", "old_value").withColumn("table_name", F.lit(table))
+        tables[table].unpivot([F.lit(table).alias("table_name"), "mandant"], list(columns), "column_name", "old_value")
         for table, columns in UNIT_COLUMNS.items()
     )
     standards = (

@@ -25,7 +25,7 @@ def bom_listing(bom: DataFrame, articles: DataFrame) -> DataFrame:
     """Every BOM line with the names of its assembly and its component; an unknown number has a null name.
 
     A line appears once per combination of matching article rows, so repeated articles show. Lines first look up one
-    row per key. Only those whose key repeats are then multiplied, by an inner join, of which Spark can split both sides.
+    row per key. Only those whose key repeats are then multiplied, by an inner join, where Spark can split both sides.
     """
     known = articles.where(all_present(ARTICLE_KEY)).select(*ARTICLE_KEY, "bezeichnung1")
     per_key = known.groupBy(*ARTICLE_KEY).agg(F.min("bezeichnung1"), (F.count("*") > 1).alias("repeats"))

@@ -70,7 +70,8 @@ class Release:
     def size_in_bytes(self, *names: str) -> int:
         """The size of the files of the named datasets, or of all."""
         target = Folder(self.spark, self.target)
-        return sum(target.size_in_bytes(folder) for name in names or self.datasets for folder in self.datasets[name].folders)
+        folders = [folder for name in names or self.datasets for folder in self.datasets[name].folders]
+        return sum(map(target.size_in_bytes, folders))
 
 
 def latest_release(spark: SparkSession, target: str) -> Release | None:

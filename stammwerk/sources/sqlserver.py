@@ -90,7 +90,8 @@ class SqlServer:
         def load(name: str) -> DataFrame:
             layout = literal_frame(self.spark, [], CATALOG_SCHEMAS[name])
             typed = [F.col(column.name).cast(column.dataType) for column in layout.schema]
-            return stack([layout, *run_concurrently(self.spark, lambda copy_of: copy_of(name).select(*typed), readable)])
+            copies = run_concurrently(self.spark, lambda copy_of: copy_of(name).select(*typed), readable)
+            return stack([layout, *copies])
 
         return Catalog(load, unreadable, database, [entry.name for entry in databases])
 
@@ -153,7 +154,8 @@ class SystemViews:
         """If the statistics are refused, row counts come from a view that every reader may see, and pages are null."""
         partition = ["object_id", "index_id", "partition_number"]
         try:
-            statistics = self.view("sys", "dm_db_partition_stats").select(*partition, "row_count", "reserved_page_count")
+            figures = "row_count", "reserved_page_count"
+            statistics = self.view("sys", "dm_db_partition_stats").select(*partition, *figures)
             statistics.first()
             return statistics
         except TABLE_FAILURES as error:

@@ -40,7 +40,8 @@ def recorded_plans():
 
         return record_and_write
 
-    with patch.multiple(DataFrameWriter, parquet=recording(DataFrameWriter.parquet), save=recording(DataFrameWriter.save)):
+    recorders = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with patch.multiple(DataFrameWriter, **recorders):
         yield plans
 
 

@@ -48,7 +48,8 @@ def test_the_size_cap_of_a_slim_copy_can_be_set(spark, erp_dir, target):
 
 
 def test_a_format_reaches_every_job(spark, company_dir, target):
-    for job, folder, dataset in [("migration_scope", "", "migration_list"), ("review_merge", "/result", "review_merge")]:
+    outputs = [("migration_scope", "", "migration_list"), ("review_merge", "/result", "review_merge")]
+    for job, folder, dataset in outputs:
         assert cli.main(["job", job, "--data", company_dir, "--out", f"{target}/{job}", "--format", "csv"]) == 0
         assert open_release(spark, f"{target}/{job}{folder}").datasets[dataset].format == "csv"
 

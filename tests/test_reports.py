@@ -130,8 +130,10 @@ def test_bom_lines_keep_orphans_and_sort_nulls_first(written):
 
 def test_a_bom_line_shows_every_combination_of_repeated_articles(data, frame):
     repeats = frame("mandant int, artikelnummer string, bezeichnung1 string", [(1, "A1", None), (1, "A2", "Filter")])
-    listing = listings.bom_listing(data.bom.where("element = 'A2'"), data.articles.select(*repeats.columns).union(repeats))
-    assert bag(listing, "vater_bezeichnung", "komponenten_bezeichnung") == {("Kompressor", "Filter"): 2, (None, "Filter"): 2}
+    articles = data.articles.select(*repeats.columns).union(repeats)
+    listing = listings.bom_listing(data.bom.where("element = 'A2'"), articles)
+    names = bag(listing, "vater_bezeichnung", "komponenten_bezeichnung")
+    assert names == {("Kompressor", "Filter"): 2, (None, "Filter"): 2}
 
 
 def test_the_bundle_enriches_once_and_lists_the_bom_from_one_scan(spark, erp_dir):

@@ -140,7 +140,10 @@ EXPECTED = {
         "artikelnummer tenant_count name_count group_count unit_count has_conflict",
         [("P1", 2, 2, 1, 1, True)],
     ),
-    "unit_inventory": ("spelling unit_key standard_spelling base_uses", [("Stk", "stk", "Stk", 3), ("stk.", "stk", "Stk", 1)]),
+    "unit_inventory": (
+        "spelling unit_key standard_spelling base_uses",
+        [("Stk", "stk", "Stk", 3), ("stk.", "stk", "Stk", 1)],
+    ),
     "schema_drift": (
         "column_name table_dbs column_dbs definitions usual_definition usual_dbs",
         [("nr", 3, 3, 2, "nchar(9)", 2), ("bild", 3, 1, 1, "image", 1)],
@@ -214,6 +217,6 @@ def test_cleansing_changes_only_what_it_logs_and_only_once(spark, company_dir, t
         ]
     )
     before, after = (MasterData.open(spark, path).tables(CLEANSED_TABLES) for path in (company_dir, target))
-    assert all(after[name].dtypes == table.dtypes and after[name].count() == table.count() for name, table in before.items())
+    assert all((after[name].dtypes, after[name].count()) == (old.dtypes, old.count()) for name, old in before.items())
     assert sum((bag(after[name]) - bag(table)).total() for name, table in before.items()) == 4
     assert cleanse_master_data(spark, target).isEmpty()

@@ -203,7 +203,8 @@ def test_a_folder_is_measured_by_its_files_and_copied_within_the_cap(spark, erp_
     small_bytes = sum(file.stat().st_size for file in Path(tmp_path, "small.parquet").glob("part-*"))
 
     report = sorted(rows(folder_slim_copy(spark, str(tmp_path), target, None, max_table_mb=1)))
-    assert report[:2] == [("broken", 1_048_576, 1, 2, "failed", None), ("large", 1_310_720, Decimal("1.3"), 1, "skipped", None)]
+    assert report[0] == ("broken", 1_048_576, 1, 2, "failed", None)
+    assert report[1] == ("large", 1_310_720, Decimal("1.3"), 1, "skipped", None)
     assert (*report[2][:2], *report[2][3:]) == ("small", small_bytes, 3, "copied", source.count())
     with pytest.raises(MissingInputError, match="no table sizes"):
         folder_slim_copy(spark, str(tmp_path), target, ["absent"])

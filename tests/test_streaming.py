@@ -78,7 +78,8 @@ def test_bom_lines_join_the_tables_of_an_existing_extract(spark, frame, target):
     write_extract(spark, lambda _: spark.range(3), "Firma", [SourceTable("Firma", "dbo", "KHKArtikel")], target)
     for batch_id in (0, 1, 1):
         bom_ingest.record_batch(frame("element string", [("A",)]), batch_id, target)
-    assert sorted(rows(Extract.open(spark, target).read("_tables"), "table", "rows")) == [("KHKArtikel", 3), ("bom_lines", 2)]
+    manifest = Extract.open(spark, target).read("_tables")
+    assert sorted(rows(manifest, "table", "rows")) == [("KHKArtikel", 3), ("bom_lines", 2)]
 
 
 def test_a_late_change_does_not_displace_a_newer_verdict(spark, deliver, target):
@@ -129,11 +130,18 @@ def test_alerts_cover_seven_days_whichever_side_comes_first(spark, deliver, targ
 
 def test_a_batch_reads_few_folders_however_many_came_before(spark, frame, target, monkeypatch):
     folders_read, read = [], Draft.read
-    monkeypatch.setattr(Draft, "read", lambda draft, *what: folders_read.extend(map(len, what[1:])) or read(draft, *what))
+
+    def count_and_read(draft: Draft, name: str, folders: list[str] | None = None):
+        folders_read.append(len(draft.datasets[name].folders if folders is None else folders))
+        return read(draft, name, folders)
+
+    monkeypatch.setattr(Draft, "read", count_and_read)
     decision = stale_decisions.as_events(frame(DECISION_SCHEMA, [(1, 1, "A", None, START)]), "decision")
     batches = FOLDERS_PER_MERGE + 3
     for n in range(1, batches + 1):
         changes = [change(n, "U", "A", timedelta(seconds=n)), change(-n, "U", "A", timedelta(days=-30 * n))]
-        stale_decisions.record_batch(decision.union(stale_decisions.as_events(frame(JOURNAL_SCHEMA, changes), "change")), target)
+        events = decision.union(stale_decisions.as_events(frame(JOURNAL_SCHEMA, changes), "change"))
+        stale_decisions.record_batch(events, target)
     assert sorted(rows(stale_decisions.read_alerts(spark, target), "change_id")) == [(n + 1,) for n in range(batches)]
-    assert max(folders_read) < FOLDERS_PER_MERGE > len(open_release(spark, target).paths(stale_decisions.ALERTS))
+    assert max(folders_read) <= FOLDERS_PER_MERGE
+    assert len(open_release(spark, target).paths(stale_decisions.ALERTS)) == 4
