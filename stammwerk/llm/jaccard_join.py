@@ -21,9 +21,8 @@ from stammwerk.llm.partenum import Bands, ShingleSets
 from stammwerk.llm.shared_keys import shared_keys
 from stammwerk.llm.sieve import with_ids, without_ids
 from stammwerk.llm.tasks import Columns, ids_and_texts, map_texts, rows_to_binary
-from stammwerk.operators.frames import spread
 from stammwerk.operators.graph import connected_components
-from stammwerk.operators.joins import lookup
+from stammwerk.operators.joins import lookup, tiled_join
 from stammwerk.operators.lineage import materialize, materialize_measured
 from stammwerk.operators.ordering import top_per_group
 
@@ -66,7 +65,7 @@ class JaccardJoin:
         """
         votes = self._groups.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "leader").sum("votes")
         tried = top_per_group(votes, ["doc_id"], [F.desc("sum(votes)"), "leader"], LEADERS_TRIED, "place")
-        joined = _components(self._verified(tried.select("doc_id", F.col("leader").alias("other_id"))))
+        joined = _components(self._verified(tried.selectExpr("doc_id", "leader AS other_id"), self._candidates))
 
         placed = _renamed(self._groups.select("key", "doc_id", F.col("doc_id").alias("component")), "component", joined)
         bridges = _renamed(_renamed(self._links_across(placed), "doc_id", joined), "other_id", joined)
@@ -141,15 +140,15 @@ class JaccardJoin:
     def _links_across(self, placed: DataFrame) -> DataFrame:
         """All links between sets that share a `key` and have a different `component`."""
         contested = materialize(_contested(placed))
-        members = materialize(_contested(contested.join(self._profiles(contested), "doc_id")))
-        return self._verified(_close_pairs(members, self.percent, self.tile_sets))
+        texts = materialize(with_ids(self._candidates, contested))
+        members = materialize(_contested(contested.join(self._profiles(texts), "doc_id")))
+        return self._verified(_close_pairs(members, self.percent, self.tile_sets), texts)
 
-    def _profiles(self, members: DataFrame) -> DataFrame:
-        """`size`, parity `bitmap` and the number of shingles in `common` with any other member, if that is enough.
+    def _profiles(self, texts: DataFrame) -> DataFrame:
+        """`size`, parity `bitmap` and the number of shingles in `common` with any other text, if that is enough.
 
         This sorts out the many documents that have only a passage in common, before any of them are paired.
         """
-        texts = self._candidates.join(members, "doc_id", "left_semi")
         schema = "doc_id long, size long, bitmap array<long>"
         sketches = map_texts(texts, partial(_sketch, self.shingle_words), schema)
         sketches, shingles = materialize_measured(sketches, F.sum("size"))
@@ -157,12 +156,12 @@ class JaccardJoin:
         profiles = sketches.join(shared.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
         return materialize(profiles.where(100 * F.col("common") >= self.percent * F.col("size")))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs of `doc_id` and `other_id` that are links. The side that may be one hot leader is joined last."""
-        others = self._candidates.toDF("other_id", "other_text")
-        texts = lookup(lookup(pairs, self._candidates, ["doc_id"], "inner"), others, ["other_id"], "inner")
+        others = texts.toDF("other_id", "other_text")
+        paired = lookup(lookup(pairs, texts, ["doc_id"], "inner"), others, ["other_id"], "inner")
         schema = "doc_id long, other_id long, intersection long, union long"
-        overlaps = map_texts(texts, partial(_overlaps, self.shingle_words), schema)
+        overlaps = map_texts(paired, partial(_overlaps, self.shingle_words), schema)
         is_link = (F.col("union") > 0) & (100 * F.col("intersection") >= self.percent * F.col("union"))
         return overlaps.where(is_link).distinct()
 
@@ -176,28 +175,22 @@ def _contested(members: DataFrame) -> DataFrame:
 def _close_pairs(members: DataFrame, percent: int, tile_sets: int) -> DataFrame:
     """The pairs from different components of a group that neither their counts nor their bitmaps rule out.
 
-    A group's largest component is never compared with itself. The other members are compared with all, in tiles of
-    about `tile_sets` by `tile_sets`, so that a group of any size is spread over the cluster.
+    Two kinds of pairs are never formed. A group's largest component is not compared with itself. Nor are two sets
+    that both have too little in common for a partner of their own size, such as pages made from one template.
+    What remains is compared in tiles, so that a group of any size is spread over the cluster.
     """
     parties = members.groupBy("key", "component").count()
-    groups = parties.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / tile_sets).alias("rows"),
-        F.ceil(F.sum("count") / tile_sets).alias("columns"),
-    )
-    members = lookup(members, groups, ["key"], "inner")
-
-    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own)))
-        return spread(side.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1))), tile)
+    largest = parties.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outsiders = materialize(lookup(members, largest, ["key"], "inner").where(F.col("component") != F.col("largest")))
 
-    tile = ["key", "rows", "columns"]
-    outsiders = tiled(members.where(F.col("component") != F.col("largest")), "rows", "columns")
+    suits_equals = (100 + percent) * F.col("common") >= 2 * percent * F.col("size")
+    seekers = outsiders.withColumn("seeks_all", suits_equals)
+    sought = members.withColumn("seeks_all", F.explode(F.array_distinct(F.array(F.lit(True), ~suits_equals))))
+    on, profile = ["key", "seeks_all"], F.struct("*")
     flipped = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_BITS // 64))
     return (
-        outsiders.alias("a")
-        .join(tiled(members, "columns", "rows").alias("b"), tile)
-        .where("a.component < b.component OR b.component = b.largest")
+        tiled_join(seekers.select(*on, profile.alias("a")), sought.select(*on, profile.alias("b")), on, tile_sets)
+        .where("a.component < b.component OR b.component = a.largest")
         .where(f"{100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)")
         .where(f"{100 + percent} * ({flipped}) <= {100 - percent} * (a.size + b.size)")
         .selectExpr("least(a.doc_id, b.doc_id) AS doc_id", "greatest(a.doc_id, b.doc_id) AS other_id")

@@ -14,6 +14,7 @@ from stammwerk.llm.jaccard_join import JaccardJoin
 from stammwerk.llm.partenum import Bands, ShingleSets
 from stammwerk.llm.shared_keys import shared_keys
 from stammwerk.llm.words import mix
+from stammwerk.operators.joins import tiled_join
 from stammwerk.statements import load_statement
 from tests.llm.corpus import ODD_TEXTS, edited, some_words
 from tests.support import assert_matches_sql, bag, open_in_duckdb, rows
@@ -43,7 +44,7 @@ def families(chance: random.Random) -> list[str]:
     texts = []
     for length in (3, 6, 9, 25, 60, 150, 400):
         original = some_words(chance, length)
-        texts += [edited(chance, original, chance.randrange(length // 30 + 2)) for _ in range(25)]
+        texts += [edited(chance, original, chance.randrange(length // 30 + 2)) for _ in range(45)]
     drifting, passage = some_words(chance, 300), some_words(chance, 80)
     texts += [drifting[first : first + 100] for first in range(0, 200, 9)]
     texts += [passage + some_words(chance, chance.randrange(5, 40)) for _ in range(40)]
@@ -77,21 +78,22 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_can_spare(percent
             assert any(count > bands.spare[band] for band, count in common.items())
 
 
-def test_a_large_family_and_a_common_passage_are_not_paired_up(documents, monkeypatch):
+def test_a_large_family_a_common_passage_and_a_template_are_not_paired_up(documents, monkeypatch):
     chance = random.Random(3)
-    original, passage = some_words(chance, 150), some_words(chance, 70)
+    original, passage, template = (some_words(chance, length) for length in (150, 70, 85))
     texts = [original, *[edited(chance, original, 1) for _ in range(999)]]
-    texts += [passage + some_words(chance, 30) for _ in range(1000)]
-    verified, verify = [], JaccardJoin._verified
+    texts += [shared + some_words(chance, 100 - len(shared)) for shared in (passage, template) for _ in range(1000)]
+    pair_counts, verify = [], JaccardJoin._verified
 
-    def count_and_verify(join: JaccardJoin, pairs):
-        verified.append(pairs.count())
-        return verify(join, pairs)
+    def counted(pairs):
+        pair_counts.append(pairs.count())
+        return pairs
 
-    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs, texts: verify(join, counted(pairs), texts))
+    monkeypatch.setattr("stammwerk.llm.jaccard_join.tiled_join", lambda *sides: counted(tiled_join(*sides)))
     found = JaccardJoin(documents(enumerate(map(" ".join, texts)))).components()
-    assert bag(found, "component_id") == Counter({(0,): 1000, **{(n,): 1 for n in range(1000, 2000)}})
-    assert sum(verified) < 3 * len(texts)
+    assert bag(found, "component_id") == Counter({(0,): 1000, **{(n,): 1 for n in range(1000, 3000)}})
+    assert sum(pair_counts) < 3 * len(texts)
 
 
 def test_one_row_of_each_component_is_kept(documents):
