@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import all_present, backticked, quoted, spread
-from stammwerk.operators.lineage import materialize
+from stammwerk.operators.lineage import materialize, materialize_measured
 
 TILE_ROWS = 1000
 
@@ -74,7 +74,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_band"),
         F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_band"),
     )
-    crowded = materialize(bands.where(F.greatest("_left_band", "_right_band") > 1))
+    crowded, count = materialize_measured(bands.where(F.greatest("_left_band", "_right_band") > 1), F.count("*"))
+    if not count:
+        return left.join(right, list(on))
     tile = [*on, "_left_band", "_right_band"]
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
@@ -86,6 +88,28 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return pairs.drop("_left_band", "_right_band")
 
 
+class RepeatingLookup:
+    """A table for left joins in which a key may have any number of rows.
+
+    Spark never splits the right side of a left join. So the rows of a key that has very many are dealt into bands,
+    and only the rows that look up such a key are repeated for each band.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[str], band_rows: int = TILE_ROWS):
+        bands = table.where(all_present(key)).groupBy(*key).agg(F.ceil(F.count("*") / band_rows).alias("_bands"))
+        self._crowded = materialize(bands.where(F.col("_bands") > 1))
+        draw = F.xxhash64(*map(quoted, table.columns), F.spark_partition_id())
+        counted = lookup(table.withColumn("_band", draw), self._crowded, key).fillna({"_bands": 1})
+        self._banded = counted.withColumns({"_band": F.pmod("_band", "_bands"), "_found": F.lit(True)}).drop("_bands")
+
+    def join_to(self, rows: DataFrame, on: JoinKeys) -> DataFrame:
+        """Each of the `rows` once per matching row of the table, or once with nulls."""
+        every_band = F.explode(F.sequence(F.lit(0), F.col("_bands") - 1))
+        repeated = lookup(rows, self._crowded, on).fillna({"_bands": 1}).withColumn("_band", every_band)
+        joined = lookup(repeated, self._banded, {**_key_pairs(on), "_band": "_band"})
+        return joined.where(F.col("_found") | (F.col("_bands") == 1)).drop("_band", "_bands", "_found")
+
+
 def _key_pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 

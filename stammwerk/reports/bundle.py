@@ -10,7 +10,7 @@ from stammwerk.reports.articles import article_list, enrich_articles
 from stammwerk.reports.listings import bom_listing, group_listing, supplier_listing
 from stammwerk.reports.overview import key_figures, overview_sheet
 from stammwerk.session import side_by_side
-from stammwerk.sinks.publication import Release, publish
+from stammwerk.sinks.publication import Draft, Release
 from stammwerk.sources.masterdata import MasterData
 
 REPORT_NAMES = ("Uebersicht", "Artikelstamm", "Warengruppen", "Stuecklisten", "Lieferanten_je_Artikel")
@@ -39,23 +39,34 @@ def with_german_headings(report: DataFrame) -> DataFrame:
     return report.toDF(*[headings[name] for name in report.columns])
 
 
-def build_reports(data: MasterData, source_name: str, created_at: datetime | None = None) -> dict[str, DataFrame]:
-    """The reports by name. `created_at` is printed above the overview and defaults to now."""
-    articles, bom = data.articles, data.bom
-    enriched, bom_lines = side_by_side(
-        articles.sparkSession,
-        lambda: materialize(enrich_articles(articles, data.groups, data.supplier_links, bom)),
-        lambda: bom_listing(bom, articles),
+def publish_bundle(
+    data: MasterData, source_name: str, target: str, created_at: datetime | None = None, format: str = "parquet"
+) -> Release:
+    """Replace the five reports at `target`. `created_at` is printed above the overview and defaults to now.
+
+    The articles are enriched once for the overview and the article list, while the listings are being written.
+    """
+    articles, groups, links, bom = data.articles, data.groups, data.supplier_links, data.bom
+    draft = Draft(articles.sparkSession, target)
+
+    def write(name: str, report: DataFrame) -> None:
+        draft.write(name, with_german_headings(report), format)
+
+    def write_article_reports() -> None:
+        enriched = materialize(enrich_articles(articles, groups, links, bom))
+        overview = overview_sheet(key_figures(enriched, groups, links, bom), source_name, created_at or datetime.now())
+        side_by_side(
+            draft.spark, lambda: write("Uebersicht", overview), lambda: write("Artikelstamm", article_list(enriched))
+        )
+
+    side_by_side(
+        draft.spark,
+        write_article_reports,
+        lambda: write("Warengruppen", group_listing(groups, articles)),
+        lambda: write("Stuecklisten", bom_listing(bom, articles)),
+        lambda: write("Lieferanten_je_Artikel", supplier_listing(links, articles)),
     )
-    figures = key_figures(enriched, data.groups, data.supplier_links, bom)
-    reports = [
-        overview_sheet(figures, source_name, created_at or datetime.now()),
-        article_list(enriched),
-        group_listing(data.groups, articles),
-        bom_lines,
-        supplier_listing(data.supplier_links, articles),
-    ]
-    return dict(zip(REPORT_NAMES, map(with_german_headings, reports), strict=True))
+    return draft.publish()
 
 
 def publish_reports(
@@ -63,5 +74,4 @@ def publish_reports(
 ) -> Release:
     """Replace the reports at `target` by those of a finished extract, as 'parquet' or as 'csv' for spreadsheets."""
     extract = Extract.open(spark, extract_path)
-    reports = build_reports(MasterData.from_release(extract.release), extract.database, created_at)
-    return publish(reports, target, format)
+    return publish_bundle(MasterData.from_release(extract.release), extract.database, target, created_at, format)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stammwerk.articles import current_rows
 from stammwerk.operators.frames import table_shapes
 from stammwerk.reports import articles, bundle, listings, overview
-from stammwerk.sinks.publication import publish, publish_table
+from stammwerk.session import scratch_folder
+from stammwerk.sinks.publication import publish_table
 from stammwerk.sources.masterdata import MasterData
 
 SPREADSHEET_COLUMNS = "mandant artikelnummer bezeichnung1 artikelgruppe ursprungsland aktiv gewicht langtext".split()
@@ -53,7 +54,7 @@ def report_bundle(
 ) -> DataFrame:
     """Publish the five review reports, and list their sizes."""
     data = MasterData.open(spark, data_dir)
-    release = publish(bundle.build_reports(data, data.origin, created_at), target)
+    release = bundle.publish_bundle(data, data.origin, target or scratch_folder(spark, "reports"), created_at)
     shapes = table_shapes(spark, {name: release.read(name) for name in bundle.REPORT_NAMES})
     return shapes.select(
         F.array_position(F.lit(list(bundle.REPORT_NAMES)), F.col("table_name")).cast("int").alias("pos"),

@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.articles import article_names
-from stammwerk.operators.frames import all_present
-from stammwerk.operators.joins import lookup, with_child_count
-from stammwerk.operators.lineage import materialize
+from stammwerk.operators.joins import RepeatingLookup, lookup, with_child_count
 from stammwerk.operators.ordering import sorted_report
-from stammwerk.session import run_concurrently
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY, article_in
 
 
@@ -24,23 +21,12 @@ def group_listing(groups: DataFrame, articles: DataFrame, *, per_tenant: bool =
 def bom_listing(bom: DataFrame, articles: DataFrame) -> DataFrame:
     """Every BOM line with the names of its assembly and its component; an unknown number has a null name.
 
-    A line appears once per combination of matching article rows, so repeated articles show. Lines first look up one
-    row per key. Only those whose key repeats are then multiplied, by an inner join, where Spark can split both sides.
+    A line appears once per combination of matching article rows, so repeated articles show.
     """
-    known = articles.where(all_present(ARTICLE_KEY)).select(*ARTICLE_KEY, "bezeichnung1")
-    per_key = known.groupBy(*ARTICLE_KEY).agg(F.min("bezeichnung1"), (F.count("*") > 1).alias("repeats"))
-    ends = {"stueckliste": "vater_bezeichnung", "element": "komponenten_bezeichnung"}
-
-    named = bom.select("mandant", "stueckliste", "element", "menge", "sortierung")
-    for number, name in ends.items():
-        named = lookup(named, per_key.toDF(*ARTICLE_KEY, name, f"{number}_repeats"), article_in(number))
-    repeated = lookup(known, per_key.where("repeats"), ARTICLE_KEY, "left_semi")
-    lines, repeated = run_concurrently(bom.sparkSession, materialize, [named, repeated])
-
-    for number, name in ends.items():
-        repeats, names = F.col(f"{number}_repeats"), repeated.toDF(*ARTICLE_KEY, name)
-        multiplied = lookup(lines.where(repeats).drop(name), names, article_in(number), "inner")
-        lines = lines.where(~repeats.eqNullSafe(True)).unionByName(multiplied)
+    names = RepeatingLookup(articles.select(*ARTICLE_KEY, "bezeichnung1"), ARTICLE_KEY)
+    lines = bom.select("mandant", "stueckliste", "element", "menge", "sortierung")
+    for number, name in (("stueckliste", "vater_bezeichnung"), ("element", "komponenten_bezeichnung")):
+        lines = names.join_to(lines, article_in(number)).withColumnRenamed("bezeichnung1", name)
     listing = lines.select(
         F.col("stueckliste").alias("vater_artikel"),
         "vater_bezeichnung",

@@ -98,3 +98,10 @@ def test_a_key_that_makes_millions_of_pairs_is_spread_over_all_tasks(spark):
     digest = F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))
     assert rows(pairs.agg(*digest)) == rows(left.join(right, "key").agg(*digest))
     assert len(per_task) == 8 and max(per_task) < 1.5 * statistics.fmean(per_task)
+
+
+def test_dealing_a_repeated_key_into_bands_changes_no_left_join(frame):
+    table = frame("key int, name string", [(1, "same")] * 9 + [(2, str(n)) for n in range(9)] + [(3, None), (None, "")])
+    wanted = frame("key int", [(1,), (1,), (2,), (3,), (4,), (None,)])
+    joined = joins.RepeatingLookup(table, ["key"], band_rows=2).join_to(wanted, ["key"])
+    assert bag(joined) == bag(wanted.join(table, "key", "left"))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from stammwerk.errors import MissingColumnError, MissingInputError
 from stammwerk.reports import bundle, listings
 from stammwerk.reports.articles import article_list, enrich_articles
-from stammwerk.sinks.publication import publish
 from stammwerk.sources.masterdata import MasterData
-from tests.support import bag, plan_of, recorded_plans, rows_in_file_order
+from tests.support import bag, recorded_plans, rows_in_file_order
 
 ARTICLES = [
     (1, "A1", "Kompressor", "G1", -1, -1, 0, -1),
@@ -66,9 +65,7 @@ def data(frame) -> MasterData:
 @pytest.fixture(scope="module")
 def written(data, tmp_path_factory):
     """Reads columns of a published report, in the order of its files."""
-    release = publish(
-        bundle.build_reports(data, "Firma", datetime(2026, 9, 1, 14, 5)), str(tmp_path_factory.mktemp("reports"))
-    )
+    release = bundle.publish_bundle(data, "Firma", str(tmp_path_factory.mktemp("reports")), datetime(2026, 9, 1, 14, 5))
 
     def read(report: str, *columns: str) -> list:
         lines = rows_in_file_order(release.paths(report)[0])
@@ -136,12 +133,12 @@ def test_a_bom_line_shows_every_combination_of_repeated_articles(data, frame):
     assert names == {("Kompressor", "Filter"): 2, (None, "Filter"): 2}
 
 
-def test_the_bundle_enriches_once_and_lists_the_bom_from_one_scan(spark, erp_dir):
+def test_the_bundle_enriches_once_and_lists_the_bom_from_one_scan(spark, erp_dir, target):
     with recorded_plans() as plans:
-        plans += map(plan_of, bundle.build_reports(MasterData.open(spark, erp_dir), "Firma").values())
+        bundle.publish_bundle(MasterData.open(spark, erp_dir), "Firma", target)
     assert sum("is_bom_line" in plan for plan in plans) == 1
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
-    assert sum("element#" in scan and "_repeats" not in scan for scan in scans) == 1
+    assert sum("element#" in scan for scan in scans) == 1
     assert not [plan for plan in plans if "explode(array(stueckliste" in plan]
 
 
