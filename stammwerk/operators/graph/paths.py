@@ -10,7 +10,7 @@ from stammwerk.operators.graph.edges import within
 from stammwerk.operators.joins import lookup, tiled_join
 from stammwerk.operators.lineage import materialize_measured
 
-LEVELS_PER_PASS = 6
+LEVELS_PER_PASS = 5
 
 
 def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -21,24 +21,33 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per:
     This is a breadth-first search that advances several levels in a pass. A pass stores only the nodes that are
     new, so all passes together store the result once.
     """
-    key = [*scope, *per, "node"]
-    steps = edges.select(*scope, "src", "dst", F.lit(True).alias("is_frontier"))
-    stay, go = F.struct("node", "hops"), F.struct(F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
-
-    reached, found, horizon, at_horizon = seeds.select(*key, F.lit(0).alias("hops")), [], 0, True
+    search = [*scope, *per]
+    steps = edges.select(*scope, "src", "dst", F.lit(0).alias("age"))
+    frontier, found, horizon, at_horizon = seeds, [], 0, True
     while at_horizon:
+        reached = frontier.select(*search, "node", F.lit(0).alias("age"))
         for _ in range(LEVELS_PER_PASS):
-            marked = reached.withColumn("is_frontier", F.col("hops") == horizon)
-            moves = lookup(marked, steps, within([*scope, "is_frontier"], node="src"))
-            arrivals = moves.select(*scope, *per, F.inline(F.array(stay, go))).where(F.col("node").isNotNull())
-            reached, horizon = arrivals.groupBy(*key).agg(F.min("hops").alias("hops")), horizon + 1
-        unseen = reached.join(stack(found), key, "left_anti") if found else reached
+            reached = _advance(reached, steps, scope, search)
+        horizon += LEVELS_PER_PASS
+        reached = reached.select(*search, "node", (horizon - F.col("age")).alias("hops"))
+        unseen = reached.join(stack(found), [*search, "node"], "left_anti") if found else reached
         new, at_horizon = materialize_measured(unseen, F.count_if(F.col("hops") == horizon))
         found.append(new)
-        reached = new.where(F.col("hops") == horizon)
+        frontier = new.where(F.col("hops") == horizon)
     return stack(found)
 
 
+def _advance(reached: DataFrame, steps: DataFrame, scope: Sequence[str], search: Sequence[str]) -> DataFrame:
+    """Take one step from the nodes of `age` 0. Unlike a count of hops, ages give every level the same plan."""
+    return (
+        lookup(reached, steps, within([*scope, "age"], node="src"))
+        .selectExpr(*search, "inline(array(struct(node, age + 1 AS age), struct(dst AS node, 0 AS age)))")
+        .where("node IS NOT NULL")
+        .groupBy(*search, "node")
+        .agg(F.max("age").alias("age"))
+    )
+
+
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The transitive closure of distinct edges: `src`, `dst` and the fewest steps between them as `depth`.
 
