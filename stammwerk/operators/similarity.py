@@ -21,6 +21,8 @@ HASHES_PER_BAND = 8
 MIN_BAND_HIT_RATE = 0.04
 # Above this many sets, a bucket or an item is crowded: pairing its sets directly would cost too much.
 CROWD = 32
+# Equally crowded items are dealt into so many steps, so that a set can leave out some of them if it cannot spare all.
+STEPS_PER_LEVEL = 32
 # The 64-bit words of the bitmap that stands in for a set until a pair is verified.
 BITMAP_WORDS = 4
 
@@ -186,14 +188,15 @@ def _shareable_members(members: DataFrame, scope: Sequence[str], min_size: int,
     sizes = members.groupBy(*scope, "name").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy(*scope, "item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     sized = lookup(lookup(members, holders, [*scope, "item"], "inner"), sizes, [*scope, "name"], "inner")
-    crowding = F.when(F.col("holders") > crowd, F.ceil(F.log2("holders")))
+    level = F.ceil(F.log2("holders")) * STEPS_PER_LEVEL + F.pmod(F.xxhash64("item"), F.lit(STEPS_PER_LEVEL))
+    crowding = F.when(F.col("holders") > crowd, level)
     return materialize(sized.select(*scope, "name", "size", "item", crowding.alias("crowding")))
 
 
 def _deferrals(shareable: DataFrame, scope: Sequence[str], needed: Column) -> DataFrame:
     """Per set: from which crowding upwards its items are left out of the search, and how many are `deferred` so.
 
-    Crowding is a logarithm, so the window sees a few dozen rows per set at most, however large the set is.
+    Crowding is a logarithm, so the window sees a thousand rows per set at most, however large the set is.
     """
     most_crowded_first = Window.partitionBy(*scope, "name").orderBy(F.desc("crowding"))
     return materialize(
