@@ -19,7 +19,8 @@ from stammwerk.sources.jdbc import identifier, read_in_buckets, read_in_slices,
 log = logging.getLogger(__name__)
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
-HASHABLE_TYPES = (*INTEGER_TYPES, "char", "nchar", "varchar", "nvarchar", "uniqueidentifier", "date", "datetime")
+# The server has no checksum for these types, so their length stands in.
+UNHASHABLE_TYPES = ("text", "ntext", "image", "xml", "sql_variant", "geography", "geometry")
 
 
 class SqlServer:
@@ -61,9 +62,10 @@ class SqlServer:
         relation = readable_relation(table, types)
         if key and all(types[name] in INTEGER_TYPES for name in key):
             return read_in_slices(self.spark, self.connection, relation, key)
-        hashed = [identifier(name) for name in key or types if types[name] in HASHABLE_TYPES]
-        if not hashed:
-            return read_relation(self.spark, self.connection, relation)
+        hashed = [
+            f"DATALENGTH({identifier(name)})" if types[name] in UNHASHABLE_TYPES else identifier(name)
+            for name in key or types
+        ]
         bucket = f"ABS(CHECKSUM({', '.join(hashed)}) % {self.connection.slices})"
         return read_in_buckets(self.spark, self.connection, relation, bucket)
 

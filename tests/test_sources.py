@@ -245,8 +245,8 @@ def test_the_warehouse_inventory_has_every_column_and_exact_counts(spark, erp_di
     [
         ({"Id": "bigint", "Name": "nvarchar"}, ["Id"], "read_in_slices", (["Id"],)),
         ({"Id": "int", "Nr": "nvarchar"}, ["Id", "Nr"], "read_in_buckets", ('ABS(CHECKSUM("Id", "Nr") % 8)',)),
-        ({"Nr": "nvarchar", "Memo": "ntext"}, [], "read_in_buckets", ('ABS(CHECKSUM("Nr") % 8)',)),
-        ({"Memo": "ntext"}, [], "read_relation", ()),
+        ({"Nr": "nvarchar", "Memo": "ntext"}, [], "read_in_buckets", ('ABS(CHECKSUM("Nr", DATALENGTH("Memo")) % 8)',)),
+        ({"Memo": "ntext"}, [], "read_in_buckets", ('ABS(CHECKSUM(DATALENGTH("Memo")) % 8)',)),
     ],
 )
 def test_the_server_divides_a_table_by_its_key(spark, monkeypatch, types, key, reader, division):
