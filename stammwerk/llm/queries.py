@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stammwerk.llm.chat import expand_examples
 from stammwerk.llm.decontamination import contamination_report
 from stammwerk.llm.fitting import is_held_out
 from stammwerk.llm.jaccard_join import JaccardJoin
@@ -38,6 +39,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(co_train(views, training_labels(spark, data_dir)).score(views))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one fine-tuning example of every assistant turn."""
+    return expand_examples(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the smallest id that it is linked with through near copies."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
