@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import stack
 from stammwerk.operators.graph.edges import within
-from stammwerk.operators.joins import lookup, tiled_join
+from stammwerk.operators.joins import RepeatingLookup, tiled_join
 from stammwerk.operators.lineage import materialize_measured
 
 LEVELS_PER_PASS = 5
@@ -22,7 +22,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per:
     new, so all passes together store the result once.
     """
     search = [*scope, *per]
-    steps = edges.select(*scope, "src", "dst", F.lit(0).alias("age"))
+    steps = RepeatingLookup(edges.select(*scope, "src", "dst", F.lit(0).alias("age")), [*scope, "age", "src"])
     frontier, found, horizon, at_horizon = seeds, [], 0, True
     while at_horizon:
         reached = frontier.select(*search, "node", F.lit(0).alias("age"))
@@ -37,10 +37,10 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, scope: Sequence[str], per:
     return stack(found)
 
 
-def _advance(reached: DataFrame, steps: DataFrame, scope: Sequence[str], search: Sequence[str]) -> DataFrame:
+def _advance(reached: DataFrame, steps: RepeatingLookup, scope: Sequence[str], search: Sequence[str]) -> DataFrame:
     """Take one step from the nodes of `age` 0. Unlike a count of hops, ages give every level the same plan."""
     return (
-        lookup(reached, steps, within([*scope, "age"], node="src"))
+        steps.join_to(reached, within([*scope, "age"], node="src"))
         .selectExpr(*search, "inline(array(struct(node, age + 1 AS age), struct(dst AS node, 0 AS age)))")
         .where("node IS NOT NULL")
         .groupBy(*search, "node")

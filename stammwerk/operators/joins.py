@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import all_present, backticked, quoted, spread
-from stammwerk.operators.lineage import materialize, materialize_measured
+from stammwerk.operators.lineage import materialize_measured
 
 TILE_ROWS = 1000
 
@@ -97,16 +97,20 @@ class RepeatingLookup:
 
     def __init__(self, table: DataFrame, key: Sequence[str], band_rows: int = TILE_ROWS):
         bands = table.where(all_present(key)).groupBy(*key).agg(F.ceil(F.count("*") / band_rows).alias("_bands"))
-        self._crowded = materialize(bands.where(F.col("_bands") > 1))
-        draw = F.xxhash64(*map(quoted, table.columns), F.spark_partition_id())
-        counted = lookup(table.withColumn("_band", draw), self._crowded, key).fillna({"_bands": 1})
-        self._banded = counted.withColumns({"_band": F.pmod("_band", "_bands"), "_found": F.lit(True)}).drop("_bands")
+        self._crowded, self._crowded_keys = materialize_measured(bands.where(F.col("_bands") > 1), F.count("*"))
+        self._table, self._key = table, key
 
     def join_to(self, rows: DataFrame, on: JoinKeys) -> DataFrame:
         """Each of the `rows` once per matching row of the table, or once with nulls."""
+        if not self._crowded_keys:
+            return lookup(rows, self._table, on)
+        draw = F.xxhash64(*map(quoted, self._table.columns), F.spark_partition_id())
+        counted = lookup(self._table.withColumn("_band", draw), self._crowded, self._key).fillna({"_bands": 1})
+        banded = counted.withColumns({"_band": F.pmod("_band", "_bands"), "_found": F.lit(True)}).drop("_bands")
+
         every_band = F.explode(F.sequence(F.lit(0), F.col("_bands") - 1))
         repeated = lookup(rows, self._crowded, on).fillna({"_bands": 1}).withColumn("_band", every_band)
-        joined = lookup(repeated, self._banded, {**_key_pairs(on), "_band": "_band"})
+        joined = lookup(repeated, banded, {**_key_pairs(on), "_band": "_band"})
         return joined.where(F.col("_found") | (F.col("_bands") == 1)).drop("_band", "_bands", "_found")
 
 
