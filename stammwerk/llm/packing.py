@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stammwerk.errors import SettingsError
 from stammwerk.llm.packing_plan import plan_packing
 from stammwerk.llm.tasks import Columns, ids_and_texts, map_texts, runs_to_binary
-from stammwerk.llm.tokens import encode
+from stammwerk.llm.tokens import DocumentEncoder
 from stammwerk.llm.words import bounds_of, ranges
 from stammwerk.operators.frames import literal_frame
 from stammwerk.operators.lineage import materialize
@@ -28,7 +28,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     Returns `doc_id`, the number of the `piece`, its `start` in the document, its `length` and its `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds only the end id.
     """
-    return map_texts(ids_and_texts(documents), partial(_cut, tokenizer_path, end_id, capacity), PIECES)
+    return map_texts(ids_and_texts(documents), partial(_cut, DocumentEncoder(tokenizer_path, end_id), capacity), PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -76,8 +76,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(tokenizer_path: str, end_id: int, capacity: int, batch: pa.RecordBatch) -> Columns:
-    ids, bounds = encode(batch["text"], tokenizer_path, end_id)
+def _cut(encoder: DocumentEncoder, capacity: int, batch: pa.RecordBatch) -> Columns:
+    ids, bounds = encoder.encode(batch["text"])
     sizes = np.diff(bounds)
     piece_counts = -(-sizes // capacity)
     owners, numbers = np.repeat(np.arange(len(sizes)), piece_counts), ranges(0, piece_counts)

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +21,9 @@ from stammwerk.storage import Folder
 
 # Text is handled in slices of about this size, so that the arrays made from it stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# Spark's default of 10,000 rows makes batches of documents many times larger than a step needs, in the JVM's direct
+# memory and again in Python. Unless the session sets this limit itself, it is set on first use.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -34,7 +37,7 @@ def map_batches(
     frame: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run a generator over the batches of each partition."""
-    arrow_schema = _prepare(frame, schema)
+    step, arrow_schema = _deploy(frame.sparkSession, step), _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batch for batch in batches if batch.num_rows):
@@ -50,7 +53,7 @@ def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], schem
 
 def map_groups(frame: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into any number of new rows. The caller sees to it that groups are of bounded size."""
-    arrow_schema = _prepare(frame, schema)
+    step, arrow_schema = _deploy(frame.sparkSession, step), _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_pydict(step(group), arrow_schema)
@@ -62,7 +65,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], step: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Like `map_groups`, for the keys that occur in both frames."""
-    arrow_schema = _prepare(left, schema)
+    step, arrow_schema = _deploy(left.sparkSession, step), _arrow_schema(schema)
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         if not (ours.num_rows and theirs.num_rows):
@@ -74,14 +77,14 @@ def map_cogroups(
 
 def text_function(spark: SparkSession, step: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
     """A column function of a text and any further columns. `step` gets Arrow arrays and gives one value per row."""
-    _ship_library(spark)
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    step, arrow_type = _deploy(spark, step), to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
         values = (step(*[column[part] for column in columns]) for part in _slices(columns[0]))
         return pa.chunked_array([pa.array(part, arrow_type) for part in values], arrow_type).combine_chunks()
 
-    return F.arrow_udf(run, result_type)
+    # The step is deterministic, but if Spark knew, it would run a second copy in a second worker for every filter.
+    return F.arrow_udf(run, result_type).asNondeterministic()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,11 +119,28 @@ def _slices(texts: pa.Array) -> list[slice]:
     return [slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)])]
 
 
-def _prepare(frame: DataFrame, schema: str) -> pa.Schema:
-    _ship_library(frame.sparkSession)
+def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _deploy(spark: SparkSession, step: Callable) -> Callable:
+    """Make a step ready to run in tasks.
+
+    A Python worker keeps the first copy of a step that it gets, with whatever that has loaded or cached, for all
+    further tasks of this step. It lets go of it when another step arrives.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    step_id = uuid.uuid4().hex
+    return lambda *arguments: _worker_slot(step_id).setdefault(step_id, step)(*arguments)
+
+
+@lru_cache(maxsize=1)
+def _worker_slot(step_id: str) -> dict[str, Callable]:
+    return {}
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Hand the library's code to the executors through the shared folder, so it need not be installed there."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stammwerk.llm.grammar import Grammar, compress
 from stammwerk.llm.tasks import Columns, ids_and_texts, map_batches, runs_to_binary, text_slices
-from stammwerk.llm.tokens import ID_TYPE, encode
+from stammwerk.llm.tokens import ID_TYPE, DocumentEncoder
 from stammwerk.llm.words import bounds_of
 from stammwerk.operators.ordering import with_running_total
 from stammwerk.sinks.publication import Draft, Release, open_release
@@ -66,17 +66,18 @@ def write_token_store(
     """
     ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     draft = Draft(documents.sparkSession, target)
-    draft.write("shards", map_batches(ordered, partial(_encode_shards, tokenizer_path, end_id, shard_tokens), SHARDS))
+    encode_shards = partial(_encode_shards, DocumentEncoder(tokenizer_path, end_id), shard_tokens)
+    draft.write("shards", map_batches(ordered, encode_shards, SHARDS))
 
     sizes = with_running_total(draft.read("shards").select("shard", "n_tokens"), [], "shard", F.col("n_tokens"), "end")
     draft.write("index", sizes.select("shard", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens"))
     return TokenStore(draft.publish(end_id=end_id))
 
 
-def _encode_shards(path: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _encode_shards(encoder: DocumentEncoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Shard numbers ascend with the range partition and within it, and are the same if the task is run again."""
     first_number = TaskContext.get().partitionId() << 32
-    for number, shard in enumerate(_fill_shards(path, end_id, shard_tokens, batches), first_number):
+    for number, shard in enumerate(_fill_shards(encoder, shard_tokens, batches), first_number):
         doc_ids, parts = zip(*shard, strict=True)
         ids = np.concatenate(parts)
         grammar = compress(ids)
@@ -85,10 +86,10 @@ def _encode_shards(path: str, end_id: int, shard_tokens: int, batches: Iterator[
         yield {name: [value] for name, value in row.items()}
 
 
-def _fill_shards(path: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _fill_shards(encoder: DocumentEncoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     shard, size = [], 0
     for batch in text_slices(batches):
-        ids, bounds = encode(batch["text"], path, end_id)
+        ids, bounds = encoder.encode(batch["text"])
         for doc_id, part in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
             shard.append((doc_id, part))
             size += len(part)

@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -29,13 +30,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def encode(texts: pa.Array, tokenizer_path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each followed by `end_id`, and the bounds between them. A null text is empty.
+@dataclass(frozen=True)
+class DocumentEncoder:
+    """Loads its tokenizer on first use, in a task, so the file must be at `tokenizer_path` on every executor."""
 
-    Runs in tasks, so the vocabulary file must be at `tokenizer_path` on every executor.
-    """
-    ids, bounds = _encoder(tokenizer_path).encode(texts)
-    return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+    tokenizer_path: str
+    end_id: int
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id`, and the bounds between them. A null text is empty."""
+        ids, bounds = self._encoder.encode(texts)
+        return np.insert(ids.astype(ID_TYPE), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+    @cached_property
+    def _encoder(self) -> "TextEncoder | WordEncoder":
+        return _load_encoder(self.tokenizer_path)
 
 
 class TextEncoder:
@@ -120,9 +129,8 @@ class WordEncoder:
         self.known_words, self.pool_end = self.known_words + len(slots), end
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> TextEncoder | WordEncoder:
-    """One encoder per Python worker, kept from task to task. Spark already runs a worker on every core."""
+def _load_encoder(path: str) -> TextEncoder | WordEncoder:
+    """The tokenizer keeps to one thread, since Spark already runs a worker on every core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()

@@ -8,7 +8,7 @@ import corpus_pipeline
 from stammwerk.llm.queries import read_table
 from stammwerk.operators.lineage import materialize
 from tests.llm.corpus import CLASHING_NAMES, edited, plain_ids, some_words
-from tests.support import rows
+from tests.support import plan_of, rows
 
 FULL_DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -26,21 +26,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, frame, samples
         "quote": f"{' '.join(original[100:160])} {own}",
         "nothing but a quote": " ".join(original[:60]),
         "leak": f"{' '.join(some_words(chance, 100))} {item}",
+        "very long": " ".join(some_words(chance, 100_000)),
         "null": None,
         "empty": "",
     }
     added = frame(FULL_DOCUMENTS, [(n, planted[name], None, name, None) for n, name in enumerate(planted, 10**6)])
-    docs = sample.union(added).withColumns({name: F.lit(1) for name in CLASHING_NAMES})
+    odd = frame(FULL_DOCUMENTS, [(None, "no id", None, "odd", 5), *[(-1, "sent twice", "en", "odd", 10)] * 2])
+    docs = sample.union(added).union(odd).withColumns({name: F.lit(1) for name in CLASHING_NAMES})
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), case in zip(filters, ["toxic", "near copy", "nothing but a quote", "leak"], strict=True):
-        kept = materialize(stage(spark, docs, folder))
+        result = stage(spark, docs, folder)
+        assert plan_of(result).count("ArrowEvalPython") <= 1
+        kept = materialize(result)
         del planted[case]
         assert kept.dtypes == docs.dtypes and kept.count() > 0.8 * docs.count()
         assert sorted(rows(kept.where("doc_id >= 1e6"), "source")) == sorted((name,) for name in planted)
         docs = kept
 
     assert rows(docs.where("source = 'quote'"), "text", "n_chars") == [(own, len(own))]
+    assert sorted(rows(docs.where("source = 'odd'"), "text")) == [("no id",), ("sent twice",)]
     packed = dict(rows(pack(spark, docs, folder).groupBy("doc_id").sum("length")))
     assert packed == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in rows(docs, "doc_id", "text")}
 

@@ -1,6 +1,7 @@
 import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from stammwerk.llm import queries
 from stammwerk.llm.grammar import compress
 from stammwerk.llm.token_store import TokenStore, write_token_store
-from stammwerk.llm.tokens import WordEncoder, encode, tokenizer_file
+from stammwerk.llm.tokens import DocumentEncoder, WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, as_ids, library_tokenizer, plain_ids, some_words
 from tests.support import rows, session_conf
 
@@ -25,12 +26,16 @@ TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), ma
 PHRASES = st.lists(st.sampled_from([[0], [1], [7, 7, 7], [0, 1, 90_000]]), max_size=150)
 
 
-@pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
+@pytest.fixture(scope="module", params=[queries.TOKENIZER, "byte_bpe_50k.json"])
+def encoder(request) -> DocumentEncoder:
+    return DocumentEncoder(tokenizer_file(request.param), 70_000)
+
+
 @settings(deadline=None, max_examples=300)
 @given(texts=TEXTS)
-def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, texts):
-    ids, bounds = encode(pa.array(texts, pa.string()), tokenizer_file(name), 70_000)
-    expected = [[*plain_ids(text, name), 70_000] for text in texts]
+def test_ids_are_those_of_the_tokenizer_on_whole_texts(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    expected = [[*plain_ids(text, Path(encoder.tokenizer_path).name), 70_000] for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
