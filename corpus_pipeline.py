@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, with the operators of `stammwerk.llm`.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of tables. Every stage
+reads whole texts, and all but the last keep every column. Rows without an id are scored, matched and packed like any
+other, but count as no copy and lose no passage. Repeated rows are copies, and an empty table gives an empty one.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the long passages that an earlier document has. A cut text gets a new `n_chars`, or goes if left blank."""
-    report = "_" * max(map(len, docs.columns)) + "removed"
+    report = f"removed_{uuid.uuid4().hex}"
     cut = RepeatSearch().cut(docs, report)
     was_cut = F.size(report) > 0
     if "n_chars" in docs.columns:
