@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from stammwerk.llm.fitting import fit_calibration, label_sample, linear, sigmoid
 from stammwerk.llm.tasks import Columns, ids_and_texts, map_batches, map_texts, text_function, text_slices
 from stammwerk.llm.words import Words, gram_hashes, mix, plain_words
-from stammwerk.operators.frames import spread
 from stammwerk.operators.lineage import materialize
 
 TRAINING_ROWS = 100_000
@@ -118,8 +117,8 @@ def fit_toxicity(
     """Learn from the documents that `labels` marks with 0 or 1, at most `training_rows` of them.
 
     Of each family of copies one document is used, or the rare words of a much-copied text would all look toxic.
-    For calibration every training document is scored as if it had been left out of the counts. Without examples
-    of both classes no word is suspicious.
+    Rows that share an id are one document, with the text that sorts last. For calibration every training document
+    is scored as if it had been left out of the counts. Without examples of both classes no word is suspicious.
     """
     context = documents.sparkSession.sparkContext
     training = _training_texts(documents, label_sample(labels, label, training_rows))
@@ -194,8 +193,9 @@ def _slot_scores(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def _training_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
     """The sampled documents that come first, within their class, under each of their MinHash values."""
     labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
+    labelled = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sketch = text_function(documents.sparkSession, _family_sketches, "array<long>")
-    labelled = materialize(spread(labelled, ["doc_id"]).withColumn("sketches", sketch("text")))
+    labelled = materialize(labelled.withColumn("sketches", sketch("text")))
     leaders = (
         labelled.select("doc_id", "label", F.posexplode("sketches"))
         .groupBy("label", "pos", "col")

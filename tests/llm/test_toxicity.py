@@ -81,6 +81,16 @@ def test_clean_and_odd_texts_stay(model, documents):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in [*range(len(clean)), 0, None])
 
 
+def test_a_much_repeated_row_teaches_no_more_than_one(documents, frame):
+    chance = random.Random(4)
+    values = [(n, prose(chance, 150, 3 * (n % 5 == 0))) for n in range(1, 200)]
+    repeated = (0, f"{prose(chance, 150, 3)} {RARE_WORDS}")
+    labels = frame(LABELS, [(n, int(n % 5 == 0)) for n in range(200)])
+    once, often = (fit_toxicity(documents(values + rest), labels) for rest in ([repeated], [repeated, (0, None)] * 100))
+    assert np.array_equal(once.slot_scores.value, often.slot_scores.value)
+    assert often.calibration == pytest.approx(once.calibration)
+
+
 @pytest.mark.parametrize(("texts", "labels"), [([], []), (["grumph"], []), (["grumph", None], [(0, 1), (1, 1)])])
 def test_without_both_classes_nothing_is_toxic(documents, frame, texts, labels):
     table = documents(enumerate(texts))
