@@ -21,7 +21,7 @@ from stammwerk.llm.partenum import Bands, ShingleSets
 from stammwerk.llm.shared_keys import shared_keys
 from stammwerk.llm.sieve import with_ids, without_ids
 from stammwerk.llm.tasks import Columns, ids_and_texts, map_texts, rows_to_binary
-from stammwerk.operators.graph import connected_components
+from stammwerk.operators.graph import both_directions, connected_components
 from stammwerk.operators.joins import lookup, tiled_join
 from stammwerk.operators.lineage import materialize, materialize_measured
 from stammwerk.operators.ordering import top_per_group
@@ -57,6 +57,19 @@ class JaccardJoin:
         apart = self._groups.select("key", "doc_id", F.col("doc_id").alias("component"))
         return self._links_across(apart).withColumnRenamed("doc_id", "class_id")
 
+    def link_counts(self) -> DataFrame:
+        """One row per input row: `doc_id`, `class_id` and `n_links`, the number of other documents it is linked with.
+
+        Copies are counted by the size of their class, never paired. An id with several sets counts in each class.
+        """
+        linkable = self.classes().where(F.col("n_shingles") > 0)
+        sizes = materialize(linkable.groupBy("class_id").agg(F.count_distinct("doc_id").alias("members")))
+        edges = both_directions(self.links().selectExpr("class_id AS src", "other_id AS dst").distinct(), [])
+        partners = lookup(edges, sizes, {"dst": "class_id"}, "inner").selectExpr("src AS class_id", "members")
+        copies = sizes.selectExpr("class_id", "members - 1")
+        totals = partners.union(copies).groupBy("class_id").agg(F.sum("members").alias("n_links"))
+        return lookup(self.classes().drop("n_shingles"), totals, ["class_id"]).fillna({"n_links": 0})
+
     def components(self) -> DataFrame:
         """One row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable) and `class_id`.
 

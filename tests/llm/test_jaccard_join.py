@@ -96,6 +96,20 @@ def test_a_large_family_a_common_passage_and_a_template_are_not_paired_up(docume
     assert sum(pair_counts) < 3 * len(texts)
 
 
+def test_link_counts_include_the_copies_at_both_ends(documents):
+    drifting = some_words(random.Random(6), 140)
+    chain = [" ".join(drifting[first : first + 100]) for first in range(0, 40, 5)]
+    texts = dict(enumerate([*chain, *chain[:3] * 2, *chain[:1] * 40, *ODD_TEXTS, *ODD_TEXTS]))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    expected = Counter()
+    for (a, ours), (b, theirs) in combinations(sets.items(), 2):
+        if ours and 100 * len(ours & theirs) >= 80 * len(ours | theirs):
+            expected.update((a, b))
+    values = [*texts.items(), (0, texts[0]), (None, texts[0])]
+    counted = JaccardJoin(documents(values)).link_counts()
+    assert bag(counted, "doc_id", "n_links") == Counter((doc_id, expected[doc_id]) for doc_id, _ in values)
+
+
 def test_one_row_of_each_component_is_kept(documents):
     words = some_words(random.Random(4), 20_000)
     values = [(5, " ".join(words)), (9, " ".join(words[100:])), (2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b")]
