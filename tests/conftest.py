@@ -15,6 +15,7 @@ def spark():
     # The tables are tiny, so quick start-up matters more than peak speed: the JVM's optimising compiler stays off.
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
