@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.fitting import bounded_sample, fit_calibration, fit_logistic, label_sample, linear, sigmoid
+from stammwerk.llm.fitting import fit_calibration, fit_logistic, label_sample, linear, sigmoid
 from stammwerk.llm.tasks import Columns, binary_to_rows, map_batches, map_texts, rows_to_binary
 from stammwerk.llm.words import Words, gram_hashes, is_between, lines, mix, spaced_words
 from stammwerk.operators.frames import quoted
 from stammwerk.operators.lineage import materialize
-from stammwerk.operators.ordering import top_per_group
+from stammwerk.operators.ordering import first_per_key, top_per_group
 
 WORD_SLOTS, AFFIX_SLOTS, FIELD_SLOTS = 128, 128, 64
 REPEAT_GRAMS = (1, 3)
@@ -83,10 +83,14 @@ def document_views(documents: DataFrame, fields: Sequence[str] = ("source", "lan
 def co_train(
     views: DataFrame, labels: DataFrame, label: str = "quality", settings: CoTraining = CoTraining()
 ) -> QualityModel:
-    """Learn from `labels`, where 1 marks a good document. Without any label every document scores 0.5."""
+    """Learn from `labels`, where 1 marks a good document. Without any label every document scores 0.5.
+
+    Of rows that share an id only one is learned from.
+    """
     sample = materialize(label_sample(labels, label, settings.training_rows))
-    labelled = bounded_sample(materialize(views.join(F.broadcast(sample), "doc_id")), "doc_id", settings.training_rows)
-    labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), CALIBRATION_FOLDS) == 0).toArrow()
+    labelled = first_per_key(views.join(F.broadcast(sample), "doc_id"), ["doc_id"], list(VIEW_WIDTHS))
+    calibrates = F.pmod(F.xxhash64("doc_id"), CALIBRATION_FOLDS) == 0
+    labelled = labelled.withColumn("calibrates", calibrates).toArrow().sort_by("doc_id")
     held_back, seeds = labelled.filter(pc.field("calibrates")), labelled.filter(~pc.field("calibrates"))
 
     known = labels.where(F.col(label).isNotNull()).select("doc_id")

@@ -53,3 +53,13 @@ def test_held_out_documents_of_the_sample(spark, samples):
     held_out = rows(scored.where("held_out"), "quality", "predicted", "score")
     assert sum(label == predicted for label, predicted, _ in held_out) >= 0.97 * len(held_out)
     assert sum((label - score) ** 2 for label, _, score in held_out) <= 0.02 * len(held_out)
+
+
+def test_a_much_repeated_row_does_not_crowd_out_the_other_labels(documents, frame):
+    values = [(n, f"plain words make sentence number {n}" if n % 2 else f"### {n} $$$ {n} !!!") for n in range(60)]
+    labels = frame(LABELS, [(n, n % 2) for n in range(60)])
+    settings = CoTraining(training_rows=60, exchanges=0)
+    tables = documents(values), documents(values + values[:2] * 500)
+    once, often = (co_train(document_views(table, []), labels, settings=settings) for table in tables)
+    assert all(often.weights[view] == pytest.approx(weights) for view, weights in once.weights.items())
+    assert often.combination == pytest.approx(once.combination)
