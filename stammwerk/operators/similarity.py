@@ -4,13 +4,12 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stammwerk.operators.buckets import pair_in_buckets
 from stammwerk.operators.frames import named
-from stammwerk.operators.joins import lookup, tiled_join
+from stammwerk.operators.joins import lookup, matched, tiled_join
 from stammwerk.operators.lineage import materialize, materialize_measured
 
 # The chance of overlooking a pair that is exactly as similar as the threshold. More similar pairs are safer still.
@@ -33,30 +32,27 @@ def similar_sets(
     """Pairs of sets in one scope whose Jaccard similarity reaches `threshold`: `name_a` < `name_b`, `similarity`.
 
     `sets` has a unique `name` and a non-empty array of distinct `tokens`. Sets become candidates when they share
-    a MinHash band. In a crowded bucket they must also share one of their rarest tokens, which every true pair
-    does, so nothing is lost there. Candidates are verified exactly; a true pair is missed only at `MISS_RATE`.
+    a MinHash band and their bitmaps are close. In a crowded bucket they must also share one of their rarest tokens.
+    Neither filter rejects a true pair. Candidates are verified exactly; a true pair is missed only at `MISS_RATE`.
     """
     # Tokens become 64-bit hashes, which shuffle and intersect several times faster than text.
     hashed = sets.withColumns(
-        {"tokens": F.transform("tokens", lambda t: F.xxhash64(t)), "id": F.xxhash64(*scope, "name")}
+        {"tokens": F.transform("tokens", lambda t: F.xxhash64(t)), "id": F.monotonically_increasing_id()}
     )
-    sets = materialize(hashed.select(*scope, "name", "tokens", "id"))
-    bands = _band_hashes(F.col("tokens"), *_banding(band_hashes, float(threshold)))
-    banded = sets.select(*scope, "id", F.size("tokens").alias("size"), F.explode(bands).alias("band"))
-    banded = materialize(banded.select("id", "size", F.xxhash64(*scope, "band").alias("bucket")))
-    is_crowded = F.col("members") > crowd
-    shared_buckets, crowded_count = materialize_measured(
-        banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1), F.count_if(is_crowded)
+    sets, count = materialize_measured(hashed.select(*scope, "name", "tokens", "id"), F.count("*"))
+    banding = _banding(band_hashes, float(threshold))
+    found, crowded_count = materialize_measured(
+        pair_in_buckets(sets, count, scope, banding, float(threshold), crowd), F.count("bucket")
     )
-    members = materialize(lookup(banded, shared_buckets, ["bucket"], "inner"))
+    involved = materialize(matched(sets, found.select(F.explode(F.array("id", "other_id")).alias("id")), ["id"]))
 
-    few = members.where(~is_crowded)
-    candidates = (
-        few.join(_as_other(few, ["bucket"]), "bucket").where(_is_comparable(threshold)).select("id", "other_id")
-    )
+    is_crowded = F.col("bucket").isNotNull()
+    candidates = found.where(~is_crowded).select("id", "other_id")
     if crowded_count:
-        candidates = candidates.union(_candidates_in_crowds(members.where(is_crowded), sets, threshold))
-    return _verify(candidates.distinct(), sets, scope, threshold)
+        members = found.where(is_crowded).drop("other_id")
+        candidates = candidates.union(_candidates_in_crowds(members, involved, threshold))
+    ordered = candidates.withColumns({"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")})
+    return _verify(ordered.where(F.col("id") != F.col("other_id")).distinct(), involved, scope, threshold)
 
 
 def _as_other(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
@@ -77,25 +73,6 @@ def _banding(hashes: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_RATE) / math.log(1 - hit_rate)), hashes
 
 
-def _band_hashes(token_hashes: Column, bands: int, hashes_per_band: int) -> Column:
-    """One number per band. Two sets share it when all of the band's minimum hashes agree."""
-
-    @F.arrow_udf("array<bigint>")
-    def minhash_bands(sets: pa.Array) -> pa.Array:
-        tokens = sets.flatten().to_numpy().view(np.uint64)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes_per_band), dtype=np.uint64) | 1
-        signatures = np.zeros((bands, len(sets)), np.uint64)
-        for signature, band_multipliers in zip(signatures, multipliers, strict=True):
-            for multiplier in band_multipliers:
-                signature += np.minimum.reduceat(tokens * multiplier, starts)
-        ends = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(ends, signatures.T.ravel().view(np.int64))
-
-    return minhash_bands(token_hashes)
-
-
 def _candidates_in_crowds(members: DataFrame, sets: DataFrame, threshold: Decimal) -> DataFrame:
     """Pair the members of crowded buckets through two filters that never reject a true pair.
 

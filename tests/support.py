@@ -1,6 +1,7 @@
 """Helpers for comparing results and looking at plans."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -45,6 +46,21 @@ def recorded_plans():
         yield plans
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The `rows` and `bytes` that an action shuffles when, as with large tables, nothing can be broadcast."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        action()
+    context.listenerBus().waitUntilEmpty()
+    shuffled = Counter()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    return shuffled
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in conf}

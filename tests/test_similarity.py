@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from stammwerk.duplicates.jobs import similar_article_names
+from stammwerk.operators import buckets
 from stammwerk.operators.similarity import overlapping_sets, similar_sets
-from tests.support import bag, rows
+from tests.support import bag, rows, session_conf, shuffled_by
 
 
 def true_pairs(sets: dict[tuple, set]) -> dict[tuple, float]:
@@ -44,6 +45,46 @@ def test_splitting_crowded_buckets_loses_no_pair(frame):
     assert_true_and_nearly_complete(split, true_pairs(sets))
 
 
+def made_up_families(members: int) -> dict[tuple, set]:
+    """Ten families of sets that have half of their tokens in common. Every twentieth set has a near copy."""
+    sets = {}
+    for family, member in product(range(10), range(members)):
+        name = f"{family}/{member}"
+        sets[0, name] = {f"{family}-{n}" for n in range(20)} | {f"{name}-{n}" for n in range(10)}
+        if member % 20 == 0:
+            sets[0, f"{name} again"] = sets[0, name] | {"again"}
+    return sets
+
+
+def table_of(frame, sets: dict[tuple, set]):
+    return frame("scope int, name string, tokens array<string>", [(*key, sorted(own)) for key, own in sets.items()])
+
+
+@pytest.mark.parametrize("members", [100, 800])
+def test_sets_that_meet_by_chance_add_nothing_to_the_shuffle(spark, frame, members):
+    sets, found = made_up_families(members), []
+    table = table_of(frame, sets)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        shuffled = shuffled_by(spark, lambda: found.extend(rows(similar_sets(table, ["scope"], Decimal("0.8")))))
+    assert len(found) == members // 2 and all(again == f"{name} again" for _, name, again, _ in found)
+    assert 0 < shuffled["bytes"] < 1200 * len(sets)
+
+
+@pytest.mark.parametrize(("compared", "crowd"), [(5, 1000), (1000, 10), (1000, 1000)])
+def test_near_copies_are_all_paired_however_their_bucket_overflows(spark, frame, monkeypatch, compared, crowd):
+    monkeypatch.setattr(buckets, "SHARD_ENTRIES", 500)
+    monkeypatch.setattr(buckets, "COMPARED_MEMBERS", compared)
+    sets = {(n % 2, str(n)): {*map(str, range(60)), f"own {n}"} for n in range(80)}
+    sets |= {(0, "four"): set("abcd"), (0, "five"): set("abcde")}
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = bag(similar_sets(table_of(frame, sets), ["scope"], Decimal("0.8"), crowd))
+    assert found == Counter((*pair, similarity) for pair, similarity in true_pairs(sets).items())
+
+
+def test_no_sets_make_no_pairs(frame):
+    assert similar_sets(table_of(frame, {}), ["scope"], Decimal("0.8")).isEmpty()
+
+
 def test_similar_article_names(spark, erp_dir, duck):
     named = duck.execute(
         "SELECT mandant, bezeichnung1 FROM artikel WHERE mandant IS NOT NULL AND bezeichnung1 IS NOT NULL"
