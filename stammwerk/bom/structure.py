@@ -1,5 +1,7 @@
 """The shape of the BOMs: what is used where, what contains itself, and in which order to import."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from stammwerk.articles import article_names
 from stammwerk.bom.graph import LINE_KEY, BomGraph
 from stammwerk.operators.frames import all_present
 from stammwerk.operators.graph import dependency_waves, shortest_paths, strong_components, within
-from stammwerk.operators.joins import lookup, with_child_count, with_existence_flag
+from stammwerk.operators.joins import TILE_ROWS, lookup, with_child_count, with_existence_flag
 from stammwerk.operators.lineage import materialize
 from stammwerk.sources.masterdata import TENANT, article_in
 
@@ -29,28 +31,43 @@ def uses_at_all_levels(graph: BomGraph) -> DataFrame:
     set of parents. All the parts that only one assembly lists share one count.
     """
     tangles = materialize(strong_components(graph.nested, TENANT))
-    listings = materialize(_fold_tangles(graph.steps.where(_is_proper()).withColumn("element", F.col("dst")), tangles))
-    parents = listings.groupBy("mandant", "element", "dst", "src").count()
+    steps = graph.steps.where(_is_proper()).select("mandant", "src", F.col("dst").alias("element"))
+    listings = materialize(_fold_tangles(steps, tangles, ["src"]))
+    fingerprint = [F.sum(F.shiftright(F.xxhash64(F.lit(quarter), "src"), 32)) for quarter in range(4)]
     components = materialize(
-        parents.groupBy("mandant", "element").agg(
-            F.sum("count").alias("direct_assemblies"),
-            F.count_if(~_is_proper()).alias("itself"),
-            F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "src")) for half in range(2)]).alias("parent_set"),
+        listings.groupBy("mandant", "element").agg(
+            F.count("*").alias("direct_assemblies"), F.struct(*fingerprint).alias("parent_set")
         )
     )
+    examples = materialize(
+        components.groupBy("mandant", "parent_set")
+        .agg(F.min("element").alias("element"), F.ceil(F.max("direct_assemblies") / TILE_ROWS).alias("bands"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+    parents = lookup(listings, examples, ["mandant", "element"], "inner")
+    users = examples.drop("element").join(_count_users(parents, _users_of_units(graph, tangles)), "set_id")
+    counted = lookup(components, users, ["mandant", "parent_set"], "inner")
+    placed = with_existence_flag(counted, tangles, within(TENANT, element="node"), "uses_itself")
+    all_assemblies = (F.col("users") - F.col("uses_itself").cast("int")).alias("all_assemblies")
+    return placed.select("mandant", "element", "direct_assemblies", all_assemblies, "end_products")
 
-    examples = components.groupBy("mandant", "parent_set").agg(F.min("element").alias("element"))
-    parent_sets = lookup(listings, examples, ["mandant", "element"], "inner")
-    users = (
-        lookup(parent_sets, _users_of_units(graph, tangles), within(TENANT, src="dst"), "inner")
-        .select("mandant", "parent_set", "user", "size", "is_used")
+
+def _count_users(parents: DataFrame, users_of_units: DataFrame) -> DataFrame:
+    """The distinct `users` of each `set_id` of parents, and the `end_products` among them.
+
+    The pairs of set and user are the largest table of the job. They are shuffled once, as numbers, and made distinct
+    and counted where they arrive. The users of a set of very many parents are dealt into `bands`.
+    """
+    band = F.pmod(F.xxhash64("user"), F.col("bands")).alias("band")
+    return (
+        lookup(parents, users_of_units, within(TENANT, src="dst"), "inner")
+        .select("set_id", "user", band, "size", "is_used")
+        .repartition("set_id", "band")
         .distinct()
-        .groupBy("mandant", "parent_set")
+        .groupBy("set_id")
         .agg(F.sum("size").alias("users"), F.count_if(~F.col("is_used")).alias("end_products"))
     )
-    all_assemblies = (F.col("users") - F.col("itself")).alias("all_assemblies")
-    counted = lookup(components, users, ["mandant", "parent_set"], "inner")
-    return counted.select("mandant", "element", "direct_assemblies", all_assemblies, "end_products")
 
 
 def _is_proper() -> Column:
@@ -58,23 +75,24 @@ def _is_proper() -> Column:
 
 
 def _users_of_units(graph: BomGraph, tangles: DataFrame) -> DataFrame:
-    """Each unit `dst` with itself and every unit above it as `user`, and that one's `size` and `is_used`."""
+    """Each unit `dst` with itself and every unit above it as `user`, a number, and that one's `size` and `is_used`."""
     nested = graph.nested.where(_is_proper()).drop("weight")
     units = _assemblies_and_tangles(graph.assemblies, nested, tangles)
     between_units = materialize(_fold_tangles(nested, tangles).where(_is_proper()).distinct())
     above = shortest_paths(between_units, TENANT).drop("depth").union(units.select("mandant", "node", "node"))
-    return lookup(above.withColumnRenamed("src", "user"), units, within(TENANT, user="node"), "inner")
+    return lookup(above, units, within(TENANT, src="node"), "inner").drop("src")
 
 
 def _assemblies_and_tangles(assemblies: DataFrame, nested: DataFrame, tangles: DataFrame) -> DataFrame:
-    """One `node` per tangle and per assembly outside them, with its `size` and whether it `is_used` in another."""
+    """One `node` per tangle and per assembly outside them: its number as a `user`, its `size`, and if it `is_used`."""
     stands_for_itself = F.coalesce("component", "node") == F.col("node")
     units = lookup(assemblies, tangles, ["mandant", "node"]).where(stands_for_itself).fillna({"size": 1})
-    return materialize(with_existence_flag(units.drop("component"), nested, within(TENANT, node="dst"), "is_used"))
+    flagged = with_existence_flag(units.drop("component"), nested, within(TENANT, node="dst"), "is_used")
+    return materialize(flagged.withColumn("user", F.monotonically_increasing_id()))
 
 
-def _fold_tangles(edges: DataFrame, tangles: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
+def _fold_tangles(edges: DataFrame, tangles: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+    for end in ends:
         placed = lookup(edges, tangles.drop("size"), within(TENANT, **{end: "node"}))
         edges = placed.withColumn(end, F.coalesce("component", end)).drop("component")
     return edges

@@ -1,4 +1,6 @@
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -7,7 +9,7 @@ from stammwerk.bom.graph import BomGraph
 from stammwerk.bom.spare_parts import spare_parts
 from stammwerk.bom.structure import uses_at_all_levels
 from stammwerk.operators.lineage import materialize
-from tests.support import bag, rows
+from tests.support import bag, rows, session_conf, shuffled_by
 
 LINES = "mandant int, stueckliste string, element string, menge int"
 SPOKES = 20_000
@@ -63,6 +65,18 @@ def test_a_tangle_of_thousands_is_counted_without_pairing_its_members(wheel):
     }
 
 
+def test_each_pair_of_part_and_user_is_shuffled_once(spark, frame):
+    """Made-up modules, each in 50 products of its own, and a part for every two modules."""
+    lines = [(f"product {module}/{n}", f"module {module}") for module in range(80) for n in range(50)]
+    lines += [(f"module {module}", f"part {pair}") for pair in combinations(range(80), 2) for module in pair]
+    graph, uses = BomGraph.of(materialize(frame(LINES, [(1, *line, 1) for line in lines]))), Counter()
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, many_tasks):
+        shuffled = shuffled_by(spark, lambda: uses.update(bag(uses_at_all_levels(graph).drop("mandant", "element"))))
+    assert uses == {(50, 50, 50): 80, (2, 102, 100): 3160}
+    assert 3160 * 102 < shuffled["rows"] < 1.4 * 3160 * 102
+
+
 def test_a_spare_part_behind_a_tangle_of_thousands_is_found_from_its_product(frame, wheel):
     flags = "mandant int, artikelnummer string, istverkaufsartikel int, istersatzteil int, istverschleissteil int"
     articles = frame(flags, [(1, "product", -1, 0, 0), (1, "screw", 0, -1, 0)])
