@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stammwerk.operators.frames import named
-from stammwerk.operators.joins import lookup
+from stammwerk.operators.joins import RepeatingLookup, lookup
 from stammwerk.operators.lineage import materialize
 
+# `sorted_lookup` counts rows in cells of sort values, so many per shuffle partition, to find the long runs.
+CELLS_PER_PARTITION = 16
+# A cell holds a long run if it has this many rows more than twice its share.
+RUN_ROWS = 10_000
+
 
 def sorted_report(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """A total sort in which a run of equal keys, even of identical rows, can span several tasks.
@@ -18,6 +23,60 @@ def sorted_report(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
 
 
+def sorted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *,
+    nulls_last: bool = False,
+    weights: DataFrame | None = None,
+) -> DataFrame:
+    """A left join on `key`, sorted by an `order` that starts with a key column. Nulls match, and keys may repeat.
+
+    A join and then a sort would shuffle the rows twice. Here the table is sorted in among them, and each row takes
+    its matches from its neighbours. Only long runs are joined first, so that they can span tasks as in `sorted_report`.
+
+    Finding long runs reads the rows once more. If that is costly, give `weights`: the leading sort column and a
+    `weight`, whose sums say about how long each run is.
+    """
+    leading, *further = order
+    added = [name for name in table.columns if name not in key]
+    entries, is_row = table.select(*key, F.struct(*added).alias("_entry")), F.col("_entry").isNull()
+    in_long_run = _long_runs(rows.withColumn("weight", F.lit(1)) if weights is None else weights, leading)
+
+    mixed, cuts, match = rows.unionByName(entries, allowMissingColumns=True), [], F.col("_neighbour")
+    if in_long_run is not None:
+        long_runs = mixed.where(in_long_run).withColumn("_key", F.struct(*key))
+        repeating = RepeatingLookup(long_runs.where(~is_row).select("_key", "_entry"), ["_key"])
+        cut = {f"_cut_{name}": F.col(name) for name in further} | {"_origin": F.spark_partition_id()}
+        joined = repeating.join_to(long_runs.where(is_row).drop("_entry"), ["_key"])
+        joined = joined.select(*rows.columns, F.col("_entry").alias("_match"), *named(cut))
+        mixed = mixed.where(~in_long_run).unionByName(joined, allowMissingColumns=True)
+        cuts, match = list(cut), F.coalesce("_match", match)
+
+    ascending = F.asc_nulls_last if nulls_last else F.asc_nulls_first
+    return (
+        mixed.repartitionByRange(*map(ascending, [leading, *cuts]))
+        .withColumn("_neighbours", F.collect_list("_entry").over(Window.partitionBy(*key, *cuts)))
+        .where(is_row)
+        .withColumn("_neighbour", F.explode_outer("_neighbours"))
+        .select(*rows.columns, *cuts, *[match[name].alias(name) for name in added])
+        .orderBy(*map(ascending, [leading, *cuts, *further]))
+        .drop(*cuts)
+    )
+
+
+def _long_runs(weights: DataFrame, column: str) -> Column | None:
+    """True for the much repeated values of `column` and the few that share their cells. None if there are none."""
+    cells = CELLS_PER_PARTITION * int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = F.pmod(F.xxhash64(column), F.lit(cells))
+    sizes = dict(weights.groupBy(cell).agg(F.sum("weight")).collect())
+    limit = RUN_ROWS + 2 * sum(sizes.values()) / cells
+    overfull = [number for number, size in sizes.items() if size > limit]
+    return cell.isin(overfull) if overfull else None
+
+
 def smallest_first(column: str) -> Column:
     """An ordering term for `first_per_key`: ascending, nulls last."""
     return F.struct(F.col(column).isNull(), F.col(column))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.articles import article_names
-from stammwerk.operators.joins import RepeatingLookup, lookup, with_child_count
-from stammwerk.operators.ordering import sorted_report
+from stammwerk.operators.frames import all_present
+from stammwerk.operators.joins import RepeatingLookup, with_child_count
+from stammwerk.operators.ordering import sorted_lookup, sorted_report
 from stammwerk.sources.masterdata import ARTICLE_KEY, GROUP_KEY, article_in
 
 
@@ -23,11 +24,18 @@ def bom_listing(bom: DataFrame, articles: DataFrame) -> DataFrame:
 
     A line appears once per combination of matching article rows, so repeated articles show.
     """
-    names = RepeatingLookup(articles.select(*ARTICLE_KEY, "bezeichnung1"), ARTICLE_KEY)
+    names = articles.select(*ARTICLE_KEY, "bezeichnung1").where(all_present(ARTICLE_KEY))
+    assemblies = names.toDF("mandant", "stueckliste", "vater_bezeichnung")
+    components = RepeatingLookup(names.toDF(*ARTICLE_KEY, "komponenten_bezeichnung"), ARTICLE_KEY)
     lines = bom.select("mandant", "stueckliste", "element", "menge", "sortierung")
-    for number, name in (("stueckliste", "vater_bezeichnung"), ("element", "komponenten_bezeichnung")):
-        lines = names.join_to(lines, article_in(number)).withColumnRenamed("bezeichnung1", name)
-    listing = lines.select(
+    weights = components.weigh(lines, article_in("element")).select("stueckliste", "weight")
+    return sorted_lookup(
+        components.join_to(lines, article_in("element")),
+        assemblies,
+        ["mandant", "stueckliste"],
+        ["stueckliste", "sortierung"],
+        weights=weights.union(assemblies.select("stueckliste", F.lit(1))),
+    ).select(
         F.col("stueckliste").alias("vater_artikel"),
         "vater_bezeichnung",
         F.col("element").alias("komponente"),
@@ -35,13 +43,12 @@ def bom_listing(bom: DataFrame, articles: DataFrame) -> DataFrame:
         "menge",
         "sortierung",
     )
-    return sorted_report(listing, F.asc_nulls_first("vater_artikel"), F.asc_nulls_first("sortierung"))
 
 
 def supplier_listing(supplier_links: DataFrame, articles: DataFrame) -> DataFrame:
     """Every supplier row with the article's name, the supplier's own number and name, and the terms."""
-    named = lookup(supplier_links, article_names(articles, "artikel_bezeichnung"), ARTICLE_KEY, nulls_match=True)
-    listing = named.select(
+    names = article_names(articles, "artikel_bezeichnung")
+    return sorted_lookup(supplier_links, names, ARTICLE_KEY, ["artikelnummer", "lieferant"], nulls_last=True).select(
         "artikelnummer",
         "artikel_bezeichnung",
         "lieferant",
@@ -53,4 +60,3 @@ def supplier_listing(supplier_links: DataFrame, articles: DataFrame) -> DataFram
         "wiederbeschaffungszeit",
         "einkaufsmengeneinheit",
     )
-    return sorted_report(listing, F.asc_nulls_last("artikelnummer"), F.asc_nulls_last("lieferant"))

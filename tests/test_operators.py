@@ -55,6 +55,20 @@ def test_a_sorted_report_spreads_identical_rows(hot_rows):
     assert largest_task(report) < ROWS / 4
 
 
+@pytest.mark.parametrize("nulls_last", [False, True])
+def test_a_sorted_lookup_is_a_sorted_left_join_that_spreads_a_long_run(hot_rows, frame, nulls_last):
+    lines = hot_rows.selectExpr("id % 2 AS tenant", "nullif(key, 1) AS key", "nullif(id % 5, 2) AS place")
+    entries = [(0, 0, "a"), (0, 0, None), (0, 2, "b"), (0, 2, "b"), (0, 2, None), (1, 2, "c"), (1, None, "d")]
+    table, key = frame("tenant bigint, key bigint, name string", entries), ["tenant", "key"]
+    report = ordering.sorted_lookup(lines, table, key, ["key", "place"], nulls_last=nulls_last)
+
+    found = rows(report)
+    assert Counter(found) == bag(joins.lookup(lines, table, key, nulls_match=True))
+    order = [[((value is None) == nulls_last, value) for value in row[1:3]] for row in found]
+    assert order == sorted(order)
+    assert largest_task(report) < ROWS / 3
+
+
 def test_running_totals_cross_slices_without_gaps(hot_rows):
     numbered = ordering.with_running_total(hot_rows, ["key"], "id", F.lit(1), "place")
     assert dict(rows(numbered, "id", "place")) == {n: n // 3 + 1 if n % 3 == 0 else 1 for n in range(ROWS)}
@@ -105,3 +119,8 @@ def test_dealing_a_repeated_key_into_bands_changes_no_left_join(frame):
     wanted = frame("key int", [(1,), (1,), (2,), (3,), (4,), (None,)])
     joined = joins.RepeatingLookup(table, ["key"], band_rows=2).join_to(wanted, ["key"])
     assert bag(joined) == bag(wanted.join(table, "key", "left"))
+
+
+def test_rows_are_weighed_by_the_crowded_keys_that_they_look_up(frame):
+    table = joins.RepeatingLookup(frame("key int", [(1,)] * 8 + [(2,)]), ["key"], band_rows=2)
+    assert dict(rows(table.weigh(frame("key int", [(1,), (2,), (None,)]), ["key"]))) == {1: 8, 2: 1, None: 1}

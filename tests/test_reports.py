@@ -10,7 +10,7 @@ from stammwerk.errors import MissingColumnError, MissingInputError
 from stammwerk.reports import bundle, listings
 from stammwerk.reports.articles import article_list, enrich_articles
 from stammwerk.sources.masterdata import MasterData
-from tests.support import bag, recorded_plans, rows_in_file_order
+from tests.support import bag, recorded_plans, rows_in_file_order, shuffled_by
 
 ARTICLES = [
     (1, "A1", "Kompressor", "G1", -1, -1, 0, -1),
@@ -152,6 +152,18 @@ def test_supplier_rows_keep_orphans_and_sort_nulls_last(written):
     ]
 
 
+def test_the_listings_take_a_name_in_the_shuffle_that_sorts_them(spark, data):
+    articles = spark.range(100).selectExpr("1 AS mandant", "string(id) AS artikelnummer", "'Name' AS bezeichnung1")
+
+    def grown(table):
+        made_up = {name: (F.col("id") % 100).cast("string") for name in table.columns} | {"mandant": F.lit(1)}
+        return spark.range(0, 20_000, 1, 2).withColumns(made_up)
+
+    lines = shuffled_by(spark, lambda: listings.bom_listing(grown(data.bom), articles).collect())
+    links = shuffled_by(spark, lambda: listings.supplier_listing(grown(data.supplier_links), articles).collect())
+    assert (lines["rows"] // 20_000, links["rows"] // 20_000) == (2, 1)
+
+
 @pytest.mark.parametrize("column", ["mandant", "artikelnummer", "artikelgruppe", "bezeichnung1"])
 def test_a_required_column_is_named(data, column):
     with pytest.raises(MissingColumnError, match=column):
