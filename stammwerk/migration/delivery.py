@@ -40,6 +40,8 @@ REFERENCES = {
     ("bom_lines", "stueckliste"): ("products", "artikelnummer"),
     ("bom_lines", "component"): ("products", "artikelnummer"),
 }
+# What the other load tables need to know about a product, beyond the columns of its own load file.
+PRODUCT_FACTS = ("artikelgruppe", "migrieren")
 NUMBER_BRIDGE = "number_bridge"
 CONTROL_TOTALS = "control_totals"
 
@@ -55,16 +57,13 @@ def publish_delivery(
     """
     spark = decisions.sparkSession
     data.require(BUSINESS_TABLES)
-    products, tree, routes = side_by_side(
-        spark,
-        lambda: materialize(load_tables.migrating_products(data.articles, decisions)),
-        lambda: materialize(group_tree(data.groups)),
-        lambda: numbers.routes(data.articles, decisions),
+    (products, tree), routes = side_by_side(
+        spark, lambda: _products_and_tree(data, decisions), lambda: numbers.routes(data.articles, decisions)
     )
     draft, builders = Draft(spark, target), _builders(data, products, tree, routes, go_live)
 
     def write(name: str) -> None:
-        rows = materialize(builders[name]())
+        rows = builders[name]()
         draft.write(name, rows.where(is_ready()).drop("status"), format, partition_by=TENANT)
         draft.write(f"{name}_held", rows.where(~is_ready()).withColumnRenamed("status", "reason"), format)
 
@@ -93,10 +92,17 @@ def check_references(loaded: Mapping[str, DataFrame]) -> None:
         raise BrokenReferenceError(f"These load files name things that are not loaded, in so many rows: {counts}")
 
 
+def _products_and_tree(data: MasterData, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both stored. The products are finished first, while their rows still lie by article."""
+    tree = materialize(group_tree(data.groups))
+    migrating = load_tables.migrating_products(data.articles, decisions)
+    return materialize(load_tables.product_rows(migrating, tree, data.bom, PRODUCT_FACTS)), tree
+
+
 def _builders(
     data: MasterData, products: DataFrame, tree: DataFrame, routes: DataFrame, go_live: date
 ) -> dict[str, Callable[[], DataFrame]]:
-    """For each load table, how to get its rows with a `status`: 'ready', or the reason to hold the row."""
+    """For each load table, how to get its stored rows with a `status`: 'ready', or the reason to hold the row."""
     of_product = F.when(is_ready(), READY).otherwise("held_product").alias("status")
     product_status = products.select(*ARTICLE_KEY, of_product)
     own_status = F.when(is_ready(), READY).when(F.col("product_name").isNull(), "no_name").otherwise("no_number")
@@ -104,33 +110,40 @@ def _builders(
     offers = cheapest_offers(data.supplier_links, products)
     prices = prices_on(go_live, products, data.sales_prices, data.supplier_links)
     return {
-        "categories": lambda: load_tables.category_rows(tree, data.groups, products),
-        "partners": lambda: partners.withColumn("status", F.lit(READY)),
-        "products": lambda: load_tables.product_rows(products, tree, data.bom).withColumn("status", own_status),
-        "default_suppliers": lambda: lookup(offers, product_status, ARTICLE_KEY, "inner"),
-        "sales_prices": lambda: lookup(prices, product_status, ARTICLE_KEY, "inner"),
-        "bom_lines": lambda: _hold_cycles(_hold_with_products(load_tables.bom_rows(data.bom, routes), products)),
+        "categories": lambda: materialize(load_tables.category_rows(tree, data.groups, products)),
+        "partners": lambda: materialize(partners.withColumn("status", F.lit(READY))),
+        "products": lambda: products.drop(*PRODUCT_FACTS).withColumn("status", own_status),
+        "default_suppliers": lambda: materialize(lookup(offers, product_status, ARTICLE_KEY, "inner")),
+        "sales_prices": lambda: materialize(lookup(prices, product_status, ARTICLE_KEY, "inner")),
+        "bom_lines": lambda: _hold_cycles(_hold_with_products(data.bom, routes, products)),
     }
 
 
-def _hold_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Both ends of a ready line migrate, so it is enough to look for the few products that are held."""
-    held = materialize(products.where(~is_ready()).select(*ARTICLE_KEY, F.lit(True).alias("is_held")))
-    for end in ("stueckliste", "component"):
-        status = F.when(is_ready() & F.col("is_held"), "held_product").otherwise(F.col("status"))
-        lines = lookup(lines, held, article_in(end)).withColumn("status", status).drop("is_held")
-    return materialize(lines)
+def _hold_with_products(bom: DataFrame, routes: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored BOM rows, held if either end is. A ready line `is_nested` if its component has a BOM itself."""
+    facts = products.select(*ARTICLE_KEY, (~is_ready()).alias("is_held"), "has_bom").where("is_held OR has_bom")
+    marked = materialize(lookup(routes, facts, article_in("target_number")).fillna(False, ["is_held", "has_bom"]))
+    has_held_end = F.col("stueckliste_is_held") | F.col("component_is_held")
+    return materialize(
+        load_tables.bom_rows(bom, marked, ["is_held", "has_bom"])
+        .withColumn("status", F.when(is_ready() & has_held_end, "held_product").otherwise(F.col("status")))
+        .withColumn("is_nested", is_ready() & F.col("component_has_bom"))
+        .drop("stueckliste_is_held", "stueckliste_has_bom", "component_is_held", "component_has_bom")
+    )
 
 
 def _hold_cycles(lines: DataFrame) -> DataFrame:
-    """A component leads back to its assembly exactly if the two lie in one strongly connected component."""
-    steps = lines.where(is_ready()).select(*TENANT, F.col("stueckliste").alias("src"), F.col("component").alias("dst"))
+    """A component leads back to its assembly exactly if the two lie in one strongly connected component.
+
+    Only nested lines can, so the many lines of plain parts are neither joined nor stored again.
+    """
+    nested, others = (lines.where(F.col("is_nested") == wanted).drop("is_nested") for wanted in (True, False))
+    steps = nested.select(*TENANT, F.col("stueckliste").alias("src"), F.col("component").alias("dst"))
     tangles = materialize(strong_components(steps, TENANT).select(*TENANT, "node", "component"))
     for end in ("stueckliste", "component"):
-        lines = lookup(lines, tangles.toDF(*TENANT, end, f"{end}_tangle"), [*TENANT, end])
-    is_on_cycle = is_ready() & (F.col("stueckliste_tangle") == F.col("component_tangle"))
-    status = F.when(is_on_cycle, "cycle").otherwise(F.col("status"))
-    return lines.withColumn("status", status).drop("stueckliste_tangle", "component_tangle")
+        nested = lookup(nested, tangles.toDF(*TENANT, end, f"{end}_tangle"), [*TENANT, end])
+    status = F.when(F.col("stueckliste_tangle") == F.col("component_tangle"), "cycle").otherwise(F.col("status"))
+    return others.union(materialize(nested.withColumn("status", status).select(*others.columns)))
 
 
 def _control_totals(draft: Draft, tenants: DataFrame) -> DataFrame:

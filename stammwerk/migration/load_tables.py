@@ -1,5 +1,7 @@
 """The load tables for the new system, split into what is ready and what needs attention."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,15 @@ def migrating_products(articles: DataFrame, decisions: DataFrame) -> DataFrame:
     return verdicts(articles, decisions, **facts).where(migrates()).withColumn("status", status)
 
 
-def product_rows(products: DataFrame, tree: DataFrame, bom: DataFrame) -> DataFrame:
-    """The `migrating_products` in the terms of the new system."""
+def product_rows(products: DataFrame, tree: DataFrame, bom: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The `migrating_products` in the terms of the new system, followed by their `carried` columns."""
     categories = tree.select(*GROUP_KEY, group_path().alias("category"))
     kind = F.col("artikelart")
     return lookup(with_bom_flag(products, bom), categories, GROUP_KEY).select(
         *ARTICLE_KEY,
         "product_name",
         F.when(kind == 1, "service").when(kind == 2, "combination").otherwise("goods").alias("product_type"),
-        *["sellable", "purchasable", "has_bom", "category", "status"],
+        *["sellable", "purchasable", "has_bom", "category", "status", *carried],
     )
 
 
@@ -90,11 +92,22 @@ def supplier_term_rows(supplier_links: DataFrame, products: DataFrame) -> DataFr
     return lookup(terms, rivals, TERM_KEY, nulls_match=True).withColumn("status", status).drop("_rivals")
 
 
-def bom_rows(bom: DataFrame, routes: DataFrame) -> DataFrame:
-    """The lines of migrating assemblies, with retired components replaced and equal components merged."""
+def bom_rows(bom: DataFrame, routes: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    """The lines of migrating assemblies, with retired components replaced and equal components merged.
+
+    `facts` are columns of `routes` that describe the target. A line gets each as `stueckliste_<fact>` and
+    `component_<fact>`, which spares it further joins. The assembly is joined last and plainly, so that its lines are
+    merged where they then lie.
+    """
+
+    def facts_of(end: str) -> list[Column]:
+        return [F.col(fact).alias(f"{end}_{fact}") for fact in facts]
+
     migrating = routes.where(F.col("route") == "self")
-    lines = lookup(bom, migrating, within(TENANT, stueckliste="old_number"), "left_semi")
-    target = F.col("target_number")
+    assemblies = migrating.select("mandant", F.col("old_number").alias("stueckliste"), *facts_of("stueckliste"))
+    components = routes.select("mandant", "old_number", "target_number", *facts_of("component"))
+    carried = [f"{end}_{fact}" for end in ("stueckliste", "component") for fact in facts]
+    target, element = F.col("target_number"), F.col("element")
     status = (
         F.when(target.isNull(), "no_target")
         .when(target == F.col("stueckliste"), "self_reference")
@@ -102,13 +115,15 @@ def bom_rows(bom: DataFrame, routes: DataFrame) -> DataFrame:
         .otherwise("bad_quantity")
     )
     return (
-        lookup(lines, routes.drop("route"), within(TENANT, element="old_number"))
-        .groupBy("mandant", "stueckliste", F.coalesce(target, "element").alias("component"), status.alias("status"))
+        lookup(bom, components, within(TENANT, element="old_number"))
+        .withColumns({"component": F.coalesce(target, element), "status": status, "is_replaced": target != element})
+        .join(assemblies, ["mandant", "stueckliste"])
+        .groupBy("mandant", "stueckliste", "component", "status", *carried)
         .agg(
             F.sum("menge").alias("menge"),
             F.min("sortierung").alias("sortierung"),
             F.count("*").alias("line_count"),
-            F.count_if(target != F.col("element")).alias("replaced_lines"),
+            F.count_if("is_replaced").alias("replaced_lines"),
         )
     )
 

@@ -36,7 +36,9 @@ def cheapest_offers(supplier_links: DataFrame, articles: DataFrame) -> DataFrame
         *ARTICLE_KEY, "lieferant", (F.col("einzelpreis") * payable_share).alias("net_price"), "wiederbeschaffungszeit"
     )
     order = ["net_price", smallest_first("wiederbeschaffungszeit"), "lieferant"]
-    best = first_per_key(offers, ARTICLE_KEY, order, supplier_count=F.count_distinct("lieferant"))
+    # Counted apart, or else every offer would travel whole through both shuffles of the distinct count.
+    counts = offers.groupBy(*ARTICLE_KEY).agg(F.count_distinct("lieferant").alias("supplier_count"))
+    best = first_per_key(offers, ARTICLE_KEY, order).join(counts, ARTICLE_KEY)
     known = best.join(article_keys(articles), ARTICLE_KEY)
     return known.withColumn("net_price", F.col("net_price").cast("decimal(19,4)"))
 

@@ -1,13 +1,15 @@
 from collections import Counter
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from stammwerk.migration import decisions, jobs
+from stammwerk.migration import decisions, delivery, jobs
 from stammwerk.sinks.publication import open_release
 from stammwerk.sources.masterdata import MasterData
 from stammwerk.statements import load_statement
-from tests.support import assert_matches_sql, bag, rows
+from tests.support import assert_matches_sql, bag, rows, shuffled_by
 
 
 def test_decisions_merge_in_overlapping_batches(spark, erp_dir, duck, target):
@@ -44,3 +46,30 @@ def test_load_files_are_split_by_tenant_and_status(spark, erp_dir, target):
     folders = {path.name for path in Path(files.paths("ready")[0]).iterdir() if path.is_dir()}
     assert folders == {f"mandant={tenant}" for (tenant,) in rows(ready, "mandant")}
     assert bag(files.read("held"), "status") == Counter({("held",): products.count() - ready.count()})
+
+
+def test_holding_bom_lines_does_not_shuffle_the_lines_of_plain_parts(spark, company_dir, target):
+    """Made-up assemblies 0 to 199 that each list the parts 200 to 399. Part 399 has no name; 0 and 1 form a cycle."""
+    company = MasterData.open(spark, company_dir)
+    articles = spark.range(400).selectExpr(
+        "1L AS mandant", "string(id) AS artikelnummer", "if(id < 399, 'Name', NULL) AS bezeichnung1"
+    )
+    articles = articles.withColumns(dict.fromkeys(["aktiv", "istverkaufsartikel"], F.lit(-1)))
+    ends = spark.range(40_000).selectExpr("id div 200 AS a", "200 + id % 200 AS b")
+    lines = ends.union(spark.range(2).selectExpr("id", "1 - id")).selectExpr(
+        "1L AS mandant", "string(a) AS stueckliste", "string(b) AS element", "1 AS menge"
+    )
+    tables = {name: table.limit(0) for name, table in company.tables().items()}
+    for name, added in (("artikel", articles), ("artikelstueckliste", lines)):
+        tables[name] = tables[name].unionByName(added, allowMissingColumns=True)
+    data = MasterData({name: partial(tables.get, name) for name in tables}, "Firma")
+    keep_nameless = spark.range(1).selectExpr(
+        "1L AS mandant", "'399' AS artikelnummer", "'Ja' AS migrieren", "TIMESTAMP_NTZ'2026-09-01' AS decided_at"
+    )
+    verdicts = company.decisions.limit(0).unionByName(keep_nameless, allowMissingColumns=True)
+
+    publish = partial(delivery.publish_delivery, data, verdicts, target, date(2027, 1, 1))
+    assert 40_000 < shuffled_by(spark, publish)["rows"] < 5 * 40_000
+    delivered = open_release(spark, target)
+    assert bag(delivered.read("bom_lines_held"), "reason") == {("held_product",): 200, ("cycle",): 2}
+    assert delivered.datasets["bom_lines"].rows == 39_800
